@@ -1,4 +1,4 @@
-"""Literals and names for SQL expression text."""
+"""Literals, names and small building blocks for SQL expression text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +25,11 @@ def quoted(name: str) -> str:
     return f"`{escaped}`"
 
 
+def uniform(*columns: str) -> str:
+    """A number in [0, 1) that looks random but follows from the columns, so reruns and retried tasks agree."""
+    return f"(shiftrightunsigned(xxhash64({', '.join(columns)}), 11) / {double(2**53)})"
+
+
 def labels_where(conditions: dict[str, str]) -> str:
     """An array of the labels whose condition is true, in the given order."""
     labels = ", ".join(f"if({condition}, {string(label)}, NULL)" for label, condition in conditions.items())

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.functions.metrics import game_scores, logistic
-from courtcast.functions.sql import double, exprs, string
+from courtcast.functions.sql import double, exprs, string, uniform
 from courtcast.models.scorers import WinModel
 from courtcast.operators.matchups import DIFF, feature_value
 from courtcast.scaling.lookup import BOTH_TEAMS, attach
@@ -129,11 +129,11 @@ def bootstrap_intervals(predictions: DataFrame, resamples: int = 1000, confidenc
     Resample 0 takes every game once and yields the estimate itself.
     """
     scores = game_scores()
-    draws = " ".join(f"WHEN uniform < {double(chance)} THEN {k}" for k, chance in enumerate(_POISSON_CDF))
+    draws = " ".join(f"WHEN draw < {double(chance)} THEN {k}" for k, chance in enumerate(_POISSON_CDF))
     means = (
         predictions.selectExpr("line_no", *(f"{score} AS {name}" for name, score in scores.items()))
         .selectExpr("*", f"explode(sequence(0, {int(resamples)})) AS resample")
-        .selectExpr("*", f"shiftrightunsigned(xxhash64(line_no, resample), 11) / {double(2**53)} AS uniform")
+        .selectExpr("*", f"{uniform('line_no', 'resample')} AS draw")
         .selectExpr("*", f"CASE WHEN resample = 0 THEN 1 {draws} ELSE {len(_POISSON_CDF)} END AS copies")
         .groupBy("resample")
         .agg(*exprs("count(*) AS games", *(f"try_divide(sum(copies * {name}), sum(copies)) AS {name}" for name in scores)))

@@ -1,13 +1,15 @@
-"""Playing styles, found by k-means on how teams shoot, rebound and steal."""
+"""Playing styles, found by k-means on how teams shoot, rebound and steal.
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import VectorAssembler
+K-means needs many starts to be reliably good, above all when a few teams have wild figures. The starts are tried
+on a small weighted sample that is sure to hold such teams, and only the best is refined on the whole table.
+"""
+
+import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from courtcast.functions.sql import by_key, double, exprs
+from courtcast.functions.sql import double, exprs, uniform
 from courtcast.operators.team_seasons import team_season_stats
-from courtcast.scaling.concurrent import run_each
-from courtcast.scaling.ordered import in_stable_layout
 from courtcast.schemas import TEAM_SEASON
 from courtcast.sources.workspace import checkpoint
 
@@ -17,42 +19,98 @@ STYLE_MEASURES = {
     "z_boards": "avg_offensive_rebounds",
     "z_steals": "avg_steals",
 }
-# K-means finds a local optimum, so it starts from each of these and the best result is kept.
-SEEDS = (1, 2, 3)
-# A run ends when no center moves further than this many standard deviations.
-CENTER_TOLERANCE = 0.003
+SAMPLE_SIZE = 1_000
+STARTS = 20
+# Refinement ends when no more than this share of the teams would still change cluster.
+SETTLED_SHARE = 0.008
+MAX_PASSES = 300
 
 
 def playing_styles(games: DataFrame, styles: int = 5) -> DataFrame:
-    """Each team-season's standardized measures, its cluster (1 is the largest) and its distance from that cluster's mean."""
+    """Each team-season's standardized measures, its cluster (1 is the largest) and its distance from the cluster's mean."""
     measures = checkpoint(
-        team_season_stats(games).selectExpr(*TEAM_SEASON, *(f"{value} AS {name}" for name, value in STYLE_MEASURES.items())).dropna()
+        team_season_stats(games)
+        .selectExpr(*TEAM_SEASON, *(f"{value} AS {name}" for name, value in STYLE_MEASURES.items()))
+        .dropna()
     )
     scales = (f"array(avg({name}), if(min({name}) = max({name}), 1, stddev_pop({name})))" for name in STYLE_MEASURES)
     row_count, *scaling = measures.selectExpr("count(*)", *scales).first()
     if not row_count:
         return measures.selectExpr("*", "1 AS cluster_no", "0D AS distance")
-    scaled = measures.selectExpr(
-        *TEAM_SEASON, *(f"({name} - {double(mean)}) / {double(spread)} AS {name}" for name, (mean, spread) in zip(STYLE_MEASURES, scaling))
+    standardized = (f"({name} - {double(m)}) / {double(s)} AS {name}" for name, (m, s) in zip(STYLE_MEASURES, scaling))
+    points = measures.selectExpr(*TEAM_SEASON, *standardized)
+
+    centers = _best_start(*_weighted_sample(points), styles)
+    sizes, means, _ = _assign(points, centers, centers)
+    for _ in range(MAX_PASSES):
+        next_sizes, next_means, moved = _assign(points, means, centers)
+        if moved <= SETTLED_SHARE * row_count or len(next_means) < len(means):
+            break
+        centers, sizes, means = means, next_sizes, next_means
+
+    numbers = np.argsort(np.argsort(-sizes, kind="stable")) + 1
+    return points.selectExpr("*", f"{_nearest(centers)} AS cluster").selectExpr(
+        *points.columns,
+        f"array({', '.join(map(str, numbers))})[cluster] AS cluster_no",
+        f"sqrt({_squared_distances(means)}[cluster]) AS distance",
     )
-    assembler = VectorAssembler(inputCols=list(STYLE_MEASURES), outputCol="features")
-    points = in_stable_layout(assembler.transform(scaled), TEAM_SEASON, row_count)
-
-    def run(seed: int) -> KMeansModel:
-        return KMeans(k=styles, seed=seed, initSteps=4, maxIter=300, tol=CENTER_TOLERANCE, predictionCol="cluster").fit(points)
-
-    best = min(run_each(games.sparkSession, run, SEEDS), key=lambda model: model.summary.trainingCost)
-    assigned = best.transform(points)
-    means = ", ".join(f"avg({name})" for name in STYLE_MEASURES)
-    clusters = assigned.groupBy("cluster").agg(*exprs("count(*) AS size", f"array({means}) AS mean")).collect()
-    clusters.sort(key=lambda row: (-row.size, row.cluster))
-
-    def distance(mean: list[float]) -> str:
-        return f"sqrt({' + '.join(f'pow({name} - {double(value)}, 2)' for name, value in zip(STYLE_MEASURES, mean))})"
-
-    return assigned.selectExpr(
-        *TEAM_SEASON,
-        *STYLE_MEASURES,
-        f"{by_key('cluster', {row.cluster: str(no) for no, row in enumerate(clusters, 1)})} AS cluster_no",
-        f"{by_key('cluster', {row.cluster: distance(row.mean) for row in clusters})} AS distance",
+
+
+def _squared_distances(centers: np.ndarray) -> str:
+    each = (" + ".join(f"pow({name} - {double(x)}, 2)" for name, x in zip(STYLE_MEASURES, center)) for center in centers)
+    return f"array({', '.join(each)})"
+
+
+def _nearest(centers: np.ndarray) -> str:
+    distances = _squared_distances(centers)
+    return f"int(array_position({distances}, array_min({distances})) - 1)"
+
+
+def _assign(points: DataFrame, centers: np.ndarray, previous: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """One pass: the sizes and means of the clusters around `centers`, and how many points left their previous one."""
+    clusters = (
+        points.selectExpr("*", f"{_nearest(centers)} AS cluster", f"{_nearest(previous)} AS previous")
+        .groupBy("cluster")
+        .agg(*exprs("count(*)", "count_if(cluster != previous)", *(f"avg({name})" for name in STYLE_MEASURES)))
     )
+    figures = np.array(sorted(clusters.collect()))
+    return figures[:, 1], figures[:, 3:], int(figures[:, 2].sum())
+
+
+def _weighted_sample(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct points, and the number of teams that each stands for.
+
+    Far points are likelier to be drawn and weigh less to match (Bachem, Lucic and Krause, 2018).
+    """
+    drawn = (
+        points.groupBy(*STYLE_MEASURES)
+        .count()
+        .selectExpr("*", f"1 + ({' + '.join(f'{name} * {name}' for name in STYLE_MEASURES)}) / {len(STYLE_MEASURES)} AS pull")
+        # Rounding keeps the draw the same when another order of summation changes a last digit.
+        .selectExpr("*", f"count * pull / (1 - {uniform(*(f'round({name}, 6)' for name in STYLE_MEASURES))}) AS priority")
+        .orderBy(F.desc("priority"))
+        .limit(SAMPLE_SIZE)
+    )
+    *coordinates, teams, pull, priority = np.array(drawn.collect()).T
+    threshold = priority.min() if len(priority) == SAMPLE_SIZE else 0
+    return np.column_stack(coordinates), np.maximum(teams, threshold / pull)
+
+
+def _best_start(sample: np.ndarray, weights: np.ndarray, styles: int) -> np.ndarray:
+    """The best centers that k-means++ starts reach on the sample. Each is the nearest center of some point."""
+    random, best = np.random.default_rng(0), (np.inf, sample[:1])
+
+    def distances(centers: np.ndarray) -> np.ndarray:
+        return ((sample[:, None] - centers) ** 2).sum(axis=2)
+
+    for _ in range(STARTS):
+        centers, chances = sample[:0], weights
+        while len(centers) < styles and chances.any():
+            centers = np.vstack([centers, random.choice(sample, p=chances / chances.sum())])
+            chances = weights * distances(centers).min(axis=1)
+        for _ in range(30):
+            nearest = distances(centers).argmin(axis=1)
+            shares = (np.unique(nearest)[:, None] == nearest) * weights
+            centers = shares @ sample / shares.sum(axis=1, keepdims=True)
+        best = min(best, (weights @ distances(centers).min(axis=1), centers), key=lambda run: run[0])
+    return best[1][np.unique(distances(best[1]).argmin(axis=1))]

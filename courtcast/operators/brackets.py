@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from courtcast.functions.games import seed_number
 from courtcast.functions.sql import exprs
 from courtcast.models.scorers import Scorer, WinModel
 from courtcast.operators.prediction import team_profiles
@@ -24,7 +25,7 @@ def tournament_fields(entries: DataFrame, team_seasons: DataFrame, model: Scorer
     """The teams entered exactly once in a season that the model can score, with league, seed and profile."""
     seeds = team_seeds(entries.where(f"season = {int(season)}"), "league_id")
     return seeds.join(team_profiles(team_seasons, model).where("profile IS NOT NULL"), TEAM_SEASON).select(
-        "league_id", "team_id", "seed_code", "seed_number", "profile"
+        "league_id", "team_id", "seed_code", "profile"
     )
 
 
@@ -43,7 +44,7 @@ def possible_games(fields: DataFrame, model: Scorer) -> DataFrame:
 
 def _entrants(fields: DataFrame) -> DataFrame:
     """The team in each taken `position`, 0 to 127, of each league. The lowest id wins a contested one."""
-    line = f"array_position(array{SEED_LINES}, seed_number) - 1"
+    line = f"array_position(array{SEED_LINES}, {seed_number('seed_code')}) - 1"
     region = f"instr('{REGIONS}', left(seed_code, 1)) - 1"
     return (
         fields.where(rf"seed_code RLIKE r'\A[{REGIONS}](0[1-9]|1[0-6])[ab]?\z'")

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 
 from courtcast.functions.metrics import favors, orient
-from courtcast.functions.sql import first_label
+from courtcast.functions.sql import exprs, first_label, labels_where
 from courtcast.models.scorers import Scorer
-from courtcast.operators.matchups import DIFF
+from courtcast.operators.matchups import DIFF, feature_value
+from courtcast.operators.suggestions import suggest_for_texts
 from courtcast.operators.teams import resolve_teams, team_index
-from courtcast.scaling.lookup import BOTH_TEAMS, attach
+from courtcast.scaling.lookup import BOTH_TEAMS, attach, attach_by
 from courtcast.schemas import CURRENT_SEASON, TABLES, TEAM_SEASON, require_columns
+from courtcast.sources.workspace import checkpoint
 
 REQUEST_COLUMNS = TABLES["matchup_requests"].required
 
@@ -78,3 +80,60 @@ def answer_requests(
     require_columns(requests, REQUEST_COLUMNS, "matchup_requests")
     once = requests.select(REQUEST_COLUMNS).distinct()
     return answer_with_lookups(once, team_index(teams), team_profiles(team_seasons, model), model, default_season)
+
+
+def explain_refusals(
+    requests: DataFrame, teams: DataFrame, team_seasons: DataFrame, model: Scorer, default_season: int = CURRENT_SEASON
+) -> DataFrame:
+    """For each request that gets no prediction, what to tell the caller.
+
+    Besides the `status` and a ready `message`, there are the `suggestions` for an unknown name, the
+    `absent_team_ids` that did not play that season, and the `missing_features`. Lists that do not apply are empty.
+    """
+    require_columns(requests, REQUEST_COLUMNS, "matchup_requests")
+    once = requests.select(REQUEST_COLUMNS).distinct().selectExpr("*", "team_a AS typed_a", "team_b AS typed_b")
+    refused = checkpoint(
+        answer_with_lookups(once, team_index(teams), team_profiles(team_seasons, model), model, default_season)
+        .where("status != 'ok'")
+        .selectExpr(
+            "request_id",
+            "season",
+            "status",
+            "team_a_id",
+            "team_b_id",
+            "CASE status WHEN 'unknown_team_a' THEN typed_a WHEN 'unknown_team_b' THEN typed_b END AS team_text",
+        )
+    )
+    hints = (
+        suggest_for_texts(refused, teams)
+        .groupBy("team_text")
+        .agg(*exprs("sort_array(collect_list(struct(suggestion_no, suggested_name))).suggested_name AS hints"))
+    )
+    needed = sorted({name.removeprefix(DIFF) for name in model.features})
+    gaps = team_seasons.selectExpr(
+        *TEAM_SEASON, f"{labels_where({name: f'{feature_value(name)} IS NULL' for name in needed})} AS gaps"
+    )
+    absent = "sort_array(array_compact(array(if(a_gaps IS NULL, team_a_id, NULL), if(b_gaps IS NULL, team_b_id, NULL))))"
+    return (
+        attach(attach_by(refused, hints, ["team_text"]), gaps, BOTH_TEAMS, within=["season"])
+        .selectExpr(
+            "request_id",
+            "season",
+            "status",
+            "team_text",
+            "coalesce(hints, array()) AS suggestions",
+            f"if(status = 'no_season', {absent}, array()) AS absent_team_ids",
+            "if(status = 'missing_feature', sort_array(array_union(a_gaps, b_gaps)), array()) AS missing_features",
+        )
+        .selectExpr("* EXCEPT (team_text)", f"{_REFUSAL_MESSAGE} AS message")
+    )
+
+
+_REFUSAL_MESSAGE = """CASE
+    WHEN status = 'same_team' THEN 'Both sides are the same team.'
+    WHEN status = 'no_season' THEN format_string('No games in %d for team %s.', season, concat_ws(' or ', cast(absent_team_ids AS array<string>)))
+    WHEN status = 'missing_feature' THEN format_string('The model needs %s.', concat_ws(', ', missing_features))
+    WHEN team_text IS NULL THEN 'A team is not given.'
+    WHEN size(suggestions) = 0 THEN format_string('No team matches "%s".', team_text)
+    ELSE format_string('No team matches "%s". Closest: %s.', team_text, concat_ws('; ', suggestions))
+END"""

@@ -25,11 +25,11 @@ NAMES_PER_TILE = 32_768
 _WORD_BITS = 64
 
 
-def suggest_for_requests(requests: DataFrame, teams: DataFrame, count: int = 3, cutoff: float = 0.6) -> DataFrame:
-    """The best listed names for each requested `team_text` that is neither an id nor a listed name."""
+def suggest_for_texts(texts: DataFrame, teams: DataFrame, count: int = 3, cutoff: float = 0.6) -> DataFrame:
+    """The best listed names for each distinct `team_text` that is neither an id nor a listed name."""
     names = checkpoint(folded_names(teams))
     unknown = checkpoint(
-        requests.selectExpr("explode(array(team_a, team_b)) AS team_text")
+        texts.select("team_text")
         .distinct()
         .selectExpr("team_text", f"{strip('team_text')} AS stripped")
         .where(f"stripped != '' AND NOT {is_digits('stripped')}")

@@ -69,14 +69,14 @@ def _search_key(text: str) -> str:
     return f"if({is_digits(text)}, concat('#', try_cast({text} AS bigint)), concat('=', {casefold(text)}))"
 
 
+def requested_texts(requests: DataFrame) -> DataFrame:
+    """Every `team_text` that the requests give for either side."""
+    return requests.selectExpr("explode(array(team_a, team_b)) AS team_text").where("team_text IS NOT NULL")
+
+
 def resolved_mentions(requests: DataFrame, teams: DataFrame) -> DataFrame:
     """Each distinct text that requests use for a team: what it resolves to, how, and how often it occurs."""
-    texts = (
-        requests.selectExpr("explode(array(team_a, team_b)) AS team_text")
-        .where("team_text IS NOT NULL")
-        .groupBy("team_text")
-        .agg(*exprs("count(*) AS mentions"))
-    )
+    texts = requested_texts(requests).groupBy("team_text").agg(*exprs("count(*) AS mentions"))
     is_id = is_digits(strip("team_text"))
     status = first_label(
         {"unknown_id": f"team_id IS NULL AND {is_id}", "unknown_name": "team_id IS NULL", "by_id": is_id}, "by_name"

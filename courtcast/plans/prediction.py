@@ -1,16 +1,17 @@
 """The prediction job: resolve the requested teams, look up their features and apply a model."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from courtcast.functions.metrics import favors
 from courtcast.models.bundles import MODEL_IN_USE, pick_model
 from courtcast.models.scorers import BetterRecordRule, CustomScorer, Scorer
-from courtcast.operators.prediction import answer_requests
+from courtcast.operators.prediction import answer_requests, explain_refusals
 from courtcast.operators.team_seasons import FEATURES
 from courtcast.plans.features import TEAM_SEASON_FEATURES_SQL, team_seasons_of
 from courtcast.plans.names import RESOLVED_NAMES_SQL
 from courtcast.schemas import CURRENT_SEASON
 from courtcast.sources.catalog import Catalog
+from courtcast.sources.local import small_table
 
 
 def chosen_model(catalog: Catalog, model: Scorer | str = MODEL_IN_USE) -> Scorer:
@@ -32,14 +33,42 @@ def run_prediction_job(
     return answer_requests(requests, catalog["teams"], team_seasons_of(catalog), scorer, default_season)
 
 
+def predict_one(
+    spark: SparkSession,
+    data_dir: str,
+    team_a: str | int,
+    team_b: str | int,
+    season: int = CURRENT_SEASON,
+    model: Scorer | str = MODEL_IN_USE,
+) -> Row:
+    """The answer for two names or ids, from that season's games alone. A refusal is a ValueError that says why."""
+    catalog = Catalog(spark, data_dir)
+    scorer = chosen_model(catalog, model)
+    request = small_table(
+        spark, [(1, season, str(team_a), str(team_b))], "request_id bigint, season int, team_a string, team_b string"
+    )
+    inputs = (request, catalog["teams"], team_seasons_of(catalog, season), scorer)
+    answer = answer_requests(*inputs).first()
+    if answer.status != "ok":
+        raise ValueError(explain_refusals(*inputs).first().message)
+    return answer
+
+
 def predict_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model's answer to every request, or the reason why there is none."""
     return run_prediction_job(spark, data_dir)
 
 
-def score_with_custom_model(spark: SparkSession, data_dir: str, model: Scorer | None = None) -> DataFrame:
-    """The requests that a caller's own model can answer; by default the better-record rule of thumb."""
-    model = model or CustomScorer(BetterRecordRule(), BetterRecordRule.features)
+def explain_refused_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to tell each caller who got no prediction: similar names, teams without games, or missing features."""
+    catalog = Catalog(spark, data_dir)
+    model = chosen_model(catalog)
+    return explain_refusals(*catalog.tables("matchup_requests", "teams"), team_seasons_of(catalog), model)
+
+
+def score_with_custom_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests answered by a scoring object of the caller's, here the better-record rule of thumb."""
+    model = CustomScorer(BetterRecordRule(), BetterRecordRule.features)
     return (
         run_prediction_job(spark, data_dir, model=model)
         .where("status = 'ok'")

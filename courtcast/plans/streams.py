@@ -1,5 +1,7 @@
 """The stream jobs, backfilled from the tables of a data folder. Each returns its stored table at the end."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.operators.team_seasons import team_season_features
@@ -24,49 +26,68 @@ CLOCKS = {
 }
 
 
-def _backfilled[Job: StreamJob](job: Job, catalog: Catalog) -> Job:
+def _answer_stream(catalog: Catalog, folder: str) -> AnswerStream:
+    teams, games, entries, _ = catalog.tables("teams", "regular_games", "tourney_entries", "model_bundles")
+    return AnswerStream(catalog.spark, folder, chosen_model(catalog), teams, team_season_features(games, entries))
+
+
+# How to set up each stream job in a folder, with its fixed lookups taken from a catalog.
+STREAMS: dict[str, Callable[[Catalog, str], StreamJob]] = {
+    "deliveries": lambda catalog, folder: DeliveryStream(catalog.spark, folder),
+    "standings": lambda catalog, folder: StandingsStream(catalog.spark, folder),
+    "rulings": lambda catalog, folder: RulingStream(catalog.spark, folder),
+    "ranks": lambda catalog, folder: RankStream(catalog.spark, folder),
+    "answers": _answer_stream,
+    "volume": lambda catalog, folder: VolumeStream(catalog.spark, folder, catalog["teams"]),
+    "online_model": lambda catalog, folder: OnlineWinModel(catalog.spark, folder),
+}
+
+
+def open_stream(spark: SparkSession, name: str, data_dir: str, folder: str) -> StreamJob:
+    """The named stream job, ready to start or to resume from what `folder` holds."""
+    return STREAMS[name](Catalog(spark, data_dir), folder)
+
+
+def _backfilled(spark: SparkSession, data_dir: str, name: str):
+    catalog = Catalog(spark, data_dir)
+    job = STREAMS[name](catalog, scratch_folder(spark, name))
     job.replay(catalog[job.feed], CLOCKS[job.feed])
     return job
 
 
 def stream_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of what each delivered CSV file yielded."""
-    return _backfilled(DeliveryStream(spark, scratch_folder(spark, "stream")), Catalog(spark, data_dir)).ledger.read()
+    return _backfilled(spark, data_dir, "deliveries").ledger.read()
 
 
 def stream_team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's season record and scoring."""
-    return _backfilled(StandingsStream(spark, scratch_folder(spark, "stream")), Catalog(spark, data_dir)).standings()
+    return _backfilled(spark, data_dir, "standings").standings()
 
 
 def stream_game_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest ruling on each corrected game."""
-    return _backfilled(RulingStream(spark, scratch_folder(spark, "stream")), Catalog(spark, data_dir)).rulings.read()
+    return _backfilled(spark, data_dir, "rulings").rulings.read()
 
 
 def stream_latest_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every system's latest, best and worst rank of each team."""
-    return _backfilled(RankStream(spark, scratch_folder(spark, "stream")), Catalog(spark, data_dir)).ranks.read()
+    return _backfilled(spark, data_dir, "ranks").ranks.read()
 
 
 def stream_matchup_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One answer per prediction request. The stored model is validated before the stream starts."""
-    catalog = Catalog(spark, data_dir)
-    teams, games, entries, *_ = catalog.tables("teams", "regular_games", "tourney_entries", "model_bundles", "matchup_requests")
-    model = chosen_model(catalog)
-    job = AnswerStream(spark, scratch_folder(spark, "stream"), teams, team_season_features(games, entries), model)
-    return _backfilled(job, catalog).answers.read()
+    return _backfilled(spark, data_dir, "answers").answers.read()
 
 
 def stream_request_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prediction traffic and unresolved team names by UTC hour of request."""
-    catalog = Catalog(spark, data_dir)
-    return _backfilled(VolumeStream(spark, scratch_folder(spark, "stream"), catalog["teams"]), catalog).hours.read()
+    return _backfilled(spark, data_dir, "volume").hours.read()
 
 
 def stream_online_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season, how well a continuously updated model predicted each game before learning from it."""
-    return _backfilled(OnlineWinModel(spark, scratch_folder(spark, "stream")), Catalog(spark, data_dir)).season_metrics()
+    return _backfilled(spark, data_dir, "online_model").season_metrics()
 
 
 STANDINGS_SQL = f"""

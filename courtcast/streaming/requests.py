@@ -35,9 +35,9 @@ class AnswerStream(StreamJob):
         self,
         spark: SparkSession,
         folder: str,
+        model: Scorer,
         teams: DataFrame,
         team_seasons: DataFrame,
-        model: Scorer,
         default_season: int = CURRENT_SEASON,
     ):
         super().__init__(spark, folder)
