@@ -84,7 +84,9 @@ def answer(spark: SparkSession, options: Options) -> None:
     """Answer a table of prediction requests."""
     requests = read_table(spark, options.requests, "matchup_requests")
     answers = StoredTable(spark, f"{options.out}/answers")
-    answers.replace(prediction.run_prediction_job(spark, options.data, requests, _model(spark, options), options.season))
+    answers.replace(
+        prediction.run_prediction_job(spark, options.data, requests, _model(spark, options), options.season)
+    )
     _announce(answers)
 
 

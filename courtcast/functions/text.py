@@ -39,9 +39,9 @@ def casefold(text: str) -> str:
     letter folding to several.
     """
     single, several = _case_folds()
-    expansions = string(",".join(f"{letter}:{folded}" for letter, folded in several.items()))
-    expanded = f"array_join(transform(split({text}, ''), c -> coalesce(str_to_map({expansions})[c], c)), '')"
-    needs_expansion = f"{text} RLIKE '[{''.join(several)}]'"
+    expansions = f"map_from_arrays(split('{','.join(several)}', ','), split('{','.join(several.values())}', ','))"
+    expanded = f"array_join(transform(split({text}, ''), c -> coalesce({expansions}[c], c)), '')"
+    needs_expansion = f"octet_length({text}) > length({text}) AND {text} RLIKE '[{''.join(several)}]'"
     return f"translate(if({needs_expansion}, {expanded}, {text}), '{''.join(single)}', '{''.join(single.values())}')"
 
 

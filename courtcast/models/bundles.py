@@ -29,6 +29,7 @@ def with_verdicts(
         ["t.feature IS NOT NULL", *(finite(f"t.{field}") for field in ("center", "spread", "weight")), "t.spread > 0"]
     )
     known = ", ".join(string(DIFF + name) for name in known_features)
+    unknown = f"array_except(array_compact(terms.feature), array({known}))"
     status = first_label(
         {
             "missing_metadata": "trained_through_season IS NULL OR intercept IS NULL OR term_count = 0",
@@ -40,7 +41,7 @@ def with_verdicts(
     return bundles.selectExpr(
         "*",
         "coalesce(array_size(terms), 0) AS term_count",
-        f"coalesce(sort_array(array_except(array_compact(terms.feature), array({known}))), array()) AS unknown_features",
+        f"coalesce(sort_array({unknown}), array()) AS unknown_features",
         f"{status} AS status",
         f"status = 'ok' AND trained_through_season < {int(holdout_season)} AS holdout_safe",
     )

@@ -27,7 +27,9 @@ def mean_ranks(numbered: DataFrame, columns: list[str]) -> DataFrame:
         "row_id", "column_no", "rint(value * 1e9) AS level"
     )
     levels = cells.groupBy("column_no", "level").agg(*exprs("count(*) AS ties"))
-    ranks = sum_before(levels, ["column_no"], "level", "ties").selectExpr("column_no", "level", "sum_before + (ties + 1) / 2 AS rank")
+    ranks = sum_before(levels, ["column_no"], "level", "ties").selectExpr(
+        "column_no", "level", "sum_before + (ties + 1) / 2 AS rank"
+    )
     return (
         attach_by(cells, ranks, ["column_no", "level"])
         .groupBy("row_id")
@@ -53,7 +55,14 @@ def column_correlations(matchups: DataFrame) -> DataFrame:
         spark, lambda: _pearson(numbered, columns), lambda: _pearson(checkpoint(mean_ranks(numbered, columns)), columns)
     )
     pairs = [
-        (columns[i], columns[j], row_count, *(None if np.isnan(matrix[i, j]) else matrix[i, j] for matrix in (plain, ranked)))
+        (
+            columns[i],
+            columns[j],
+            row_count,
+            *(None if np.isnan(matrix[i, j]) else matrix[i, j] for matrix in (plain, ranked)),
+        )
         for i, j in combinations(range(len(columns)), 2)
     ]
-    return small_table(spark, pairs, "column_a string, column_b string, row_count bigint, correlation double, rank_correlation double")
+    return small_table(
+        spark, pairs, "column_a string, column_b string, row_count bigint, correlation double, rank_correlation double"
+    )

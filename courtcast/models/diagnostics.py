@@ -30,17 +30,22 @@ def compare_models(games: DataFrame, team_seasons: DataFrame, models: Mapping[st
     levels = checkpoint(
         _score_with_each(games, team_seasons, models)
         .groupBy("model_name", *exprs("round(predicted_probability, 9) AS level"))
-        .agg(*exprs("count(*) AS games", "sum(team_a_win) AS wins", *(f"sum({s}) AS {name}" for name, s in scores.items())))
+        .agg(
+            *exprs(
+                "count(*) AS games", "sum(team_a_win) AS wins", *(f"sum({s}) AS {name}" for name, s in scores.items())
+            )
+        )
+        .selectExpr("*", "games - wins AS losses")
     )
     metrics = (
-        sum_before(levels, ["model_name"], "level", "(games - wins)", chunk="floor(level * 1000)")
+        sum_before(levels, ["model_name"], "level", "losses", chunk="floor(level * 1000)")
         .groupBy("model_name")
         .agg(
             *exprs(
                 "sum(games) AS games",
                 "bigint(sum(accuracy)) AS correct",
                 *(f"sum({name}) / sum(games) AS {name}" for name in scores),
-                "try_divide(sum(wins * (sum_before + (games - wins) / 2)), double(sum(wins)) * sum(games - wins)) AS auc",
+                "try_divide(sum(wins * (sum_before + losses / 2)), double(sum(wins)) * sum(losses)) AS auc",
             )
         )
     )
@@ -88,7 +93,9 @@ def recalibration(matchups: DataFrame, model: WinModel, buckets: int = 1000) ->
     """The never-falling map from buckets of the model's probability to win rates with the least squared error."""
     scored = matchups.selectExpr("team_a_win", f"{logistic(model.log_odds())} AS predicted_probability")
     rates = checkpoint(
-        _binned(scored, buckets, "bucket_no").selectExpr("*", "double(bucket_no) AS position", "team_a_wins / games AS rate")
+        _binned(scored, buckets, "bucket_no").selectExpr(
+            "*", "double(bucket_no) AS position", "team_a_wins / games AS rate"
+        )
     )
     regression = IsotonicRegression(
         featuresCol="position", labelCol="rate", weightCol="games", predictionCol="calibrated_probability"
@@ -102,10 +109,13 @@ def top_reasons(predictions: DataFrame, team_seasons: DataFrame, model: WinModel
     profiles = team_seasons.selectExpr(*TEAM_SEASON, f"array({values}) AS profile")
     names = f"array({', '.join(map(string, model.features))})"
     centers, spreads, weights = (
-        f"array({', '.join(double(getattr(term, field)) for term in model.terms)})" for field in ("center", "spread", "weight")
+        f"array({', '.join(double(getattr(term, field)) for term in model.terms)})"
+        for field in ("center", "spread", "weight")
     )
     return (
-        attach(predictions.select("line_no", "season", "team_a_id", "team_b_id"), profiles, BOTH_TEAMS, within=["season"])
+        attach(
+            predictions.select("line_no", "season", "team_a_id", "team_b_id"), profiles, BOTH_TEAMS, within=["season"]
+        )
         .selectExpr("*", "zip_with(a_profile, b_profile, (a, b) -> a - b) AS differences")
         .selectExpr("*", f"transform(differences, (d, i) -> {weights}[i] * (d - {centers}[i]) / {spreads}[i]) AS parts")
         .selectExpr("*", "sort_array(transform(parts, (part, i) -> struct(-abs(part), i AS term))).term AS ranked")
@@ -136,7 +146,11 @@ def bootstrap_intervals(predictions: DataFrame, resamples: int = 1000, confidenc
         .selectExpr("*", f"{uniform('line_no', 'resample')} AS draw")
         .selectExpr("*", f"CASE WHEN resample = 0 THEN 1 {draws} ELSE {len(_POISSON_CDF)} END AS copies")
         .groupBy("resample")
-        .agg(*exprs("count(*) AS games", *(f"try_divide(sum(copies * {name}), sum(copies)) AS {name}" for name in scores)))
+        .agg(
+            *exprs(
+                "count(*) AS games", *(f"try_divide(sum(copies * {name}), sum(copies)) AS {name}" for name in scores)
+            )
+        )
     )
     tail = (1 - confidence) / 2
 

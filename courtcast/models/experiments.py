@@ -35,7 +35,11 @@ def _per_variant(values: Sequence[str]) -> str:
 
 def _backtest_variants(table: TrainingTable, variants: Sequence[tuple[Sequence[str], float]]) -> DataFrame:
     """The default folds' games scored under each (features, c) variant. All fits share their passes."""
-    runs = [(no, fold, Fit(features, fold.training_seasons, c)) for no, (features, c) in enumerate(variants) for fold in table.folds()]
+    runs = [
+        (no, fold, Fit(features, fold.training_seasons, c))
+        for no, (features, c) in enumerate(variants)
+        for fold in table.folds()
+    ]
     models = table.fit([fit for _, _, fit in runs])
     return apply_models(table.rows, [(no, fold.test_season, model) for (no, fold, _), model in zip(runs, models)])
 
@@ -109,7 +113,9 @@ def ridge_backtest(table: TrainingTable, target: str) -> DataFrame:
         estimates[fold.test_season] = " + ".join([double(past.mean[-1] - slopes @ past.mean[:-1]), *terms])
     return (
         table.rows.where(table.rows["season"].isin(list(estimates)))
-        .selectExpr("season", f"double({target}) AS actual", f"{by_key('season', estimates)} - double({target}) AS error")
+        .selectExpr(
+            "season", f"double({target}) AS actual", f"{by_key('season', estimates)} - double({target}) AS error"
+        )
         .groupBy("season")
         .agg(
             *exprs(

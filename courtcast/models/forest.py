@@ -1,5 +1,6 @@
 """A random forest as a challenger to the logistic win model."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -7,25 +8,37 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
+from courtcast.functions.sql import quoted
 from courtcast.models.backtest import IDENTITY_COLUMNS
 from courtcast.models.training import Fold, TrainingTable
 from courtcast.operators.matchups import LABEL
 from courtcast.operators.quality import stack
 from courtcast.scaling.concurrent import run_each
-from courtcast.scaling.ordered import in_stable_layout
+from courtcast.sources.workspace import checkpoint
 
 # Single games are noisy, so shallow trees with well-filled leaves give the best probabilities.
-FOREST_SETTINGS = {"numTrees": 50, "maxDepth": 5, "minInstancesPerNode": 20, "featureSubsetStrategy": "onethird", "seed": 7}
+FOREST_SETTINGS = {
+    "numTrees": 50, "maxDepth": 5, "minInstancesPerNode": 20, "featureSubsetStrategy": "onethird", "seed": 7
+}
+ROWS_PER_PARTITION = 50_000
 
 
 def forest_predictions(table: TrainingTable, folds: Sequence[Fold]) -> DataFrame:
     """Each fold's test games, with team A's win probability under a forest grown on its earlier seasons."""
     identity = [name for name in IDENTITY_COLUMNS if name in table.rows.columns]
-    assembled = VectorAssembler(inputCols=table.features, outputCol="features").transform(table.rows)
-    rows = in_stable_layout(assembled.select(*identity, "features"), identity, table.row_count)
+    # Rounding hides the last digits, which vary with the order of summation and could move a split.
+    rounded = table.rows.selectExpr(
+        *identity, *(f"rint({name} * 1e9) AS {name}" for name in map(quoted, table.features))
+    )
+    rows = (
+        VectorAssembler(inputCols=table.features, outputCol="features").transform(rounded).select(*identity, "features")
+    )
 
     def predict(fold: Fold) -> DataFrame:
-        forest = RandomForestClassifier(labelCol=LABEL, **FOREST_SETTINGS).fit(fold.training(rows))
+        # The trees' random draws follow the partitions, so these must depend on the fold's own rows alone.
+        partitions = math.ceil(fold.training_rows / ROWS_PER_PARTITION)
+        past = checkpoint(fold.training(rows).repartition(partitions, *identity).sortWithinPartitions(identity))
+        forest = RandomForestClassifier(labelCol=LABEL, **FOREST_SETTINGS).fit(past)
         probability = vector_to_array("probability")[1].alias("predicted_probability")
         return forest.transform(fold.test(rows)).select(*identity, probability)
 

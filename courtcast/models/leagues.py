@@ -48,7 +48,9 @@ def fit_league_models(matchups: DataFrame, max_rows_in_task: int = MAX_ROWS_IN_T
     rows = matchups.select("league_id", "season", LABEL, *features)
     ordinary = leagues.where(f"matchups <= {int(max_rows_in_task)}").select("league_id")
     models = attach_by(rows, ordinary, ["league_id"], "inner").groupBy("league_id").applyInPandas(fit, _LEAGUE_BUNDLE)
-    for large in batched(leagues.where(f"matchups > {int(max_rows_in_task)}").toLocalIterator(), LARGE_LEAGUES_PER_PASS):
+    for large in batched(
+        leagues.where(f"matchups > {int(max_rows_in_task)}").toLocalIterator(), LARGE_LEAGUES_PER_PASS
+    ):
         own_rows = rows.where(rows["league_id"].isin([league.league_id for league in large]))
         fits = [Fit(features, [league.league_id]) for league in large]
         fitted = fit_win_models(NumericRows(own_rows, "league_id", [*features, LABEL]), fits)
@@ -64,7 +66,9 @@ def own_against_shared(matchups: DataFrame, test_season: int, league_models: Dat
         "aggregate(terms, intercept, (total, t) -> total - t.weight * t.center / t.spread) AS even_log_odds",
         "transform(terms, t -> t.weight / t.spread) AS slopes",
     )
-    own = " + ".join(["even_log_odds", *(f"slopes[{i}] * {quoted(name)}" for i, name in enumerate(model_inputs(matchups)))])
+    own = " + ".join(
+        ["even_log_odds", *(f"slopes[{i}] * {quoted(name)}" for i, name in enumerate(model_inputs(matchups)))]
+    )
     losses = (
         attach_by(matchups.where(f"season = {test_season}"), coefficients, ["league_id"])
         .selectExpr("league_id", LABEL, f"{logistic(own)} AS own", f"{logistic(shared.log_odds())} AS shared")
@@ -73,7 +77,11 @@ def own_against_shared(matchups: DataFrame, test_season: int, league_models: Dat
     )
     return (
         matchups.groupBy("league_id")
-        .agg(*exprs(f"count_if(season < {test_season}) AS training_rows", f"count_if(season = {test_season}) AS test_rows"))
+        .agg(
+            *exprs(
+                f"count_if(season < {test_season}) AS training_rows", f"count_if(season = {test_season}) AS test_rows"
+            )
+        )
         .join(league_models.selectExpr("league_id", "true AS fitted"), "league_id", "left")
         .join(losses, "league_id", "left")
         .fillna({"fitted": False})

@@ -27,7 +27,7 @@ MAX_PASSES = 300
 
 
 def playing_styles(games: DataFrame, styles: int = 5) -> DataFrame:
-    """Each team-season's standardized measures, its cluster (1 is the largest) and its distance from the cluster's mean."""
+    """Each team-season's standardized measures, cluster (1 is the largest) and distance from that cluster's mean."""
     measures = checkpoint(
         team_season_stats(games)
         .selectExpr(*TEAM_SEASON, *(f"{value} AS {name}" for name, value in STYLE_MEASURES.items()))
@@ -57,7 +57,9 @@ def playing_styles(games: DataFrame, styles: int = 5) -> DataFrame:
 
 
 def _squared_distances(centers: np.ndarray) -> str:
-    each = (" + ".join(f"pow({name} - {double(x)}, 2)" for name, x in zip(STYLE_MEASURES, center)) for center in centers)
+    each = (
+        " + ".join(f"pow({name} - {double(x)}, 2)" for name, x in zip(STYLE_MEASURES, center)) for center in centers
+    )
     return f"array({', '.join(each)})"
 
 
@@ -85,9 +87,13 @@ def _weighted_sample(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     drawn = (
         points.groupBy(*STYLE_MEASURES)
         .count()
-        .selectExpr("*", f"1 + ({' + '.join(f'{name} * {name}' for name in STYLE_MEASURES)}) / {len(STYLE_MEASURES)} AS pull")
+        .selectExpr(
+            "*", f"1 + ({' + '.join(f'{name} * {name}' for name in STYLE_MEASURES)}) / {len(STYLE_MEASURES)} AS pull"
+        )
         # Rounding keeps the draw the same when another order of summation changes a last digit.
-        .selectExpr("*", f"count * pull / (1 - {uniform(*(f'round({name}, 6)' for name in STYLE_MEASURES))}) AS priority")
+        .selectExpr(
+            "*", f"count * pull / (1 - {uniform(*(f'round({name}, 6)' for name in STYLE_MEASURES))}) AS priority"
+        )
         .orderBy(F.desc("priority"))
         .limit(SAMPLE_SIZE)
     )

@@ -37,7 +37,11 @@ def season_profile(matchups: DataFrame) -> DataFrame:
 def fold_plan(matchups: DataFrame, seasons: DataFrame, folds: int = DEFAULT_FOLDS) -> DataFrame:
     """For every season: what a backtest of it would train on, whether it can run, and whether it is a default."""
     status = first_label(
-        {"unavailable": "test_rows = 0", "no_past": "training_rows = 0", "one_label": "training_wins IN (0, training_rows)"},
+        {
+            "unavailable": "test_rows = 0",
+            "no_past": "training_rows = 0",
+            "one_label": "training_wins IN (0, training_rows)",
+        },
         "ok",
     )
     # These windows see one row per season.

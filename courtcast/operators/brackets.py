@@ -11,6 +11,7 @@ from courtcast.functions.sql import exprs
 from courtcast.models.scorers import Scorer, WinModel
 from courtcast.operators.prediction import team_profiles
 from courtcast.operators.team_seasons import team_seeds
+from courtcast.scaling.sizes import shuffle_partitions
 from courtcast.scaling.tiles import Side, tiled_join
 from courtcast.schemas import TEAM_SEASON
 
@@ -34,11 +35,18 @@ def possible_games(fields: DataFrame, model: Scorer) -> DataFrame:
 
     The pairs are the product here, about 2,300 for a field of 68. An oversized field is cut into tiles.
     """
-    side_a, side_b = (fields.selectExpr("league_id", f"team_id AS team_{s}_id", f"profile AS {s}_profile") for s in "ab")
+    side_a, side_b = (
+        fields.selectExpr("league_id", f"team_id AS team_{s}_id", f"profile AS {s}_profile") for s in "ab"
+    )
     return (
         tiled_join(Side(side_a, "team_a_id"), Side(side_b, "team_b_id"), ["league_id"])
         .where("team_a_id < team_b_id")
-        .select("league_id", "team_a_id", "team_b_id", model.probability("a_profile", "b_profile").alias("team_a_probability"))
+        .select(
+            "league_id",
+            "team_a_id",
+            "team_b_id",
+            model.probability("a_profile", "b_profile").alias("team_a_probability"),
+        )
     )
 
 
@@ -48,7 +56,10 @@ def _entrants(fields: DataFrame) -> DataFrame:
     region = f"instr('{REGIONS}', left(seed_code, 1)) - 1"
     return (
         fields.where(rf"seed_code RLIKE r'\A[{REGIONS}](0[1-9]|1[0-6])[ab]?\z'")
-        .groupBy("league_id", *exprs(f"(({region}) * {len(SEED_LINES)} + {line}) * 2 + int(endswith(seed_code, 'b')) AS position"))
+        .groupBy(
+            "league_id",
+            *exprs(f"(({region}) * {len(SEED_LINES)} + {line}) * 2 + int(endswith(seed_code, 'b')) AS position"),
+        )
         .agg(*exprs("min(team_id) AS team_id", "min_by(profile, team_id) AS profile"))
     )
 
@@ -64,7 +75,9 @@ def _per_bracket(
         survival = _survival(entrants["position"].to_numpy(), entrants["profile"].to_numpy(), even_log_odds)
         return report(entrants, survival).assign(league_id=entrants["league_id"][0])
 
-    return _entrants(fields).groupBy("league_id").applyInPandas(run, schema)
+    # Brackets are light in bytes, so Spark would otherwise merge them into a few long tasks.
+    entrants = _entrants(fields).repartition(shuffle_partitions(fields), "league_id")
+    return entrants.groupBy("league_id").applyInPandas(run, schema)
 
 
 def _survival(positions: np.ndarray, profiles: np.ndarray, even_log_odds: float) -> np.ndarray:
@@ -94,7 +107,9 @@ def advancement_odds(fields: DataFrame, model: WinModel) -> DataFrame:
 
 def best_picks(fields: DataFrame, model: WinModel) -> DataFrame:
     """The consistent picks with the greatest expected score, one row per round and occupied block."""
-    schema = "league_id bigint, round_no int, block_no int, team_id bigint, expected_points double, league_points double"
+    schema = (
+        "league_id bigint, round_no int, block_no int, team_id bigint, expected_points double, league_points double"
+    )
     return _per_bracket(fields, model, _best_picks, schema)
 
 

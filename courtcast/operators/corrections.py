@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from courtcast.functions.games import BOTH_TEAMS_NAMED, GAME_KEY, PAIR
 from courtcast.functions.sql import exprs, first_label
-from courtcast.scaling.lookup import attach_by
+from courtcast.scaling.lookup import without_keys
 from courtcast.scaling.ordered import in_chunks
 from courtcast.schemas import GAME_COLUMNS
 
@@ -23,7 +23,7 @@ OUTCOME = [
 
 def counting_corrections(corrections: DataFrame) -> DataFrame:
     """The puts and voids that name a game, with that game's `team_a_id` and `team_b_id`."""
-    return corrections.where(COUNTS).selectExpr("correction_id", "issued_at", "change_kind", *GAME_COLUMNS, *PAIR)
+    return corrections.where(COUNTS).selectExpr("*", *PAIR)
 
 
 def ignored_corrections(corrections: DataFrame) -> DataFrame:
@@ -47,11 +47,7 @@ def latest_per_game(rows: DataFrame) -> DataFrame:
 
 def apply_rulings(games: DataFrame, rulings: DataFrame) -> DataFrame:
     """Drop all reports of each ruled game, and add one row, with its `correction_id`, for each ruling put."""
-    untouched = (
-        attach_by(games.selectExpr("*", *PAIR), rulings.selectExpr(*GAME_KEY, "true AS ruled"), GAME_KEY)
-        .where("ruled IS NULL")
-        .select(games.columns)
-    )
+    untouched = without_keys(games.selectExpr("*", *PAIR), rulings, GAME_KEY).drop("team_a_id", "team_b_id")
     puts = rulings.where("change_kind = 'put'").select(*GAME_COLUMNS, "correction_id")
     return untouched.unionByName(puts, allowMissingColumns=True)
 
@@ -63,7 +59,9 @@ def version_history(corrections: DataFrame) -> DataFrame:
     from a one-row summary of its neighbors how many versions came before and what lies on either side.
     """
     versions = in_chunks(
-        counting_corrections(corrections).selectExpr("correction_id", *GAME_KEY, "change_kind", *OUTCOME, "issued_at").distinct(),
+        counting_corrections(corrections)
+        .selectExpr("correction_id", *GAME_KEY, "change_kind", *OUTCOME, "issued_at")
+        .distinct(),
         [*GAME_KEY, "issued_at", "correction_id"],
     )
     across = f"OVER (PARTITION BY {', '.join(GAME_KEY)} ORDER BY chunk)"

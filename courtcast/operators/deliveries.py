@@ -7,11 +7,17 @@ from pyspark.sql import DataFrame
 from courtcast.functions import csv_lines
 from courtcast.functions.games import BOTH_TEAMS_NAMED, GAME_KEY, PAIR
 from courtcast.functions.sql import exprs, first_label, string
+from courtcast.scaling.sizes import shuffle_partitions
 from courtcast.schemas import GAME_COLUMNS, RESULT_COLUMNS
 
 LINE_KEY = ["file_id", "line_no"]
 LINES_PER_PIECE = 1_000
 
+# Columns of one type are cast together, as an array. 34 separate casts make a method too long to be compiled.
+_COLUMNS_BY_TYPE = {
+    kind: [name for name in GAME_COLUMNS if GAME_COLUMNS[name] == kind] for kind in ("int", "bigint", "string")
+}
+
 
 def _names(names: Iterable[str]) -> str:
     return f"array({', '.join(map(string, names))})"
@@ -25,7 +31,9 @@ def _with_header(files: DataFrame) -> DataFrame:
 
 def header_findings(files: DataFrame) -> DataFrame:
     """Per file: the columns it lacks for loading and for features, those it has in excess, and a verdict."""
-    status = first_label({"rejected": "size(missing_for_load) > 0", "load_only": "size(missing_for_features) > 0"}, "complete")
+    status = first_label(
+        {"rejected": "size(missing_for_load) > 0", "load_only": "size(missing_for_features) > 0"}, "complete"
+    )
     return (
         _with_header(files)
         .selectExpr(
@@ -44,7 +52,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     Every file also yields one row that stands for the file itself (`is_header`), with a reason if the whole
     file is rejected. Columns bind by name. Checkpoint the result before taking several parts of it.
     """
-    # A filter on the header would be pushed down with a copy of the parsing, so rejected files lose their lines instead.
+    # A rejected file is cut down to its header here, before its lines are split.
     numbered = (
         _with_header(files)
         .selectExpr("*", f"size(array_except({_names(RESULT_COLUMNS)}, names)) = 0 AS loadable")
@@ -55,41 +63,57 @@ def parse_files(files: DataFrame) -> DataFrame:
             "loadable",
             f"if(loadable, {csv_lines.header_line_no('csv_text')}, 1) AS header_line_no",
             "size(names) AS width",
-            f"transform({_names(GAME_COLUMNS)}, name -> int(array_position(names, name)) - 1) AS places",
+            *(
+                f"transform({_names(columns)}, name -> int(array_position(names, name)) - 1) AS {kind}_places"
+                for kind, columns in _COLUMNS_BY_TYPE.items()
+            ),
             f"if(loadable, {csv_lines.lines('csv_text')}, array(header)) AS lines",
         )
         .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (position, line)")
-        .selectExpr("* EXCEPT (position, header_line_no)", "position + 1 AS line_no", "line_no = header_line_no AS is_header")
+        .selectExpr(
+            "* EXCEPT (position, header_line_no)", "position + 1 AS line_no", "line_no = header_line_no AS is_header"
+        )
         .where("is_header OR (line_no > header_line_no AND line != '')")
     )
-    cell = "get(fields, place)"
-    typed = (
+    cell = f"if(get(fields, place) IN ({', '.join(map(string, csv_lines.NULL_TOKENS))}), NULL, get(fields, place))"
+    return (
         # One file may hold most of the lines, so they are parsed in pieces.
-        numbered.repartition("file_id", *exprs(f"line_no DIV {LINES_PER_PIECE}"))
+        numbered.repartition(shuffle_partitions(files), "file_id", *exprs(f"line_no DIV {LINES_PER_PIECE}"))
         .selectExpr("*", f"{csv_lines.fields('line')} AS fields")
+        .selectExpr("*", *(f"transform({kind}_places, place -> {cell}) AS {kind}_cells" for kind in _COLUMNS_BY_TYPE))
+        .selectExpr("*", *(f"try_cast({kind}_cells AS array<{kind}>) AS {kind}_values" for kind in _COLUMNS_BY_TYPE))
+        .selectExpr("*", f"{_rejection()} AS reason")
         .selectExpr(
-            "*",
-            f"transform(places, place -> if({cell} IN ({', '.join(map(string, csv_lines.NULL_TOKENS))}), NULL, {cell})) AS cells",
+            *LINE_KEY,
+            "file_name",
+            "delivered_at",
+            "is_header",
+            "reason",
+            "if(reason IS NULL, NULL, line) AS line",
+            *(f"{_value(name)} AS {name}" for name in GAME_COLUMNS),
         )
-        .selectExpr("*", *(f"try_cast(cells[{i}] AS {kind}) AS {name}" for i, (name, kind) in enumerate(GAME_COLUMNS.items())))
-    )
-    return typed.selectExpr("*", f"{_rejection()} AS reason").selectExpr(
-        *LINE_KEY, "file_name", "delivered_at", "is_header", "reason", "if(reason IS NULL, NULL, line) AS line", *GAME_COLUMNS
     )
 
 
+def _value(column: str) -> str:
+    kind = GAME_COLUMNS[column]
+    return f"{kind}_values[{_COLUMNS_BY_TYPE[kind].index(column)}]"
+
+
 def _rejection() -> str:
-    numbers = {f"cells[{i}]": name for i, (name, kind) in enumerate(GAME_COLUMNS.items()) if kind != "string"}
     # A cast forgives blanks and a plus sign. With those ruled out, it accepts just digits with an optional minus.
-    stray_character = f"concat_ws('', {', '.join(numbers)}) RLIKE '[^-0-9]'"
-    uncastable = " OR ".join(f"({name} IS NULL AND {cell} IS NOT NULL)" for cell, name in numbers.items())
+    bad_number = " OR ".join(
+        f"concat_ws('', {kind}_cells) RLIKE '[^-0-9]'"
+        f" OR size(array_compact({kind}_values)) < size(array_compact({kind}_cells))"
+        for kind in ("int", "bigint")
+    )
     of_file = first_label({"no_header": "line IS NULL", "missing_columns": "NOT loadable"})
     of_line = first_label(
         {
             "broken_quoting": "fields IS NULL",
             "wrong_field_count": "size(fields) != width",
-            "bad_number": f"{stray_character} OR {uncastable}",
-            "no_date": "season IS NULL OR day_num IS NULL",
+            "bad_number": bad_number,
+            "no_date": f"{_value('season')} IS NULL OR {_value('day_num')} IS NULL",
         }
     )
     return f"if(is_header, {of_file}, {of_line})"
@@ -101,7 +125,9 @@ def accepted_games(parsed: DataFrame, *extra: str) -> DataFrame:
 
 def rejects(parsed: DataFrame) -> DataFrame:
     """Rejected lines and, with a null line number, rejected files."""
-    return parsed.where("reason IS NOT NULL").selectExpr("file_id", "if(is_header, NULL, line_no) AS line_no", "reason", "line")
+    return parsed.where("reason IS NOT NULL").selectExpr(
+        "file_id", "if(is_header, NULL, line_no) AS line_no", "reason", "line"
+    )
 
 
 def ledger_entries(parsed: DataFrame) -> DataFrame:

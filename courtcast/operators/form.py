@@ -19,10 +19,10 @@ _BY_DAY = "PARTITION BY season, team_id ORDER BY day_num"
 EARLIER_DAYS = f"OVER ({_BY_DAY} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
 
-def team_days(games: DataFrame) -> DataFrame:
+def team_days(games: DataFrame, *stats: str) -> DataFrame:
     """Each team's totals for every day on which it plays. `margin_games` counts the games with both scores."""
     return (
-        known_sides(games, "day_num", "won", "point_margin", "field_goals_made", "field_goals_attempted")
+        known_sides(games, "day_num", "won", "point_margin", *stats)
         .groupBy(TEAM_DAY)
         .agg(
             *exprs(
@@ -30,8 +30,7 @@ def team_days(games: DataFrame) -> DataFrame:
                 "sum(won) AS wins",
                 "count(point_margin) AS margin_games",
                 "sum(point_margin) AS margin",
-                "sum(field_goals_made) AS made",
-                "sum(field_goals_attempted) AS attempted",
+                *(f"sum({stat}) AS {stat}" for stat in stats),
             )
         )
     )
@@ -43,13 +42,14 @@ def form_before_games(games: DataFrame) -> DataFrame:
     def earlier(total: str) -> str:
         return f"coalesce(sum({total}) {EARLIER_DAYS}, 0)"
 
-    return team_days(games).selectExpr(
+    made, attempted = "field_goals_made", "field_goals_attempted"
+    return team_days(games, made, attempted).selectExpr(
         *TEAM_DAY,
         f"{earlier('games')} AS prior_games",
         f"{earlier('wins')} AS prior_wins",
         f"try_divide({earlier('wins')}, {earlier('games')}) AS prior_win_pct",
         f"try_divide({earlier('margin')}, {earlier('margin_games')}) AS prior_avg_margin",
-        f"try_divide({earlier('made')}, {earlier('attempted')}) AS prior_field_goal_pct",
+        f"try_divide({earlier(made)}, {earlier(attempted)}) AS prior_field_goal_pct",
         f"bigint(day_num) - lag(day_num) OVER ({_BY_DAY}) AS rest_days",
     )
 
@@ -82,7 +82,8 @@ def trailing_form(games: DataFrame, days: int = 28) -> DataFrame:
         .agg(*exprs("sort_array(collect_set(bigint(day_num))) AS met_on"))
         .selectExpr(*TEAM_SEASON, "met_on", "posexplode(met_on) AS (i, day)")
         .selectExpr(
-            *TEAM_SEASON, f"stack(2, day, 1, least(day + {int(days)}, get(met_on, i + 1)), -1) AS (day_num, new_opponents)"
+            *TEAM_SEASON,
+            f"stack(2, day, 1, least(day + {int(days)}, get(met_on, i + 1)), -1) AS (day_num, new_opponents)",
         )
     )
     daily = (
@@ -134,7 +135,9 @@ def streaks(games: DataFrame) -> DataFrame:
         known_sides(games, "day_num", "won")
         .groupBy(TEAM_DAY)
         .agg(*exprs("sum(won) AS wins", "sum(1 - won) AS losses"))
-        .selectExpr("*", f"sum(wins) OVER ({_BY_DAY}) - wins AS wins_before", f"sum(losses) OVER ({_BY_DAY}) AS losses_so_far")
+        .selectExpr(
+            "*", f"sum(wins) OVER ({_BY_DAY}) - wins AS wins_before", f"sum(losses) OVER ({_BY_DAY}) AS losses_so_far"
+        )
         .selectExpr(*TEAM_DAY, "stack(2, 0, losses, wins_before, 1, wins, losses_so_far) AS (won, games, run)")
         .where("games > 0")
         .groupBy(*TEAM_SEASON, "won", "run")

@@ -13,7 +13,7 @@ from courtcast.operators.team_games import known_sides
 from courtcast.operators.teams import first_listings
 from courtcast.scaling.components import connected_components
 from courtcast.scaling.concurrent import run_together
-from courtcast.scaling.lookup import attach, attach_by
+from courtcast.scaling.lookup import attach, attach_by, without_keys
 from courtcast.sources.workspace import checkpoint
 
 # Second reports of a game make a few clashes normal. Two real clubs of a league clash on about a third of days.
@@ -38,11 +38,13 @@ def reconcile(teams: DataFrame, games: DataFrame, holdout_games: DataFrame) -> D
     )
     names, strays = run_together(
         teams.sparkSession,
-        lambda: checkpoint(_name_keys(attach_by(teams.select("team_id", "team_name"), listed.drop("team_name"), ["team_id"]))),
-        lambda: checkpoint(attach(_unlisted(sides, listed), listed, {"opponent_id": "opponent_"})),
+        lambda: checkpoint(
+            _name_keys(attach_by(teams.select("team_id", "team_name"), listed.drop("team_name"), ["team_id"]))
+        ),
+        lambda: checkpoint(attach(without_keys(sides, listed, ["team_id"]), listed, {"opponent_id": "opponent_"})),
     )
     name_owners = names.groupBy(_NAME_KEY).agg(*exprs("min(team_id) AS owner_id"))
-    stray_entries = _unlisted(entered, listed)
+    stray_entries = without_keys(entered, listed, ["team_id"])
     claims = stack(
         [
             _claims_by_report(strays, sides, listed).selectExpr("*", "1 AS strength", "'same_report' AS evidence"),
@@ -58,7 +60,9 @@ def reconcile(teams: DataFrame, games: DataFrame, holdout_games: DataFrame) -> D
         lambda: connected_components(namesakes.selectExpr("0 AS graph", "team_id AS a", "owner_id AS b")).drop("graph"),
         lambda: checkpoint(_undisputed(claims)),
     )
-    unlisted = stack([strays.select("team_id"), stray_entries.select("team_id")]).distinct().join(owners, "team_id", "left")
+    unlisted = (
+        stack([strays.select("team_id"), stray_entries.select("team_id")]).distinct().join(owners, "team_id", "left")
+    )
     ids = listed.selectExpr("team_id", "listed", "team_id AS owner_id", "'shared_name' AS evidence").unionByName(
         unlisted.selectExpr("*", "false AS listed")
     )
@@ -70,10 +74,6 @@ def reconcile(teams: DataFrame, games: DataFrame, holdout_games: DataFrame) -> D
     return _decide(proposals, sides, listed)
 
 
-def _unlisted(rows: DataFrame, listed: DataFrame) -> DataFrame:
-    return attach_by(rows, listed.select("team_id", "listed"), ["team_id"]).where("listed IS NULL").drop("listed")
-
-
 def _name_keys(named: DataFrame) -> DataFrame:
     letters = rf"regexp_replace({casefold('team_name')}, r'[^\p{{L}}\p{{N}}]', '')"
     return named.selectExpr("team_id", "league_id", f"nullif({letters}, '') AS name_key").dropna().distinct()
@@ -116,10 +116,14 @@ def _decide(proposals: DataFrame, sides: DataFrame, listed: DataFrame) -> DataFr
     contested = proposals.groupBy("proposed_club_id").count().where("count > 1")
     involved = attach_by(proposals, contested, ["proposed_club_id"], "inner")
     club_day = ["proposed_club_id", "season", "day_num"]
-    days = checkpoint(attach_by(sides, involved, ["team_id"], "inner").select(*club_day, "team_id", "listed").distinct())
+    days = checkpoint(
+        attach_by(sides, involved, ["team_id"], "inner").select(*club_day, "team_id", "listed").distinct()
+    )
     seniors = days.groupBy(club_day).agg(*exprs("min_by(team_id, struct(NOT listed, team_id)) AS senior_id"))
     clashes = (
-        attach_by(days, seniors, club_day).groupBy("team_id").agg(*exprs("avg(double(team_id != senior_id)) AS clash_share"))
+        attach_by(days, seniors, club_day)
+        .groupBy("team_id")
+        .agg(*exprs("avg(double(team_id != senior_id)) AS clash_share"))
     )
     verdict = first_label(
         {
@@ -142,5 +146,8 @@ def _decide(proposals: DataFrame, sides: DataFrame, listed: DataFrame) -> DataFr
         "team_name AS club_name",
         "league_id",
         "verdict",
-        *(f"if(team_id = proposed_club_id, NULL, {name}) AS {name}" for name in ("proposed_club_id", "evidence", "clash_share")),
+        *(
+            f"if(team_id = proposed_club_id, NULL, {name}) AS {name}"
+            for name in ("proposed_club_id", "evidence", "clash_share")
+        ),
     )

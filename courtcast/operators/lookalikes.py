@@ -21,7 +21,9 @@ def _grams(name: str) -> str:
 
 def similar_names(names: DataFrame, threshold: float) -> DataFrame:
     """Pairs `name_a` < `name_b` of the distinct `folded` names with their exact Jaccard `similarity`."""
-    minima = ", ".join(f"array_min(transform(grams, gram -> xxhash64(gram, band, {i})))" for i in range(HASHES_PER_BAND))
+    minima = ", ".join(
+        f"array_min(transform(grams, gram -> xxhash64(gram, band, {i})))" for i in range(HASHES_PER_BAND)
+    )
     buckets = checkpoint(
         names.selectExpr("folded", f"transform({_grams('folded')}, gram -> xxhash64(gram)) AS grams")
         .selectExpr("*", f"explode(sequence(1, {BANDS})) AS band")
@@ -45,14 +47,20 @@ def lookalike_teams(teams: DataFrame, threshold: float = 0.7) -> DataFrame:
     Teams with the same name are always paired and take no part in the search, which runs on distinct names.
     """
     named = checkpoint(
-        first_listings(teams, "team_name").selectExpr("team_id", f"{casefold('team_name')} AS folded").where("length(folded) >= 3")
+        first_listings(teams, "team_name")
+        .selectExpr("team_id", f"{casefold('team_name')} AS folded")
+        .where("length(folded) >= 3")
     )
     names = named.groupBy("folded").count()
     shared = names.where("count > 1").selectExpr("folded AS name_a", "folded AS name_b", "1D AS similarity")
-    pairs = similar_names(names.repartition(shuffle_partitions(names), "folded", "count"), threshold).unionByName(shared)
+    pairs = similar_names(
+        names.repartition(shuffle_partitions(names), "folded", "count"), threshold
+    ).unionByName(shared)
     for side in "ab":
         bearers = named.selectExpr(f"folded AS name_{side}", f"team_id AS id_{side}")
-        pairs = tiled_join(Side(checkpoint(pairs), ", ".join(pairs.columns)), Side(bearers, f"id_{side}"), [f"name_{side}"])
+        pairs = tiled_join(
+            Side(checkpoint(pairs), ", ".join(pairs.columns)), Side(bearers, f"id_{side}"), [f"name_{side}"]
+        )
     return pairs.where("name_a != name_b OR id_a < id_b").selectExpr(
         "least(id_a, id_b) AS team_a_id", "greatest(id_a, id_b) AS team_b_id", "similarity"
     )

@@ -86,7 +86,9 @@ def require_usable(compared: DataFrame) -> None:
     fail_on(unusable_games(compared), "Tournament games lack features")
 
 
-def tournament_matchups(games: DataFrame, team_seasons: DataFrame, teams: DataFrame, *, strict: bool = False) -> DataFrame:
+def tournament_matchups(
+    games: DataFrame, team_seasons: DataFrame, teams: DataFrame, *, strict: bool = False
+) -> DataFrame:
     """One named training row per usable game; repeats stay and nothing is mirrored.
 
     Fails if a team-season has two rows, which would multiply games, and with `strict` if a game is unusable.

@@ -45,7 +45,9 @@ def similar_past_teams(team_seasons: DataFrame, season: int, count: int = 5, lea
     moments = moments_by_stratum(NumericRows(earlier, "0", features)).get(0)
     if moments is None:
         return small_table(team_seasons.sparkSession, [], _RESULT)
-    scaled = (f"({quoted(name)} - {double(m)}) / {double(s)}" for name, m, s in zip(features, moments.mean, moments.spread))
+    scaled = (
+        f"({quoted(name)} - {double(m)}) / {double(s)}" for name, m, s in zip(features, moments.mean, moments.spread)
+    )
     point = f"array({', '.join(scaled)}) AS point"
     targets = complete.where(f"season = {int(season)}").selectExpr("team_id", point, "0L AS cell")
     candidates = earlier.selectExpr("season AS similar_season", "team_id AS similar_team_id", point, "0L AS cell")
@@ -72,7 +74,9 @@ def similar_past_teams(team_seasons: DataFrame, season: int, count: int = 5, lea
 def _audit(targets: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
     """For a fixed number of targets, the exact distance of the last neighbor they should get."""
     audited = checkpoint(targets.orderBy(*exprs("xxhash64(team_id)")).limit(AUDITED_TARGETS))
-    return checkpoint(_nearest(audited, candidates, _CANDIDATE, count).groupBy("team_id").agg(*exprs("max(distance) AS reach")))
+    return checkpoint(
+        _nearest(audited, candidates, _CANDIDATE, count).groupBy("team_id").agg(*exprs("max(distance) AS reach"))
+    )
 
 
 def _grow_tree(candidates: DataFrame, leaves: int) -> tuple[list[DataFrame], DataFrame]:
@@ -91,7 +95,9 @@ def _grow_tree(candidates: DataFrame, leaves: int) -> tuple[list[DataFrame], Dat
             candidates.selectExpr("*", f"row_number() OVER (PARTITION BY cell ORDER BY xxhash64({identity})) AS draw")
             .where(f"draw <= {SAMPLE_PER_CELL}")
             .groupBy("cell")
-            .applyInPandas(lambda sample: _branch_centers(sample, branches), "cell bigint, branch bigint, point array<double>")
+            .applyInPandas(
+                lambda sample: _branch_centers(sample, branches), "cell bigint, branch bigint, point array<double>"
+            )
         )
         schema = "similar_season int, similar_team_id bigint, point array<double>, cell bigint"
         sides = Side(candidates, identity, 10 * POINTS_PER_TILE), Side(centers, "branch", MAX_BRANCHES + 1)
@@ -120,7 +126,10 @@ def _nearest(probes: DataFrame, others: DataFrame, identity: dict[str, str], cou
     return (
         tiled_apply(*sides, ["cell"], partial(_nearest_in_tile, identity=list(identity), count=count), schema)
         .selectExpr(
-            "team_id", f"row_number() OVER (PARTITION BY team_id ORDER BY distance, {names}) AS neighbor_no", *identity, "distance"
+            "team_id",
+            f"row_number() OVER (PARTITION BY team_id ORDER BY distance, {names}) AS neighbor_no",
+            *identity,
+            "distance",
         )
         .where(f"neighbor_no <= {int(count)}")
     )

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 
 from courtcast.functions.metrics import favors, orient
-from courtcast.functions.sql import exprs, first_label, labels_where
+from courtcast.functions.sql import first_label, labels_where
 from courtcast.models.scorers import Scorer
 from courtcast.operators.matchups import DIFF, feature_value
 from courtcast.operators.suggestions import suggest_for_texts
 from courtcast.operators.teams import resolve_teams, team_index
 from courtcast.scaling.lookup import BOTH_TEAMS, attach, attach_by
+from courtcast.scaling.sizes import measured
 from courtcast.schemas import CURRENT_SEASON, TABLES, TEAM_SEASON, require_columns
 from courtcast.sources.workspace import checkpoint
 
@@ -19,7 +20,7 @@ def team_profiles(team_seasons: DataFrame, model: Scorer) -> DataFrame:
     """What the model needs of each team-season, as `profile`. Fails if the table lacks one of its features."""
     needed = [name.removeprefix(DIFF) for name in model.features]
     require_columns(team_seasons, [*TEAM_SEASON, *needed], "The team-season table")
-    return team_seasons.selectExpr(*TEAM_SEASON, "true AS played", f"{model.team_profile()} AS profile")
+    return measured(team_seasons.selectExpr(*TEAM_SEASON, "true AS played", f"{model.team_profile()} AS profile"))
 
 
 def score_pairs(pairs: DataFrame, profiles: DataFrame, model: Scorer) -> DataFrame:
@@ -29,7 +30,10 @@ def score_pairs(pairs: DataFrame, profiles: DataFrame, model: Scorer) -> DataFra
     intercept, so swapping their input would not give the complementary probability.
     """
     lack = first_label(
-        {"no_season": "a_played IS NULL OR b_played IS NULL", "missing_feature": "a_profile IS NULL OR b_profile IS NULL"}
+        {
+            "no_season": "a_played IS NULL OR b_played IS NULL",
+            "missing_feature": "a_profile IS NULL OR b_profile IS NULL",
+        }
     )
     return (
         attach(pairs, profiles, BOTH_TEAMS, within=["season"])
@@ -52,7 +56,11 @@ def answer_with_lookups(
     asked = requests.selectExpr(*carried, f"coalesce(season, {int(default_season)}) AS season", "team_a", "team_b")
     resolved = resolve_teams(asked, index, {"team_a": "team_a_", "team_b": "team_b_"})
     bad_teams = first_label(
-        {"unknown_team_a": "team_a_id IS NULL", "unknown_team_b": "team_b_id IS NULL", "same_team": "team_a_id = team_b_id"}
+        {
+            "unknown_team_a": "team_a_id IS NULL",
+            "unknown_team_b": "team_b_id IS NULL",
+            "same_team": "team_a_id = team_b_id",
+        }
     )
     teams = ("team_a_id", "team_a_name", "team_b_id", "team_b_name")
     return (
@@ -104,16 +112,14 @@ def explain_refusals(
             "CASE status WHEN 'unknown_team_a' THEN typed_a WHEN 'unknown_team_b' THEN typed_b END AS team_text",
         )
     )
-    hints = (
-        suggest_for_texts(refused, teams)
-        .groupBy("team_text")
-        .agg(*exprs("sort_array(collect_list(struct(suggestion_no, suggested_name))).suggested_name AS hints"))
-    )
+    hints = suggest_for_texts(refused, teams).selectExpr("team_text", "matches.suggested_name AS hints")
     needed = sorted({name.removeprefix(DIFF) for name in model.features})
     gaps = team_seasons.selectExpr(
         *TEAM_SEASON, f"{labels_where({name: f'{feature_value(name)} IS NULL' for name in needed})} AS gaps"
     )
-    absent = "sort_array(array_compact(array(if(a_gaps IS NULL, team_a_id, NULL), if(b_gaps IS NULL, team_b_id, NULL))))"
+    absent = (
+        "sort_array(array_compact(array(if(a_gaps IS NULL, team_a_id, NULL), if(b_gaps IS NULL, team_b_id, NULL))))"
+    )
     return (
         attach(attach_by(refused, hints, ["team_text"]), gaps, BOTH_TEAMS, within=["season"])
         .selectExpr(
@@ -131,7 +137,9 @@ def explain_refusals(
 
 _REFUSAL_MESSAGE = """CASE
     WHEN status = 'same_team' THEN 'Both sides are the same team.'
-    WHEN status = 'no_season' THEN format_string('No games in %d for team %s.', season, concat_ws(' or ', cast(absent_team_ids AS array<string>)))
+    WHEN status = 'no_season' THEN format_string(
+        'No games in %d for team %s.', season, concat_ws(' or ', cast(absent_team_ids AS array<string>))
+    )
     WHEN status = 'missing_feature' THEN format_string('The model needs %s.', concat_ws(', ', missing_features))
     WHEN team_text IS NULL THEN 'A team is not given.'
     WHEN size(suggestions) = 0 THEN format_string('No team matches "%s".', team_text)

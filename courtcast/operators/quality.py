@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from courtcast.functions.games import BOTH_TEAMS_NAMED, GAME_KEY, PAIR
 from courtcast.functions.sql import exprs, labels_where, string
 from courtcast.scaling.lookup import attach_by
+from courtcast.scaling.sizes import measured
 from courtcast.schemas import GAME_COLUMNS, STAT_COLUMNS
 
 UNKNOWN_ID_PREVIEW = 10
@@ -32,6 +33,9 @@ def _on_either_side(condition: str) -> str:
     return " OR ".join(condition.replace("@", side) for side in ("w_", "l_"))
 
 
+# Null if any statistic is, and otherwise negative if any is.
+_ALL_STATS = f"({' | '.join(STAT_COLUMNS)})"
+
 # What makes a reported game faulty. A comparison with a null breaks no rule.
 BOX_SCORE_RULES = {
     "null_team": _on_either_side("@team_id IS NULL"),
@@ -39,7 +43,7 @@ BOX_SCORE_RULES = {
     "null_score": _on_either_side("@score IS NULL"),
     "not_winning": "w_score <= l_score",
     "bad_location": "w_loc IS NULL OR w_loc NOT IN ('H', 'A', 'N')",
-    "null_stat": " OR ".join(f"{name} IS NULL" for name in STAT_COLUMNS),
+    "null_stat": f"{_ALL_STATS} IS NULL",
     "negative": f"least(w_score, l_score, num_ot, {', '.join(STAT_COLUMNS)}) < 0",
     "made_over_attempted": _on_either_side("@fgm > @fga OR @fgm3 > @fga3 OR @ftm > @fta"),
     "points_mismatch": _on_either_side("@score != 2L * @fgm + @fgm3 + @ftm"),
@@ -98,7 +102,9 @@ def team_mentions(tables: Mapping[str, DataFrame]) -> DataFrame:
         has_null = " OR ".join(f"{column} IS NULL" for column in columns)
         return (
             tables[name]
-            .selectExpr("season", f"{has_null} AS has_null", f"posexplode(array({', '.join(columns)})) AS (side, team_id)")
+            .selectExpr(
+                "season", f"{has_null} AS has_null", f"posexplode(array({', '.join(columns)})) AS (side, team_id)"
+            )
             .selectExpr(
                 f"{string(name)} AS table_name",
                 "season",
@@ -196,7 +202,11 @@ def with_broken_rules(game_tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def faulty_games(game_tables: Mapping[str, DataFrame]) -> DataFrame:
-    return with_broken_rules(game_tables).where(" OR ".join(BOX_SCORE_RULES.values()))
+    """The rows that break a rule. One test covers two rules, which keeps the filter short enough to be compiled."""
+    tests = BOX_SCORE_RULES | {
+        "null_stat": f"({_ALL_STATS} >= 0) IS NOT TRUE", "negative": "least(w_score, l_score, num_ot) < 0"
+    }
+    return with_broken_rules(game_tables).where(" OR ".join(tests.values()))
 
 
 def broken_rule_counts(game_tables: Mapping[str, DataFrame], faulty: DataFrame) -> DataFrame:
@@ -217,9 +227,14 @@ def repeated_games(games: DataFrame) -> DataFrame:
     Repeats are rare, so they are found from the four key columns alone and only their rows are compared in full.
     """
     named = games.where(BOTH_TEAMS_NAMED).selectExpr(*GAME_COLUMNS, *PAIR)
-    versions = attach_by(named, repeated_keys(named, GAME_KEY), GAME_KEY, "inner").distinct()
+    versions = (
+        attach_by(named, measured(repeated_keys(named, GAME_KEY)), GAME_KEY, "inner")
+        .selectExpr(f"* EXCEPT ({', '.join(STAT_COLUMNS)})", f"to_json(struct({', '.join(STAT_COLUMNS)})) AS stats")
+        .distinct()
+    )
     score_differs = " OR ".join(
-        f"NOT (min({score}) <=> max({score})) OR count({score}) NOT IN (0, count(*))" for score in ("w_score", "l_score")
+        f"NOT (min({score}) <=> max({score})) OR count({score}) NOT IN (0, count(*))"
+        for score in ("w_score", "l_score")
     )
     return versions.groupBy(GAME_KEY).agg(
         *exprs(

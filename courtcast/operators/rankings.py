@@ -96,9 +96,13 @@ def ranks_before_games(games: DataFrame, rankings: DataFrame) -> DataFrame:
 def system_accuracy(games: DataFrame, rankings: DataFrame) -> DataFrame:
     """How often each system's latest ranks before a game favored its winner, and its place among the systems."""
     played = games.where(TWO_TEAMS).groupBy(_GAME).agg(*exprs("count(*) AS reports"))
-    playing_days = known_sides(games.where(TWO_TEAMS), "day_num").groupBy(TEAM_SEASON).agg(*exprs("collect_set(day_num) AS days"))
+    playing_days = (
+        known_sides(games.where(TWO_TEAMS), "day_num").groupBy(TEAM_SEASON).agg(*exprs("collect_set(day_num) AS days"))
+    )
     opinions = (
-        attach(rankings.where("ordinal_rank IS NOT NULL"), playing_days, {"team_id": ""}, within=["season"], how="inner")
+        attach(
+            rankings.where("ordinal_rank IS NOT NULL"), playing_days, {"team_id": ""}, within=["season"], how="inner"
+        )
         .selectExpr("*", "explode(days) AS day_num")
         .where("ranking_day_num < day_num")
         .groupBy(*RANKED_TEAM, "day_num")

@@ -7,6 +7,8 @@ from courtcast.functions.sql import exprs
 from courtcast.operators.team_games import known_sides
 from courtcast.scaling.lookup import BOTH_TEAMS, attach, attach_by
 from courtcast.scaling.ordered import sum_before
+from courtcast.scaling.sizes import measured
+from courtcast.scaling.tiles import Side, tiled_join
 from courtcast.schemas import TEAM_SEASON
 from courtcast.sources.workspace import checkpoint
 
@@ -93,7 +95,12 @@ def head_to_head(regular_games: DataFrame, tourney_games: DataFrame) -> DataFram
 
     def meetings(games: DataFrame, in_tourney: bool) -> DataFrame:
         return games.where(TWO_TEAMS).selectExpr(
-            "season", "day_num", *PAIR, f"{TEAM_A_WIN} AS a_won", f"{TEAM_A_MARGIN} AS margin", f"{in_tourney} AS in_tourney"
+            "season",
+            "day_num",
+            *PAIR,
+            f"{TEAM_A_WIN} AS a_won",
+            f"{TEAM_A_MARGIN} AS margin",
+            f"{in_tourney} AS in_tourney",
         )
 
     return (
@@ -127,17 +134,14 @@ def against_common_opponents(regular_games: DataFrame, tourney_games: DataFrame)
     """
     records = checkpoint(records_by_opponent(regular_games))
     pairings = tourney_games.where(TWO_TEAMS).selectExpr("season", *PAIR).distinct()
-    lengths = records.groupBy(TEAM_SEASON).agg(*exprs("count(*) AS opponents"))
-    walked = (
-        attach(pairings, lengths, BOTH_TEAMS, within=["season"], how="inner")
-        .selectExpr(
-            *_PAIRING,
-            "a_opponents <= b_opponents AS walks_a",
-            "if(walks_a, team_a_id, team_b_id) AS team_id",
-            "if(walks_a, team_b_id, team_a_id) AS other_id",
-        )
-        .join(records, TEAM_SEASON)
-    )
+    lengths = measured(records.groupBy(TEAM_SEASON).agg(*exprs("count(*) AS opponents")))
+    starts = attach(pairings, lengths, BOTH_TEAMS, within=["season"], how="inner").selectExpr(
+        *_PAIRING,
+        "a_opponents <= b_opponents AS walks_a",
+        "if(walks_a, team_a_id, team_b_id) AS team_id",
+        "if(walks_a, team_b_id, team_a_id) AS other_id",
+    )
+    walked = tiled_join(Side(checkpoint(starts), "other_id"), Side(records, "opponent_id"), TEAM_SEASON)
     counts = {
         f"team_{side}_{total}": f"sum(if({is_walked}, {total}, other_{total}))"
         for side, is_walked in (("a", "walks_a"), ("b", "NOT walks_a"))
@@ -165,7 +169,7 @@ def percentage_index(games: DataFrame) -> DataFrame:
         return f"sum(games * {value}) / sum(if({value} IS NULL, NULL, games))"
 
     records = checkpoint(records_by_opponent(games))
-    totals = records.groupBy(TEAM_SEASON).agg(*exprs("sum(games) AS games", "sum(wins) AS wins"))
+    totals = measured(records.groupBy(TEAM_SEASON).agg(*exprs("sum(games) AS games", "sum(wins) AS wins")))
     one_hop = checkpoint(
         attach(records, totals, _OPPONENT, within=["season"])
         .selectExpr("*", "try_divide(opponent_wins - (games - wins), opponent_games - games) AS elsewhere")
@@ -195,8 +199,10 @@ def change_since_last_season(games: DataFrame) -> DataFrame:
         "season", "win_pct", "sum_before / greatest(sum_all - 1, 1) AS win_pct_percentile"
     )
     before = "OVER (PARTITION BY team_id ORDER BY season)"
-    changes = {"win_pct": "win_pct_change", "avg_point_margin": "margin_change", "win_pct_percentile": "percentile_change"}
-    return attach_by(teams, percentiles, ["season", "win_pct"]).selectExpr(
+    changes = {
+        "win_pct": "win_pct_change", "avg_point_margin": "margin_change", "win_pct_percentile": "percentile_change"
+    }
+    return attach_by(teams, measured(percentiles), ["season", "win_pct"]).selectExpr(
         *TEAM_SEASON,
         *changes,
         f"lag(season) {before} AS previous_season",

@@ -1,19 +1,19 @@
 """What the games look like as a whole: trends, distributions, distinct counts and outliers."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from courtcast.functions.games import PAIR, TWO_TEAMS, WINNER_MARGIN
-from courtcast.functions.sql import double, exprs, string
+from courtcast.functions.sql import exprs, string
 from courtcast.operators.quality import stack
 from courtcast.operators.team_games import unpivot_games
 from courtcast.scaling.moments import moments_by_stratum
 from courtcast.scaling.ordered import sum_before
 from courtcast.scaling.reduce import NumericRows
 from courtcast.schemas import STATS
-from courtcast.sources.local import small_table
 
 PERCENT_POINTS = (1, 5, 25, 50, 75, 95, 99)
 # 2^14 buckets give a standard error of about 0.8%.
@@ -54,7 +54,9 @@ def scoring_by_month(games: DataFrame, seasons: DataFrame) -> DataFrame:
             )
         )
         .selectExpr(
-            "coalesce(string(season), 'all') AS season_label", "coalesce(month, 'all') AS month_label", "* EXCEPT (season, month)"
+            "coalesce(string(season), 'all') AS season_label",
+            "coalesce(month, 'all') AS month_label",
+            "* EXCEPT (season, month)",
         )
     )
 
@@ -89,6 +91,9 @@ def stat_quantiles(games: DataFrame, percent_points: Sequence[int] = PERCENT_POI
 def distinct_teams_and_pairings(*game_tables: DataFrame) -> DataFrame:
     """Estimated distinct teams and pairings in each season and up to it, from mergeable HyperLogLog sketches."""
 
+    def sketch_of(value: str) -> str:
+        return f"hll_sketch_agg({value}, {SKETCH_BITS})"
+
     def so_far(sketch: str) -> str:
         return f"hll_sketch_estimate(hll_union_agg({sketch}) OVER (ORDER BY season))"
 
@@ -98,8 +103,8 @@ def distinct_teams_and_pairings(*game_tables: DataFrame) -> DataFrame:
         .agg(
             *exprs(
                 "count(*) AS games",
-                f"hll_union(hll_sketch_agg(team_a_id, {SKETCH_BITS}), hll_sketch_agg(team_b_id, {SKETCH_BITS})) AS teams",
-                f"hll_sketch_agg(xxhash64(team_a_id, team_b_id), {SKETCH_BITS}) AS pairings",
+                f"hll_union({sketch_of('team_a_id')}, {sketch_of('team_b_id')}) AS teams",
+                f"{sketch_of('xxhash64(team_a_id, team_b_id)')} AS pairings",
             )
         )
         .selectExpr(
@@ -122,16 +127,19 @@ def unusual_performances(games: DataFrame, threshold: float = 45.0, ridge: float
     stats = list(STATS.values())
     identity = ("season", "day_num", "team_id", "opponent_id", "won")
     performances = unpivot_games(games, *identity, *stats).dropna(subset=stats)
-    seasons = []
-    for season, moments in moments_by_stratum(NumericRows(performances, "season", stats)).items():
-        whitening = np.linalg.inv(np.linalg.cholesky(moments.covariance + ridge * np.eye(len(stats))))
-        seasons.append((season, moments.mean, whitening.ravel()))
-    normals = small_table(games.sparkSession, seasons, "season int, mean array<double>, whitening array<double>")
-    # The whitening matrix is lower triangular.
-    whitened = (" + ".join(f"whitening[{i * len(stats) + j}] * gap_{j}" for j in range(i + 1)) for i in range(len(stats)))
-    return (
-        performances.join(normals.hint("broadcast"), "season")
-        .selectExpr(*identity, "whitening", *(f"{name} - mean[{j}] AS gap_{j}" for j, name in enumerate(stats)))
-        .selectExpr(*identity, f"{' + '.join(f'pow({value}, 2)' for value in whitened)} AS squared_distance")
-        .where(f"squared_distance > {double(threshold)}")
-    )
+    normals = {
+        season: (moments.mean, np.linalg.inv(np.linalg.cholesky(moments.covariance + ridge * np.eye(len(stats)))))
+        for season, moments in moments_by_stratum(NumericRows(performances, "season", stats)).items()
+    }
+
+    # Spelled out in SQL, this matrix product is too long a method for the JVM to compile.
+    def keep_unusual(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seasons, values = batch["season"].to_numpy(), np.column_stack(batch.select(stats).columns)
+            distances = np.zeros(len(batch))
+            for season in np.unique(seasons):
+                mean, whitening = normals[season]
+                distances[seasons == season] = (((values[seasons == season] - mean) @ whitening.T) ** 2).sum(axis=1)
+            yield batch.select(identity).append_column("squared_distance", distances).filter(distances > threshold)
+
+    return performances.mapInArrow(keep_unusual, performances.selectExpr(*identity, "0D AS squared_distance").schema)

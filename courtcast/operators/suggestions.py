@@ -14,9 +14,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from courtcast.functions.sql import double
+from courtcast.functions.sql import double, exprs
 from courtcast.functions.text import casefold, is_digits, strip
 from courtcast.operators.teams import folded_names
+from courtcast.scaling.lookup import attach_by, without_keys
+from courtcast.scaling.sizes import measured
 from courtcast.scaling.tiles import Side, tiled_apply
 from courtcast.sources.workspace import checkpoint
 
@@ -26,22 +28,24 @@ _WORD_BITS = 64
 
 
 def suggest_for_texts(texts: DataFrame, teams: DataFrame, count: int = 3, cutoff: float = 0.6) -> DataFrame:
-    """The best listed names for each distinct `team_text` that is neither an id nor a listed name."""
+    """Each distinct `team_text` that is no id or listed name but resembles some, with its `matches`, best first."""
     names = checkpoint(folded_names(teams))
-    unknown = checkpoint(
+    typed = (
         texts.select("team_text")
         .distinct()
         .selectExpr("team_text", f"{strip('team_text')} AS stripped")
         .where(f"stripped != '' AND NOT {is_digits('stripped')}")
         .selectExpr("team_text", f"{casefold('stripped')} AS typed")
-        .join(names.selectExpr("folded AS typed"), "typed", "left_anti")
     )
-    return (
-        closest_names(unknown.select("typed").distinct(), names.select("folded"), count, cutoff)
-        .join(unknown, "typed")
-        .join(names, "folded")
-        .selectExpr("team_text", "suggestion_no", "team_name AS suggested_name", "team_id", "similarity")
+    unknown = checkpoint(without_keys(typed, names.selectExpr("folded AS typed"), ["typed"]))
+    closest = closest_names(unknown.select("typed").distinct(), names.select("folded"), count, cutoff)
+    match = "struct(suggestion_no, team_name AS suggested_name, team_id, similarity)"
+    matches = (
+        attach_by(measured(closest), names, ["folded"])
+        .groupBy("typed")
+        .agg(*exprs(f"sort_array(collect_list({match})) AS matches"))
     )
+    return attach_by(unknown, matches, ["typed"], "inner").select("team_text", "matches")
 
 
 def closest_names(texts: DataFrame, names: DataFrame, count: int = 3, cutoff: float = 0.6) -> DataFrame:
@@ -56,12 +60,18 @@ def closest_names(texts: DataFrame, names: DataFrame, count: int = 3, cutoff: fl
     return (
         tiled_apply(
             Side(texts.selectExpr("typed", f"explode({reachable}) AS band"), "typed", TEXTS_PER_TILE),
-            Side(names.where("folded != ''").selectExpr("folded", f"{band('length(folded)')} AS band"), "folded", NAMES_PER_TILE),
+            Side(
+                names.where("folded != ''").selectExpr("folded", f"{band('length(folded)')} AS band"),
+                "folded",
+                NAMES_PER_TILE,
+            ),
             ["band"],
             partial(_best_in_tile, count=count, cutoff=cutoff),
             "typed string, folded string, similarity double",
         )
-        .selectExpr("*", "row_number() OVER (PARTITION BY typed ORDER BY similarity DESC, folded DESC) AS suggestion_no")
+        .selectExpr(
+            "*", "row_number() OVER (PARTITION BY typed ORDER BY similarity DESC, folded DESC) AS suggestion_no"
+        )
         .where(f"suggestion_no <= {int(count)}")
     )
 

@@ -29,14 +29,13 @@ def unpivot_games(games: DataFrame, *columns: str, **per_side: tuple[str, str])
     """Two rows per game, in one scan, with just the named columns.
 
     A name is a column of `team_games` or one of `games`, which is copied to both rows. `per_side` defines
-    more columns by their (winner, loser) expressions. Naming the columns is what prunes the scan, since
-    Spark does not drop unused fields of an inlined array.
+    more columns by their (winner, loser) expressions. Doubling the rows with a flag and choosing each column
+    afterwards builds no structs and leaves Spark free to prune the scan.
     """
     own = {name: (_WINNER[name], _LOSER[name]) for name in columns if name in _WINNER} | per_side
-    sides = (", ".join(f"{values[side]} AS {name}" for name, values in own.items()) for side in (0, 1))
-    return games.selectExpr(
+    return games.selectExpr("*", "explode(array(true, false)) AS is_winner").selectExpr(
         *(name for name in columns if name not in own),
-        f"inline(array({', '.join(f'struct({side})' for side in sides)}))",
+        *(f"if(is_winner, {winner}, {loser}) AS {name}" for name, (winner, loser) in own.items()),
     )
 
 

@@ -6,6 +6,7 @@ from courtcast.functions.games import BOTH_TEAMS_NAMED, seed_number
 from courtcast.functions.sql import exprs
 from courtcast.operators.team_games import known_sides
 from courtcast.scaling.lookup import attach
+from courtcast.scaling.sizes import measured
 from courtcast.schemas import GAME_COLUMNS, TABLES, TEAM_SEASON, require_columns
 
 RECORD = ("games", "wins", "win_pct")
@@ -52,13 +53,15 @@ def team_season_stats(games: DataFrame) -> DataFrame:
             *(f"coalesce(sum({measure}), 0) AS total_{measure}" for measure in TOTALED),
         )
     )
-    rates = (f"try_divide(total_{shot}_made, total_{shot}_attempted) AS {rate}" for shot, rate in SHOOTING_RATES.items())
+    rates = (
+        f"try_divide(total_{shot}_made, total_{shot}_attempted) AS {rate}" for shot, rate in SHOOTING_RATES.items()
+    )
     return stats.selectExpr("*", *rates)
 
 
 def schedule_strength(games: DataFrame) -> DataFrame:
     """The mean, over a team's games, of its opponent's share of wins that season."""
-    records = known_sides(games, "won").groupBy(TEAM_SEASON).agg(*exprs("avg(won) AS win_pct"))
+    records = measured(known_sides(games, "won").groupBy(TEAM_SEASON).agg(*exprs("avg(won) AS win_pct")))
     schedule = known_sides(games.where(BOTH_TEAMS_NAMED), "opponent_id")
     return (
         attach(schedule, records, {"opponent_id": "opponent_"}, within=["season"])

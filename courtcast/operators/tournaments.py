@@ -7,6 +7,7 @@ from courtcast.functions.sql import exprs
 from courtcast.operators.team_seasons import team_seeds
 from courtcast.operators.teams import first_listings
 from courtcast.scaling.lookup import WINNER_AND_LOSER, attach, attach_by
+from courtcast.scaling.sizes import measured
 from courtcast.schemas import TEAM_SEASON
 from courtcast.sources.workspace import checkpoint
 
@@ -63,11 +64,10 @@ def wins_above_seed(games: DataFrame, entries: DataFrame) -> DataFrame:
         .groupBy("season", *exprs("w_team_id AS team_id"))
         .agg(*exprs("count(DISTINCT l_team_id) AS won"))
     )
-    appearances = checkpoint(
-        attach_by(_seed_numbers(entries).join(victories, TEAM_SEASON, "left"), games.select("season").distinct(), ["season"], "inner")
-        .fillna({"won": 0})
-    )
-    expectations = appearances.groupBy("seed").agg(*exprs("avg(won) AS expected"))
+    seasons_played = measured(games.select("season").distinct())
+    seeded = attach_by(_seed_numbers(entries), seasons_played, ["season"], "inner")
+    appearances = checkpoint(seeded.join(victories, TEAM_SEASON, "left").fillna({"won": 0}))
+    expectations = measured(appearances.groupBy("seed").agg(*exprs("avg(won) AS expected")))
     return (
         attach_by(appearances, expectations, ["seed"])
         .groupBy("team_id")

@@ -35,7 +35,9 @@ def check_team_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated keys in the lookup tables, which would multiply rows in a join."""
-    return quality.repeated_lookup_keys(dict(zip(quality.LOOKUP_KEYS, open_tables(spark, data_dir, *quality.LOOKUP_KEYS))))
+    return quality.repeated_lookup_keys(
+        dict(zip(quality.LOOKUP_KEYS, open_tables(spark, data_dir, *quality.LOOKUP_KEYS)))
+    )
 
 
 def find_repeated_games(spark: SparkSession, data_dir: str) -> DataFrame:

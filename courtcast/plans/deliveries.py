@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.operators import deliveries
 from courtcast.scaling.concurrent import run_together
+from courtcast.scaling.lookup import without_keys
 from courtcast.sources.catalog import open_tables
 from courtcast.sources.stored import StoredTable
 from courtcast.sources.workspace import checkpoint, scratch_folder
@@ -12,7 +13,7 @@ from courtcast.sources.workspace import checkpoint, scratch_folder
 def append_unseen(table: StoredTable, rows: DataFrame, key: str) -> None:
     """Append the rows whose key the table does not hold yet, which makes an append safe to repeat."""
     if table.exists():
-        rows = rows.join(table.read().select(key).distinct(), key, "left_anti").select(rows.columns)
+        rows = without_keys(rows, table.read().select(key).distinct(), [key])
     table.append(rows)
 
 
@@ -22,7 +23,9 @@ def run_ingest_job(files: DataFrame, output_dir: str) -> DataFrame:
     The ledger is written last, so the files of a stopped run are parsed again, and no table takes a file twice.
     """
     spark = files.sparkSession
-    games, quarantine, ledger = (StoredTable(spark, f"{output_dir}/{name}") for name in ("games", "quarantine", "ledger"))
+    games, quarantine, ledger = (
+        StoredTable(spark, f"{output_dir}/{name}") for name in ("games", "quarantine", "ledger")
+    )
     if ledger.exists():
         files = files.join(ledger.read(), "file_id", "left_anti")
     parsed = checkpoint(deliveries.parse_files(files))

@@ -87,12 +87,21 @@ def run_evaluation_job(
     results = read_table(spark, results_path, "holdout_games")
     team_seasons = team_seasons_of(catalog, season)
     write_evaluation(
-        results, catalog["teams"], team_seasons, scorer, report, season=season, expected_games=expected_games, strict=strict
+        results,
+        catalog["teams"],
+        team_seasons,
+        scorer,
+        report,
+        season=season,
+        expected_games=expected_games,
+        strict=strict,
     )
     return report
 
 
-def _holdout_model(catalog: Catalog, model: Scorer | str = bundles.MODEL_IN_USE, season: int = CURRENT_SEASON) -> Scorer:
+def _holdout_model(
+    catalog: Catalog, model: Scorer | str = bundles.MODEL_IN_USE, season: int = CURRENT_SEASON
+) -> Scorer:
     scorer = chosen_model(catalog, model)
     holdout.require_no_leakage(scorer, season)
     return scorer
@@ -220,7 +229,9 @@ CALIBRATION_SQL = f"""
 """
 
 TOP_REASONS_SQL = f"""
-    WITH games AS (SELECT line_no, season, team_a_id AS lower_id, team_b_id AS higher_id FROM ({HOLDOUT_PREDICTIONS_SQL}))
+    WITH games AS (
+        SELECT line_no, season, team_a_id AS lower_id, team_b_id AS higher_id FROM ({HOLDOUT_PREDICTIONS_SQL})
+    )
     SELECT line_no, row_number() OVER (PARTITION BY line_no ORDER BY abs(contribution) DESC, term_no)::INT AS reason_no,
            feature, difference, contribution,
            CASE WHEN contribution > 0 THEN lower_id WHEN contribution < 0 THEN higher_id END AS favors_team_id

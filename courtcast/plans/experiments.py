@@ -55,7 +55,9 @@ def margin_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def in_season_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Win probabilities for the latest regular season from what was known on the morning of each game."""
-    return experiments.latest_season_predictions(TrainingTable(form.pregame_matchups(*open_tables(spark, data_dir, "regular_games"))))
+    return experiments.latest_season_predictions(
+        TrainingTable(form.pregame_matchups(*open_tables(spark, data_dir, "regular_games")))
+    )
 
 
 def run_forest_job(spark: SparkSession, data_dir: str, report_dir: str) -> DataFrame:
@@ -122,6 +124,7 @@ FEATURE_CORRELATIONS_SQL = f"""
         FROM (UNPIVOT numbered ON COLUMNS(* EXCLUDE (row_id)) INTO NAME name VALUE x)
     )
     SELECT a.name AS column_a, b.name AS column_b, count(*) AS row_count,
-           nullif(corr(a.x, b.x), 'NaN') AS correlation, nullif(corr(a.mean_rank, b.mean_rank), 'NaN') AS rank_correlation
+           nullif(corr(a.x, b.x), 'NaN') AS correlation,
+           nullif(corr(a.mean_rank, b.mean_rank), 'NaN') AS rank_correlation
     FROM cells a JOIN cells b ON a.row_id = b.row_id AND a.name < b.name GROUP BY ALL
 """

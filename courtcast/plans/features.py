@@ -93,7 +93,9 @@ def run_feature_job(spark: SparkSession, data_dir: str, output_dir: str, *, stri
         validate_team_ids(catalog, store.unknown_team_ids, strict=True)
         build_features(catalog, store, strict=True)
     else:
-        run_together(spark, lambda: validate_team_ids(catalog, store.unknown_team_ids), lambda: build_features(catalog, store))
+        run_together(
+            spark, lambda: validate_team_ids(catalog, store.unknown_team_ids), lambda: build_features(catalog, store)
+        )
     return store
 
 

@@ -64,10 +64,14 @@ class FullRun:
     def _evaluate(self) -> None:
         model = bundles.load_model(self.spark, self.model_dir)
         results, teams = self.catalog.tables("holdout_games", "teams")
-        write_evaluation(results, teams, self.features.team_seasons.read(), model, self.report, season=self.holdout_season)
+        write_evaluation(
+            results, teams, self.features.team_seasons.read(), model, self.report, season=self.holdout_season
+        )
 
 
-def run_all_stages(spark: SparkSession, data_dir: str, output_dir: str, holdout_season: int = CURRENT_SEASON) -> DataFrame:
+def run_all_stages(
+    spark: SparkSession, data_dir: str, output_dir: str, holdout_season: int = CURRENT_SEASON
+) -> DataFrame:
     """Load, build features, train and evaluate, reusing whatever `output_dir` already holds in finished form."""
     run = FullRun(spark, data_dir, output_dir, holdout_season)
     run.run()

@@ -24,7 +24,9 @@ def validate_team_ids(catalog: Catalog, findings: StoredTable, *, strict: bool =
         _require_known_teams(findings.read())
 
 
-def run_setup_check(spark: SparkSession, raw_dir: str, *, include_rankings: bool = False, strict: bool = False) -> DataFrame:
+def run_setup_check(
+    spark: SparkSession, raw_dir: str, *, include_rankings: bool = False, strict: bool = False
+) -> DataFrame:
     """Load the tables of a folder and summarize each: rows, seasons, and unknown or null team ids.
 
     A missing folder, file or required column is an error. Unknown team ids are one only with `strict`.

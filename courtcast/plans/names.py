@@ -21,7 +21,8 @@ def resolve_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three similar listed names for each typed name that finds no team."""
     requests, team_list = open_tables(spark, data_dir, "matchup_requests", "teams")
-    return suggestions.suggest_for_texts(teams.requested_texts(requests), team_list)
+    found = suggestions.suggest_for_texts(teams.requested_texts(requests), team_list)
+    return found.selectExpr("team_text", "inline(matches)")
 
 
 def approx_most_requested_teams(spark: SparkSession, data_dir: str) -> DataFrame:

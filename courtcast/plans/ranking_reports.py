@@ -60,7 +60,8 @@ RANKS_BEFORE_GAMES_SQL = f"""
         SELECT d.season, d.day_num, d.team_id, count(rank) AS systems, sum(rank)::DOUBLE / count(rank) AS mean_rank
         FROM (SELECT DISTINCT season, day_num, unnest([w_team_id, l_team_id]) AS team_id FROM games) d
         LEFT JOIN ({_RELEASES_SQL}) r
-          ON r.season = d.season AND r.team_id = d.team_id AND day < day_num AND day_num <= coalesce(next_day, 2147483647)
+          ON r.season = d.season AND r.team_id = d.team_id
+         AND day < day_num AND day_num <= coalesce(next_day, 2147483647)
         GROUP BY 1, 2, 3
     )
     SELECT g.*, w.systems AS w_systems, w.mean_rank AS w_mean_rank, l.systems AS l_systems, l.mean_rank AS l_mean_rank,
@@ -94,8 +95,9 @@ SYSTEM_AGREEMENT_SQL = f"""
 
 BIGGEST_CLIMBS_SQL = f"""
     SELECT season, system_name,
-           row_number() OVER (PARTITION BY season, system_name ORDER BY next_rank::BIGINT - rank, next_day, team_id)::INT
-               AS place,
+           row_number() OVER (
+               PARTITION BY season, system_name ORDER BY next_rank::BIGINT - rank, next_day, team_id
+           )::INT AS place,
            team_id, day AS from_day, next_day AS to_day, rank AS from_rank, next_rank AS to_rank,
            rank::BIGINT - next_rank AS climb
     FROM ({_RELEASES_SQL}) WHERE next_rank < rank QUALIFY place <= 10

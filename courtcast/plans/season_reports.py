@@ -90,11 +90,13 @@ ROLLING_FORM_SQL = f"""
 
 STREAKS_SQL = f"""
     WITH ordered AS (
-        SELECT season, team_id, day_num, won, row_number() OVER (PARTITION BY season, team_id ORDER BY day_num, won) AS n
+        SELECT season, team_id, day_num, won,
+               row_number() OVER (PARTITION BY season, team_id ORDER BY day_num, won) AS n
         FROM ({_SIDES_SQL})
     ),
     runs AS (
-        SELECT season, team_id, won, count(*) AS length, min(n) AS n, min(day_num) AS first_day, max(day_num) AS last_day
+        SELECT season, team_id, won, count(*) AS length, min(n) AS n,
+               min(day_num) AS first_day, max(day_num) AS last_day
         FROM (SELECT *, n - row_number() OVER (PARTITION BY season, team_id, won ORDER BY n) AS run FROM ordered)
         GROUP BY season, team_id, won, run
     )
@@ -145,7 +147,8 @@ HEAD_TO_HEAD_SQL = """
            min(season) AS first_season, max(season) AS last_season,
            first(day_num ORDER BY season DESC, day_num DESC) AS last_day,
            first(w_team_id ORDER BY season DESC, day_num DESC, w_team_id) AS last_winner_id
-    FROM (SELECT *, false AS in_tourney FROM regular_games UNION ALL BY NAME SELECT *, true AS in_tourney FROM tourney_games)
+    FROM (SELECT *, false AS in_tourney FROM regular_games
+          UNION ALL BY NAME SELECT *, true AS in_tourney FROM tourney_games)
     WHERE w_team_id != l_team_id GROUP BY 1, 2
 """
 
@@ -175,7 +178,8 @@ PERCENTAGE_INDEX_SQL = f"""
     elsewhere AS (
         SELECT DISTINCT season, opponent_id AS team_id, team_id AS opponent_id,
                (sum(won) OVER team - sum(won) OVER pair) / nullif(count(*) OVER team - count(*) OVER pair, 0) AS share
-        FROM sides s WINDOW team AS (PARTITION BY season, s.team_id), pair AS (PARTITION BY season, s.team_id, s.opponent_id)
+        FROM sides s
+        WINDOW team AS (PARTITION BY season, s.team_id), pair AS (PARTITION BY season, s.team_id, s.opponent_id)
     ),
     one_hop AS (
         SELECT season, team_id, avg(won) AS win_pct, avg(share) AS opp_win_pct
@@ -183,7 +187,8 @@ PERCENTAGE_INDEX_SQL = f"""
     )
     SELECT t.season, t.team_id, t.win_pct, t.opp_win_pct, avg(o.opp_win_pct) AS opp_opp_win_pct,
            0.25 * t.win_pct + 0.5 * t.opp_win_pct + 0.25 * opp_opp_win_pct AS rpi
-    FROM one_hop t JOIN sides s USING (season, team_id) JOIN one_hop o ON o.season = s.season AND o.team_id = s.opponent_id
+    FROM one_hop t JOIN sides s USING (season, team_id)
+    JOIN one_hop o ON o.season = s.season AND o.team_id = s.opponent_id
     GROUP BY 1, 2, 3, 4
 """
 

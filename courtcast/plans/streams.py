@@ -91,16 +91,16 @@ def stream_online_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STANDINGS_SQL = f"""
-    SELECT season, team_id, count(*) AS games, sum(won)::BIGINT AS wins, games - wins AS losses, wins / games AS win_pct,
-           avg(points) AS avg_points, avg(point_margin) AS avg_point_margin,
+    SELECT season, team_id, count(*) AS games, sum(won)::BIGINT AS wins, games - wins AS losses,
+           wins / games AS win_pct, avg(points) AS avg_points, avg(point_margin) AS avg_point_margin,
            coalesce(sum(field_goals_made), 0) / nullif(sum(field_goals_attempted), 0) AS field_goal_pct,
            max(day_num) AS last_day
     FROM ({TEAM_GAMES_SQL}) WHERE team_id IS NOT NULL GROUP BY season, team_id
 """
 
 LATEST_RULINGS_SQL = f"""
-    SELECT season, day_num, team_a_id, team_b_id, correction_id, valid_from AS issued_at, change_kind = 'void' AS voided,
-           winner_id, w_score, l_score
+    SELECT season, day_num, team_a_id, team_b_id, correction_id, valid_from AS issued_at,
+           change_kind = 'void' AS voided, winner_id, w_score, l_score
     FROM ({GAME_VERSIONS_SQL}) WHERE is_current
 """
 
@@ -120,7 +120,8 @@ HOURLY_REQUESTS_SQL = f"""
     WITH resolved AS ({RESOLVED_NAMES_SQL})
     SELECT to_timestamp(floor(epoch(requested_at) / 3600) * 3600) AS hour_start, count(*) AS requests,
            count(*) FILTER (season IS NULL) AS default_season,
-           count(*) FILTER (a.team_id IS NULL OR b.team_id IS NULL) AS unresolved, unresolved / requests AS unresolved_share
+           count(*) FILTER (a.team_id IS NULL OR b.team_id IS NULL) AS unresolved,
+           unresolved / requests AS unresolved_share
     FROM (SELECT DISTINCT * FROM matchup_requests)
     LEFT JOIN resolved a ON a.team_text = team_a LEFT JOIN resolved b ON b.team_text = team_b GROUP BY 1
 """

@@ -52,7 +52,8 @@ SEED_PAIRINGS_SQL = f"""
            avg(sign(l.seed_number - w.seed_number) * (w_score::BIGINT - l_score)) AS avg_margin,
            max(g.season) FILTER (w.seed_number > l.seed_number) AS last_upset_season
     FROM tourney_games g
-    JOIN seeds w ON w.season = g.season AND w.team_id = w_team_id JOIN seeds l ON l.season = g.season AND l.team_id = l_team_id
+    JOIN seeds w ON w.season = g.season AND w.team_id = w_team_id
+    JOIN seeds l ON l.season = g.season AND l.team_id = l_team_id
     WHERE w.seed_number != l.seed_number GROUP BY 1, 2
 """
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.models import bundles, training
 from courtcast.models.backtest import Backtest, backtest, fold_fits
+from courtcast.operators.matchups import DIFF, compare_teams
 from courtcast.operators.teams import with_team_names
-from courtcast.plans.features import TRAINING_MATCHUPS_SQL, load_or_build, training_rows_of
+from courtcast.plans.features import TRAINING_MATCHUPS_SQL, load_or_build, team_seasons_of, training_rows_of
 from courtcast.scaling.concurrent import run_together
 from courtcast.sources.catalog import Catalog
 from courtcast.sources.stored import StoredTable
@@ -61,7 +62,7 @@ def run_training_job(
         lambda: report.write(Backtest.of(table, folds, fold_models)),
         lambda: bundles.save_model(spark, final_model, model_dir),
     )
-    stored = bundles.load_model(spark, model_dir)
+    stored = bundles.load_model(spark, model_dir, known_features=[name.removeprefix(DIFF) for name in table.features])
     return report.summary.read().selectExpr(
         "*",
         f"{stored.training_rows}L AS training_rows",
@@ -99,12 +100,26 @@ def fold_feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.fold_scaling(training.TrainingTable(training_rows_of(Catalog(spark, data_dir))))
 
 
+def check_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season, before any quarantine: the balance of labels, and the games that a fit would refuse."""
+    catalog = Catalog(spark, data_dir)
+    return training.season_profile(compare_teams(catalog["tourney_games"], team_seasons_of(catalog)))
+
+
 def check_backtest_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which seasons can be backtested, on how many training rows, and which are the default five."""
     catalog = Catalog(spark, data_dir)
     return training.fold_plan(training_rows_of(catalog), catalog["seasons"])
 
 
+TRAINING_PROFILE_SQL = f"""
+    WITH usable AS (SELECT season, count(*) AS complete_rows FROM ({TRAINING_MATCHUPS_SQL}) GROUP BY season)
+    SELECT season, count(*) AS matchups, count(*) FILTER (w_team_id <= l_team_id) AS team_a_wins,
+           count(*) - coalesce(max(complete_rows), 0) AS incomplete_rows,
+           count(*) FILTER (w_team_id IS NULL OR l_team_id IS NULL) AS bad_labels
+    FROM tourney_games LEFT JOIN usable USING (season) GROUP BY season
+"""
+
 FOLD_SCALING_SQL = f"""
     WITH cells AS (
         UNPIVOT (SELECT season, COLUMNS('^diff_') FROM ({TRAINING_MATCHUPS_SQL}))

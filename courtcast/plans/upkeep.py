@@ -76,7 +76,9 @@ class GameStore:
 
 
 def _as_stored(games: DataFrame) -> DataFrame:
-    provenance = (name if name in games.columns else f"cast(NULL AS {kind}) AS {name}" for name, kind in _PROVENANCE.items())
+    provenance = (
+        name if name in games.columns else f"cast(NULL AS {kind}) AS {name}" for name, kind in _PROVENANCE.items()
+    )
     return games.selectExpr(*GAME_COLUMNS, *provenance)
 
 
@@ -161,8 +163,9 @@ CORRECTED_GAMES_SQL = f"""
 CORRECTED_FEATURES_SQL = f"WITH regular_games AS ({CORRECTED_GAMES_SQL}) SELECT * FROM ({TEAM_SEASON_FEATURES_SQL})"
 
 GAME_VERSIONS_SQL = f"""
-    SELECT correction_id, season, day_num, team_a_id, team_b_id, (row_number() OVER game)::INT AS version_no, change_kind,
-           winner_id, if(change_kind = 'put', w_score, NULL) AS w_score, if(change_kind = 'put', l_score, NULL) AS l_score,
+    SELECT correction_id, season, day_num, team_a_id, team_b_id, (row_number() OVER game)::INT AS version_no,
+           change_kind, winner_id, if(change_kind = 'put', w_score, NULL) AS w_score,
+           if(change_kind = 'put', l_score, NULL) AS l_score,
            issued_at AS valid_from, lead(issued_at) OVER game AS valid_to, valid_to IS NULL AS is_current,
            coalesce(winner_id != lag(winner_id) OVER game, false) AS overturned
     FROM (SELECT *, if(change_kind = 'put', w_team_id, NULL) AS winner_id FROM ({_COUNTING_SQL}))

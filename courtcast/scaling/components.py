@@ -25,7 +25,9 @@ def connected_components(edges: DataFrame, edges_per_batch: int = EDGES_PER_BATC
         for batch in _rebatch(frames, edges_per_batch):
             for graph, own in batch.groupby("graph"):
                 nodes, numbers = np.unique(np.r_[own["a"], own["b"]], return_inverse=True)
-                yield pd.DataFrame({"graph": graph, "node": nodes, "root": nodes[_lowest_linked(*np.split(numbers, 2), len(nodes))]})
+                yield pd.DataFrame(
+                    {"graph": graph, "node": nodes, "root": nodes[_lowest_linked(*np.split(numbers, 2), len(nodes))]}
+                )
 
     # Listing edges both ways and sorting them puts a node's whole neighborhood into one batch.
     roots = checkpoint(
@@ -36,7 +38,9 @@ def connected_components(edges: DataFrame, edges_per_batch: int = EDGES_PER_BATC
     )
     labels = roots.groupBy("graph", "node").agg(*exprs("min(root) AS component"))
     bridges = checkpoint(
-        attach_by(roots, labels, ["graph", "node"]).where("root != component").selectExpr("graph", "root AS a", "component AS b")
+        attach_by(roots, labels, ["graph", "node"])
+        .where("root != component")
+        .selectExpr("graph", "root AS a", "component AS b")
     )
     if bridges.isEmpty():
         return labels

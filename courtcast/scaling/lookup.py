@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.functions.sql import quoted
-from courtcast.scaling.sizes import has_small_inputs, shuffle_partitions
+from courtcast.scaling.sizes import has_small_inputs, is_measured_small, shuffle_partitions
 
 BOTH_TEAMS = {"team_a_id": "a_", "team_b_id": "b_"}
 WINNER_AND_LOSER = {"w_team_id": "w_", "l_team_id": "l_"}
@@ -30,29 +30,31 @@ def attach(
     `to` maps each column of `rows` that holds a key to the prefix for the columns it brings in, so
     `BOTH_TEAMS` looks up both sides of a game. `how` is "left" or "inner".
 
-    Nothing is forced into a broadcast. If either side is small, the join is left to Spark. Otherwise a
-    sample names the hot keys, whose rows are salted across all reducers while their lookup rows are
-    repeated for each. The sample decides only where rows meet, never what comes out.
+    Only a lookup measured to be small is broadcast, and with other small inputs the choice is Spark's.
+    Beyond that, a sample names the hot keys, whose rows are salted across all reducers while their lookup
+    rows are repeated for each. The sample decides only where rows meet, never what comes out.
     """
     values = [name for name in lookup.columns if name != key and name not in within]
-    hot = [] if has_small_inputs(rows) or has_small_inputs(lookup) else _hot_hashes(rows, within, list(to))
-    salt = ["_salt"] if hot else []
+    hot = []
+    if is_measured_small(lookup):
+        lookup = F.broadcast(lookup)
+    elif not (has_small_inputs(rows) or has_small_inputs(lookup)):
+        hot = _hot_hashes(rows, within, list(to))
+    salt, salts = ["_salt"] if hot else [], shuffle_partitions(rows)
 
     def is_hot(column: str) -> str:
         return f"{_key_hash(within, column)} IN ({', '.join(f'{value}L' for value in hot)})"
 
     if hot:
-        salts = shuffle_partitions(rows)
         lookup = lookup.selectExpr("*", f"explode(sequence(0, if({is_hot(key)}, {salts - 1}, 0))) AS _salt")
     for column, prefix in to.items():
         if hot:
             # The partition number spreads even exact copies, and unlike a random number it survives a retry.
-            rows = rows.selectExpr("*", f"if({is_hot(column)}, spark_partition_id() % {salts}, 0) AS _salt")
+            rows = rows.withColumn("_salt", F.expr(f"if({is_hot(column)}, spark_partition_id() % {salts}, 0)"))
         renamed = (f"{quoted(name)} AS {quoted(prefix + name)}" for name in values)
-        rows = rows.join(lookup.selectExpr(*within, f"{key} AS {column}", *salt, *renamed), [*within, column, *salt], how)
-        if hot:
-            rows = rows.drop("_salt")
-    return rows
+        side = lookup.selectExpr(*within, f"{key} AS {column}", *salt, *renamed)
+        rows = rows.join(side, [*within, column, *salt], how)
+    return rows.drop("_salt") if hot else rows
 
 
 def attach_by(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -60,6 +62,12 @@ def attach_by(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     return attach(rows, lookup, {keys[-1]: ""}, key=keys[-1], within=keys[:-1], how=how)
 
 
+def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys `known`, which has one row per key, lacks: an anti join that survives hot keys."""
+    flagged = attach_by(rows, known.selectExpr(*keys, "true AS _known"), keys)
+    return flagged.where("_known IS NULL").selectExpr(*map(quoted, rows.columns))
+
+
 def _key_hash(within: Sequence[str], column: str) -> str:
     # Hashing the text makes an int key agree with the same bigint key on the other side.
     return f"xxhash64({', '.join(f'string({name})' for name in (*within, column))})"

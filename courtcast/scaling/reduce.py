@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from courtcast.functions.sql import quoted
 
@@ -43,11 +44,13 @@ class NumericRows:
                 strata, *columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
                 yield from summarize(strata, np.array(columns, dtype=float).T)
 
-        partial = self._rows.mapInArrow(lambda batches: _pack(_fold(summarize_batches(batches), merge)), _SUMMARY_SCHEMA)
+        partial = self._rows.mapInArrow(
+            lambda batches: _pack(_fold(summarize_batches(batches), merge)), _SUMMARY_SCHEMA
+        )
         tasks = self._tasks
         while tasks > MAX_COLLECTED_TASKS:
             tasks = math.isqrt(tasks)
-            partial = partial.repartition(tasks).mapInArrow(
+            partial = partial.repartition(tasks, F.spark_partition_id()).mapInArrow(
                 lambda batches: _pack(_fold(_unpack(batches), merge)), _SUMMARY_SCHEMA
             )
         return _fold(((row.slot, np.array(row.summary, dtype=float)) for row in partial.collect()), merge)

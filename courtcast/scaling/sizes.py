@@ -1,8 +1,11 @@
 """How much data lies behind a DataFrame, judged without running it."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 
 from courtcast.sources.files import Location
+from courtcast.sources.workspace import checkpoint
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -11,15 +14,30 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 def has_small_inputs(rows: DataFrame) -> bool:
     """Whether every table behind `rows` is within the session's own limit for broadcast joins."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return all(_bytes(rows, inputs.apply(i)) <= limit for i in range(inputs.size()))
-
-
-def _bytes(rows: DataFrame, table) -> int:
-    # A checkpoint keeps the estimate of the plan that made it, so its files are measured instead.
-    if table.nodeName() == "LogicalRDD":
-        folder = table.rdd().getCheckpointFile()
-        if folder.isDefined():
-            return Location(rows.sparkSession, folder.get()).size()
-    return int(table.computeStats().sizeInBytes())
+    return all(size <= _broadcast_limit(rows) for size, _ in _inputs(rows))
+
+
+def is_measured_small(rows: DataFrame) -> bool:
+    """Whether `rows` come from nothing but checkpoints whose files are, together, within that limit."""
+    inputs = list(_inputs(rows))
+    return all(measured for _, measured in inputs) and sum(size for size, _ in inputs) <= _broadcast_limit(rows)
+
+
+def measured(summary: DataFrame) -> DataFrame:
+    """A narrow summary of a large table, computed now so that the join it feeds knows its true size."""
+    return summary if has_small_inputs(summary) else checkpoint(summary)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _inputs(rows: DataFrame) -> Iterator[tuple[int, bool]]:
+    """The bytes of each table behind `rows`, and whether it is a checkpoint."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    for table in map(tables.apply, range(tables.size())):
+        # Spark gives a checkpoint the estimate of the plan that made it, so its files are measured instead.
+        if table.nodeName() == "LogicalRDD" and (folder := table.rdd().getCheckpointFile()).isDefined():
+            yield Location(rows.sparkSession, folder.get()).size(), True
+        else:
+            yield int(table.computeStats().sizeInBytes()), False

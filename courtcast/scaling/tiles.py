@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from courtcast.functions.sql import exprs
 from courtcast.scaling.lookup import attach_by
-from courtcast.scaling.sizes import shuffle_partitions
+from courtcast.scaling.sizes import measured, shuffle_partitions
 
 _TILE = ["left_strip", "right_strip"]
 
@@ -27,7 +27,7 @@ def _tile(left: Side, right: Side, keys: Sequence[str]) -> tuple[DataFrame, Data
     Each side of a group is cut into strips by a hash of its row id. An ordinary group is one tile and nothing
     is repeated; a hot one spreads over many tasks. Rows whose key the other side lacks are left out.
     """
-    strips = (
+    strips = measured(
         left.rows.selectExpr(*keys, "true AS is_left")
         .unionByName(right.rows.selectExpr(*keys, "false AS is_left"))
         .groupBy(*keys)
@@ -57,7 +57,11 @@ def tiled_join(left: Side, right: Side, keys: Sequence[str]) -> DataFrame:
 
 
 def tiled_apply(
-    left: Side, right: Side, keys: Sequence[str], compare: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str
+    left: Side,
+    right: Side,
+    keys: Sequence[str],
+    compare: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
+    schema: str,
 ) -> DataFrame:
     """Call `compare(left rows, right rows)` on each tile, for comparisons that keep only a few of the pairs."""
     columns = [field.split()[0] for field in schema.split(",")]
@@ -67,5 +71,7 @@ def tiled_apply(
 
     # Tiles are light in bytes but heavy in work. A stated number of partitions keeps Spark from merging them.
     tasks = shuffle_partitions(left.rows)
-    left_tiles, right_tiles = (rows.repartition(tasks, *keys, *_TILE).groupBy(*keys, *_TILE) for rows in _tile(left, right, keys))
+    left_tiles, right_tiles = (
+        rows.repartition(tasks, *keys, *_TILE).groupBy(*keys, *_TILE) for rows in _tile(left, right, keys)
+    )
     return left_tiles.cogroup(right_tiles).applyInPandas(on_tile, schema)

@@ -28,16 +28,15 @@ STATS = {
     "pf": "fouls",
 }
 
-RESULT_COLUMNS = {
+SCORE_COLUMNS = {
     "season": "int",
     "day_num": "int",
     "w_team_id": "bigint",
     "w_score": "int",
     "l_team_id": "bigint",
     "l_score": "int",
-    "w_loc": "string",
-    "num_ot": "int",
 }
+RESULT_COLUMNS = SCORE_COLUMNS | {"w_loc": "string", "num_ot": "int"}
 STAT_COLUMNS = {f"{side}_{stat}": "int" for side in "wl" for stat in STATS}
 GAME_COLUMNS = RESULT_COLUMNS | STAT_COLUMNS
 

@@ -1,7 +1,7 @@
 """What all stream jobs share: reading a landing folder, and folding each batch into a stored table."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +14,16 @@ from courtcast.sources.workspace import scratch_folder
 
 # A backlog is worked off in batches of at most this many files.
 FILES_PER_BATCH = 10_000
+# By default Spark skips a file that is a week older than the newest one it has seen.
+MAX_FILE_AGE = "36500d"
 
 
 class StreamJob(ABC):
     """A stream of one input table. Its outputs and its progress are kept together under `folder`."""
 
+    # The table that is streamed, and those of its columns that the job needs.
     feed: str
+    columns: Sequence[str] = ("*",)
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -32,9 +36,10 @@ class StreamJob(ABC):
     def start(self, landing_dir: str, files_per_batch: int = FILES_PER_BATCH, **trigger) -> StreamingQuery:
         """Follow the landing folder from wherever the last run stopped. `trigger` goes to Spark as it is."""
         feed = self.spark.readStream.schema(TABLES[self.feed].ddl).options(
-            recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
+            recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE
         )
-        writer = feed.parquet(landing_dir).writeStream.foreachBatch(self.process)
+        # Spark cannot prune the scan from inside a batch function, so that happens here.
+        writer = feed.parquet(landing_dir).select(*self.columns).writeStream.foreachBatch(self.process)
         return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=f"{self.folder}/progress")
 
     def catch_up(self, landing_dir: str, files_per_batch: int = FILES_PER_BATCH) -> None:
@@ -50,7 +55,8 @@ class StreamJob(ABC):
         span = (last - first) // deliveries + 1
         work = Location(self.spark, scratch_folder(self.spark, "replay"))
         waiting, landing = work / "waiting", work / "landing"
-        history.selectExpr("*", f"({clock} - ({first}L)) DIV {span} AS delivery").write.partitionBy("delivery").parquet(str(waiting))
+        numbered = history.selectExpr(*self.columns, f"({clock} - ({first}L)) DIV {span} AS delivery")
+        numbered.write.partitionBy("delivery").parquet(str(waiting))
         landing.make_folder()
         names = [name for name in (f"delivery={number}" for number in range(deliveries)) if (waiting / name).exists()]
         for name in names:

@@ -18,7 +18,7 @@ from courtcast.functions.sql import exprs
 from courtcast.operators.form import EARLIER_DAYS, TEAM_DAY, team_days
 from courtcast.scaling.concurrent import run_together
 from courtcast.scaling.lookup import WINNER_AND_LOSER, attach
-from courtcast.schemas import TEAM_SEASON
+from courtcast.schemas import SCORE_COLUMNS, TEAM_SEASON
 from courtcast.sources.local import small_table
 from courtcast.sources.stored import StoredTable
 from courtcast.streaming.base import StreamJob, append_once, cached
@@ -36,6 +36,7 @@ class OnlineWinModel(StreamJob):
     """Stores `predictions` per game, and as its state the `team_days` played and the `lessons` of each day."""
 
     feed = "regular_games"
+    columns = (*SCORE_COLUMNS, "w_loc")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -100,7 +101,9 @@ class OnlineWinModel(StreamJob):
         for day in sorted(by_day):
             mornings.append((*day, int(known[0]), discriminant_weights(known)))
             known = known + by_day[day]
-        weights = small_table(self.spark, mornings, "season int, day_num int, games_learned bigint, weights array<double>")
+        weights = small_table(
+            self.spark, mornings, "season int, day_num int, games_learned bigint, weights array<double>"
+        )
         # The model has no intercept, so taking the winner's side first and flipping afterwards leaks nothing.
         winner_log_odds = " + ".join(f"weights[{i}] * {name}" for i, name in enumerate(FEATURES))
         return edges.join(weights.hint("broadcast"), ["season", "day_num"]).selectExpr(

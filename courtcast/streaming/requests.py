@@ -43,10 +43,14 @@ class AnswerStream(StreamJob):
         super().__init__(spark, folder)
         self.answers = StoredTable(spark, f"{folder}/answers", partition_by=_REQUEST_DAY)
         self._model, self._default_season = model, default_season
-        self._index, self._profiles = run_each(spark, checkpoint, [team_index(teams), team_profiles(team_seasons, model)])
+        self._index, self._profiles = run_each(
+            spark, checkpoint, [team_index(teams), team_profiles(team_seasons, model)]
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        answers = answer_with_lookups(_unseen(batch, self.answers), self._index, self._profiles, self._model, self._default_season)
+        answers = answer_with_lookups(
+            _unseen(batch, self.answers), self._index, self._profiles, self._model, self._default_season
+        )
         append_once(self.answers, answers.drop("team_a_name", "team_b_name", "team_b_probability"), batch_id)
 
 
@@ -57,14 +61,16 @@ class VolumeStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, teams: DataFrame):
         super().__init__(spark, folder)
-        self.hours = StoredTable(spark, f"{folder}/hours", partition_by=f"floor(unix_seconds(hour_start) / {365 * _DAY})")
+        self.hours = StoredTable(
+            spark, f"{folder}/hours", partition_by=f"floor(unix_seconds(hour_start) / {365 * _DAY})"
+        )
         self._counted = StoredTable(spark, f"{folder}/counted_requests", partition_by=_REQUEST_DAY)
         self._index = checkpoint(team_index(teams).drop("name"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(_unseen(batch, self._counted)) as requests:
             rows = resolve_teams(requests, self._index, {"team_a": "a_", "team_b": "b_"}).selectExpr(
-                f"timestamp_seconds(unix_seconds(requested_at) - pmod(unix_seconds(requested_at), {_HOUR})) AS hour_start",
+                f"timestamp_seconds(floor(unix_seconds(requested_at) / {_HOUR}) * {_HOUR}) AS hour_start",
                 "1 AS requests",
                 "int(season IS NULL) AS default_season",
                 "int(a_id IS NULL OR b_id IS NULL) AS unresolved",

@@ -8,7 +8,7 @@ from courtcast.operators import corrections, deliveries
 from courtcast.operators.rankings import RANKED_TEAM, latest_rank
 from courtcast.operators.team_games import known_sides
 from courtcast.scaling.concurrent import run_together
-from courtcast.schemas import TEAM_SEASON
+from courtcast.schemas import SCORE_COLUMNS, TEAM_SEASON
 from courtcast.sources.stored import StoredTable
 from courtcast.streaming.base import StreamJob, append_once, cached, fold_into
 
@@ -38,6 +38,7 @@ class StandingsStream(StreamJob):
     """Keeps each team's season record and scoring current."""
 
     feed = "regular_games"
+    columns = (*SCORE_COLUMNS, "w_fgm", "w_fga", "l_fgm", "l_fga")
 
     # Stored beside the standings, so that a batch can extend the means exactly.
     _SUMS = ("points", "scored_games", "margin", "margin_games", "made", "attempted")
@@ -50,7 +51,9 @@ class StandingsStream(StreamJob):
         return self.table.read().drop(*self._SUMS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        sides = known_sides(batch, "day_num", "won", "points", "point_margin", "field_goals_made", "field_goals_attempted")
+        sides = known_sides(
+            batch, "day_num", "won", "points", "point_margin", "field_goals_made", "field_goals_attempted"
+        )
         rows = sides.selectExpr(
             *TEAM_SEASON,
             "1 AS games",
@@ -85,6 +88,7 @@ class RulingStream(StreamJob):
     """Keeps the deciding correction of each game. Voids are kept too, so that an older put cannot revive a game."""
 
     feed = "game_corrections"
+    columns = ("correction_id", "issued_at", "change_kind", *SCORE_COLUMNS)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -108,7 +112,9 @@ class RankStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.where("ordinal_rank IS NOT NULL").selectExpr(
-            *RANKED_TEAM, "ranking_day_num AS latest_day", *(f"ordinal_rank AS {kind}_rank" for kind in ("latest", "best", "worst"))
+            *RANKED_TEAM,
+            "ranking_day_num AS latest_day",
+            *(f"ordinal_rank AS {kind}_rank" for kind in ("latest", "best", "worst")),
         )
         fold_into(self.ranks, rows, self._extremes, batch_id)
 

@@ -59,7 +59,11 @@ def plain_backtest(rows: pd.DataFrame, features: list[str] | None = None, c: flo
     for season in sorted(set(rows["season"]))[-5:]:
         past, test = rows[rows["season"] < season], rows[rows["season"] == season]
         probability = plain_fit(past, features, c).predict(test)
-        scored.append(test.assign(predicted_probability=probability, training_rows=len(past), train_through_season=past["season"].max()))
+        scored.append(
+            test.assign(
+                predicted_probability=probability, training_rows=len(past), train_through_season=past["season"].max()
+            )
+        )
     return pd.concat(scored)
 
 

@@ -33,7 +33,9 @@ def write_tables(spark: SparkSession, folder: Path, **tables: list[dict]) -> str
 
 def game(winner: int | None, loser: int | None, day: int = 10, season: int = 2026, **changes) -> dict:
     result = {"season": season, "day_num": day, "w_team_id": winner, "w_score": 72, "l_team_id": loser, "l_score": 61}
-    stats = {f"{side}_{stat}": n for side, line in (("w", WINNER_STATS), ("l", LOSER_STATS)) for stat, n in zip(STATS, line)}
+    stats = {
+        f"{side}_{stat}": n for side, line in (("w", WINNER_STATS), ("l", LOSER_STATS)) for stat, n in zip(STATS, line)
+    }
     return result | {"w_loc": "N", "num_ot": 0} | stats | changes
 
 
@@ -42,7 +44,10 @@ def entry(team_id: int, seed_code: str | None, season: int = 2026, league_id: in
 
 
 def team_list(*listings: tuple[int, str | None], league_id: int = 1) -> list[dict]:
-    return [{"line_no": i, "team_id": team_id, "team_name": name, "league_id": league_id} for i, (team_id, name) in enumerate(listings)]
+    return [
+        {"line_no": i, "team_id": team_id, "team_name": name, "league_id": league_id}
+        for i, (team_id, name) in enumerate(listings)
+    ]
 
 
 def moment(hours: float) -> datetime:
@@ -53,8 +58,12 @@ def correction(correction_id: int, hours: float, kind: str, values: dict) -> dic
     return {"correction_id": correction_id, "issued_at": moment(hours), "change_kind": kind} | values
 
 
-def request(request_id: int, team_a: str | None, team_b: str | None, season: int | None = None, hours: float = 0) -> dict:
-    return {"request_id": request_id, "requested_at": moment(hours), "season": season, "team_a": team_a, "team_b": team_b}
+def request(
+    request_id: int, team_a: str | None, team_b: str | None, season: int | None = None, hours: float = 0
+) -> dict:
+    return {
+        "request_id": request_id, "requested_at": moment(hours), "season": season, "team_a": team_a, "team_b": team_b
+    }
 
 
 def delivery(file_id: int, csv_text: str | None, hours: float = 0) -> dict:

@@ -21,12 +21,18 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def _sort_key(row: dict) -> tuple:
-    exact = [str(value.timestamp() if isinstance(value, datetime) else [value]) for value in row.values() if not isinstance(value, float)]
+    exact = [
+        str(value.timestamp() if isinstance(value, datetime) else [value])
+        for value in row.values()
+        if not isinstance(value, float)
+    ]
     return exact, [round(value, 6) for value in row.values() if isinstance(value, float)]
 
 
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict], tolerance: float = 1e-9) -> None:
-    actual, expected = (rows.toArrow().to_pylist() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
+    actual, expected = (
+        rows.toArrow().to_pylist() if isinstance(rows, DataFrame) else rows for rows in (actual, expected)
+    )
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
         assert list(got) == list(wanted)

@@ -59,7 +59,8 @@ def _add_hot_keys(tables: dict[str, list[dict]]) -> None:
 def _add_extremes(tables: dict[str, list[dict]]) -> None:
     game = tables["regular_games"][1] | {"season": 2015, "w_team_id": 2**62 + 1, "l_team_id": -5}
     tables["regular_games"] += [
-        game | {"w_score": INT_MAX, "l_score": -INT_MAX, "w_or": INT_MAX, "w_dr": INT_MAX, "w_fgm": INT_MAX, "w_pf": None},
+        game
+        | {"w_score": INT_MAX, "l_score": -INT_MAX, "w_or": INT_MAX, "w_dr": INT_MAX, "w_fgm": INT_MAX, "w_pf": None},
         game | {"season": 2016, "day_num": INT_MAX},
         game | {"season": 2016, "day_num": -3},
         game | {"season": 2016, "l_team_id": 2**62 + 1},

@@ -43,19 +43,28 @@ def outcomes(places: list, beats: dict, round_no: int = 7) -> list[tuple]:
 def test_small_brackets_against_every_outcome(spark):
     codes = ["W01", "W16a", "W16b", "W08", "W08a", "W02", "X01", "Z15b", "Y03", " w5", "W17", "W01\n", None]
     random = np.random.default_rng(0)
-    leagues = {league: dict(zip((100 * league + random.permutation(len(codes))).tolist(), codes[:size])) for league, size in enumerate([1, 3, 13, 13, 13], 1)}
+    leagues = {
+        league: dict(zip((100 * league + random.permutation(len(codes))).tolist(), codes[:size]))
+        for league, size in enumerate([1, 3, 13, 13, 13], 1)
+    }
     rows = [(league, team, code, random.normal()) for league, teams in leagues.items() for team, code in teams.items()]
     fields = small_table(spark, rows, "league_id bigint, team_id bigint, seed_code string, profile double")
     beats = chances(tuples(brackets.possible_games(fields, RECORD_MODEL).drop("league_id")))
-    odds, picks = brackets.advancement_odds(fields, RECORD_MODEL).collect(), brackets.best_picks(fields, RECORD_MODEL).collect()
+    odds, picks = (
+        brackets.advancement_odds(fields, RECORD_MODEL).collect(), brackets.best_picks(fields, RECORD_MODEL).collect()
+    )
 
     for league, teams in leagues.items():
         ways, survival = outcomes(seat(teams), beats), defaultdict(float)
         for _, probability, survived in ways:
             for key in survived:
                 survival[key] += probability
-        assert {(r.team_id, r.round_no): r.probability for r in odds if r.league_id == league} == pytest.approx(dict(survival))
-        scores = {frozenset(survived): sum(survival[key] * POINTS[key[1]] for key in survived) for _, _, survived in ways}
+        assert {(r.team_id, r.round_no): r.probability for r in odds if r.league_id == league} == pytest.approx(
+            dict(survival)
+        )
+        scores = {
+            frozenset(survived): sum(survival[key] * POINTS[key[1]] for key in survived) for _, _, survived in ways
+        }
         own = [pick for pick in picks if pick.league_id == league]
         picked = frozenset((pick.team_id, pick.round_no) for pick in own)
         assert [scores[picked], own[0].league_points] == pytest.approx([max(scores.values())] * 2)
@@ -66,11 +75,15 @@ def play(places: list, beats: dict, survival: dict, round_no: int = 7) -> dict:
     """Fills in `survival`, and returns for each team its chance to win the block and the best score if it is picked."""
     if round_no == 0:
         return {places[0]: (1.0, 0.0)} if places[0] else {}
-    halves = [play(half, beats, survival, round_no - 1) for half in (places[: len(places) // 2], places[len(places) // 2 :])]
+    halves = [
+        play(half, beats, survival, round_no - 1) for half in (places[: len(places) // 2], places[len(places) // 2 :])
+    ]
     block = {}
     for own, other in (halves, halves[::-1]):
         for team, (alive, score) in own.items():
-            survival[team, round_no] = alive * (sum(beats[team, rival] * p for rival, (p, _) in other.items()) if other else 1)
+            survival[team, round_no] = alive * (
+                sum(beats[team, rival] * p for rival, (p, _) in other.items()) if other else 1
+            )
             others_best = max((points for _, points in other.values()), default=0)
             block[team] = (survival[team, round_no], score + others_best + POINTS[round_no] * survival[team, round_no])
     return block
@@ -84,7 +97,11 @@ def test_full_brackets(spark, data_dir, frame):
         finalists = play(seat(dict(zip(own["team_id"], own["seed_code"]))), beats, survival)
         best[league] = max(score for _, score in finalists.values())
     odds = tournament_reports.bracket_advancement_odds(spark, data_dir).collect()
-    assert len(odds) == len(survival) and {(r.team_id, r.round_no): r.probability for r in odds} == pytest.approx(survival)
+    assert len(odds) == len(survival) and {
+        (r.team_id, r.round_no): r.probability for r in odds
+    } == pytest.approx(survival)
     picks = tournament_reports.best_bracket_picks(spark, data_dir).collect()
     assert {pick.league_id: pick.league_points for pick in picks} == pytest.approx(best)
-    assert [p.expected_points for p in picks] == pytest.approx([survival[p.team_id, p.round_no] * POINTS[p.round_no] for p in picks])
+    assert [p.expected_points for p in picks] == pytest.approx(
+        [survival[p.team_id, p.round_no] * POINTS[p.round_no] for p in picks]
+    )

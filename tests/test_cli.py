@@ -24,7 +24,9 @@ def test_from_raw_csv_to_predictions(spark, small_dir, tmp_path, capsys):
     assert "100 rows" in run("report", "season_leaders", *out)
 
     game = StoredTable(spark, f"{tmp_path}/report/holdout_predictions", "csv").read().first()
-    assert f"{game.predicted_probability:.1%}" in run("predict", str(game.team_a_id), str(game.team_b_id), *model).splitlines()[0]
+    assert f"{game.predicted_probability:.1%}" in run(
+        "predict", str(game.team_a_id), str(game.team_b_id), *model
+    ).splitlines()[0]
     with pytest.raises(SystemExit):
         run("predict", f"{game.team_a_name}x", str(game.team_b_id), *model)
     assert re.search("No team matches .* Closest: ", capsys.readouterr().err)

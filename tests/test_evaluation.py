@@ -19,7 +19,9 @@ from tests.failures import failing_write
 
 def result(line_no: int, winner: int, loser: int, **changes) -> dict:
     place = {"line_no": line_no, "league_id": 1, "season": 2026, "round_name": "Opening"}
-    return place | {"w_team_id": winner, "w_team_name": "As Entered", "w_score": 70, "l_team_id": loser, "l_score": 60} | changes
+    return place | {
+        "w_team_id": winner, "w_team_name": "As Entered", "w_score": 70, "l_team_id": loser, "l_score": 60
+    } | changes
 
 
 RESULTS = [
@@ -74,7 +76,9 @@ def test_model_that_may_have_seen_the_holdout_is_refused_before_any_table_is_tou
 def test_strict_evaluation_writes_nothing(spark, lookups, tmp_path, rows, complaint):
     report = evaluation.HoldoutReport(spark, str(tmp_path))
     with pytest.raises(ValueError, match=complaint):
-        evaluation.write_evaluation(table(spark, "holdout_games", rows), *lookups, RECORD_MODEL, report, expected_games=1, strict=True)
+        evaluation.write_evaluation(
+            table(spark, "holdout_games", rows), *lookups, RECORD_MODEL, report, expected_games=1, strict=True
+        )
     assert not any(tmp_path.iterdir())
 
 
@@ -83,7 +87,9 @@ def test_reports_without_scored_games(spark, lookups):
     assert tuples(judged.summary) == [(2026, 0, 0, None, None, None, 2025)]
     assert tuples(diagnostics.calibration(judged.predictions)) == [(i, 0, 0, None, None, None) for i in range(10)]
     assert {row[1:] for row in tuples(diagnostics.bootstrap_intervals(judged.predictions))} == {(0, None, None, None)}
-    assert tuples(diagnostics.compare_models(judged.games, lookups[1], {"m": RECORD_MODEL})) == [("m", 0, 0, *[None] * 4)]
+    assert tuples(diagnostics.compare_models(judged.games, lookups[1], {"m": RECORD_MODEL})) == [
+        ("m", 0, 0, *[None] * 4)
+    ]
     assert tuples(diagnostics.compare_models(judged.games, lookups[1], {})) == []
     no_matchups = small_table(spark, [], "team_a_win int, diff_win_pct double, diff_seed_number double")
     assert tuples(diagnostics.recalibration(no_matchups, RECORD_MODEL)) == []
@@ -106,9 +112,15 @@ def test_bootstrap_bounds_agree_with_plain_resampling_and_repeat(spark, data_dir
 
 def test_recalibration_is_the_isotonic_fit(spark, data_dir, frame, matchup_frame):
     model = frame("SELECT * FROM model_bundles WHERE model_name = 'baseline'").iloc[0]
-    log_odds = model["intercept"] + sum(t["weight"] * (matchup_frame[t["feature"]] - t["center"]) / t["spread"] for t in model["terms"])
-    scored = matchup_frame.assign(p=1 / (1 + np.exp(-log_odds)), bucket_no=lambda rows: (1000 * rows["p"]).clip(0, 999).astype(int))
-    buckets = scored.groupby("bucket_no").agg(games=("p", "size"), team_a_wins=("team_a_win", "sum"), mean_probability=("p", "mean"))
+    log_odds = model["intercept"] + sum(
+        t["weight"] * (matchup_frame[t["feature"]] - t["center"]) / t["spread"] for t in model["terms"]
+    )
+    scored = matchup_frame.assign(
+        p=1 / (1 + np.exp(-log_odds)), bucket_no=lambda rows: (1000 * rows["p"]).clip(0, 999).astype(int)
+    )
+    buckets = scored.groupby("bucket_no").agg(
+        games=("p", "size"), team_a_wins=("team_a_win", "sum"), mean_probability=("p", "mean")
+    )
     games, wins = (np.r_[0, buckets[name].cumsum()] for name in ("games", "team_a_wins"))
     # Each value is the greatest, over runs' starts, of the least, over their ends, of the run's win rate.
     buckets["calibrated_probability"] = [
@@ -117,10 +129,14 @@ def test_recalibration_is_the_isotonic_fit(spark, data_dir, frame, matchup_frame
     assert_same_rows(evaluation.recalibrate_stored_model(spark, data_dir), buckets.reset_index().to_dict("records"))
 
 
-def test_full_run_scores_the_holdout_with_the_model_it_trained(spark, data_dir, frame, matchup_frame, team_season_frame):
+def test_full_run_scores_the_holdout_with_the_model_it_trained(
+    spark, data_dir, frame, matchup_frame, team_season_frame
+):
     games = frame(evaluation.HOLDOUT_PREDICTIONS_SQL)
     features = team_season_frame.query("season == 2026").set_index("team_id")[list(FEATURES)].add_prefix("diff_")
-    probability = plain_fit(matchup_frame).predict(features.loc[games["team_a_id"]] - features.loc[games["team_b_id"]].to_numpy())
+    probability = plain_fit(matchup_frame).predict(
+        features.loc[games["team_a_id"]] - features.loc[games["team_b_id"]].to_numpy()
+    )
     metrics = plain_metrics(games["team_a_win"], probability)
     expected = {
         "season": 2026,

@@ -11,7 +11,14 @@ from courtcast.plans.features import TEAM_SEEDS_SQL, TRAINING_MATCHUPS_SQL
 from courtcast.plans.ranking_reports import CONSENSUS_SQL
 from courtcast.plans.season_reports import PREGAME_FORM_SQL
 from courtcast.sources.local import small_table
-from tests.brute_force import center_and_spread, difference_columns, plain_backtest, plain_fit, plain_metrics, pooled_metrics
+from tests.brute_force import (
+    center_and_spread,
+    difference_columns,
+    plain_backtest,
+    plain_fit,
+    plain_metrics,
+    pooled_metrics,
+)
 from tests.builders import game, table, tuples
 from tests.compare import assert_same_rows
 
@@ -50,7 +57,11 @@ def test_feature_group_ablation(spark, data_dir, matchup_frame):
         model = plain_fit(past.drop(columns=past.filter(regex=pattern).columns))
         scores = plain_metrics(test["team_a_win"], model.predict(test))
         counts = {"feature_count": len(model.features), "training_rows": len(past), "test_rows": len(test)}
-        losses = {"training_log_loss": log_loss(model, past), "log_loss": scores["log_loss"], "brier_score": scores["brier_score"]}
+        losses = {
+            "training_log_loss": log_loss(model, past),
+            "log_loss": scores["log_loss"],
+            "brier_score": scores["brier_score"],
+        }
         expected.append({"dropped_group": group} | counts | losses)
     assert [row["feature_count"] for row in expected] == [25, 24, 24, 22, 22, 16, 17]
     assert_same_rows(experiments.feature_group_ablation(spark, data_dir), expected, 1e-8)
@@ -63,9 +74,17 @@ def test_ranking_feature_backtest(spark, data_dir, frame):
         JOIN ranks a ON a.season = m.season AND a.team_id = team_a_id
         JOIN ranks b ON b.season = m.season AND b.team_id = team_b_id
     """)
+    variants = [("box_scores", 25, rows.drop(columns="diff_mean_rank")), ("with_rankings", 26, rows)]
     expected = [
-        {"variant": variant, "test_season": int(season), "feature_count": count, "training_rows": int(n), "test_rows": len(games)} | pooled_metrics(games)
-        for variant, count, used in (("box_scores", 25, rows.drop(columns="diff_mean_rank")), ("with_rankings", 26, rows))
+        {
+            "variant": variant,
+            "test_season": int(season),
+            "feature_count": count,
+            "training_rows": int(n),
+            "test_rows": len(games),
+        }
+        | pooled_metrics(games)
+        for variant, count, used in variants
         for (season, n), games in plain_backtest(used).groupby(["season", "training_rows"])
     ]
     assert_same_rows(experiments.ranking_feature_backtest(spark, data_dir), expected, 1e-8)
@@ -75,7 +94,8 @@ def test_margin_regression(spark, data_dir, frame):
     rows = frame(f"""
         SELECT m.*, (2 * team_a_win - 1) * (w_score::BIGINT - l_score) AS margin
         FROM (SELECT DISTINCT * FROM ({TRAINING_MATCHUPS_SQL})) m JOIN tourney_games g USING (season, day_num)
-        WHERE w_team_id = if(team_a_win = 1, team_a_id, team_b_id) AND l_team_id = if(team_a_win = 1, team_b_id, team_a_id)
+        WHERE w_team_id = if(team_a_win = 1, team_a_id, team_b_id)
+          AND l_team_id = if(team_a_win = 1, team_b_id, team_a_id)
     """).dropna(subset="margin")
     features, expected = difference_columns(rows), []
     for season in sorted(set(rows["season"]))[-5:]:
@@ -85,7 +105,14 @@ def test_margin_regression(spark, data_dir, frame):
         weights = np.linalg.lstsq(design, np.r_[past["margin"] - past["margin"].mean(), np.zeros(25)])[0]
         errors = (test[features] - center) / spread @ weights + past["margin"].mean() - test["margin"]
         counts = {"test_season": season, "training_rows": len(past), "test_rows": len(test)}
-        expected.append(counts | {"rmse": (errors**2).mean() ** 0.5, "mae": errors.abs().mean(), "zero_rmse": (test["margin"] ** 2).mean() ** 0.5})
+        expected.append(
+            counts
+            | {
+                "rmse": (errors**2).mean() ** 0.5,
+                "mae": errors.abs().mean(),
+                "zero_rmse": (test["margin"] ** 2).mean() ** 0.5,
+            }
+        )
     assert_same_rows(experiments.margin_regression(spark, data_dir), expected, 1e-8)
 
 
@@ -97,7 +124,8 @@ def test_in_season_win_model(spark, data_dir, frame):
                    (a.team_id = w_team_id)::INT AS team_a_win, a.prior_win_pct - b.prior_win_pct AS diff_record,
                    a.prior_avg_margin - b.prior_avg_margin AS diff_margin, a.rest_days - b.rest_days AS diff_rest,
                    a.prior_field_goal_pct - b.prior_field_goal_pct AS diff_shooting,
-                   CASE WHEN w_loc IN ('H', 'A') THEN if((w_loc = 'H') = (team_a_win = 1), 1, -1) ELSE 0 END AS diff_home
+                   CASE WHEN w_loc IN ('H', 'A') THEN if((w_loc = 'H') = (team_a_win = 1), 1, -1) ELSE 0 END
+                       AS diff_home
             FROM regular_games g
             JOIN form a ON a.season = g.season AND a.day_num = g.day_num AND a.team_id = least(w_team_id, l_team_id)
             JOIN form b ON b.season = g.season AND b.day_num = g.day_num AND b.team_id = greatest(w_team_id, l_team_id)
@@ -145,16 +173,21 @@ def test_forest_is_near_the_logistic_model_on_held_out_seasons(spark, data_dir,
     result = experiments.tree_model_backtest(spark, data_dir).toPandas().sort_values("test_season")
     baseline = [pooled_metrics(games)["log_loss"] for _, games in plain_backtest(matchup_frame).groupby("season")]
     assert list(result["baseline_log_loss"]) == pytest.approx(baseline)
-    assert (result["log_loss"] - result["baseline_log_loss"]).mean() < 0.03
+    gaps = result["log_loss"] - result["baseline_log_loss"]
+    assert gaps.mean() < 0.03 and (gaps[result["test_rows"] >= 1_000] < 0.025).all()
 
 
 def test_forest_repeats_exactly(spark, small_dir):
-    assert_same_rows(experiments.tree_model_backtest(spark, small_dir), experiments.tree_model_backtest(spark, small_dir), 1e-12)
+    assert_same_rows(
+        experiments.tree_model_backtest(spark, small_dir), experiments.tree_model_backtest(spark, small_dir), 1e-12
+    )
 
 
 def test_constant_columns_have_no_correlation(spark):
     rows = [(i % 2, 0.1, float(i), float(i**3)) for i in range(7)]
-    result = correlations.column_correlations(small_table(spark, rows, "team_a_win int, diff_a double, diff_b double, diff_c double"))
+    result = correlations.column_correlations(
+        small_table(spark, rows, "team_a_win int, diff_a double, diff_b double, diff_c double")
+    )
     pairs = {(row.column_a, row.column_b): (row.correlation, row.rank_correlation) for row in result.collect()}
     assert pairs["diff_a", "diff_b"] == (None, None)
     assert pairs["diff_b", "diff_c"] == pytest.approx((np.corrcoef(range(7), np.arange(7) ** 3)[0, 1], 1))
@@ -180,7 +213,12 @@ def test_style_clusters_are_a_good_and_repeatable_k_means_solution(spark, data_d
     result = first.toPandas().sort_values(["season", "team_id"])
     teams = team_season_frame.sort_values(["season", "team_id"])
     shots = teams["total_field_goals_attempted"]
-    measures = np.c_[shots / teams["games"], teams["total_three_pointers_attempted"] / shots, teams["avg_offensive_rebounds"], teams["avg_steals"]]
+    measures = np.c_[
+        shots / teams["games"],
+        teams["total_three_pointers_attempted"] / shots,
+        teams["avg_offensive_rebounds"],
+        teams["avg_steals"],
+    ]
     measures = measures[np.isfinite(measures).all(axis=1)]
     center, spread = center_and_spread(measures)
     points = result.filter(like="z_").to_numpy()
@@ -204,14 +242,14 @@ def check_neighbors(result: pd.DataFrame, team_seasons: pd.DataFrame) -> None:
     points /= center_and_spread(points.loc[:2025].to_numpy())[1]
     targets, candidates = points.loc[2026], points.loc[:2025]
     assert set(result["team_id"]) == set(targets.index)
-    hits = []
+    places, hits = {key: i for i, key in enumerate(candidates.index)}, []
     for team_id, found in result.sort_values("neighbor_no").groupby("team_id"):
-        distances = ((candidates - targets.loc[team_id]) ** 2).sum(axis=1) ** 0.5
+        distances = np.linalg.norm(candidates.to_numpy() - targets.loc[team_id].to_numpy(), axis=1)
         keys = list(zip(found["similar_season"], found["similar_team_id"]))
         assert list(found["neighbor_no"]) == [1, 2, 3, 4, 5] and len(set(keys)) == 5
         assert found["distance"].is_monotonic_increasing
-        np.testing.assert_allclose(found["distance"], distances[keys], atol=1e-9)
-        hits += list(found["distance"] <= distances.nsmallest(5).max() + 1e-9)
+        np.testing.assert_allclose(found["distance"], distances[[places[key] for key in keys]], atol=1e-9)
+        hits += list(found["distance"] <= np.sort(distances)[4] + 1e-9)
     assert np.mean(hits) >= 0.92
 
 
@@ -222,5 +260,9 @@ def test_similar_teams(spark, data_dir, team_season_frame):
 def test_similar_teams_through_a_deep_tree_with_many_copies(spark):
     values = np.random.default_rng(0).normal(size=(3_000, 8))
     values[-1_000:] = values[0]
-    teams = pd.DataFrame(values).add_prefix("x").assign(season=np.int32([2026] * 100 + [2025] * 2_900), team_id=range(3_000))
+    teams = (
+        pd.DataFrame(values)
+        .add_prefix("x")
+        .assign(season=np.int32([2026] * 100 + [2025] * 2_900), team_id=range(3_000))
+    )
     check_neighbors(similar_past_teams(spark.createDataFrame(teams), 2026, leaf_size=20).toPandas(), teams)

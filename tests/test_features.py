@@ -20,7 +20,9 @@ TEAMS = team_list((1, "Alder"), (2, "Birch"), (3, "Cedar"), (1, "Later Name"))
 
 @pytest.fixture(scope="module")
 def team_seasons(spark):
-    return team_season_features(table(spark, "regular_games", GAMES), table(spark, "tourney_entries", ENTRIES)).checkpoint()
+    return team_season_features(
+        table(spark, "regular_games", GAMES), table(spark, "tourney_entries", ENTRIES)
+    ).checkpoint()
 
 
 def test_every_feature_of_a_team(team_seasons):
@@ -63,12 +65,18 @@ def test_missing_values_and_teams(spark):
     games = table(spark, "regular_games", [game(1, None, w_score=None, w_fgm=None, w_fga=None, w_fta=0)])
     [row] = team_season_features(games, table(spark, "tourney_entries", [entry(9, "W01")])).collect()
     assert (row.team_id, row.total_field_goals_made, row.avg_points_allowed) == (1, 0, 61)
-    assert {row[name] for name in ("avg_point_margin", "field_goal_pct", "free_throw_pct", "strength_of_schedule")} == {None}
+    assert {
+        row[name] for name in ("avg_point_margin", "field_goal_pct", "free_throw_pct", "strength_of_schedule")
+    } == {None}
 
 
 def test_venue_of_the_loser(spark):
-    games = table(spark, "regular_games", [game(1, 2, day, w_loc=place) for day, place in enumerate(["H", "A", "N", "h", None])])
-    assert tuples(team_games(games).where("won = 0"), "day_num", "venue") == list(enumerate(["A", "H", "N", None, None]))
+    games = table(
+        spark, "regular_games", [game(1, 2, day, w_loc=place) for day, place in enumerate(["H", "A", "N", "h", None])]
+    )
+    assert tuples(team_games(games).where("won = 0"), "day_num", "venue") == list(
+        enumerate(["A", "H", "N", None, None])
+    )
 
 
 def test_seed_numbers(spark):
@@ -79,7 +87,9 @@ def test_seed_numbers(spark):
 
 def test_matchups_are_lower_id_minus_higher_id(spark, team_seasons):
     games = table(spark, "tourney_games", [game(2, 1, 136), game(1, 2, 137), game(1, 3, 138)])
-    rows = matchups.tournament_matchups(games, team_seasons.selectExpr("*", "10 * team_id AS `odd name`"), table(spark, "teams", TEAMS))
+    rows = matchups.tournament_matchups(
+        games, team_seasons.selectExpr("*", "10 * team_id AS `odd name`"), table(spark, "teams", TEAMS)
+    )
     assert tuples(rows, "day_num", "team_a_name", "team_b_id", "team_a_win", "diff_seed_number", "diff_odd name") == [
         (136, "Alder", 2, 0, -15, -10),
         (137, "Alder", 2, 1, -15, -10),
@@ -97,7 +107,9 @@ def test_reasons_why_games_are_unusable(spark, team_seasons):
 
 
 def test_unsound_feature_tables_are_refused(spark, team_seasons):
-    games, teams = table(spark, "tourney_games", [game(1, 3, day) for day in range(130, 140)]), table(spark, "teams", TEAMS)
+    games, teams = table(spark, "tourney_games", [game(1, 3, day) for day in range(130, 140)]), table(
+        spark, "teams", TEAMS
+    )
     with pytest.raises(ValueError, match="more than one feature row"):
         matchups.tournament_matchups(games, team_seasons.union(team_seasons), teams)
     with pytest.raises(ValueError, match="no numeric feature"):
@@ -145,4 +157,6 @@ def test_stored_features_are_sorted_csv_and_a_rerun_replaces_them(spark, small_d
     for stored, order in ((store.team_seasons, ["season", "team_id"]), (store.matchups, features.MATCHUP_ORDER)):
         written = pd.concat(map(pd.read_csv, sorted(Path(stored.folders()[0]).glob("*.csv"))))
         assert len(written) > 50 and written.set_index(order).index.is_monotonic_increasing
-    assert features.run_team_season_job(spark, write_tables(spark, tmp_path / "raw", **raw_tables), str(tmp_path)).count() == 3
+    assert features.run_team_season_job(
+        spark, write_tables(spark, tmp_path / "raw", **raw_tables), str(tmp_path)
+    ).count() == 3

@@ -23,7 +23,9 @@ from tests.compare import assert_same_rows
 def test_case_folding_and_stripping_agree_with_python_on_every_letter(spark):
     letters = "".join(chr(point) for point in range(0x21, 0x20000) if not 0xD800 <= point < 0xE000)
     texts = [letters[i : i + 16] for i in range(0, len(letters), 16)] + ["ΟΔΟΣ Σ", "", f"{WHITE_SPACE}a b{WHITE_SPACE}"]
-    result = small_table(spark, [(text,) for text in texts], "text string").selectExpr("text", casefold("text"), strip("text"))
+    result = small_table(spark, [(text,) for text in texts], "text string").selectExpr(
+        "text", casefold("text"), strip("text")
+    )
     assert all((folded, stripped) == (text.casefold(), text.strip()) for text, folded, stripped in result.collect())
 
 
@@ -44,7 +46,9 @@ def test_names_and_ids_resolve(spark):
     }
     requests = table(spark, "matchup_requests", [request(1, text, None) for text in expected])
     assert {row[0]: row[1:4] for row in resolved_mentions(requests, table(spark, "teams", teams)).collect()} == expected
-    assert tuples(directory(table(spark, "teams", teams)).where("found_by_name"), "team_id", "other_names") == [(2, ["Birch"]), (3, [])]
+    assert tuples(directory(table(spark, "teams", teams)).where("found_by_name"), "team_id", "other_names") == [
+        (2, ["Birch"]), (3, [])
+    ]
 
 
 def plain_best(typed: str, folded_names) -> list[tuple[float, str]]:
@@ -59,7 +63,9 @@ def plain_best(typed: str, folded_names) -> list[tuple[float, str]]:
 @settings(deadline=None, max_examples=200, database=None, derandomize=True)
 @given(st.text("abß\0😀", min_size=1, max_size=150), st.sets(st.text("abß\0😀", min_size=1, max_size=150), min_size=1))
 def test_pruning_within_a_tile_loses_no_suggestion(typed, folded_names):
-    found = suggestions._best_in_tile(pd.DataFrame({"typed": [typed]}), pd.DataFrame({"folded": list(folded_names)}), 3, 0.6)
+    found = suggestions._best_in_tile(
+        pd.DataFrame({"typed": [typed]}), pd.DataFrame({"folded": list(folded_names)}), 3, 0.6
+    )
     assert list(zip(found["similarity"], found["folded"])) == plain_best(typed, folded_names)
 
 
@@ -70,18 +76,25 @@ def test_suggestions_do_not_depend_on_tiling_or_length(spark, monkeypatch):
     words = sorted({"".join(random.choice(list("abc"), length)) for length in [*range(1, 20), 70, 140, 260] * 8})
     texts, listed = [*words[::4], "xyz", "mnopqrs"], [*words[1::2], "xqyqzqq", "mps"]
     result = suggestions.closest_names(
-        small_table(spark, [(text,) for text in texts], "typed string"), small_table(spark, [(name,) for name in listed], "folded string")
+        small_table(spark, [(text,) for text in texts], "typed string"),
+        small_table(spark, [(name,) for name in listed], "folded string"),
     )
-    expected = [(text, name, score, no) for text in texts for no, (score, name) in enumerate(plain_best(text, listed), 1)]
+    expected = [
+        (text, name, score, no) for text in texts for no, (score, name) in enumerate(plain_best(text, listed), 1)
+    ]
     assert tuples(result) == sorted(expected) and ("xyz", "xqyqzqq", 0.6, 1) in expected
 
 
 def test_suggest_team_names(spark, data_dir, frame):
     teams = frame("SELECT team_id, team_name FROM teams WHERE team_name IS NOT NULL ORDER BY line_no")
-    listed = {name.casefold(): {"suggested_name": name, "team_id": team_id} for team_id, name in teams.itertuples(index=False)}
+    listed = {
+        name.casefold(): {"suggested_name": name, "team_id": team_id} for team_id, name in teams.itertuples(index=False)
+    }
     expected = [
         {"team_text": text, "suggestion_no": no, **listed[name], "similarity": score}
-        for text in frame(f"SELECT team_text FROM ({names.RESOLVED_NAMES_SQL}) WHERE status = 'unknown_name'")["team_text"]
+        for text in frame(
+            f"SELECT team_text FROM ({names.RESOLVED_NAMES_SQL}) WHERE status = 'unknown_name'"
+        )["team_text"]
         for no, (score, name) in enumerate(plain_best(text.strip().casefold(), listed), 1)
     ]
     assert_same_rows(names.suggest_team_names(spark, data_dir), expected)
@@ -89,7 +102,9 @@ def test_suggest_team_names(spark, data_dir, frame):
 
 def check_lookalikes(result, team_names: dict[int, str]) -> None:
     folded = {team_id: name.casefold() for team_id, name in sorted(team_names.items()) if name}
-    grams = {team_id: {name[i : i + 3] for i in range(len(name) - 2)} for team_id, name in folded.items() if len(name) > 2}
+    grams = {
+        team_id: {name[i : i + 3] for i in range(len(name) - 2)} for team_id, name in folded.items() if len(name) > 2
+    }
     scores = (((a, b), len(grams[a] & grams[b]) / len(grams[a] | grams[b])) for a, b in combinations(grams, 2))
     alike = {pair: score for pair, score in scores if score >= 0.7}
     rows = tuples(result)
@@ -101,23 +116,39 @@ def check_lookalikes(result, team_names: dict[int, str]) -> None:
 
 def test_lookalike_team_names(spark, data_dir, frame):
     listed = frame(FIRST_LISTINGS_SQL)
-    check_lookalikes(names.approx_lookalike_team_names(spark, data_dir), dict(zip(listed["team_id"], listed["team_name"])))
+    check_lookalikes(
+        names.approx_lookalike_team_names(spark, data_dir), dict(zip(listed["team_id"], listed["team_name"]))
+    )
 
 
 def test_lookalikes_among_many_near_and_exact_copies(spark):
     stems = ["".join(letters) for letters in np.random.default_rng(0).choice(list("abcdefgh😀\n"), (40, 16))]
-    listed = dict(enumerate([stem + end for stem in stems for end in ("", " St", " ST", " Tech", " A")] + ["ßa", "SSA", "ab", "ab", None]))
+    listed = dict(
+        enumerate(
+            [stem + end for stem in stems for end in ("", " St", " ST", " Tech", " A")]
+            + ["ßa", "SSA", "ab", "ab", None]
+        )
+    )
     check_lookalikes(lookalike_teams(table(spark, "teams", team_list(*listed.items()))), listed)
 
 
 def test_identities_follow_names_leagues_and_schedules(spark):
     teams = team_list(
-        (100, "Alder"), (100, "New Alder"), (205, "NEW ALDER."), (205, "Ash"), (310, "ash"), (415, "Birch"), (520, "BIRCH"), (625, "Cedar")
+        (100, "Alder"),
+        (100, "New Alder"),
+        (205, "NEW ALDER."),
+        (205, "Ash"),
+        (310, "ash"),
+        (415, "Birch"),
+        (520, "BIRCH"),
+        (625, "Cedar"),
     ) + [{"line_no": 99, "team_id": 730, "team_name": "Alder", "league_id": 2}]
     games = [game(100, 625, 1, 2024), game(205, 625, 1, 2025), game(310, 625, 1), game(415, 520, 2), game(415, 625, 3)]
     games += [game(451, 625, 4), game(8888, 625, 3), game(7777, 625, 5)]
     entered = [{"league_id": 1, "w_team_id": 9999, "w_team_name": "CEDAR", "l_team_id": 100, "l_team_name": "Alder"}]
-    result = reconcile(table(spark, "teams", teams), table(spark, "regular_games", games), table(spark, "holdout_games", entered))
+    result = reconcile(
+        table(spark, "teams", teams), table(spark, "regular_games", games), table(spark, "holdout_games", entered)
+    )
     assert tuples(result, "team_id", "club_id", "verdict", "evidence") == [
         (100, 100, "own", None),
         (205, 100, "merged", "shared_name"),

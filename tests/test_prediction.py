@@ -31,7 +31,9 @@ def lookups(spark):
 
 @pytest.fixture(scope="module")
 def both_ways(spark):
-    return table(spark, "matchup_requests", [request(1, "alder", "2"), request(1, "alder", "2"), request(2, "BIRCH", "Alder")])
+    return table(
+        spark, "matchup_requests", [request(1, "alder", "2"), request(1, "alder", "2"), request(2, "BIRCH", "Alder")]
+    )
 
 
 def test_swapping_the_teams_swaps_the_probabilities(both_ways, lookups):
@@ -45,12 +47,16 @@ def test_swapping_the_teams_swaps_the_probabilities(both_ways, lookups):
 
 def test_even_chance_goes_to_the_team_named_first(both_ways, lookups):
     coin = WinModel(0.0, (Term("diff_win_pct", 0.0, 1.0, 0.0),))
-    assert tuples(answer_requests(both_ways, *lookups, coin), "request_id", "predicted_winner") == [(1, "Alder"), (2, "Birch")]
+    assert tuples(answer_requests(both_ways, *lookups, coin), "request_id", "predicted_winner") == [
+        (1, "Alder"), (2, "Birch")
+    ]
 
 
 def test_bad_requests_get_a_status_and_an_explanation(spark, lookups):
     requests = table(spark, "matchup_requests", BAD_REQUESTS)
-    assert set(tuples(answer_requests(requests, *lookups, RECORD_MODEL), "team_b_probability", "predicted_winner")) == {(None, None)}
+    assert set(
+        tuples(answer_requests(requests, *lookups, RECORD_MODEL), "team_b_probability", "predicted_winner")
+    ) == {(None, None)}
     assert tuples(explain_refusals(requests, *lookups, RECORD_MODEL), "request_id", "status", "message") == [
         (1, "unknown_team_a", 'No team matches "Aldr". Closest: Alder; Elder.'),
         (2, "unknown_team_b", "A team is not given."),
@@ -75,12 +81,18 @@ def test_custom_model_sees_only_its_features_in_its_order_and_no_null(spark, bot
 
     requests = both_ways.union(table(spark, "matchup_requests", BAD_REQUESTS[2:]))
     answers = answer_requests(requests, *lookups, CustomScorer(Picky(), ["diff_win_pct", "diff_seed_number"]))
-    assert dict(tuples(answers, "request_id", "team_a_probability")) == pytest.approx({1: 0.9, 2: 0.1} | dict.fromkeys([3, 4, 5, 6]))
+    assert dict(tuples(answers, "request_id", "team_a_probability")) == pytest.approx(
+        {1: 0.9, 2: 0.1} | dict.fromkeys([3, 4, 5, 6])
+    )
 
 
 def test_exactly_the_refused_requests_are_explained(spark, data_dir):
     explained = prediction.explain_refused_requests(spark, data_dir).selectExpr(
-        "request_id", "status", "size(absent_team_ids) > 0 AS absent", "size(missing_features) > 0 AS missing", "message > '' AS told"
+        "request_id",
+        "status",
+        "size(absent_team_ids) > 0 AS absent",
+        "size(missing_features) > 0 AS missing",
+        "message > '' AS told",
     )
     sql = f"""
         SELECT request_id, status, status = 'no_season' AS absent, status = 'missing_feature' AS missing, true AS told

@@ -37,7 +37,15 @@ def plain_elo(games: pd.DataFrame) -> list[dict]:
         for team, own_surpluses in surpluses.items():
             n = len(own_surpluses)
             rating[season, team] += min(20, 200 / n) * sum(own_surpluses)
-            rows.append({"season": int(season), "team_id": team, "week_no": int(week), "games": n, "rating": rating[season, team]})
+            rows.append(
+                {
+                    "season": int(season),
+                    "team_id": team,
+                    "week_no": int(week),
+                    "games": n,
+                    "rating": rating[season, team],
+                }
+            )
     return rows
 
 
@@ -76,7 +84,9 @@ def plain_strengths(games: pd.DataFrame) -> list[dict]:
             np.add.at(links, (np.r_[winner, loser], np.r_[loser, winner]), np.tile(upset * (1 - upset), 2))
             skill += np.linalg.solve(np.diag(links.sum(axis=1) + 1) - links, gradient)
         wins = np.bincount(winner, minlength=n)
-        rows += records(season=season, team_id=ids, games=wins + np.bincount(loser, minlength=n), wins=wins, strength=np.exp(skill))
+        rows += records(
+            season=season, team_id=ids, games=wins + np.bincount(loser, minlength=n), wins=wins, strength=np.exp(skill)
+        )
     return rows
 
 
@@ -102,7 +112,9 @@ def plain_pagerank(games: pd.DataFrame) -> list[dict]:
     ],
 )
 def test_rating_is_the_dense_solution(spark, data_dir, frame, query, plain):
-    assert_same_rows(query(spark, data_dir), plain(frame("SELECT * FROM regular_games WHERE w_team_id != l_team_id")), 1e-7)
+    assert_same_rows(
+        query(spark, data_dir), plain(frame("SELECT * FROM regular_games WHERE w_team_id != l_team_id")), 1e-7
+    )
 
 
 @pytest.fixture(scope="module")
@@ -111,7 +123,11 @@ def hub_games() -> list[dict]:
     random, games = np.random.default_rng(1), [game(1, 2, season=2025)]
     for _ in range(900):
         winner = int(random.integers(1, 61))
-        loser = int(random.choice([0, random.integers(1, 61), (winner - 1) // 20 * 20 + random.integers(1, 21)], p=[0.33, 0.03, 0.64]))
+        loser = int(
+            random.choice(
+                [0, random.integers(1, 61), (winner - 1) // 20 * 20 + random.integers(1, 21)], p=[0.33, 0.03, 0.64]
+            )
+        )
         details = {"w_score": int(random.integers(62, 99)), "w_loc": str(random.choice(list("HHAN")))}
         games += [game(winner, loser, int(random.integers(28)), **details)] if winner != loser else []
     return games
@@ -127,7 +143,9 @@ RATINGS = [
 
 @pytest.mark.parametrize(("rate", "plain"), RATINGS)
 def test_cutting_a_season_into_blocks_changes_nothing(spark, hub_games, rate, plain):
-    assert_same_rows(rate(table(spark, "regular_games", hub_games), links_per_block=50), plain(pd.DataFrame(hub_games)), 1e-7)
+    assert_same_rows(
+        rate(table(spark, "regular_games", hub_games), links_per_block=50), plain(pd.DataFrame(hub_games)), 1e-7
+    )
 
 
 @pytest.mark.parametrize("rate", [rate for rate, _ in RATINGS])
@@ -168,7 +186,8 @@ def test_schedule_components(spark, data_dir, frame):
     members = f"SELECT team_id, league_id FROM ({FIRST_LISTINGS_SQL}) WHERE league_id IS NOT NULL"
     teams = frame(f"""
         SELECT DISTINCT season, team_id, league_id
-        FROM (SELECT season, unnest([w_team_id, l_team_id]) AS team_id FROM regular_games) JOIN ({members}) USING (team_id)
+        FROM (SELECT season, unnest([w_team_id, l_team_id]) AS team_id FROM regular_games)
+        JOIN ({members}) USING (team_id)
     """)
     games = frame(f"""
         SELECT season, w_team_id, l_team_id FROM regular_games
@@ -178,4 +197,6 @@ def test_schedule_components(spark, data_dir, frame):
     teams["component_id"] = [lowest.get(key, key)[1] for key in zip(teams["season"], teams["team_id"])]
     groups = teams.groupby(["season", "component_id"])["league_id"]
     expected = teams.assign(component_size=groups.transform("size"), leagues=groups.transform("nunique"))
-    assert_same_rows(reports.schedule_components(spark, data_dir), expected.drop(columns="league_id").to_dict("records"))
+    assert_same_rows(
+        reports.schedule_components(spark, data_dir), expected.drop(columns="league_id").to_dict("records")
+    )

@@ -52,7 +52,9 @@ def test_tiles_are_bounded_and_cover_each_pair_once(spark):
     left = Side(spark.range(200).selectExpr("if(id < 190, 0, id) AS key", "id AS a"), "a", 20)
     right = Side(spark.range(100, 195).selectExpr("if(id < 190, 0, id) AS key", "id AS b"), "b", 20)
     assert tuples(tiled_join(left, right, ["key"])) == tuples(left.rows.join(right.rows, "key"))
-    sizes = tiled_apply(left, right, ["key"], lambda a, b: a[[]][:1].assign(pairs=len(a) * len(b)), "pairs bigint").toPandas()
+    sizes = tiled_apply(
+        left, right, ["key"], lambda a, b: a[[]][:1].assign(pairs=len(a) * len(b)), "pairs bigint"
+    ).toPandas()
     assert sizes["pairs"].sum() == 190 * 90 + 5 and sizes["pairs"].max() < 1_000
 
 
@@ -66,7 +68,9 @@ def test_moments_merge_on_executors_without_losing_precision(spark, monkeypatch)
 
 def test_scans_are_pruned_and_the_season_reaches_them(spark, small_dir, plan_of):
     games, entries = open_tables(spark, small_dir, "regular_games", "tourney_entries")
-    assert set(re.findall("ReadSchema: (.*)", plan_of(schedule_strength(games)))) == {"struct<season:int,w_team_id:bigint,l_team_id:bigint>"}
+    assert set(re.findall("ReadSchema: (.*)", plan_of(schedule_strength(games)))) == {
+        "struct<season:int,w_team_id:bigint,l_team_id:bigint>"
+    }
     pushed = re.findall("PushedFilters: (.*)", plan_of(team_season_features(games, entries, 2026)))
     assert pushed and all("EqualTo(season,2026)" in filters for filters in pushed)
 

@@ -61,7 +61,9 @@ def test_csv_mistakes_are_loud(spark, tmp_path):
 
 def test_holdout_csv_keeps_blanks_and_na_as_text(spark, tmp_path):
     path = tmp_path / "results.csv"
-    path.write_text("Season,Round,Region,WTeamID,WTeamName,WScore,LTeamID,LTeamName,LScore\n2026,Final,,1,NA,70,2,Birch,\n")
+    path.write_text(
+        "Season,Round,Region,WTeamID,WTeamName,WScore,LTeamID,LTeamName,LScore\n2026,Final,,1,NA,70,2,Birch,\n"
+    )
     results = read_table(spark, str(path), "holdout_games")
     assert tuples(results, "line_no", "league_id", "region_name", "w_team_name", "l_score") == [(1, 1, "", "NA", None)]
 
@@ -89,8 +91,12 @@ def test_setup_check_names_what_is_wrong(spark, league_dir):
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
 def test_stored_values_come_back_unchanged(spark, tmp_path, file_format):
-    texts = [None, "", "NA", " padded ", 'a,"b"', '""', "back\\", "#hash", "two\nlines", "dos\r\nlines", "lone\rreturn", "ß😀"]
-    rows = small_table(spark, [(text, 2**62 + i, 1 / (i + 3)) for i, text in enumerate(texts)], "text string, id bigint, x double")
+    texts = [
+        None, "", "NA", " padded ", 'a,"b"', '""', "back\\", "#hash", "two\nlines", "dos\r\nlines", "lone\rreturn", "ß😀"
+    ]
+    rows = small_table(
+        spark, [(text, 2**62 + i, 1 / (i + 3)) for i, text in enumerate(texts)], "text string, id bigint, x double"
+    )
     stored = StoredTable(spark, str(tmp_path), file_format)
     stored.replace(rows)
     assert stored.read().dtypes == rows.dtypes and tuples(stored.read()) == tuples(rows)

@@ -71,6 +71,7 @@ STATEMENTS = {
     tournament_reports.tournament_overachievers: tournament_reports.WINS_ABOVE_SEED_SQL,
     tournament_reports.field_pair_probabilities: tournament_reports.POSSIBLE_GAMES_SQL,
     training.fold_feature_scaling: training.FOLD_SCALING_SQL,
+    training.check_training_table: training.TRAINING_PROFILE_SQL,
     training.check_backtest_folds: training.FOLD_PLAN_SQL,
     upkeep.merge_game_corrections: upkeep.CORRECTED_GAMES_SQL,
     upkeep.refresh_team_season_features: upkeep.CORRECTED_FEATURES_SQL,

@@ -15,7 +15,9 @@ from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.failures import failing_write
 
 
-def run_with_a_failure(spark, data_dir: str, folder: Path, name: str, failing_table: str, parts: list[pa.Table] | None = None):
+def run_with_a_failure(
+    spark, data_dir: str, folder: Path, name: str, failing_table: str, parts: list[pa.Table] | None = None
+):
     """Feeds three files, one per batch. The job dies while it commits the second, and a new one takes over."""
 
     def new_job():
@@ -74,7 +76,9 @@ def plain_online_predictions(games: list[dict]) -> list[dict]:
     def form(season: int, team_id: int) -> np.ndarray:
         played = results.get((season, team_id), [])
         margins = [margin for _, margin in played if margin is not None]
-        return np.array([sum(won - 0.5 for won, _ in played), sum(margins)]) / (FORM_PRIOR_GAMES + np.array([len(played), len(margins)]))
+        return np.array([sum(won - 0.5 for won, _ in played), sum(margins)]) / (
+            FORM_PRIOR_GAMES + np.array([len(played), len(margins)])
+        )
 
     for season, day in sorted({(game["season"], game["day_num"]) for game in games}):
         n = len(leads) + MODEL_PRIOR_GAMES
@@ -86,7 +90,9 @@ def plain_online_predictions(games: list[dict]) -> list[dict]:
             sign = 1 if a == game["w_team_id"] else -1
             lead = np.r_[form(season, a) - form(season, b), sign * {"H": 1, "A": -1}.get(game["w_loc"], 0)]
             pair = {"season": season, "day_num": day, "team_a_id": a, "team_b_id": b, "team_a_win": int(sign == 1)}
-            predictions.append(pair | {"predicted_probability": 1 / (1 + np.exp(-weights @ lead)), "games_learned": learned})
+            predictions.append(
+                pair | {"predicted_probability": 1 / (1 + np.exp(-weights @ lead)), "games_learned": learned}
+            )
             leads = np.vstack([leads, sign * lead])
         for game in today:
             margin = None if None in (game["w_score"], game["l_score"]) else game["w_score"] - game["l_score"]
@@ -97,7 +103,9 @@ def plain_online_predictions(games: list[dict]) -> list[dict]:
 
 def test_online_model_predicts_each_day_before_learning_it(spark, small_dir, tmp_path):
     games = run_sql("SELECT * FROM regular_games WHERE w_team_id != l_team_id ORDER BY season, day_num", small_dir)
-    job = run_with_a_failure(spark, small_dir, tmp_path, "online_model", "predictions", [games[:400], games[400:1500], games[1500:]])
+    job = run_with_a_failure(
+        spark, small_dir, tmp_path, "online_model", "predictions", [games[:400], games[400:1500], games[1500:]]
+    )
     assert_same_rows(job.predictions.read(), plain_online_predictions(games.to_pylist()))
 
 

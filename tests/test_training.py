@@ -28,7 +28,9 @@ MATCHUP = "season int, team_a_win int, diff_win_pct double, diff_seed_number dou
 @pytest.fixture(scope="module")
 def separable(spark):
     """Six seasons of six games that the features separate perfectly, so only the penalty keeps the fit finite."""
-    rows = [(year, int(lead > 0), lead + (year - 2020) / 100, -lead) for year in range(2018, 2024) for lead in range(-2, 4)]
+    rows = [
+        (year, int(lead > 0), lead + (year - 2020) / 100, -lead) for year in range(2018, 2024) for lead in range(-2, 4)
+    ]
     return small_table(spark, rows, MATCHUP)
 
 
@@ -59,16 +61,22 @@ def test_chosen_folds_train_only_on_the_past(separable):
 
 
 def test_later_seasons_and_partitioning_leave_a_fold_alone(separable):
-    changed = separable.selectExpr("season", "if(season = 2023, 1 - team_a_win, team_a_win) AS team_a_win", *separable.columns[2:])
+    changed = separable.selectExpr(
+        "season", "if(season = 2023, 1 - team_a_win, team_a_win) AS team_a_win", *separable.columns[2:]
+    )
     assert_same_rows(backtest(changed.repartition(5), [2022]).predictions, backtest(separable, [2022]).predictions)
 
 
 def test_fit_agrees_with_mllib(spark, matchup_frame):
-    matchups = spark.createDataFrame(matchup_frame[["season", "team_a_win", "diff_seed_number", "diff_win_pct", "diff_wins"]])
+    matchups = spark.createDataFrame(
+        matchup_frame[["season", "team_a_win", "diff_seed_number", "diff_win_pct", "diff_wins"]]
+    )
     model, n = fit_final_model(matchups), len(matchup_frame)
     # MLlib averages the loss and scales by the sample deviation; this penalty makes the objectives equal.
     regression = LogisticRegression(labelCol="team_a_win", regParam=(n - 1) / n**2, tol=1e-12, maxIter=2000)
-    other = regression.fit(VectorAssembler(inputCols=model.features, outputCol="features").transform(matchups).coalesce(1))
+    other = regression.fit(
+        VectorAssembler(inputCols=model.features, outputCol="features").transform(matchups).coalesce(1)
+    )
     assert [term.weight / term.spread for term in model.terms] == pytest.approx(list(other.coefficients), abs=1e-5)
     assert model.even_log_odds == pytest.approx(other.intercept, abs=1e-5)
 
@@ -81,7 +89,9 @@ def test_fit_converges_on_awkward_rows(seed):
     rows["team_a_win"] = (rows["diff_a"] > rows["diff_a"].quantile(random.choice([0.0, 0.5, 0.97]))).astype(int)
     features, c = list(rows.columns[:-1]), float(random.choice([0.001, 1, 1000]))
     model = fit_in_task(rows.to_numpy(float), features, c)
-    assert [model.intercept, *(term.weight for term in model.terms)] == pytest.approx(plain_fit(rows, features, c).coefficients, abs=1e-7)
+    assert [model.intercept, *(term.weight for term in model.terms)] == pytest.approx(
+        plain_fit(rows, features, c).coefficients, abs=1e-7
+    )
     assert model.terms[-1].spread == 1
 
 
@@ -103,10 +113,13 @@ def test_unsound_training_tables_are_refused(spark, rows, complaint):
 def test_impossible_folds_are_refused_and_planned_as_such(spark):
     rows = small_table(spark, [(2018, 1, 0.1, 1.0), (2019, 0, 0.2, 2.0), (2021, 1, 0.3, 1.0)], MATCHUP)
     matchups = TrainingTable(rows)
-    for seasons, complaint in [([2030, 2020], "2020, 2030"), (None, "no season before 2018"), ([2019], "before 2019 do not hold")]:
+    for seasons, complaint in [
+        ([2030, 2020], "2020, 2030"), (None, "no season before 2018"), ([2019], "before 2019 do not hold")
+    ]:
         with pytest.raises(ValueError, match=complaint):
             matchups.folds(seasons)
-    assert tuples(fold_plan(rows, table(spark, "seasons", [{"season": 2020}])), "test_season", "status", "train_through_season") == [
+    plan = fold_plan(rows, table(spark, "seasons", [{"season": 2020}]))
+    assert tuples(plan, "test_season", "status", "train_through_season") == [
         (2018, "no_past", None),
         (2019, "one_label", 2018),
         (2020, "unavailable", 2019),
@@ -146,11 +159,17 @@ def test_every_flaw_of_a_bundle_gets_its_status(spark):
         ({"terms": [term | {"weight": float("nan")}]}, "bad_term", []),
         ({"terms": [term | {"feature": None}]}, "bad_term", []),
         ({"terms": [term | {"spread": -1.0, "feature": "wins"}]}, "bad_term", ["wins"]),
-        ({"terms": [term | {"feature": name} for name in ("z", "Diff_wins", "z")]}, "unknown_feature", ["Diff_wins", "z"]),
+        (
+            {"terms": [term | {"feature": name} for name in ("z", "Diff_wins", "z")]},
+            "unknown_feature",
+            ["Diff_wins", "z"],
+        ),
     ]
     sound = {"trained_through_season": 2025, "intercept": 0.0, "terms": [term]}
     rows = [sound | {"model_name": str(i)} | flaw for i, (flaw, _, _) in enumerate(cases)]
-    verdicts = tuples(bundles.with_verdicts(table(spark, "model_bundles", rows)), "model_name", "status", "unknown_features")
+    verdicts = tuples(
+        bundles.with_verdicts(table(spark, "model_bundles", rows)), "model_name", "status", "unknown_features"
+    )
     assert verdicts == [(str(i), status, unknown) for i, (_, status, unknown) in enumerate(cases)]
 
 
@@ -180,13 +199,21 @@ def test_backtest_predictions(spark, data_dir, scored):
 
 def test_backtest_by_season(spark, data_dir, scored):
     expected = [
-        {"test_season": int(season), "training_rows": int(n), "test_rows": len(games), "train_through_season": int(last)} | pooled_metrics(games)
+        {
+            "test_season": int(season),
+            "training_rows": int(n),
+            "test_rows": len(games),
+            "train_through_season": int(last),
+        }
+        | pooled_metrics(games)
         for (season, n, last), games in scored.groupby(["season", "training_rows", "train_through_season"])
     ]
     assert_same_rows(training.backtest_by_season(spark, data_dir), expected, 1e-8)
 
 
-def test_training_job_pools_its_metrics_and_can_be_rerun_without_raw_tables(spark, data_dir, matchup_frame, scored, tmp_path):
+def test_training_job_pools_its_metrics_and_can_be_rerun_without_raw_tables(
+    spark, data_dir, matchup_frame, scored, tmp_path
+):
     summary = {"test_seasons": 5, "test_rows": len(scored)} | pooled_metrics(scored)
     model = {"training_rows": len(matchup_frame), "trained_through_season": 2025, "feature_count": 25}
     folders = [str(tmp_path / name) for name in ("features", "model", "report")]

@@ -30,11 +30,15 @@ def test_corrections_may_come_in_any_order_and_again(spark, tmp_path):
     for batch in (CHANGES[::2], CHANGES[1::2], CHANGES[1::2]):
         store.merge_corrections(table(spark, "game_corrections", batch))
     assert tuples(store.games.read(), *SHOWN) == CORRECTED
-    assert tuples(store.ignored_corrections.read(), "correction_id", "reason") == [(8, "null_team"), (9, "unknown_kind")]
+    assert tuples(store.ignored_corrections.read(), "correction_id", "reason") == [
+        (8, "null_team"), (9, "unknown_kind")
+    ]
 
 
 def test_stopped_refresh_is_rerun_and_leaves_other_seasons_alone(spark, tmp_path):
-    raw_dir = write_tables(spark, tmp_path / "raw", regular_games=GAMES, tourney_entries=[entry(5, "W03")], game_corrections=[])
+    raw_dir = write_tables(
+        spark, tmp_path / "raw", regular_games=GAMES, tourney_entries=[entry(5, "W03")], game_corrections=[]
+    )
     store = upkeep.run_refresh_job(spark, raw_dir, str(tmp_path))
     untouched = store.games.folders([2025]), store.team_seasons.folders([2025])
     assert store.team_seasons.read().count() == 8
@@ -44,7 +48,8 @@ def test_stopped_refresh_is_rerun_and_leaves_other_seasons_alone(spark, tmp_path
             upkeep.run_refresh_job(spark, raw_dir, str(tmp_path))
     upkeep.run_refresh_job(spark, raw_dir, str(tmp_path))
     assert tuples(store.games.read(), *SHOWN) == CORRECTED
-    assert tuples(store.team_seasons.read([2024, 2026]), "team_id", "win_pct", "strength_of_schedule", "seed_number") == [
+    refreshed = store.team_seasons.read([2024, 2026])
+    assert tuples(refreshed, "team_id", "win_pct", "strength_of_schedule", "seed_number") == [
         (1, 0.0, 1.0, None),
         (2, 1.0, 0.0, None),
         (4, 1.0, None, None),
@@ -73,7 +78,9 @@ def test_deliveries_add_each_new_game_once_and_revive_no_voided_one(spark, tmp_p
         store.append_deliveries(files)
     store.append_deliveries(files)
     assert tuples(store.games.read(), "file_id", "line_no", "w_score") == [(None, None, 72)] * 5 + [(2, 3, 71)]
-    assert tuples(store.rejected_deliveries.read(), "file_id", "line_no", "reason") == [(2, 2, "null_team"), (3, None, "no_header")]
+    assert tuples(store.rejected_deliveries.read(), "file_id", "line_no", "reason") == [
+        (2, 2, "null_team"), (3, None, "no_header")
+    ]
 
 
 @pytest.mark.parametrize(("hours", "in_force"), [(0, []), (1, [4]), (5, [2, 4]), (9, [2, 3])])
