@@ -41,7 +41,8 @@ def casefold(text: str) -> str:
     single, several = _case_folds()
     expansions = f"map_from_arrays(split('{','.join(several)}', ','), split('{','.join(several.values())}', ','))"
     expanded = f"array_join(transform(split({text}, ''), c -> coalesce({expansions}[c], c)), '')"
-    needs_expansion = f"octet_length({text}) > length({text}) AND {text} RLIKE '[{''.join(several)}]'"
+    # Looking behind spares ASCII characters the test against a long list.
+    needs_expansion = rf"{text} RLIKE r'\P{{ASCII}}(?<=[{''.join(several)}])'"
     return f"translate(if({needs_expansion}, {expanded}, {text}), '{''.join(single)}', '{''.join(single.values())}')"
 
 

@@ -78,13 +78,9 @@ def bundle_values(model: WinModel, name: str) -> tuple:
     return name, model.trained_through_season, model.training_rows, model.target_column, model.intercept, terms
 
 
-def as_bundle(spark: SparkSession, model: WinModel, name: str = MODEL_IN_USE) -> DataFrame:
-    return small_table(spark, [bundle_values(model, name)], BUNDLE.ddl)
-
-
 def save_model(spark: SparkSession, model: WinModel, folder: str, name: str = MODEL_IN_USE) -> None:
     """Store a model as JSON, in place of the one that the folder held."""
-    model_table(spark, folder).replace(as_bundle(spark, model, name))
+    model_table(spark, folder).replace(small_table(spark, [bundle_values(model, name)], BUNDLE.ddl))
 
 
 def load_model(

@@ -70,6 +70,23 @@ def _score_with_each(games: DataFrame, team_seasons: DataFrame, models: Mapping[
     )
 
 
+def prediction_changes(before: DataFrame, after: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """The held-out games whose probability differs between two evaluations, or that only one of them scores."""
+
+    def view(predictions: DataFrame, when: str) -> DataFrame:
+        return predictions.selectExpr(
+            *game, f"predicted_probability AS probability_{when}", f"predicted_winner_id AS winner_id_{when}"
+        )
+
+    game = ["line_no", "team_a_id", "team_b_id", "actual_winner_id"]
+    return (
+        view(before, "before")
+        .join(view(after, "after"), game, "full")
+        .where(f"(abs(probability_after - probability_before) <= {double(tolerance)}) IS NOT TRUE")
+        .selectExpr("*", "NOT winner_id_before <=> winner_id_after AS pick_changed")
+    )
+
+
 def _binned(predictions: DataFrame, bins: int, name: str) -> DataFrame:
     return predictions.groupBy(*exprs(f"int(least(floor({bins} * predicted_probability), {bins - 1})) AS {name}")).agg(
         *exprs("count(*) AS games", "sum(team_a_win) AS team_a_wins", "avg(predicted_probability) AS mean_probability")

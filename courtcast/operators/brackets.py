@@ -11,7 +11,7 @@ from courtcast.functions.sql import exprs
 from courtcast.models.scorers import Scorer, WinModel
 from courtcast.operators.prediction import team_profiles
 from courtcast.operators.team_seasons import team_seeds
-from courtcast.scaling.sizes import shuffle_partitions
+from courtcast.scaling.sizes import work_partitions
 from courtcast.scaling.tiles import Side, tiled_join
 from courtcast.schemas import TEAM_SEASON
 
@@ -75,8 +75,7 @@ def _per_bracket(
         survival = _survival(entrants["position"].to_numpy(), entrants["profile"].to_numpy(), even_log_odds)
         return report(entrants, survival).assign(league_id=entrants["league_id"][0])
 
-    # Brackets are light in bytes, so Spark would otherwise merge them into a few long tasks.
-    entrants = _entrants(fields).repartition(shuffle_partitions(fields), "league_id")
+    entrants = _entrants(fields).repartition(work_partitions(fields), "league_id")
     return entrants.groupBy("league_id").applyInPandas(run, schema)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from courtcast.functions import csv_lines
 from courtcast.functions.games import BOTH_TEAMS_NAMED, GAME_KEY, PAIR
 from courtcast.functions.sql import exprs, first_label, string
-from courtcast.scaling.sizes import shuffle_partitions
+from courtcast.scaling.sizes import work_partitions
 from courtcast.schemas import GAME_COLUMNS, RESULT_COLUMNS
 
 LINE_KEY = ["file_id", "line_no"]
@@ -78,7 +78,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     cell = f"if(get(fields, place) IN ({', '.join(map(string, csv_lines.NULL_TOKENS))}), NULL, get(fields, place))"
     return (
         # One file may hold most of the lines, so they are parsed in pieces.
-        numbered.repartition(shuffle_partitions(files), "file_id", *exprs(f"line_no DIV {LINES_PER_PIECE}"))
+        numbered.repartition(work_partitions(files), "file_id", *exprs(f"line_no DIV {LINES_PER_PIECE}"))
         .selectExpr("*", f"{csv_lines.fields('line')} AS fields")
         .selectExpr("*", *(f"transform({kind}_places, place -> {cell}) AS {kind}_cells" for kind in _COLUMNS_BY_TYPE))
         .selectExpr("*", *(f"try_cast({kind}_cells AS array<{kind}>) AS {kind}_values" for kind in _COLUMNS_BY_TYPE))

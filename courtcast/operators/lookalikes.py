@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from courtcast.functions.sql import double
 from courtcast.functions.text import casefold
 from courtcast.operators.teams import first_listings
-from courtcast.scaling.sizes import shuffle_partitions
+from courtcast.scaling.sizes import work_partitions
 from courtcast.scaling.tiles import Side, tiled_join
 from courtcast.sources.workspace import checkpoint
 
@@ -54,7 +54,7 @@ def lookalike_teams(teams: DataFrame, threshold: float = 0.7) -> DataFrame:
     names = named.groupBy("folded").count()
     shared = names.where("count > 1").selectExpr("folded AS name_a", "folded AS name_b", "1D AS similarity")
     pairs = similar_names(
-        names.repartition(shuffle_partitions(names), "folded", "count"), threshold
+        names.repartition(work_partitions(names), "folded", "count"), threshold
     ).unionByName(shared)
     for side in "ab":
         bearers = named.selectExpr(f"folded AS name_{side}", f"team_id AS id_{side}")

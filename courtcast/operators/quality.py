@@ -6,11 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.functions.games import BOTH_TEAMS_NAMED, GAME_KEY, PAIR
+from courtcast.functions.games import BOTH_TEAMS_NAMED, GAME_KEY, PAIR, TWO_TEAMS
 from courtcast.functions.sql import exprs, labels_where, string
+from courtcast.operators.team_games import known_sides
 from courtcast.scaling.lookup import attach_by
 from courtcast.scaling.sizes import measured
-from courtcast.schemas import GAME_COLUMNS, STAT_COLUMNS
+from courtcast.schemas import GAME_COLUMNS, STAT_COLUMNS, TEAM_SEASON
 
 UNKNOWN_ID_PREVIEW = 10
 
@@ -244,3 +245,36 @@ def repeated_games(games: DataFrame) -> DataFrame:
             f"{score_differs} AS score_disputed",
         )
     )
+
+
+def knockout_violations(tourney_games: DataFrame, entries: DataFrame) -> DataFrame:
+    """Teams whose run through a tournament cannot have happened, which points to a wrong training label.
+
+    The rules are 'not_entered', 'twice_in_a_day', 'lost_twice' and 'played_after_loss'. Repeated reports of one
+    result count once.
+    """
+    runs = (
+        known_sides(tourney_games.where(TWO_TEAMS), "day_num", "opponent_id", "won")
+        .distinct()
+        .groupBy(TEAM_SEASON)
+        .agg(
+            *exprs(
+                "count(*) AS games",
+                "count_if(won = 0) AS losses",
+                "count(DISTINCT day_num) AS days",
+                "min(day_num) FILTER (WHERE won = 0) AS first_loss_day",
+                "max(day_num) AS last_day",
+            )
+        )
+    )
+    rules = {
+        "not_entered": "entered IS NULL",
+        "twice_in_a_day": "games > days",
+        "lost_twice": "losses > 1",
+        "played_after_loss": "last_day > first_loss_day",
+    }
+    return (
+        runs.join(entries.select(TEAM_SEASON).distinct().selectExpr("*", "true AS entered"), TEAM_SEASON, "left")
+        .where(" OR ".join(rules.values()))
+        .selectExpr("* EXCEPT (days, entered)", f"{labels_where(rules)} AS broken_rules")
+    )

@@ -10,6 +10,7 @@ from courtcast.functions.sql import exprs
 from courtcast.operators.team_games import known_sides
 from courtcast.scaling.lookup import WINNER_AND_LOSER, attach
 from courtcast.schemas import LAST_DAY_BEFORE_TOURNAMENT, TEAM_SEASON
+from courtcast.sources.workspace import checkpoint
 
 RANKED_TEAM = ["season", "system_name", "team_id"]
 _GAME = ["season", "day_num", "w_team_id", "l_team_id"]
@@ -60,37 +61,48 @@ def consensus(rankings: DataFrame) -> DataFrame:
     )
 
 
-def ranks_before_games(games: DataFrame, rankings: DataFrame) -> DataFrame:
-    """Each distinct game with both teams' mean rank over every system's latest release before its day.
+def consensus_timelines(rankings: DataFrame) -> DataFrame:
+    """Per team and season, a `timeline` of the number of systems and their mean rank after each release day.
 
-    This as-of join never pairs games with releases. A release becomes a change to its team's sum of ranks,
-    and a running sum over release and playing days reads that sum off on each playing day.
+    A release becomes a change to its team's sum of ranks, so a running sum replaces a search in every system.
+    The list has at most one entry per day of the calendar.
     """
-    changes = releases(rankings).selectExpr(
-        *TEAM_SEASON,
-        "day_num",
-        f"bigint(rank) - lag(rank, 1, 0) {_BY_RELEASE} AS rank_change",
-        f"int(lag(rank) {_BY_RELEASE} IS NULL) AS new_systems",
-        "false AS plays",
-    )
-    named = games.where(BOTH_TEAMS_NAMED).select(_GAME)
-    earlier = "OVER (PARTITION BY season, team_id ORDER BY day_num ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    standing = (
-        changes.unionByName(known_sides(named, "day_num").selectExpr("*", "true AS plays"), allowMissingColumns=True)
+    so_far = "OVER (PARTITION BY season, team_id ORDER BY day_num)"
+    return (
+        releases(rankings)
+        # One shuffle serves both windows and both aggregations below.
+        .repartition(*TEAM_SEASON)
+        .selectExpr(*TEAM_SEASON, "day_num", "rank", f"lag(rank) {_BY_RELEASE} AS previous")
         .groupBy(*TEAM_SEASON, "day_num")
-        .agg(*exprs("sum(rank_change) AS rank_change", "sum(new_systems) AS new_systems", "bool_or(plays) AS plays"))
-        .selectExpr("*", f"sum(new_systems) {earlier} AS systems", f"sum(rank_change) {earlier} AS rank_sum")
-        .where("plays AND systems > 0")
-        .selectExpr(*TEAM_SEASON, "day_num", "systems", "rank_sum / systems AS mean_rank")
+        .agg(*exprs("sum(bigint(rank) - coalesce(previous, 0)) AS change", "count_if(previous IS NULL) AS newcomers"))
+        .selectExpr("*", f"sum(newcomers) {so_far} AS systems", f"sum(change) {so_far} AS rank_sum")
+        .groupBy(TEAM_SEASON)
+        .agg(*exprs("sort_array(collect_list(struct(day_num, systems, rank_sum / systems AS mean_rank))) AS timeline"))
     )
-    return attach(named.distinct(), standing, WINNER_AND_LOSER, within=["season", "day_num"]).selectExpr(
-        *_GAME,
-        "coalesce(w_systems, 0) AS w_systems",
-        "w_mean_rank",
-        "coalesce(l_systems, 0) AS l_systems",
-        "l_mean_rank",
-        "w_mean_rank > l_mean_rank AS upset",
+
+
+def ranks_before_games(games: DataFrame, rankings: DataFrame) -> DataFrame:
+    """Each distinct game with both teams' mean rank over every system's latest release before its day.
+
+    This as-of join never pairs games with releases: each side looks up one timeline and keeps one entry of it.
+    """
+    timelines = checkpoint(
+        consensus_timelines(rankings).selectExpr(
+            *TEAM_SEASON, "timeline.day_num AS days", "timeline.systems AS systems", "timeline.mean_rank AS mean_ranks"
+        )
     )
+    ranked = games.where(BOTH_TEAMS_NAMED).select(_GAME).distinct()
+    for side in "wl":
+        ranked = (
+            attach(ranked, timelines, {f"{side}_team_id": ""}, within=["season"])
+            .selectExpr("*", "size(filter(days, day -> day < day_num)) - 1 AS latest")
+            .selectExpr(
+                *ranked.columns,
+                f"coalesce(get(systems, latest), 0) AS {side}_systems",
+                f"get(mean_ranks, latest) AS {side}_mean_rank",
+            )
+        )
+    return ranked.selectExpr("*", "w_mean_rank > l_mean_rank AS upset")
 
 
 def system_accuracy(games: DataFrame, rankings: DataFrame) -> DataFrame:

@@ -24,12 +24,12 @@ def scoring_by_month(games: DataFrame, seasons: DataFrame) -> DataFrame:
     """Scoring, exact median margin, overtime and home advantage by month, by season and overall.
 
     Games are counted by day and margin first. That leaves a table no larger than the calendar times the
-    range of margins for the date arithmetic, the rollup and the weighted median.
+    range of margins for the date arithmetic, the totals and the weighted median.
     """
     iso_date = r"regexp_replace(regexp_extract(day_zero, r'\A\d\d/\d\d/\d{4}\z', 0), r'(..)/(..)/(....)', '$3-$1-$2')"
     starts = seasons.selectExpr("season", f"try_cast({iso_date} AS date) AS start")
     date = "if(day_num BETWEEN 0 AND 366 AND year(start) > 0, date_add(start, day_num), NULL)"
-    return (
+    counts = (
         games.groupBy("season", "day_num", *exprs(f"{WINNER_MARGIN} AS margin"))
         .agg(
             *exprs(
@@ -43,22 +43,17 @@ def scoring_by_month(games: DataFrame, seasons: DataFrame) -> DataFrame:
         )
         .join(starts, "season", "left")
         .selectExpr("*", f"coalesce(date_format({date}, 'yyyy-MM'), 'unknown') AS month")
-        .rollup("season", "month")
-        .agg(
-            *exprs(
-                "sum(played) AS games",
-                "sum(points) / sum(if(margin IS NULL, NULL, played)) AS avg_total_points",
-                "percentile(margin, 0.5D, played) AS median_margin",
-                "try_divide(sum(overtimes), sum(timed)) AS overtime_share",
-                "try_divide(sum(home_wins), sum(hosted)) AS home_win_share",
-            )
-        )
-        .selectExpr(
-            "coalesce(string(season), 'all') AS season_label",
-            "coalesce(month, 'all') AS month_label",
-            "* EXCEPT (season, month)",
-        )
     )
+    measures = exprs(
+        "coalesce(sum(played), 0) AS games",
+        "sum(points) / sum(if(margin IS NULL, NULL, played)) AS avg_total_points",
+        "percentile(margin, 0.5D, played) AS median_margin",
+        "try_divide(sum(overtimes), sum(timed)) AS overtime_share",
+        "try_divide(sum(home_wins), sum(hosted)) AS home_win_share",
+    )
+    by_season = counts.selectExpr("*", "string(season) AS season_label", "explode(array(month, 'all')) AS month_label")
+    overall = counts.select(*exprs("'all' AS season_label", "'all' AS month_label"), *measures)
+    return by_season.groupBy("season_label", "month_label").agg(*measures).unionByName(overall)
 
 
 def stat_quantiles(games: DataFrame, percent_points: Sequence[int] = PERCENT_POINTS) -> DataFrame:

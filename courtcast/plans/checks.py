@@ -45,6 +45,11 @@ def find_repeated_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_games(*open_tables(spark, data_dir, "regular_games"))
 
 
+def check_tournament_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Teams whose reported tournament games do not fit a knockout, such as playing on after a loss."""
+    return quality.knockout_violations(*open_tables(spark, data_dir, "tourney_games", "tourney_entries"))
+
+
 def check_matchup_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tournament games that cannot be trained on, and the features they lack."""
     catalog = Catalog(spark, data_dir)
@@ -119,6 +124,25 @@ REPEATED_GAMES_SQL = f"""
     FROM regular_games WHERE w_team_id IS NOT NULL AND l_team_id IS NOT NULL GROUP BY ALL HAVING count(*) > 1
 """
 
+KNOCKOUT_VIOLATIONS_SQL = """
+    WITH results AS (
+        SELECT DISTINCT season, day_num, w_team_id, l_team_id FROM tourney_games WHERE w_team_id != l_team_id
+    ),
+    runs AS (
+        SELECT season, team_id, count(*) AS games, count(*) FILTER (team_id = l_team_id) AS losses,
+               min(day_num) FILTER (team_id = l_team_id) AS first_loss_day, max(day_num) AS last_day,
+               count(DISTINCT day_num) AS days
+        FROM (SELECT *, unnest([w_team_id, l_team_id]) AS team_id FROM results) GROUP BY ALL
+    )
+    SELECT * EXCLUDE (days, entries),
+           if(entries IS NULL, ['not_entered'], []) || if(games > days, ['twice_in_a_day'], [])
+           || if(losses > 1, ['lost_twice'], []) || if(last_day > first_loss_day, ['played_after_loss'], [])
+               AS broken_rules
+    FROM runs
+    LEFT JOIN (SELECT season, team_id, count(*) AS entries FROM tourney_entries GROUP BY ALL) USING (season, team_id)
+    WHERE len(broken_rules) > 0
+"""
+
 UNUSABLE_GAMES_SQL = f"""
     WITH features AS ({TEAM_SEASON_FEATURES_SQL}),
     games AS (

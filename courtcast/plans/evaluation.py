@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.models import bundles, diagnostics
 from courtcast.models.scorers import Scorer
-from courtcast.operators import holdout, quality
+from courtcast.operators import corrections, holdout, quality
+from courtcast.operators.team_seasons import team_season_features
 from courtcast.plans.checks import HOLDOUT_RULES_SQL, MODEL_VERDICTS_SQL
 from courtcast.plans.features import FIRST_LISTINGS_SQL, team_seasons_of, training_rows_of
 from courtcast.plans.prediction import chosen_model, pair_probabilities_sql, pair_terms_sql
+from courtcast.plans.upkeep import CORRECTED_GAMES_SQL
 from courtcast.scaling.concurrent import run_together
 from courtcast.schemas import CURRENT_SEASON, TOURNAMENT_GAMES
 from courtcast.sources.catalog import Catalog, read_table
@@ -168,6 +170,24 @@ def compare_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.compare_models(games, team_seasons_of(catalog, CURRENT_SEASON), models)
 
 
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holdout predictions that the game corrections would move, to look over before the corrections are merged."""
+    catalog = _holdout_catalog(spark, data_dir)
+    model, games = _holdout_model(catalog), catalog["regular_games"].where(f"season = {CURRENT_SEASON}")
+    changes = corrections.counting_corrections(catalog["game_corrections"].where(f"season = {CURRENT_SEASON}"))
+
+    def predictions(season_games: DataFrame) -> DataFrame:
+        team_seasons = checkpoint(team_season_features(season_games, catalog["tourney_entries"], CURRENT_SEASON))
+        return holdout.evaluate(catalog["holdout_games"], catalog["teams"], team_seasons, model).predictions
+
+    before, after = run_together(
+        spark,
+        lambda: predictions(games),
+        lambda: predictions(checkpoint(corrections.apply_rulings(games, corrections.latest_per_game(changes)))),
+    )
+    return diagnostics.prediction_changes(before, after)
+
+
 def recalibrate_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monotone correction from the stored model's probabilities to the win rates of past tournaments."""
     catalog = Catalog(spark, data_dir)
@@ -250,3 +270,14 @@ MODEL_COMPARISON_SQL = f"""
     FROM ({MODEL_VERDICTS_SQL}) LEFT JOIN scored s USING (model_name) LEFT JOIN areas USING (model_name)
     WHERE holdout_safe GROUP BY model_name
 """
+
+PREDICTION_CHANGES_SQL = f"""
+    SELECT line_no, team_a_id, team_b_id, actual_winner_id,
+           old.predicted_probability AS probability_before, old.predicted_winner_id AS winner_id_before,
+           new.predicted_probability AS probability_after, new.predicted_winner_id AS winner_id_after,
+           winner_id_before IS DISTINCT FROM winner_id_after AS pick_changed
+    FROM ({HOLDOUT_PREDICTIONS_SQL}) old
+    FULL JOIN (WITH regular_games AS ({CORRECTED_GAMES_SQL}) SELECT * FROM ({HOLDOUT_PREDICTIONS_SQL})) new
+    USING (line_no, team_a_id, team_b_id, actual_winner_id)
+    WHERE coalesce(abs(probability_after - probability_before) > 1e-9, true)
+"""

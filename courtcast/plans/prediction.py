@@ -29,8 +29,9 @@ def run_prediction_job(
     """Answer the given requests, or else the folder's own, with features built from its raw tables."""
     catalog = Catalog(spark, data_dir)
     scorer = chosen_model(catalog, model)
+    teams, _, _ = catalog.tables("teams", "regular_games", "tourney_entries")
     requests = catalog["matchup_requests"] if requests is None else requests
-    return answer_requests(requests, catalog["teams"], team_seasons_of(catalog), scorer, default_season)
+    return answer_requests(requests, teams, team_seasons_of(catalog), scorer, default_season)
 
 
 def predict_one(

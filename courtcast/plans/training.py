@@ -72,10 +72,11 @@ def run_training_job(
 
 
 def train_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the win model on all past tournaments, store it, and list its terms as they load again."""
+    """Fit the win model on all past tournaments, store it, check that it loads, and list its stored terms."""
     model_dir = scratch_folder(spark, "model")
     bundles.save_model(spark, training.fit_final_model(training_rows_of(Catalog(spark, data_dir))), model_dir)
-    return bundles.term_rows(bundles.as_bundle(spark, bundles.load_model(spark, model_dir)))
+    bundles.load_model(spark, model_dir)
+    return bundles.term_rows(bundles.model_table(spark, model_dir).read())
 
 
 def backtest_by_season(spark: SparkSession, data_dir: str) -> DataFrame:

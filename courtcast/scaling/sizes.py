@@ -12,6 +12,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def work_partitions(rows: DataFrame) -> int:
+    """How many tasks to state for rows that are light in bytes but heavy in work, which Spark would merge."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores if has_small_inputs(rows) else max(cores, shuffle_partitions(rows))
+
+
 def has_small_inputs(rows: DataFrame) -> bool:
     """Whether every table behind `rows` is within the session's own limit for broadcast joins."""
     return all(size <= _broadcast_limit(rows) for size, _ in _inputs(rows))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from courtcast.functions.sql import exprs
 from courtcast.scaling.lookup import attach_by
-from courtcast.scaling.sizes import measured, shuffle_partitions
+from courtcast.scaling.sizes import measured, work_partitions
 
 _TILE = ["left_strip", "right_strip"]
 
@@ -69,8 +69,7 @@ def tiled_apply(
     def on_tile(left_rows: pd.DataFrame, right_rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(columns=columns) if left_rows.empty or right_rows.empty else compare(left_rows, right_rows)
 
-    # Tiles are light in bytes but heavy in work. A stated number of partitions keeps Spark from merging them.
-    tasks = shuffle_partitions(left.rows)
+    tasks = max(work_partitions(left.rows), work_partitions(right.rows))
     left_tiles, right_tiles = (
         rows.repartition(tasks, *keys, *_TILE).groupBy(*keys, *_TILE) for rows in _tile(left, right, keys)
     )

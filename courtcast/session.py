@@ -7,6 +7,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Lets adaptive execution see skew when there are thousands of shuffle partitions.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Lets it join without sorting wherever every partition of a lookup table turns out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Iterative jobs checkpoint on every pass; Spark drops the checkpoints that nothing uses any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The jobs share most of their plans, so their generated code is worth keeping.

@@ -22,6 +22,7 @@ from tests.compare import assert_matches_sql
 
 STATEMENTS = {
     checks.check_team_ids: checks.UNKNOWN_TEAM_IDS_SQL,
+    checks.check_tournament_runs: checks.KNOCKOUT_VIOLATIONS_SQL,
     checks.check_join_keys: checks.REPEATED_LOOKUP_KEYS_SQL,
     checks.check_matchup_features: checks.UNUSABLE_GAMES_SQL,
     checks.check_holdout_results: checks.HOLDOUT_RULES_SQL,
@@ -30,6 +31,7 @@ STATEMENTS = {
     checks.find_repeated_games: checks.REPEATED_GAMES_SQL,
     evaluation.evaluate_holdout: evaluation.HOLDOUT_PREDICTIONS_SQL,
     evaluation.holdout_round_metrics: evaluation.HOLDOUT_ROUND_METRICS_SQL,
+    evaluation.correction_impact: evaluation.PREDICTION_CHANGES_SQL,
     evaluation.holdout_summary: evaluation.HOLDOUT_SUMMARY_SQL,
     evaluation.compare_stored_models: evaluation.MODEL_COMPARISON_SQL,
     evaluation.calibration_table: evaluation.CALIBRATION_SQL,
