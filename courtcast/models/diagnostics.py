@@ -27,7 +27,7 @@ def compare_models(games: DataFrame, team_seasons: DataFrame, models: Mapping[st
     names = small_table(games.sparkSession, [(name,) for name in models], "model_name string")
     scores = game_scores()
     # Probabilities equal to nine decimals tie for the AUC, and one row stands for all games of a level.
-    levels = checkpoint(
+    levels = (
         _score_with_each(games, team_seasons, models)
         .groupBy("model_name", *exprs("round(predicted_probability, 9) AS level"))
         .agg(

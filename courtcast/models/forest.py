@@ -12,7 +12,7 @@ from courtcast.functions.sql import quoted
 from courtcast.models.backtest import IDENTITY_COLUMNS
 from courtcast.models.training import Fold, TrainingTable
 from courtcast.operators.matchups import LABEL
-from courtcast.operators.quality import stack
+from courtcast.operators.tables import stack
 from courtcast.scaling.concurrent import run_each
 from courtcast.sources.workspace import checkpoint
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from courtcast.functions.sql import double, exprs, first_label
 from courtcast.functions.text import casefold
-from courtcast.operators.quality import stack
+from courtcast.operators.tables import stack
 from courtcast.operators.team_games import known_sides
 from courtcast.operators.teams import first_listings
 from courtcast.scaling.components import connected_components

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from courtcast.functions.sql import double
+from courtcast.functions.sql import double, exprs
 from courtcast.functions.text import casefold
 from courtcast.operators.teams import first_listings
-from courtcast.scaling.sizes import work_partitions
+from courtcast.scaling.lookup import attach_by
+from courtcast.scaling.sizes import measured, work_partitions
 from courtcast.scaling.tiles import Side, tiled_join
 from courtcast.sources.workspace import checkpoint
 
@@ -13,6 +14,7 @@ from courtcast.sources.workspace import checkpoint
 # similarity 0.7 and to 0.3% of those with 0.2, about what a shared word such as "College" gives.
 BANDS = 40
 HASHES_PER_BAND = 6
+CROWDED_BUCKET = 200
 
 
 def _grams(name: str) -> str:
@@ -21,14 +23,7 @@ def _grams(name: str) -> str:
 
 def similar_names(names: DataFrame, threshold: float) -> DataFrame:
     """Pairs `name_a` < `name_b` of the distinct `folded` names with their exact Jaccard `similarity`."""
-    minima = ", ".join(
-        f"array_min(transform(grams, gram -> xxhash64(gram, band, {i})))" for i in range(HASHES_PER_BAND)
-    )
-    buckets = checkpoint(
-        names.selectExpr("folded", f"transform({_grams('folded')}, gram -> xxhash64(gram)) AS grams")
-        .selectExpr("*", f"explode(sequence(1, {BANDS})) AS band")
-        .selectExpr("folded", f"xxhash64(band, {minima}) AS bucket")
-    )
+    buckets = _split_crowded(_shared_buckets(names), threshold)
     side_a, side_b = (Side(buckets.selectExpr("bucket", f"folded AS {name}"), name) for name in ("name_a", "name_b"))
     grams = f"{_grams('name_a')}, {_grams('name_b')}"
     return (
@@ -41,6 +36,42 @@ def similar_names(names: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _shared_buckets(names: DataFrame) -> DataFrame:
+    """Each name's `bucket` in every band in which it is not alone, with the number of `names` there."""
+    minima = ", ".join(f"min(xxhash64(gram, band, {i}))" for i in range(HASHES_PER_BAND))
+    buckets = checkpoint(
+        # A name's grams never leave its partition, so the aggregation needs no shuffle.
+        names.repartition(work_partitions(names), "folded")
+        .selectExpr("folded", f"explode({_grams('folded')}) AS gram")
+        .selectExpr("folded", "xxhash64(gram) AS gram")
+        .selectExpr("*", f"explode(sequence(1, {BANDS})) AS band")
+        .groupBy("folded", "band")
+        .agg(*exprs(f"xxhash64(band, {minima}) AS bucket"))
+        .drop("band")
+    )
+    sizes = measured(buckets.groupBy("bucket").agg(*exprs("count(*) AS names")).where("names > 1"))
+    return checkpoint(attach_by(buckets, sizes, ["bucket"], "inner"))
+
+
+def _split_crowded(buckets: DataFrame, threshold: float) -> DataFrame:
+    """Break up the buckets that a common word has filled, without losing a pair.
+
+    Two names that are similar enough must share one of the few grams of each that are rarest in their bucket
+    (Bayardo, Ma and Srikant, 2007), so a name goes on into one smaller bucket for each of those.
+    """
+    crowded = buckets.where(f"names > {CROWDED_BUCKET}")
+    if crowded.isEmpty():
+        return buckets
+    grams = crowded.selectExpr("folded", "bucket", f"explode({_grams('folded')}) AS gram")
+    refined = (
+        attach_by(grams, grams.groupBy("bucket", "gram").count(), ["bucket", "gram"])
+        .selectExpr("*", "cume_dist() OVER (PARTITION BY bucket, folded ORDER BY count DESC, gram) AS as_common")
+        .where(f"as_common >= {double(threshold)} AND count > 1")
+        .selectExpr("folded", "xxhash64(bucket, gram) AS bucket")
+    )
+    return checkpoint(buckets.where(f"names <= {CROWDED_BUCKET}").drop("names").unionByName(refined))
+
+
 def lookalike_teams(teams: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Pairs of teams whose case-folded first names share at least this part of their grams.
 
@@ -51,16 +82,20 @@ def lookalike_teams(teams: DataFrame, threshold: float = 0.7) -> DataFrame:
         .selectExpr("team_id", f"{casefold('team_name')} AS folded")
         .where("length(folded) >= 3")
     )
-    names = named.groupBy("folded").count()
+    names = checkpoint(named.groupBy("folded").count())
     shared = names.where("count > 1").selectExpr("folded AS name_a", "folded AS name_b", "1D AS similarity")
-    pairs = similar_names(
-        names.repartition(work_partitions(names), "folded", "count"), threshold
-    ).unionByName(shared)
-    for side in "ab":
-        bearers = named.selectExpr(f"folded AS name_{side}", f"team_id AS id_{side}")
-        pairs = tiled_join(
-            Side(checkpoint(pairs), ", ".join(pairs.columns)), Side(bearers, f"id_{side}"), [f"name_{side}"]
-        )
-    return pairs.where("name_a != name_b OR id_a < id_b").selectExpr(
-        "least(id_a, id_b) AS team_a_id", "greatest(id_a, id_b) AS team_b_id", "similarity"
+    partners = (
+        similar_names(names, threshold)
+        .unionByName(shared)
+        .groupBy("name_a")
+        .agg(*exprs("collect_list(struct(name_b, similarity)) AS partners"))
+    )
+    teams_a, teams_b = (named.selectExpr(f"folded AS name_{side}", f"team_id AS id_{side}") for side in "ab")
+    half_pairs = checkpoint(
+        attach_by(teams_a, partners, ["name_a"], "inner").selectExpr("name_a", "id_a", "inline(partners)")
+    )
+    return (
+        tiled_join(Side(half_pairs, "id_a"), Side(teams_b, "id_b"), ["name_b"])
+        .where("name_a != name_b OR id_a < id_b")
+        .selectExpr("least(id_a, id_b) AS team_a_id", "greatest(id_a, id_b) AS team_b_id", "similarity")
     )

@@ -1,13 +1,13 @@
 """Checks of the input tables. Each returns its findings as a table; `fail_on` turns findings into an error."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.functions.games import BOTH_TEAMS_NAMED, GAME_KEY, PAIR, TWO_TEAMS
 from courtcast.functions.sql import exprs, labels_where, string
+from courtcast.operators.tables import stack
 from courtcast.operators.team_games import known_sides
 from courtcast.scaling.lookup import attach_by
 from courtcast.scaling.sizes import measured
@@ -59,11 +59,6 @@ def fail_on(findings: DataFrame, problem: str, show: int = 5) -> None:
         raise ValueError(f"{problem} ({', '.join(findings.columns)}): {shown}")
 
 
-def stack(tables: Sequence[DataFrame]) -> DataFrame:
-    """All rows of the tables, repeats included, matched by column name."""
-    return reduce(DataFrame.unionByName, tables)
-
-
 def repeated_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with more than one row, and their `row_count`."""
     return table.groupBy(*keys).agg(*exprs("count(*) AS row_count")).where("row_count > 1")
@@ -146,7 +141,7 @@ def with_preview_flag(unknown_ids: DataFrame, size: int = UNKNOWN_ID_PREVIEW) ->
 def summarize_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: its rows, its span of seasons and, for games and entries, its unknown and null team ids.
 
-    Each table is scanned once, which matters when it is CSV.
+    The large tables are scanned just once, which matters when they are CSV.
     """
     listed = tables["teams"].select("team_id").distinct().selectExpr("team_id", "true AS listed")
     with_teams = (

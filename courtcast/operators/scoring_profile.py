@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from courtcast.functions.games import PAIR, TWO_TEAMS, WINNER_MARGIN
 from courtcast.functions.sql import exprs, string
-from courtcast.operators.quality import stack
+from courtcast.operators.tables import stack
 from courtcast.operators.team_games import unpivot_games
 from courtcast.scaling.moments import moments_by_stratum
 from courtcast.scaling.ordered import sum_before

@@ -15,10 +15,15 @@ from courtcast.schemas import require_columns
 from courtcast.sources.workspace import checkpoint
 
 
+def _numbered(teams: DataFrame) -> DataFrame:
+    """A list without line numbers is taken in order of id and name."""
+    return teams if "line_no" in teams.columns else teams.selectExpr("*", "struct(team_id, team_name) AS line_no")
+
+
 def first_listings(teams: DataFrame, *columns: str) -> DataFrame:
     """One row per team id, with the named columns of its first line, even where they are null."""
-    require_columns(teams, ["line_no", "team_id", *columns], "teams")
-    return teams.groupBy("team_id").agg(*exprs(*(f"min_by({name}, line_no) AS {name}" for name in columns)))
+    require_columns(teams, ["team_id", "team_name", *columns], "teams")
+    return _numbered(teams).groupBy("team_id").agg(*exprs(*(f"min_by({name}, line_no) AS {name}" for name in columns)))
 
 
 def with_team_names(pairs: DataFrame, teams: DataFrame) -> DataFrame:
@@ -33,7 +38,8 @@ def with_team_names(pairs: DataFrame, teams: DataFrame) -> DataFrame:
 def folded_names(teams: DataFrame) -> DataFrame:
     """Each distinct case-folded name, as `folded`, with the id and spelling of the last line that has it."""
     return (
-        teams.where("team_name IS NOT NULL")
+        _numbered(teams)
+        .where("team_name IS NOT NULL")
         .selectExpr("line_no", "team_id", "team_name", f"{casefold('team_name')} AS folded")
         .groupBy("folded")
         .agg(*exprs("max_by(team_id, line_no) AS team_id", "max_by(team_name, line_no) AS team_name"))

@@ -145,7 +145,7 @@ def load_or_build_training_table(spark: SparkSession, data_dir: str) -> DataFram
             )
         )
 
-    return quality.stack([totals(1), totals(2)])
+    return totals(1).unionByName(totals(2))
 
 
 def _side_sql(own: str, other: str, won: int, venue: str) -> str:

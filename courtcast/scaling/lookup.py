@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from courtcast.functions.sql import quoted
 from courtcast.scaling.sizes import has_small_inputs, is_measured_small, shuffle_partitions
+from courtcast.sources.workspace import checkpoint
 
 BOTH_TEAMS = {"team_a_id": "a_", "team_b_id": "b_"}
 WINNER_AND_LOSER = {"w_team_id": "w_", "l_team_id": "l_"}
 
+# A key is hot from this many rows on. Beyond the hottest thousand, none can hold more than 0.1% of the rows.
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 1_000
 SAMPLE_FRACTION = 0.01
@@ -30,15 +32,17 @@ def attach(
     `to` maps each column of `rows` that holds a key to the prefix for the columns it brings in, so
     `BOTH_TEAMS` looks up both sides of a game. `how` is "left" or "inner".
 
-    Only a lookup measured to be small is broadcast, and with other small inputs the choice is Spark's.
-    Beyond that, a sample names the hot keys, whose rows are salted across all reducers while their lookup
-    rows are repeated for each. The sample decides only where rows meet, never what comes out.
+    Only a lookup measured to be small is broadcast. With a larger one, a sample names the hot keys, whose rows
+    are salted across all reducers while their lookup rows are repeated for each. The sample decides only where
+    rows meet, never what comes out. Rows from small inputs cannot overload a task and need neither.
     """
     values = [name for name in lookup.columns if name != key and name not in within]
-    hot = []
+    many_rows, hot = not has_small_inputs(rows), []
+    if many_rows and has_small_inputs(lookup) and not is_measured_small(lookup):
+        lookup = checkpoint(lookup)
     if is_measured_small(lookup):
         lookup = F.broadcast(lookup)
-    elif not (has_small_inputs(rows) or has_small_inputs(lookup)):
+    elif many_rows:
         hot = _hot_hashes(rows, within, list(to))
     salt, salts = ["_salt"] if hot else [], shuffle_partitions(rows)
 

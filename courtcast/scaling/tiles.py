@@ -39,13 +39,15 @@ def _tile(left: Side, right: Side, keys: Sequence[str]) -> tuple[DataFrame, Data
         )
         .where("left_strips > 0 AND right_strips > 0")
     )
+    tasks = max(work_partitions(left.rows), work_partitions(right.rows))
 
     def spread(side: Side, own: str, other: str) -> DataFrame:
-        return attach_by(side.rows, strips, keys, "inner").selectExpr(
+        tiled = attach_by(side.rows, strips, keys, "inner").selectExpr(
             *side.rows.columns,
             f"pmod(xxhash64({side.row_id}), {own}_strips) AS {own}_strip",
             f"explode(sequence(0, {other}_strips - 1)) AS {other}_strip",
         )
+        return tiled.repartition(tasks, *keys, *_TILE)
 
     return spread(left, "left", "right"), spread(right, "right", "left")
 
@@ -69,8 +71,5 @@ def tiled_apply(
     def on_tile(left_rows: pd.DataFrame, right_rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(columns=columns) if left_rows.empty or right_rows.empty else compare(left_rows, right_rows)
 
-    tasks = max(work_partitions(left.rows), work_partitions(right.rows))
-    left_tiles, right_tiles = (
-        rows.repartition(tasks, *keys, *_TILE).groupBy(*keys, *_TILE) for rows in _tile(left, right, keys)
-    )
+    left_tiles, right_tiles = (rows.groupBy(*keys, *_TILE) for rows in _tile(left, right, keys))
     return left_tiles.cogroup(right_tiles).applyInPandas(on_tile, schema)

@@ -24,8 +24,6 @@ READ_OPTIONS = {
     "header": True,
     "escape": '"',
     "multiLine": True,
-    # Fail, rather than bind by position, if the parts of one table have different headers.
-    "enforceSchema": False,
     # With a noncharacter as the null marker, an empty field is null while "" stays the empty text.
     "nullValue": chr(0xFFFF),
 }
@@ -52,7 +50,8 @@ def read_csv(
     """
     if not Location(spark, path).exists():
         raise FileNotFoundError(f"Input not found: {path}")
-    raw = spark.read.options(**READ_OPTIONS).csv(str(path))
+    # In a folder, a part whose header differs from the others is an error instead of being bound by position.
+    raw = spark.read.options(**READ_OPTIONS).csv(str(path), enforceSchema=Location(spark, path).is_file())
     if aliases:
         raw = raw.toDF(*(name if aliases.get(name) in raw.columns else aliases.get(name, name) for name in raw.columns))
     require_columns(raw, schema.required, str(path))

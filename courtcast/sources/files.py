@@ -22,6 +22,10 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def is_file(self) -> bool:
+        file_system, path = self._resolve()
+        return file_system.getFileStatus(path).isFile()
+
     def children(self) -> list[str]:
         """Sorted names in this folder; none if it is absent."""
         file_system, path = self._resolve()

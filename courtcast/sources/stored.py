@@ -30,6 +30,7 @@ class StoredTable:
         self._root = Location(spark, path)
         self._format = file_format
         self._partition_by = partition_by
+        self._latest: dict | None = None
         self._written: list[OwnFolder] = []
 
     def exists(self) -> bool:
@@ -40,8 +41,10 @@ class StoredTable:
         version = self._version()
         return version is not None and version["batch_id"] >= batch_id
 
-    def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions that these rows would fall in."""
+    def partitions_of(self, rows: DataFrame) -> list[int] | None:
+        """The partitions that these rows would fall in; None, which stands for all, if the table has none."""
+        if self._partition_by is None:
+            return None
         return sorted(row[0] for row in rows.selectExpr(self._partition_by).distinct().collect())
 
     def folders(self, partitions: Collection[int] | None = None) -> list[str]:
@@ -85,7 +88,8 @@ class StoredTable:
             "schema": rows.schema.jsonValue(),
             "folders": kept | self._write(rows, self._root.new_child(f"v{number:06d}")),
         }
-        (self._root / f"_versions/{number:012d}.json").create_text(json.dumps(version))
+        self._version_file(number).create_text(json.dumps(version))
+        self._latest = version
 
     def _write(self, rows: DataFrame, folder: OwnFolder) -> dict[str, int | None]:
         """Write the files, and return the partition of each folder that holds some."""
@@ -100,8 +104,18 @@ class StoredTable:
         return {f"{folder.name}/{name}": int(name.partition("=")[2]) for name in names}
 
     def _version(self) -> dict | None:
-        names = [name for name in (self._root / "_versions").children() if name.endswith(".json")]
-        return json.loads((self._root / f"_versions/{names[-1]}").read_text()) if names else None
+        """The newest version. The folder is listed once; after that, only successors are looked for."""
+        if self._latest is None:
+            names = [name for name in (self._root / "_versions").children() if name.endswith(".json")]
+            if not names:
+                return None
+            self._latest = json.loads((self._root / f"_versions/{names[-1]}").read_text())
+        while (successor := self._version_file(self._latest["number"] + 1)).exists():
+            self._latest = json.loads(successor.read_text())
+        return self._latest
+
+    def _version_file(self, number: int) -> Location:
+        return self._root / f"_versions/{number:012d}.json"
 
     def _required_version(self) -> dict:
         version = self._version()

@@ -10,7 +10,7 @@ from courtcast.scaling.concurrent import run_each
 from courtcast.schemas import CURRENT_SEASON
 from courtcast.sources.stored import StoredTable
 from courtcast.sources.workspace import checkpoint
-from courtcast.streaming.base import StreamJob, append_once, cached, fold_into
+from courtcast.streaming.base import StreamJob, append_once, fold_into
 
 # Counting seconds from the epoch gives UTC hours and days, whatever the session's time zone.
 _HOUR = 3_600
@@ -61,23 +61,25 @@ class VolumeStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, teams: DataFrame):
         super().__init__(spark, folder)
-        self.hours = StoredTable(
-            spark, f"{folder}/hours", partition_by=f"floor(unix_seconds(hour_start) / {365 * _DAY})"
-        )
+        self.hours = StoredTable(spark, f"{folder}/hours")
         self._counted = StoredTable(spark, f"{folder}/counted_requests", partition_by=_REQUEST_DAY)
         self._index = checkpoint(team_index(teams).drop("name"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(_unseen(batch, self._counted)) as requests:
-            rows = resolve_teams(requests, self._index, {"team_a": "a_", "team_b": "b_"}).selectExpr(
-                f"timestamp_seconds(floor(unix_seconds(requested_at) / {_HOUR}) * {_HOUR}) AS hour_start",
-                "1 AS requests",
-                "int(season IS NULL) AS default_season",
-                "int(a_id IS NULL OR b_id IS NULL) AS unresolved",
-            )
-            # In this order, a failure between the two writes cannot leave requests marked but not counted.
-            fold_into(self.hours, rows, self._add_up, batch_id)
-            append_once(self._counted, requests.select("request_id", "requested_at"), batch_id)
+        requests = resolve_teams(_unseen(batch, self._counted), self._index, {"team_a": "a_", "team_b": "b_"})
+        judged = requests.selectExpr(
+            "request_id",
+            "requested_at",
+            "int(season IS NULL) AS default_season",
+            "int(a_id IS NULL OR b_id IS NULL) AS unresolved",
+            f"{batch_id}L AS batch_id",
+        )
+        append_once(self._counted, judged, batch_id)
+        # Counting what was stored for this batch gives the same hours if the job stops between the two writes.
+        stored = self._counted.read(self._counted.partitions_of(batch)).where(f"batch_id = {batch_id}")
+        hour_start = f"timestamp_seconds(floor(unix_seconds(requested_at) / {_HOUR}) * {_HOUR})"
+        rows = stored.selectExpr(f"{hour_start} AS hour_start", "1 AS requests", "default_season", "unresolved")
+        fold_into(self.hours, rows, self._add_up, batch_id)
 
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:

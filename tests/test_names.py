@@ -9,9 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from courtcast.functions.text import WHITE_SPACE, casefold, strip
-from courtcast.operators import suggestions
+from courtcast.operators import lookalikes, suggestions
 from courtcast.operators.identities import reconcile
-from courtcast.operators.lookalikes import lookalike_teams
 from courtcast.operators.teams import directory, resolved_mentions
 from courtcast.plans import names
 from courtcast.plans.features import FIRST_LISTINGS_SQL
@@ -121,7 +120,7 @@ def test_lookalike_team_names(spark, data_dir, frame):
     )
 
 
-def test_lookalikes_among_many_near_and_exact_copies(spark):
+def test_lookalikes_among_many_near_and_exact_copies(spark, monkeypatch):
     stems = ["".join(letters) for letters in np.random.default_rng(0).choice(list("abcdefgh😀\n"), (40, 16))]
     listed = dict(
         enumerate(
@@ -129,7 +128,11 @@ def test_lookalikes_among_many_near_and_exact_copies(spark):
             + ["ßa", "SSA", "ab", "ab", None]
         )
     )
-    check_lookalikes(lookalike_teams(table(spark, "teams", team_list(*listed.items()))), listed)
+    teams = table(spark, "teams", team_list(*listed.items()))
+    found = lookalikes.lookalike_teams(teams)
+    check_lookalikes(found, listed)
+    monkeypatch.setattr(lookalikes, "CROWDED_BUCKET", 1)
+    assert_same_rows(lookalikes.lookalike_teams(teams), found)
 
 
 def test_identities_follow_names_leagues_and_schedules(spark):

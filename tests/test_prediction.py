@@ -26,7 +26,9 @@ BAD_REQUESTS = [
 def lookups(spark):
     teams = table(spark, "teams", team_list((1, "Alder"), (2, "Birch"), (3, "Cedar"), (4, "Elder")))
     rows = [(2026, 1, 0.8, 1), (2026, 2, 0.6, 8), (2026, 3, 0.5, None)]
-    return teams, small_table(spark, rows, "season int, team_id bigint, win_pct double, seed_number int")
+    return teams.select("team_id", "team_name"), small_table(
+        spark, rows, "season int, team_id bigint, win_pct double, seed_number int"
+    )
 
 
 @pytest.fixture(scope="module")

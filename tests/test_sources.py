@@ -44,6 +44,12 @@ def test_csv_binds_by_name_and_keeps_extra_columns(spark, tmp_path):
     assert tuples(rows) == [(2025, None, 7, None), (2026, 'a,"b"', None, "x")]
 
 
+def test_csv_ignores_unnamed_and_repeated_extra_columns(spark, tmp_path):
+    path = tmp_path / "scores.csv"
+    path.write_text(",season,note,name,note\n0,2026,x,a,y\n")
+    assert tuples(read_csv(spark, str(path), SCORES).select("season", "name")) == [(2026, "a")]
+
+
 def test_csv_mistakes_are_loud(spark, tmp_path):
     (tmp_path / "upper.csv").write_text("SEASON,Name\n2026,a\n")
     with pytest.raises(ValueError, match="upper.csv lacks required columns: name, season"):
