@@ -9,18 +9,25 @@ from courtcast.operators.matchups import DIFF, feature_value
 from courtcast.operators.suggestions import suggest_for_texts
 from courtcast.operators.teams import resolve_teams, team_index
 from courtcast.scaling.lookup import BOTH_TEAMS, attach, attach_by
-from courtcast.scaling.sizes import measured
 from courtcast.schemas import CURRENT_SEASON, TABLES, TEAM_SEASON, require_columns
 from courtcast.sources.workspace import checkpoint
 
 REQUEST_COLUMNS = TABLES["matchup_requests"].required
 
 
+def requested_seasons(requests: DataFrame, default_season: int = CURRENT_SEASON) -> str:
+    """A filter for the seasons from the first to the last that the requests ask about."""
+    require_columns(requests, REQUEST_COLUMNS, "matchup_requests")
+    season = f"coalesce(season, {int(default_season)})"
+    first, last = requests.selectExpr(f"min({season})", f"max({season})").first()
+    return "false" if first is None else f"season BETWEEN {first} AND {last}"
+
+
 def team_profiles(team_seasons: DataFrame, model: Scorer) -> DataFrame:
-    """What the model needs of each team-season, as `profile`. Fails if the table lacks one of its features."""
+    """What the model needs of each team-season, as `profile`, computed once. Fails if a feature is absent."""
     needed = [name.removeprefix(DIFF) for name in model.features]
     require_columns(team_seasons, [*TEAM_SEASON, *needed], "The team-season table")
-    return measured(team_seasons.selectExpr(*TEAM_SEASON, "true AS played", f"{model.team_profile()} AS profile"))
+    return checkpoint(team_seasons.selectExpr(*TEAM_SEASON, "true AS played", f"{model.team_profile()} AS profile"))
 
 
 def score_pairs(pairs: DataFrame, profiles: DataFrame, model: Scorer) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtcast.models import bundles
 from courtcast.operators import holdout, matchups, quality
 from courtcast.operators.team_seasons import FEATURES
-from courtcast.plans.features import TEAM_SEASON_FEATURES_SQL, team_seasons_of
+from courtcast.plans.features import TEAM_SEASON_FEATURES_SQL, compared_games_of
 from courtcast.plans.loading import unknown_team_ids
 from courtcast.schemas import CURRENT_SEASON, GAME_COLUMNS, STAT_COLUMNS, TOURNAMENT_GAMES
 from courtcast.sources.catalog import Catalog, open_tables
@@ -52,8 +52,7 @@ def check_tournament_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_matchup_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tournament games that cannot be trained on, and the features they lack."""
-    catalog = Catalog(spark, data_dir)
-    return matchups.unusable_games(matchups.compare_teams(catalog["tourney_games"], team_seasons_of(catalog)))
+    return matchups.unusable_games(compared_games_of(Catalog(spark, data_dir)))
 
 
 def check_holdout_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -151,7 +151,7 @@ def holdout_metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three features that weigh most in the prediction of each held-out game."""
     catalog = _holdout_catalog(spark, data_dir)
-    model, team_seasons = _holdout_model(catalog), team_seasons_of(catalog, CURRENT_SEASON)
+    model, team_seasons = _holdout_model(catalog), checkpoint(team_seasons_of(catalog, CURRENT_SEASON))
     evaluation = holdout.evaluate(catalog["holdout_games"], catalog["teams"], team_seasons, model)
     return diagnostics.top_reasons(evaluation.predictions, team_seasons, model)
 
@@ -167,7 +167,7 @@ def compare_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
             reason = f"trained through {bundle.trained_through_season}" if bundle.status == "ok" else bundle.status
             log.warning("Skipping stored model %s: %s", bundle.model_name, reason)
     games = holdout.vetted_games(catalog["holdout_games"], catalog["teams"]).where("fault IS NULL")
-    return diagnostics.compare_models(games, team_seasons_of(catalog, CURRENT_SEASON), models)
+    return diagnostics.compare_models(games, checkpoint(team_seasons_of(catalog, CURRENT_SEASON)), models)
 
 
 def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +177,7 @@ def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = corrections.counting_corrections(catalog["game_corrections"].where(f"season = {CURRENT_SEASON}"))
 
     def predictions(season_games: DataFrame) -> DataFrame:
-        team_seasons = checkpoint(team_season_features(season_games, catalog["tourney_entries"], CURRENT_SEASON))
+        team_seasons = team_season_features(season_games, catalog["tourney_entries"], CURRENT_SEASON)
         return holdout.evaluate(catalog["holdout_games"], catalog["teams"], team_seasons, model).predictions
 
     before, after = run_together(

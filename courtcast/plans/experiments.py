@@ -34,12 +34,9 @@ def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranking_feature_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest with and without the consensus rank, which becomes an input just by joining it to the features."""
     catalog = Catalog(spark, data_dir)
-    team_seasons, ranks = run_together(
-        spark,
-        lambda: team_seasons_of(catalog),
-        lambda: checkpoint(rankings.consensus(catalog["rankings"]).select(*TEAM_SEASON, "mean_rank")),
-    )
-    compared = matchups.compare_teams(catalog["tourney_games"], team_seasons.join(ranks, TEAM_SEASON))
+    ranks = rankings.consensus(catalog["rankings"]).select(*TEAM_SEASON, "mean_rank")
+    team_seasons = checkpoint(team_seasons_of(catalog).join(ranks, TEAM_SEASON))
+    compared = matchups.compare_teams(catalog["tourney_games"], team_seasons)
     table = TrainingTable(matchups.usable_matchups(compared))
     box_scores = [name for name in table.features if name != "diff_mean_rank"]
     return experiments.feature_set_backtest(table, {"box_scores": box_scores, "with_rankings": table.features})
@@ -47,10 +44,8 @@ def ranking_feature_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def margin_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the feature differences predict the point margin of tournament games, season by season."""
-    catalog = Catalog(spark, data_dir)
-    scored = catalog["tourney_games"].dropna(subset=["w_score", "l_score"])
-    compared = matchups.compare_teams(scored, team_seasons_of(catalog), [f"{TEAM_A_MARGIN} AS margin"])
-    return experiments.ridge_backtest(TrainingTable(matchups.usable_matchups(compared)), "margin")
+    rows = training_rows_of(Catalog(spark, data_dir), [f"{TEAM_A_MARGIN} AS margin"])
+    return experiments.ridge_backtest(TrainingTable(rows.where("margin IS NOT NULL")), "margin")
 
 
 def in_season_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +105,7 @@ def team_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_similar_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five past tournament teams most like each of this season's."""
-    return neighbors.similar_past_teams(team_seasons_of(Catalog(spark, data_dir)), CURRENT_SEASON)
+    return neighbors.similar_past_teams(checkpoint(team_seasons_of(Catalog(spark, data_dir))), CURRENT_SEASON)
 
 
 FEATURE_CORRELATIONS_SQL = f"""

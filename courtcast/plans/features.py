@@ -1,5 +1,7 @@
 """The feature job: from raw tables to stored team-season features and training matchups."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.functions.sql import exprs, quoted, string
@@ -32,14 +34,21 @@ class FeatureStore:
 
 
 def team_seasons_of(catalog: Catalog, season: int | None = None) -> DataFrame:
-    """The team-season features of a data folder, computed once for the joins and checks that follow."""
-    return checkpoint(team_season_features(*catalog.tables("regular_games", "tourney_entries"), season))
+    """The team-season features of a data folder, for one season or for all."""
+    return team_season_features(*catalog.tables("regular_games", "tourney_entries"), season)
+
+
+def compared_games_of(catalog: Catalog) -> DataFrame:
+    """Every tournament game of a data folder with its feature differences, whether usable or not."""
+    games, _, _ = catalog.tables("tourney_games", "regular_games", "tourney_entries")
+    return matchups.compare_teams(games, checkpoint(team_seasons_of(catalog)))
 
 
-def training_rows_of(catalog: Catalog) -> DataFrame:
+def training_rows_of(catalog: Catalog, extra: Sequence[str] = ()) -> DataFrame:
     """The training matchups of a data folder, without team names and without storing anything."""
     games, _, _ = catalog.tables("tourney_games", "regular_games", "tourney_entries")
-    return matchups.usable_matchups(matchups.compare_teams(games, team_seasons_of(catalog)))
+    seeded = checkpoint(team_seasons_of(catalog).where("seed_number IS NOT NULL"))
+    return matchups.usable_matchups(matchups.compare_teams(games, seeded, extra))
 
 
 def _checked_team_seasons(catalog: Catalog, store: FeatureStore, strict: bool) -> DataFrame:
@@ -47,7 +56,7 @@ def _checked_team_seasons(catalog: Catalog, store: FeatureStore, strict: bool) -
     if strict:
         quality.fail_on(repeated, "Team-seasons are entered more than once")
     team_seasons, _ = run_together(
-        catalog.spark, lambda: team_seasons_of(catalog), lambda: store.repeated_entries.replace(repeated)
+        catalog.spark, lambda: checkpoint(team_seasons_of(catalog)), lambda: store.repeated_entries.replace(repeated)
     )
     return team_seasons
 

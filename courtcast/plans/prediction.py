@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from courtcast.functions.metrics import favors
 from courtcast.models.bundles import MODEL_IN_USE, pick_model
 from courtcast.models.scorers import BetterRecordRule, CustomScorer, Scorer
-from courtcast.operators.prediction import answer_requests, explain_refusals
-from courtcast.operators.team_seasons import FEATURES
+from courtcast.operators.prediction import answer_requests, explain_refusals, requested_seasons
+from courtcast.operators.team_seasons import FEATURES, team_season_features
 from courtcast.plans.features import TEAM_SEASON_FEATURES_SQL, team_seasons_of
 from courtcast.plans.names import RESOLVED_NAMES_SQL
 from courtcast.schemas import CURRENT_SEASON
 from courtcast.sources.catalog import Catalog
 from courtcast.sources.local import small_table
+from courtcast.sources.workspace import checkpoint
 
 
 def chosen_model(catalog: Catalog, model: Scorer | str = MODEL_IN_USE) -> Scorer:
@@ -26,12 +27,16 @@ def run_prediction_job(
     model: Scorer | str = MODEL_IN_USE,
     default_season: int = CURRENT_SEASON,
 ) -> DataFrame:
-    """Answer the given requests, or else the folder's own, with features built from its raw tables."""
+    """Answer the given requests, or else the folder's own.
+
+    Features are built from the raw tables, for just the span of seasons that the requests ask about.
+    """
     catalog = Catalog(spark, data_dir)
     scorer = chosen_model(catalog, model)
-    teams, _, _ = catalog.tables("teams", "regular_games", "tourney_entries")
+    teams, games, entries = catalog.tables("teams", "regular_games", "tourney_entries")
     requests = catalog["matchup_requests"] if requests is None else requests
-    return answer_requests(requests, teams, team_seasons_of(catalog), scorer, default_season)
+    team_seasons = team_season_features(games.where(requested_seasons(requests, default_season)), entries)
+    return answer_requests(requests, teams, team_seasons, scorer, default_season)
 
 
 def predict_one(
@@ -48,7 +53,7 @@ def predict_one(
     request = small_table(
         spark, [(1, season, str(team_a), str(team_b))], "request_id bigint, season int, team_a string, team_b string"
     )
-    inputs = (request, catalog["teams"], team_seasons_of(catalog, season), scorer)
+    inputs = (request, catalog["teams"], checkpoint(team_seasons_of(catalog, season)), scorer)
     answer = answer_requests(*inputs).first()
     if answer.status != "ok":
         raise ValueError(explain_refusals(*inputs).first().message)
@@ -64,7 +69,7 @@ def explain_refused_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """What to tell each caller who got no prediction: similar names, teams without games, or missing features."""
     catalog = Catalog(spark, data_dir)
     model = chosen_model(catalog)
-    return explain_refusals(*catalog.tables("matchup_requests", "teams"), team_seasons_of(catalog), model)
+    return explain_refusals(*catalog.tables("matchup_requests", "teams"), checkpoint(team_seasons_of(catalog)), model)
 
 
 def score_with_custom_model(spark: SparkSession, data_dir: str) -> DataFrame:

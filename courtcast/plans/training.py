@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.models import bundles, training
 from courtcast.models.backtest import Backtest, backtest, fold_fits
-from courtcast.operators.matchups import DIFF, compare_teams
+from courtcast.operators.matchups import DIFF
 from courtcast.operators.teams import with_team_names
-from courtcast.plans.features import TRAINING_MATCHUPS_SQL, load_or_build, team_seasons_of, training_rows_of
+from courtcast.plans.features import TRAINING_MATCHUPS_SQL, compared_games_of, load_or_build, training_rows_of
 from courtcast.scaling.concurrent import run_together
 from courtcast.sources.catalog import Catalog
 from courtcast.sources.stored import StoredTable
@@ -103,8 +103,7 @@ def fold_feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season, before any quarantine: the balance of labels, and the games that a fit would refuse."""
-    catalog = Catalog(spark, data_dir)
-    return training.season_profile(compare_teams(catalog["tourney_games"], team_seasons_of(catalog)))
+    return training.season_profile(compared_games_of(Catalog(spark, data_dir)))
 
 
 def check_backtest_folds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from courtcast.functions.sql import exprs
 from courtcast.models.scorers import Scorer
 from courtcast.operators.prediction import answer_with_lookups, team_profiles
 from courtcast.operators.teams import resolve_teams, team_index
-from courtcast.scaling.concurrent import run_each
+from courtcast.scaling.concurrent import run_together
 from courtcast.schemas import CURRENT_SEASON
 from courtcast.sources.stored import StoredTable
 from courtcast.sources.workspace import checkpoint
@@ -43,8 +43,8 @@ class AnswerStream(StreamJob):
         super().__init__(spark, folder)
         self.answers = StoredTable(spark, f"{folder}/answers", partition_by=_REQUEST_DAY)
         self._model, self._default_season = model, default_season
-        self._index, self._profiles = run_each(
-            spark, checkpoint, [team_index(teams), team_profiles(team_seasons, model)]
+        self._index, self._profiles = run_together(
+            spark, lambda: checkpoint(team_index(teams)), lambda: team_profiles(team_seasons, model)
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -1,4 +1,6 @@
 import os
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pandas as pd
@@ -66,6 +68,18 @@ def team_season_frame(frame) -> pd.DataFrame:
     return frame(TEAM_SEASON_FEATURES_SQL)
 
 
+@pytest.fixture(scope="session")
+def side_by_side(request):
+    """Runs `work` on the parameters of all selected cases of a test at once; small jobs leave most cores idle."""
+
+    def run(test: Callable, work: Callable) -> dict[tuple, Future]:
+        cases = [tuple(item.callspec.params.values()) for item in request.session.items if item.function is test]
+        with ThreadPoolExecutor(4) as pool:
+            return {case: pool.submit(work, *case) for case in cases}
+
+    return run
+
+
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Makes small tables take the paths meant for large ones: nothing is broadcast and frequent keys are salted."""

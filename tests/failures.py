@@ -1,8 +1,10 @@
-"""Stopping a job at its most awkward moment."""
+"""Stopping a job at its most awkward moment, and taking away what executors hold."""
 
+import threading
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import SparkSession
 
 from courtcast.sources.files import Location
 
@@ -20,3 +22,26 @@ def failing_write(table_name: str):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(Location, "create_text", create_or_fail)
         yield
+
+
+@contextmanager
+def losing_executor_data(spark: SparkSession, every_seconds: float = 1.5):
+    """Keeps dropping all shuffle output and cached rows, as the loss of every executor would."""
+    services, finished = spark.sparkContext._jsc.sc().env(), threading.Event()
+
+    def keep_dropping() -> None:
+        pause = every_seconds
+        while not finished.wait(pause):
+            services.mapOutputTracker().removeOutputsOnExecutor(services.executorId())
+            for rdd_id in list(spark.sparkContext._jsc.getPersistentRDDs().keySet().toArray()):
+                services.blockManager().removeRdd(rdd_id)
+            # Ever longer pauses let a slow machine finish a stage before Spark gives up on it.
+            pause *= 1.5
+
+    saboteur = threading.Thread(target=keep_dropping)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        saboteur.join()

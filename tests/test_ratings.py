@@ -9,7 +9,7 @@ import pytest
 from courtcast.operators import ratings
 from courtcast.plans import ratings as reports
 from courtcast.plans.features import FIRST_LISTINGS_SQL
-from courtcast.scaling.blocks import blocked
+from courtcast.scaling import blocks
 from courtcast.scaling.components import connected_components
 from courtcast.sources.local import small_table
 from tests.builders import game, table, tuples
@@ -141,11 +141,22 @@ RATINGS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def rated_in_blocks(spark, hub_games, side_by_side):
+    games = table(spark, "regular_games", hub_games)
+    return side_by_side(test_cutting_a_season_changes_nothing, lambda rate, _: rate(games, links_per_block=50))
+
+
 @pytest.mark.parametrize(("rate", "plain"), RATINGS)
-def test_cutting_a_season_into_blocks_changes_nothing(spark, hub_games, rate, plain):
-    assert_same_rows(
-        rate(table(spark, "regular_games", hub_games), links_per_block=50), plain(pd.DataFrame(hub_games)), 1e-7
-    )
+def test_cutting_a_season_changes_nothing(rated_in_blocks, hub_games, rate, plain):
+    assert_same_rows(rated_in_blocks[rate, plain].result(), plain(pd.DataFrame(hub_games)), 1e-7)
+
+
+@pytest.mark.parametrize(("rate", "plain"), RATINGS[::2])
+def test_borrowed_teams_are_counted_once(spark, hub_games, monkeypatch, rate, plain):
+    monkeypatch.setattr(blocks, "OVERLAP", 1)
+    rated = rate(table(spark, "regular_games", hub_games), links_per_block=250)
+    assert_same_rows(rated, plain(pd.DataFrame(hub_games)), 1e-7)
 
 
 @pytest.mark.parametrize("rate", [rate for rate, _ in RATINGS])
@@ -155,9 +166,10 @@ def test_no_usable_games_give_no_ratings(spark, rate):
 
 def test_blocks_stay_bounded_around_a_hub(spark):
     star = [(2026, *pair) for team_id in range(1, 2_001) for pair in ((0, team_id), (team_id, 0))]
-    with blocked(small_table(spark, star, "season int, team_id bigint, opponent_id bigint"), 100) as schedule:
+    with blocks.blocked(small_table(spark, star, "season int, team_id bigint, opponent_id bigint"), 100) as schedule:
         sizes = [row["count"] for row in schedule.links.groupBy("block").count().collect()]
-    assert sum(sizes) == 4_000 and max(sizes) <= 300
+        owned = tuples(schedule.links.where("is_own"), "season", "team_id", "opponent_id")
+    assert owned == sorted(star) and max(sizes) <= 300
 
 
 def plain_components(edges) -> dict:

@@ -19,6 +19,7 @@ from courtcast.plans import (
     upkeep,
 )
 from tests.compare import assert_matches_sql
+from tests.failures import losing_executor_data
 
 STATEMENTS = {
     checks.check_team_ids: checks.UNKNOWN_TEAM_IDS_SQL,
@@ -92,11 +93,22 @@ JOINED_ON_HOT_KEYS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, side_by_side):
+    return side_by_side(test_query_matches_its_sql, lambda query: query(spark, data_dir).checkpoint())
+
+
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+def test_query_matches_its_sql(results, data_dir, query):
+    assert_matches_sql(results[query,].result(), STATEMENTS[query], data_dir)
 
 
 @pytest.mark.parametrize("query", JOINED_ON_HOT_KEYS)
 def test_salted_plan_matches_the_same_sql(spark, data_dir, query, as_if_large):
     assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+
+
+def test_salted_plan_survives_lost_shuffle_output(spark, data_dir, as_if_large):
+    with losing_executor_data(spark, every_seconds=0.5):
+        answers = prediction.predict_matchups(spark, data_dir).checkpoint()
+    assert_matches_sql(answers, prediction.PREDICTIONS_SQL, data_dir)
