@@ -9,6 +9,7 @@ from courtcast.operators.matchups import DIFF, feature_value
 from courtcast.operators.suggestions import suggest_for_texts
 from courtcast.operators.teams import resolve_teams, team_index
 from courtcast.scaling.lookup import BOTH_TEAMS, attach, attach_by
+from courtcast.scaling.sizes import measured
 from courtcast.schemas import CURRENT_SEASON, TABLES, TEAM_SEASON, require_columns
 from courtcast.sources.workspace import checkpoint
 
@@ -43,7 +44,7 @@ def score_pairs(pairs: DataFrame, profiles: DataFrame, model: Scorer) -> DataFra
         }
     )
     return (
-        attach(pairs, profiles, BOTH_TEAMS, within=["season"])
+        attach(measured(pairs), profiles, BOTH_TEAMS, within=["season"])
         .selectExpr(
             *pairs.columns,
             f"{lack} AS lack",
@@ -61,7 +62,7 @@ def answer_with_lookups(
     """One answer per row of `requests`, from a prepared `team_index` and `team_profiles`."""
     carried = [name for name in requests.columns if name not in ("season", "team_a", "team_b")]
     asked = requests.selectExpr(*carried, f"coalesce(season, {int(default_season)}) AS season", "team_a", "team_b")
-    resolved = resolve_teams(asked, index, {"team_a": "team_a_", "team_b": "team_b_"})
+    resolved = resolve_teams(measured(asked), index, {"team_a": "team_a_", "team_b": "team_b_"})
     bad_teams = first_label(
         {
             "unknown_team_a": "team_a_id IS NULL",
@@ -71,7 +72,7 @@ def answer_with_lookups(
     )
     teams = ("team_a_id", "team_a_name", "team_b_id", "team_b_name")
     return (
-        score_pairs(resolved, profiles, model)
+        score_pairs(resolved.drop("team_a", "team_b"), profiles, model)
         .selectExpr(
             *carried,
             "season",

@@ -9,6 +9,7 @@ from courtcast.functions.games import BOTH_TEAMS_NAMED, TWO_TEAMS
 from courtcast.functions.sql import exprs
 from courtcast.operators.team_games import known_sides
 from courtcast.scaling.lookup import WINNER_AND_LOSER, attach
+from courtcast.scaling.sizes import measured
 from courtcast.schemas import LAST_DAY_BEFORE_TOURNAMENT, TEAM_SEASON
 from courtcast.sources.workspace import checkpoint
 
@@ -94,7 +95,7 @@ def ranks_before_games(games: DataFrame, rankings: DataFrame) -> DataFrame:
     ranked = games.where(BOTH_TEAMS_NAMED).select(_GAME).distinct()
     for side in "wl":
         ranked = (
-            attach(ranked, timelines, {f"{side}_team_id": ""}, within=["season"])
+            attach(measured(ranked), timelines, {f"{side}_team_id": ""}, within=["season"])
             .selectExpr("*", "size(filter(days, day -> day < day_num)) - 1 AS latest")
             .selectExpr(
                 *ranked.columns,
@@ -123,7 +124,7 @@ def system_accuracy(games: DataFrame, rankings: DataFrame) -> DataFrame:
         .agg(*exprs("map_from_entries(collect_list(struct(system_name, rank))) AS ranks"))
     )
     return (
-        attach(played, opinions, WINNER_AND_LOSER, within=["season", "day_num"], how="inner")
+        attach(measured(played), opinions, WINNER_AND_LOSER, within=["season", "day_num"], how="inner")
         .selectExpr("season", "reports", "l_ranks", "explode_outer(w_ranks) AS (system_name, w_rank)")
         .selectExpr("*", "l_ranks[system_name] AS l_rank")
         .where("l_rank IS NOT NULL")

@@ -133,7 +133,7 @@ def against_common_opponents(regular_games: DataFrame, tourney_games: DataFrame)
     with a huge schedule is never expanded.
     """
     records = checkpoint(records_by_opponent(regular_games))
-    pairings = tourney_games.where(TWO_TEAMS).selectExpr("season", *PAIR).distinct()
+    pairings = measured(tourney_games.where(TWO_TEAMS).selectExpr("season", *PAIR).distinct())
     lengths = measured(records.groupBy(TEAM_SEASON).agg(*exprs("count(*) AS opponents")))
     starts = attach(pairings, lengths, BOTH_TEAMS, within=["season"], how="inner").selectExpr(
         *_PAIRING,
@@ -148,7 +148,7 @@ def against_common_opponents(regular_games: DataFrame, tourney_games: DataFrame)
         for total in ("games", "wins")
     }
     shared = (
-        attach(walked, records, {"other_id": "other_"}, within=["season", "opponent_id"], how="inner")
+        attach(measured(walked), records, {"other_id": "other_"}, within=["season", "opponent_id"], how="inner")
         .groupBy(_PAIRING)
         .agg(*exprs("count(*) AS common_opponents", *(f"{count} AS {name}" for name, count in counts.items())))
     )

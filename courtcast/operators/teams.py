@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from courtcast.functions.sql import exprs, first_label
 from courtcast.functions.text import casefold, is_digits, strip
 from courtcast.scaling.lookup import attach, attach_by
+from courtcast.scaling.sizes import measured
 from courtcast.schemas import require_columns
 from courtcast.sources.workspace import checkpoint
 
@@ -82,7 +83,7 @@ def requested_texts(requests: DataFrame) -> DataFrame:
 
 def resolved_mentions(requests: DataFrame, teams: DataFrame) -> DataFrame:
     """Each distinct text that requests use for a team: what it resolves to, how, and how often it occurs."""
-    texts = requested_texts(requests).groupBy("team_text").agg(*exprs("count(*) AS mentions"))
+    texts = measured(requested_texts(requests).groupBy("team_text").agg(*exprs("count(*) AS mentions")))
     is_id = is_digits(strip("team_text"))
     status = first_label(
         {"unknown_id": f"team_id IS NULL AND {is_id}", "unknown_name": "team_id IS NULL", "by_id": is_id}, "by_name"

@@ -160,6 +160,7 @@ def compare_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout metrics of every stored model that is sound and has not seen the holdout; others are logged."""
     catalog = _holdout_catalog(spark, data_dir)
     models = {}
+    # The bundles are a handful of rows, however many games there are.
     for bundle in bundles.with_verdicts(catalog["model_bundles"]).collect():
         if bundle.holdout_safe:
             models[bundle.model_name] = bundles.model_from_row(bundle)

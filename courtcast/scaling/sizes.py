@@ -29,9 +29,9 @@ def is_measured_small(rows: DataFrame) -> bool:
     return all(measured for _, measured in inputs) and sum(size for size, _ in inputs) <= _broadcast_limit(rows)
 
 
-def measured(summary: DataFrame) -> DataFrame:
-    """A narrow summary of a large table, computed now so that the join it feeds knows its true size."""
-    return summary if has_small_inputs(summary) else checkpoint(summary)
+def measured(rows: DataFrame) -> DataFrame:
+    """Checkpoint a narrow result of large inputs, so that a join can size or sample it without computing it twice."""
+    return rows if has_small_inputs(rows) else checkpoint(rows)
 
 
 def _broadcast_limit(rows: DataFrame) -> int:

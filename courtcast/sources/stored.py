@@ -59,7 +59,7 @@ class StoredTable:
         return reader.load(self._paths(version, partitions))
 
     def replace(self, rows: DataFrame, partitions: Collection[int] | None = None, batch_id: int = -1) -> None:
-        """Put the rows in place of the whole table, or of the given partitions."""
+        """Put the rows in place of the whole table, or of the given partitions, in which they must all lie."""
         self._commit(rows, partitions, batch_id)
 
     def append(self, rows: DataFrame, batch_id: int = -1) -> None:
