@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame, edges_per_batch: int = EDGES_PER_BATC
             for graph, own in batch.groupby("graph"):
                 nodes, numbers = np.unique(np.r_[own["a"], own["b"]], return_inverse=True)
                 yield pd.DataFrame(
-                    {"graph": graph, "node": nodes, "root": nodes[_lowest_linked(*np.split(numbers, 2), len(nodes))]}
+                    {"graph": graph, "node": nodes, "root": nodes[lowest_linked(*np.split(numbers, 2), len(nodes))]}
                 )
 
     # Listing edges both ways and sorting them puts a node's whole neighborhood into one batch.
@@ -62,7 +62,8 @@ def _rebatch(frames: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame
         yield pd.concat(held)
 
 
-def _lowest_linked(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
+def lowest_linked(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, and links between `left` and `right`, the lowest node that each is linked to."""
     root = np.arange(nodes)
     while (root[left] != root[right]).any():
         np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
