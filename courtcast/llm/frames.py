@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from courtcast.sources.workspace import checkpoint, scratch_folder
@@ -24,6 +24,11 @@ def unwrapped(rows: DataFrame, *results: str) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
+def grouped(rows: DataFrame, tasks: int, *keys: str) -> GroupedData:
+    """One side of a cogroup, in a stated number of tasks. Its columns are made anew, so both may share a source."""
+    return rows.toDF(*rows.columns).repartition(tasks, *keys).groupBy(*keys)
+
+
 def settled(rows: DataFrame) -> DataFrame:
     """Checkpoint the rows and free the shuffle files behind them now, not at some later garbage collection."""
     with _shuffles_released(rows):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from courtcast.functions.sql import exprs
 from courtcast.llm.arrays import bounds_of, expand, find, from_lists, slices
 from courtcast.llm.exchange import SHARD_BYTES, TextShards
-from courtcast.llm.frames import settled, unwrapped, wrapped, written
+from courtcast.llm.frames import grouped, settled, unwrapped, wrapped, written
 from courtcast.llm.pigeonhole import LIST_LENGTHS, PLANNED, POSTINGS, PartitionFilter, measure_lists
 from courtcast.llm.union_find import find_roots, relabeled
 from courtcast.scaling.components import lowest_linked
@@ -143,15 +143,11 @@ def _verify(sets: DataFrame, percent: int, tile_shingles: int) -> DataFrame:
     )
     visitors = (
         attach_by(visits, strips, ["bin"], "inner")
-        .selectExpr("node", "bin AS visited", "pmod(xxhash64(node, bin), strips) AS turn")
+        .selectExpr("node", "bin", "pmod(xxhash64(node, bin), strips) AS strip")
         .join(sets.select(*content), "node")
     )
     tasks = work_partitions(sets)
-    tiles = (
-        members.repartition(tasks, "bin", "strip")
-        .groupBy("bin", "strip")
-        .cogroup(visitors.repartition(tasks, "visited", "turn").groupBy("visited", "turn"))
-    )
+    tiles = grouped(members, tasks, "bin", "strip").cogroup(grouped(visitors, tasks, "bin", "strip"))
     forest = "node bigint, root bigint, links bigint"
     return settled(tiles.applyInArrow(lambda left, right: _link_tile(left, right, percent), forest))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from courtcast.functions.sql import double
 from courtcast.llm.arrays import expand, from_lists, slices
-from courtcast.llm.frames import settled
+from courtcast.llm.frames import grouped, settled
 from courtcast.llm.sharding import assign_shards
 from courtcast.scaling.lookup import attach_by
 from courtcast.scaling.sizes import work_partitions
@@ -71,17 +71,12 @@ def top_products(
         """Bring each slab to the blocks that visit it."""
         tiles = visits.groupBy("shard").agg(F.collect_set("block").alias("blocks"))
         visited = attach_by(candidates, settled(tiles), ["shard"], "inner").selectExpr(
-            "shard AS slab", "explode(blocks) AS visitor", "vec_id", "vector AS candidate"
+            "shard", "explode(blocks) AS block", "vec_id", "vector"
         )
-        tasks = work_partitions(candidates)
-        return (
-            visits.repartition(tasks, "shard", "block")
-            .groupBy("shard", "block")
-            .cogroup(visited.repartition(tasks, "slab", "visitor").groupBy("slab", "visitor"))
-            .applyInArrow(
-                lambda block, slab: _search_slab(block, slab, k, bucket_rows),
-                "query_id bigint, vec_id bigint, score bigint",
-            )
+        left, right = (grouped(side, work_partitions(candidates), "shard", "block") for side in (visits, visited))
+        return left.cogroup(right).applyInArrow(
+            lambda block, slab: _search_slab(block, slab, k, bucket_rows),
+            "query_id bigint, vec_id bigint, score bigint",
         )
 
     first = settled(search(queries.selectExpr("*", "0 AS shard", f"{_LONG.min}L AS threshold")))
@@ -122,7 +117,7 @@ class _Vectors:
 
 def _search_slab(block: pa.Table, slab: pa.Table, k: int, bucket_rows: int) -> pa.Table:
     """Each query's best `k` in one slab, as far as they reach its threshold."""
-    sides = [from_lists(block["vector"]), from_lists(slab["candidate"])]
+    sides = [from_lists(block["vector"]), from_lists(slab["vector"])]
     width = max(sizes.max(initial=1) for _, sizes in sides)
     matrices = [np.zeros((len(sizes), width), np.int64) for _, sizes in sides]
     for matrix, (values, sizes) in zip(matrices, sides):
@@ -167,9 +162,11 @@ def _search_bucket(queries: _Vectors, thresholds: np.ndarray, bucket: _Vectors,
     prefix = bucket.matrix[: long_enough[scanning].max(initial=0)]
     scores, floor = exact(queries.matrix[scanning].astype(number) @ prefix.astype(number).T), thresholds[scanning]
     if len(prefix) > k:
+        scores[queries.ids[scanning, None] == bucket.ids[: len(prefix)]] = _LONG.min
         floor = np.maximum(floor, np.partition(scores, -k, axis=1)[:, -k])
     row, column = np.nonzero(scores >= floor[:, None])
-    return np.hstack([*found, np.stack([scanning[row], bucket.ids[column], scores[row, column]])])
+    found = np.hstack([*found, np.stack([scanning[row], bucket.ids[column], scores[row, column]])])
+    return found[:, queries.ids[found[0]] != found[1]]
 
 
 def _prune_by_coordinates(
