@@ -6,6 +6,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The state that a machine stays in after a role for which it has no transition.
+_STUCK = ""
+
 
 @dataclass(frozen=True)
 class TurnOrder:
@@ -95,17 +98,13 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = CHATML) -> D
             _walk(F.col("turns.role"), template.order).alias("walk"),
         )
     )
-    status = (
-        F.when(F.isnull("walk.state"), "out_of_order")
-        .when(F.col("walk.state").isin(*template.order.accepting), "complete")
-        .otherwise("unfinished")
-    )
+    stuck, accepted = F.col("walk.state") == _STUCK, F.col("walk.state").isin(*template.order.accepting)
     return examples.select(
         "conv_id",
         "segments",
         F.array_join("segments.text", "").alias("text"),
-        status.alias("status"),
-        F.when(F.isnull("walk.state"), F.col("walk.steps") - 1).alias("bad_turn"),
+        F.when(stuck, "out_of_order").when(accepted, "complete").otherwise("unfinished").alias("status"),
+        F.when(stuck, F.col("walk.steps") - 1).alias("bad_turn"),
     )
 
 
@@ -139,7 +138,7 @@ def _segments(turn: Column, template: ChatTemplate) -> Column:
 
 
 def _walk(roles: Column, order: TurnOrder) -> Column:
-    """The machine's last `state`, null if it got stuck, and the `steps` that it tried."""
+    """The machine's last `state`, and the `steps` that it tried before it got stuck or ran out of roles."""
 
     def as_map(entries: Mapping[str, Column]) -> Column:
         return F.create_map(*(part for key, value in entries.items() for part in (F.lit(key), value)))
@@ -149,7 +148,7 @@ def _walk(roles: Column, order: TurnOrder) -> Column:
     )
 
     def step(walk: Column, role: Column) -> Column:
-        state = F.try_element_at(F.try_element_at(table, walk["state"]), role)
-        return F.struct(state.alias("state"), (walk["steps"] + walk["state"].isNotNull().cast("int")).alias("steps"))
+        state = F.coalesce(F.try_element_at(F.try_element_at(table, walk["state"]), role), F.lit(_STUCK))
+        return F.struct(state.alias("state"), (walk["steps"] + (walk["state"] != _STUCK).cast("int")).alias("steps"))
 
     return F.aggregate(roles, F.struct(F.lit(order.start).alias("state"), F.lit(0).alias("steps")), step)
