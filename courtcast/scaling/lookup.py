@@ -47,7 +47,7 @@ def attach(
     salt, salts = ["_salt"] if hot else [], shuffle_partitions(rows)
 
     def is_hot(column: str) -> str:
-        return f"{_key_hash(within, column)} IN ({', '.join(f'{value}L' for value in hot)})"
+        return _is_among(within, column, hot)
 
     if hot:
         lookup = lookup.selectExpr("*", f"explode(sequence(0, if({is_hot(key)}, {salts - 1}, 0))) AS _salt")
@@ -72,6 +72,15 @@ def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> Data
     return flagged.where("_known IS NULL").selectExpr(*map(quoted, rows.columns))
 
 
+def hot_key_test(rows: DataFrame, column: str) -> str:
+    """A condition that holds for the values of `column` that a sample of the rows finds hot."""
+    return _is_among((), column, [] if has_small_inputs(rows) else _hot_hashes(rows, (), [column]))
+
+
+def _is_among(within: Sequence[str], column: str, hashes: Sequence[int]) -> str:
+    return f"{_key_hash(within, column)} IN ({', '.join(f'{value}L' for value in hashes)})" if hashes else "false"
+
+
 def _key_hash(within: Sequence[str], column: str) -> str:
     # Hashing the text makes an int key agree with the same bigint key on the other side.
     return f"xxhash64({', '.join(f'string({name})' for name in (*within, column))})"

@@ -35,9 +35,12 @@ class NumericRows:
         self._tasks = self._rows.rdd.getNumPartitions()
 
     def reduce(
-        self, summarize: Callable[[np.ndarray, np.ndarray], Summaries], merge: Merge = np.add
+        self, summarize: Callable[[np.ndarray, np.ndarray], Summaries], merge: Merge = np.add, *, large: bool = False
     ) -> dict[int, np.ndarray]:
-        """Merge, slot by slot, the (slot, vector) pairs that `summarize(strata, matrix)` yields per batch."""
+        """Merge, slot by slot, the (slot, vector) pairs that `summarize(strata, matrix)` yields per batch.
+
+        Vectors that are `large` are merged to the end on the executors, so that only one per slot is collected.
+        """
 
         def summarize_batches(batches: Iterator[pa.RecordBatch]) -> Summaries:
             for batch in batches:
@@ -48,8 +51,8 @@ class NumericRows:
             lambda batches: _pack(_fold(summarize_batches(batches), merge)), _SUMMARY_SCHEMA
         )
         tasks = self._tasks
-        while tasks > MAX_COLLECTED_TASKS:
-            tasks = math.isqrt(tasks)
+        while tasks > (1 if large else MAX_COLLECTED_TASKS):
+            tasks = math.isqrt(tasks) if tasks > MAX_COLLECTED_TASKS else 1
             partial = partial.repartition(tasks, F.spark_partition_id()).mapInArrow(
                 lambda batches: _pack(_fold(_unpack(batches), merge)), _SUMMARY_SCHEMA
             )

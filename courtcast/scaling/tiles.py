@@ -47,7 +47,8 @@ def _tile(left: Side, right: Side, keys: Sequence[str]) -> tuple[DataFrame, Data
             f"pmod(xxhash64({side.row_id}), {own}_strips) AS {own}_strip",
             f"explode(sequence(0, {other}_strips - 1)) AS {other}_strip",
         )
-        return tiled.repartition(tasks, *keys, *_TILE)
+        # New columns let both sides come from one table; Spark refuses to cogroup on the very same ones.
+        return tiled.toDF(*tiled.columns).repartition(tasks, *keys, *_TILE)
 
     return spread(left, "left", "right"), spread(right, "right", "left")
 

@@ -37,6 +37,13 @@ class Location:
         file_system, path = self._resolve()
         return file_system.getContentSummary(path).getLength()
 
+    def version(self) -> list[int]:
+        """The number, bytes and latest change of this file, or of what lies in this folder."""
+        file_system, path = self._resolve()
+        content = file_system.getContentSummary(path)
+        changes = [status.getModificationTime() for status in file_system.listStatus(path)]
+        return [content.getFileCount(), content.getLength(), max(changes, default=0)]
+
     def read_text(self) -> str:
         file_system, path = self._resolve()
         stream = file_system.open(path)

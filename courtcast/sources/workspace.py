@@ -1,5 +1,7 @@
 """Intermediate results, kept in the shared folder `spark.checkpoint.dir` so that they outlive executors."""
 
+import atexit
+import shutil
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +15,10 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="courtcast-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
@@ -27,6 +30,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `checkpoint`, as compressed Parquet, of which later steps read only the columns that they need.
+
+    It also suits loops that join a result with itself. A checkpoint inherits the size estimate of its plan, which such
+    a loop squares in every pass until planning takes longer than the work; a table is known by its true size.
+    """
+    path = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty shared folder that lasts until the application ends."""
     folder = Location(spark, shared_folder(spark)).new_child(f"courtcast-{purpose}")
