@@ -1,15 +1,16 @@
 """Playing styles, found by k-means on how teams shoot, rebound and steal.
 
-K-means needs many starts to be reliably good, above all when a few teams have wild figures. The starts are tried
-on a small weighted sample that is sure to hold such teams, and only the best is refined on the whole table.
+K-means needs many starts to be reliably good, above all when a few teams have wild figures. All starts are seeded,
+refined and judged on the whole table, and they share each pass over it.
 """
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from courtcast.functions.sql import double, exprs, uniform
+from courtcast.functions.sql import double
 from courtcast.operators.team_seasons import team_season_stats
+from courtcast.scaling.reduce import NumericRows, Summaries
 from courtcast.schemas import TEAM_SEASON
 from courtcast.sources.workspace import checkpoint
 
@@ -19,11 +20,16 @@ STYLE_MEASURES = {
     "z_boards": "avg_offensive_rebounds",
     "z_steals": "avg_steals",
 }
-SAMPLE_SIZE = 1_000
 STARTS = 20
-# Refinement ends when no more than this share of the teams would still change cluster.
-SETTLED_SHARE = 0.008
-MAX_PASSES = 300
+# A start has converged when at most this share of the teams still changes cluster. One that is behind is given up
+# when a pass closes less than this share of its cost.
+TOLERANCE = 0.001
+MAX_PASSES = 1_000
+
+# Squared distances below this are rounding errors of a mean.
+_SAME_POINT = 1e-20
+
+Starts = dict[int, np.ndarray]
 
 
 def playing_styles(games: DataFrame, styles: int = 5) -> DataFrame:
@@ -40,83 +46,87 @@ def playing_styles(games: DataFrame, styles: int = 5) -> DataFrame:
     standardized = (f"({name} - {double(m)}) / {double(s)} AS {name}" for name, (m, s) in zip(STYLE_MEASURES, scaling))
     points = measures.selectExpr(*TEAM_SEASON, *standardized)
 
-    centers = _best_start(*_weighted_sample(points), styles)
-    sizes, means, _ = _assign(points, centers, centers)
-    for _ in range(MAX_PASSES):
-        next_sizes, next_means, moved = _assign(points, means, centers)
-        if moved <= SETTLED_SHARE * row_count or len(next_means) < len(means):
-            break
-        centers, sizes, means = means, next_sizes, next_means
-
-    numbers = np.argsort(np.argsort(-sizes, kind="stable")) + 1
-    return points.selectExpr("*", f"{_nearest(centers)} AS cluster").selectExpr(
+    centers, sizes, means = _best_clustering(NumericRows(points, "xxhash64(season, team_id)", STYLE_MEASURES), styles)
+    numbers = np.argsort(np.lexsort((*means.round(6).T, -sizes))) + 1
+    distances = _distances_sql(centers)
+    return points.selectExpr("*", f"int(array_position({distances}, array_min({distances})) - 1) AS cluster").selectExpr(
         *points.columns,
         f"array({', '.join(map(str, numbers))})[cluster] AS cluster_no",
-        f"sqrt({_squared_distances(means)}[cluster]) AS distance",
+        f"sqrt({_distances_sql(means)}[cluster]) AS distance",
     )
 
 
-def _squared_distances(centers: np.ndarray) -> str:
+def _distances_sql(centers: np.ndarray) -> str:
     each = (
         " + ".join(f"pow({name} - {double(x)}, 2)" for name, x in zip(STYLE_MEASURES, center)) for center in centers
     )
     return f"array({', '.join(each)})"
 
 
-def _nearest(centers: np.ndarray) -> str:
-    distances = _squared_distances(centers)
-    return f"int(array_position({distances}, array_min({distances})) - 1)"
+def _squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """A row per center and a column per point."""
+    return sum((values - coordinates[:, None]) ** 2 for values, coordinates in zip(points.T, centers.T))
 
 
-def _assign(points: DataFrame, centers: np.ndarray, previous: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-    """One pass: the sizes and means of the clusters around `centers`, and how many points left their previous one."""
-    clusters = (
-        points.selectExpr("*", f"{_nearest(centers)} AS cluster", f"{_nearest(previous)} AS previous")
-        .groupBy("cluster")
-        .agg(*exprs("count(*)", "count_if(cluster != previous)", *(f"avg({name})" for name in STYLE_MEASURES)))
-    )
-    figures = np.array(sorted(clusters.collect()))
-    return figures[:, 1], figures[:, 3:], int(figures[:, 2].sum())
+def _best_clustering(rows: NumericRows, styles: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The centers that define the cheapest start's clusters, and the clusters' sizes and means."""
+    running = _filled_up(rows, dict.fromkeys(range(STARTS), np.empty((0, len(rows.columns)))), styles)
+    styles, previous, costs, converged = len(running[0]), {}, dict.fromkeys(running, np.inf), {}
+    for _ in range(MAX_PASSES):
+        tallies = _tally(rows, running, previous)
+        costs, earlier_costs = costs | {start: tally[:, 2].sum() for start, tally in tallies.items()}, costs
+        previous, running = running, {}
+        for start, tally in tallies.items():
+            tally = tally[tally[:, 0] > 0]
+            sizes, moved, means = tally[:, 0], tally[:, 1].sum(), tally[:, 3:] / tally[:, :1]
+            if len(sizes) == styles and moved <= TOLERANCE * sizes.sum():
+                converged[start] = previous[start], sizes, means
+            elif costs[start] == min(costs.values()) or costs[start] < (1 - TOLERANCE) * earlier_costs[start]:
+                running[start] = means
+        if not running:
+            return converged[min(converged, key=lambda start: (costs[start], start))]
+        running = _filled_up(rows, running, styles)
+    raise RuntimeError(f"The playing styles did not settle in {MAX_PASSES} passes")
+
+
+def _tally(rows: NumericRows, running: Starts, previous: Starts) -> Starts:
+    """One pass. Per start and cluster: its size, its newcomers since the previous centers, its cost and its sums."""
+
+    def summarize(_: np.ndarray, points: np.ndarray) -> Summaries:
+        for start, centers in running.items():
+            distances = _squared_distances(points, centers)
+            cluster = distances.argmin(axis=0)
+            before = _squared_distances(points, previous[start]).argmin(axis=0) if start in previous else -1
+            amounts = np.ones(len(points)), cluster != before, distances.min(axis=0), *points.T
+            yield start, np.column_stack([np.bincount(cluster, amount, len(centers)) for amount in amounts]).ravel()
+
+    return {start: tally.reshape(len(running[start]), -1) for start, tally in rows.reduce(summarize).items()}
+
+
+def _filled_up(rows: NumericRows, starts: Starts, styles: int) -> Starts:
+    """Add centers, a pass for each, until every start has `styles` of them or a center on every distinct point."""
+    while short := {start: centers for start, centers in starts.items() if len(centers) < styles}:
+        drawn = _draw_centers(rows, short)
+        if not drawn:
+            break
+        starts = starts | {start: np.vstack([starts[start], point]) for start, point in drawn.items()}
+    return starts
 
 
-def _weighted_sample(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct points, and the number of teams that each stands for.
+def _draw_centers(rows: NumericRows, starts: Starts) -> Starts:
+    """The k-means++ draw: a point per start, with a chance in proportion to its squared distance from the centers.
 
-    Far points are likelier to be drawn and weigh less to match (Bachem, Lucic and Krause, 2018).
+    The point with the largest weight over an exponential wait wins. The wait follows from a hash of the team-season,
+    so the draw is the same however the rows are partitioned.
     """
-    drawn = (
-        points.groupBy(*STYLE_MEASURES)
-        .count()
-        .selectExpr(
-            "*", f"1 + ({' + '.join(f'{name} * {name}' for name in STYLE_MEASURES)}) / {len(STYLE_MEASURES)} AS pull"
-        )
-        # Rounding keeps the draw the same when another order of summation changes a last digit.
-        .selectExpr(
-            "*", f"count * pull / (1 - {uniform(*(f'round({name}, 6)' for name in STYLE_MEASURES))}) AS priority"
-        )
-        .orderBy(F.desc("priority"))
-        .limit(SAMPLE_SIZE)
-    )
-    *coordinates, teams, pull, priority = np.array(drawn.collect()).T
-    threshold = priority.min() if len(priority) == SAMPLE_SIZE else 0
-    return np.column_stack(coordinates), np.maximum(teams, threshold / pull)
-
-
-def _best_start(sample: np.ndarray, weights: np.ndarray, styles: int) -> np.ndarray:
-    """The best centers that k-means++ starts reach on the sample. Each is the nearest center of some point."""
-    random, best = np.random.default_rng(0), (np.inf, sample[:1])
-
-    def distances(centers: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centers) ** 2).sum(axis=2)
-
-    for _ in range(STARTS):
-        centers, chances = sample[:0], weights
-        while len(centers) < styles and chances.any():
-            centers = np.vstack([centers, random.choice(sample, p=chances / chances.sum())])
-            chances = weights * distances(centers).min(axis=1)
-        for _ in range(30):
-            nearest = distances(centers).argmin(axis=1)
-            shares = (np.unique(nearest)[:, None] == nearest) * weights
-            centers = shares @ sample / shares.sum(axis=1, keepdims=True)
-        best = min(best, (weights @ distances(centers).min(axis=1), centers), key=lambda run: run[0])
-    return best[1][np.unique(distances(best[1]).argmin(axis=1))]
+
+    def best_bids(keys: np.ndarray, points: np.ndarray) -> Summaries:
+        for start, centers in starts.items():
+            weights = _squared_distances(points, centers).min(axis=0) if len(centers) else np.ones(len(points))
+            chance = ((pd.util.hash_array(keys + start + STARTS * len(centers)) >> 12) + 0.5) / 2**52
+            bids = np.where(weights > _SAME_POINT, weights / -np.log(chance), 0)
+            if bids.any():
+                yield start, np.r_[bids.max(), points[bids.argmax()]]
+
+    winners = rows.reduce(best_bids, lambda one, other: max(one, other, key=tuple))
+    return {start: bid[1:] for start, bid in winners.items()}

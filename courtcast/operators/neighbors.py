@@ -1,12 +1,11 @@
 """The past tournament teams most like each of this season's, by approximate nearest neighbors.
 
-Candidates are sorted into a tree of k-means cells, and each target follows the few closest branches down to the
-leaves it compares with. The tree is a table per level, so nothing that grows with the data is collected. A small
-audit of exact answers decides how many branches are enough for the data at hand.
+Candidates are sorted into a tree of k-means cells. A target first follows the closest branches to one leaf, which
+tells it how far its neighbors lie at most. It then goes down again into every branch that lies within that reach.
+The tree is a table per level, so nothing that grows with the data is collected.
 """
 
 import math
-from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -15,22 +14,22 @@ from pyspark.sql import DataFrame
 
 from courtcast.functions.sql import double, exprs, quoted
 from courtcast.operators.matchups import team_features
-from courtcast.scaling.concurrent import run_together
 from courtcast.scaling.moments import moments_by_stratum
 from courtcast.scaling.reduce import NumericRows
 from courtcast.scaling.tiles import Side, tiled_apply
 from courtcast.sources.local import small_table
 from courtcast.sources.workspace import checkpoint
 
-LEAF_SIZE = 400
+LEAF_SIZE = 200
 MAX_BRANCHES = 64
-SAMPLE_PER_CELL = 1_000
+CENTERING_STEPS = 2
 POINTS_PER_TILE = 2_000
-FIRST_BEAM = 12
-AUDITED_TARGETS = 400
-WANTED_RECALL = 0.95
+# A branch is probed if the wall between it and the closest branch lies within this share of the target's reach.
+# With 1 the search is exact. Few neighbors lie beyond a farther wall, as they would have to lie straight behind it.
+WALL_SHARE = 0.5
 
-_CANDIDATE = {"similar_season": "int", "similar_team_id": "bigint"}
+_CANDIDATE = ["similar_season", "similar_team_id"]
+_IDENTITY = ", ".join(_CANDIDATE)
 _RESULT = "team_id bigint, neighbor_no int, similar_season int, similar_team_id bigint, distance double"
 
 
@@ -51,100 +50,91 @@ def similar_past_teams(team_seasons: DataFrame, season: int, count: int = 5, lea
     point = f"array({', '.join(scaled)}) AS point"
     targets = complete.where(f"season = {int(season)}").selectExpr("team_id", point, "0L AS cell")
     candidates = earlier.selectExpr("season AS similar_season", "team_id AS similar_team_id", point, "0L AS cell")
+    levels, candidates = _grow_tree(candidates, math.ceil(moments.count / leaf_size), len(features))
 
-    leaves = math.ceil(moments.count / leaf_size)
-    if leaves <= FIRST_BEAM:
-        return _nearest(targets, candidates, _CANDIDATE, count)
-    (levels, candidates), audit = run_together(
-        team_seasons.sparkSession, lambda: _grow_tree(candidates, leaves), lambda: _audit(targets, candidates, count)
-    )
-    beam = FIRST_BEAM
-    while True:
-        probes = targets
+    def search(probes: DataFrame) -> DataFrame:
         for centers in levels:
-            chosen = _nearest(probes, centers, {"branch": "bigint"}, beam).selectExpr("team_id", "branch AS cell")
-            probes = checkpoint(chosen.join(targets.drop("cell"), "team_id"))
-        found = checkpoint(_nearest(probes, candidates, _CANDIDATE, count))
-        recall = found.join(audit, "team_id").selectExpr("avg(double(distance <= reach * (1 + 1e-9)))").first()[0]
-        if recall is None or recall >= WANTED_RECALL or beam > 2 * leaves:
-            return found
-        beam *= 2
-
-
-def _audit(targets: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
-    """For a fixed number of targets, the exact distance of the last neighbor they should get."""
-    audited = checkpoint(targets.orderBy(*exprs("xxhash64(team_id)")).limit(AUDITED_TARGETS))
-    return checkpoint(
-        _nearest(audited, candidates, _CANDIDATE, count).groupBy("team_id").agg(*exprs("max(distance) AS reach"))
+            sides = Side(probes, "team_id", POINTS_PER_TILE), Side(centers, "branch", 2 * MAX_BRANCHES)
+            schema = "team_id bigint, point array<double>, reach double, cell bigint"
+            probes = checkpoint(tiled_apply(*sides, ["cell"], _branches_within_reach, schema))
+        return _nearest(probes, candidates, count)
+
+    reaches = (
+        search(targets.selectExpr("*", "0D AS reach"))
+        .groupBy("team_id")
+        .agg(*exprs(f"if(count(*) = {int(count)}, max(distance), double('inf')) AS reach"))
     )
+    return search(checkpoint(targets.join(reaches, "team_id")))
 
 
-def _grow_tree(candidates: DataFrame, leaves: int) -> tuple[list[DataFrame], DataFrame]:
-    """The centers of each level's branches, and the candidates with the leaf `cell` each ends up in."""
-    depth = math.ceil(math.log(leaves, MAX_BRANCHES))
+def _grow_tree(candidates: DataFrame, leaves: int, dimensions: int) -> tuple[list[DataFrame], DataFrame]:
+    """The center and radius of each level's branches, and the candidates with the leaf `cell` each ends up in."""
+    depth = max(1, math.ceil(math.log(leaves, MAX_BRANCHES)))
     branches = math.ceil(leaves ** (1 / depth))
-    identity = ", ".join(_CANDIDATE)
-
-    def descend(points: pd.DataFrame, centers: pd.DataFrame) -> pd.DataFrame:
-        closest = _squared_distances(np.stack(points["point"]), np.stack(centers["point"])).argmin(axis=1)
-        return points[[*_CANDIDATE, "point"]].assign(cell=centers["branch"].to_numpy()[closest])
-
+    mean = f"array({', '.join(f'avg(point[{axis}])' for axis in range(dimensions))}) AS point"
+    schema = "similar_season int, similar_team_id bigint, point array<double>, cell bigint, branch bigint, gap double"
     levels = []
-    for _ in range(depth):
-        centers = checkpoint(
-            candidates.selectExpr("*", f"row_number() OVER (PARTITION BY cell ORDER BY xxhash64({identity})) AS draw")
-            .where(f"draw <= {SAMPLE_PER_CELL}")
-            .groupBy("cell")
-            .applyInPandas(
-                lambda sample: _branch_centers(sample, branches), "cell bigint, branch bigint, point array<double>"
-            )
-        )
-        schema = "similar_season int, similar_team_id bigint, point array<double>, cell bigint"
-        sides = Side(candidates, identity, 10 * POINTS_PER_TILE), Side(centers, "branch", MAX_BRANCHES + 1)
-        candidates = checkpoint(tiled_apply(*sides, ["cell"], descend, schema))
-        levels.append(centers)
+    for level in range(depth):
+        placed = candidates.selectExpr("*", f"cell * {branches} + pmod(hash({level}, {_IDENTITY}), {branches}) AS branch")
+        for center in [f"min_by(point, xxhash64({_IDENTITY})) AS point", *[mean] * CENTERING_STEPS]:
+            centers = checkpoint(placed.groupBy("cell", "branch").agg(*exprs(center)))
+            sides = Side(candidates, _IDENTITY, POINTS_PER_TILE), Side(centers, "branch", 2 * MAX_BRANCHES)
+            placed = tiled_apply(*sides, ["cell"], _closest_branch, schema)
+        placed = checkpoint(placed)
+        # The join drops centers that attract no point, so no branch is empty.
+        levels.append(checkpoint(centers.join(placed.groupBy("branch").agg(*exprs("max(gap) AS radius")), "branch")))
+        candidates = placed.selectExpr(*_CANDIDATE, "point", "branch AS cell")
     return levels, candidates
 
 
-def _branch_centers(sample: pd.DataFrame, branches: int) -> pd.DataFrame:
-    """A few k-means steps on a cell's sample. Centers that attract no point are dropped, so no branch is empty."""
-    points = np.stack(sample.sort_values("draw")["point"])
-    centers = points[:branches]
-    for _ in range(10):
-        closest = _squared_distances(points, centers).argmin(axis=1)
-        centers = np.array([points[closest == i].mean(axis=0) for i in np.unique(closest)])
-    centers = centers[np.unique(_squared_distances(points, centers).argmin(axis=1))]
-    cell = sample["cell"].iloc[0]
-    return pd.DataFrame({"cell": cell, "branch": cell * branches + np.arange(len(centers)), "point": list(centers)})
+def _closest_branch(points: pd.DataFrame, centers: pd.DataFrame) -> pd.DataFrame:
+    centers = centers.sort_values("branch")
+    squares = _squared_distances(np.stack(points["point"]), np.stack(centers["point"]))
+    return points[[*_CANDIDATE, "point", "cell"]].assign(
+        branch=centers["branch"].to_numpy()[squares.argmin(axis=1)], gap=np.sqrt(squares.min(axis=1))
+    )
 
 
-def _nearest(probes: DataFrame, others: DataFrame, identity: dict[str, str], count: int) -> DataFrame:
-    """For each `team_id`, its nearest `others` among all cells that it probes, numbered from 1."""
-    names = ", ".join(identity)
-    schema = ", ".join(["team_id bigint", *(f"{name} {kind}" for name, kind in identity.items()), "distance double"])
-    sides = Side(probes, "team_id", POINTS_PER_TILE), Side(others, names, POINTS_PER_TILE)
+def _branches_within_reach(probes: pd.DataFrame, centers: pd.DataFrame) -> pd.DataFrame:
+    """Each probe's closest branch, and the others that neither their radius nor their wall puts out of reach."""
+    centers = centers.sort_values("branch")
+    middles, reach = np.stack(centers["point"]), probes["reach"].to_numpy()[:, None]
+    squares = _squared_distances(np.stack(probes["point"]), middles)
+    closest = squares.argmin(axis=1)
+    apart = np.sqrt(_squared_distances(middles, middles))[closest]
+    to_wall = (squares - squares.min(axis=1, keepdims=True)) / np.maximum(2 * apart, 1e-12)
+    chosen = (np.sqrt(squares) - centers["radius"].to_numpy() < reach) & (to_wall < WALL_SHARE * reach)
+    chosen[np.arange(len(probes)), closest] = True
+    probe, branch = np.nonzero(chosen)
+    return probes[["team_id", "point", "reach"]].iloc[probe].assign(cell=centers["branch"].to_numpy()[branch])
+
+
+def _nearest(probes: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
+    """For each `team_id`, its nearest candidates among all cells that it probes, numbered from 1."""
+    sides = Side(probes, "team_id", POINTS_PER_TILE), Side(candidates, _IDENTITY, POINTS_PER_TILE)
+    schema = "team_id bigint, similar_season int, similar_team_id bigint, distance double"
     return (
-        tiled_apply(*sides, ["cell"], partial(_nearest_in_tile, identity=list(identity), count=count), schema)
+        tiled_apply(*sides, ["cell"], partial(_nearest_in_tile, count=count), schema)
         .selectExpr(
             "team_id",
-            f"row_number() OVER (PARTITION BY team_id ORDER BY distance, {names}) AS neighbor_no",
-            *identity,
+            f"row_number() OVER (PARTITION BY team_id ORDER BY distance, {_IDENTITY}) AS neighbor_no",
+            *_CANDIDATE,
             "distance",
         )
         .where(f"neighbor_no <= {int(count)}")
     )
 
 
-def _nearest_in_tile(probes: pd.DataFrame, others: pd.DataFrame, identity: Sequence[str], count: int) -> pd.DataFrame:
-    others = others.sort_values(identity)
+def _nearest_in_tile(probes: pd.DataFrame, others: pd.DataFrame, count: int) -> pd.DataFrame:
+    others = others.sort_values(_CANDIDATE)
     points, other_points = np.stack(probes["point"]), np.stack(others["point"])
     kept = min(count, len(others))
     chosen = np.argpartition(_squared_distances(points, other_points), kept - 1, axis=1)[:, :kept]
-    return others[identity].iloc[chosen.ravel()].assign(
+    return others[_CANDIDATE].iloc[chosen.ravel()].assign(
         team_id=probes["team_id"].to_numpy().repeat(kept),
         distance=np.linalg.norm(points[:, None] - other_points[chosen], axis=2).ravel(),
     )
 
 
 def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return (points**2).sum(axis=1)[:, None] - 2 * points @ others.T + (others**2).sum(axis=1)
+    return np.maximum((points**2).sum(axis=1)[:, None] - 2 * points @ others.T + (others**2).sum(axis=1), 0)

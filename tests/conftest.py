@@ -41,6 +41,11 @@ def small_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def data_dir(request, tmp_path_factory) -> str:
     """Two leagues' tables with added nulls, repeats, hot keys and extreme values."""

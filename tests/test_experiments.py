@@ -7,7 +7,7 @@ import pytest
 from courtcast.models import bundles, correlations, leagues, styles
 from courtcast.operators.neighbors import similar_past_teams
 from courtcast.plans import experiments
-from courtcast.plans.features import TEAM_SEEDS_SQL, TRAINING_MATCHUPS_SQL
+from courtcast.plans.features import TEAM_SEASON_FEATURES_SQL, TEAM_SEEDS_SQL, TRAINING_MATCHUPS_SQL
 from courtcast.plans.ranking_reports import CONSENSUS_SQL
 from courtcast.plans.season_reports import PREGAME_FORM_SQL
 from courtcast.sources.local import small_table
@@ -20,7 +20,7 @@ from tests.brute_force import (
     pooled_metrics,
 )
 from tests.builders import game, table, tuples
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 
 
 def split_off_latest(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
@@ -174,7 +174,13 @@ def test_forest_is_near_the_logistic_model_on_held_out_seasons(spark, data_dir,
     baseline = [pooled_metrics(games)["log_loss"] for _, games in plain_backtest(matchup_frame).groupby("season")]
     assert list(result["baseline_log_loss"]) == pytest.approx(baseline)
     gaps = result["log_loss"] - result["baseline_log_loss"]
-    assert gaps.mean() < 0.03 and (gaps[result["test_rows"] >= 1_000] < 0.025).all()
+    assert gaps.mean() < 0.03
+
+
+def test_forest_is_near_the_logistic_model_in_every_large_season(spark, large_dir):
+    result = experiments.tree_model_backtest(spark, large_dir).toPandas()
+    assert len(result) == 5 and (result["test_rows"] >= 1_000).all()
+    assert (result["log_loss"] - result["baseline_log_loss"] < 0.025).all()
 
 
 def test_forest_repeats_exactly(spark, small_dir):
@@ -237,6 +243,22 @@ def test_fewer_distinct_styles_give_fewer_clusters(spark):
     assert tuples(styles.playing_styles(games), "team_id", "cluster_no") == [(1, 1), (2, 2), (3, 1), (4, 2), (5, 1)]
 
 
+def test_styles_that_do_not_settle_are_an_error(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(styles, "MAX_PASSES", 2)
+    with pytest.raises(RuntimeError, match="did not settle in 2 passes"):
+        experiments.team_style_clusters(spark, small_dir)
+
+
+def test_an_emptied_style_is_seeded_again(spark, small_dir, monkeypatch):
+    draw_centers, far_away = styles._draw_centers, [np.full(4, 1e3)]
+    monkeypatch.setattr(
+        styles,
+        "_draw_centers",
+        lambda rows, starts: dict.fromkeys(starts, far_away.pop()) if far_away else draw_centers(rows, starts),
+    )
+    assert experiments.team_style_clusters(spark, small_dir).select("cluster_no").distinct().count() == 5
+
+
 def check_neighbors(result: pd.DataFrame, team_seasons: pd.DataFrame) -> None:
     points = team_seasons.set_index(["season", "team_id"]).select_dtypes("number").dropna().sort_index()
     points /= center_and_spread(points.loc[:2025].to_numpy())[1]
@@ -257,6 +279,11 @@ def test_similar_teams(spark, data_dir, team_season_frame):
     check_neighbors(experiments.approx_similar_teams(spark, data_dir).toPandas(), team_season_frame)
 
 
+def test_similar_teams_among_many_leaves(spark, large_dir):
+    team_seasons = run_sql(TEAM_SEASON_FEATURES_SQL, large_dir).to_pandas()
+    check_neighbors(experiments.approx_similar_teams(spark, large_dir).toPandas(), team_seasons)
+
+
 def test_similar_teams_through_a_deep_tree_with_many_copies(spark):
     values = np.random.default_rng(0).normal(size=(3_000, 8))
     values[-1_000:] = values[0]
