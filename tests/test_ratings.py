@@ -134,7 +134,6 @@ def hub_games() -> list[dict]:
 
 
 RATINGS = [
-    (ratings.weekly_elo, plain_elo),
     (ratings.adjusted_scoring, plain_adjusted_scoring),
     (ratings.paired_comparison, plain_strengths),
     (ratings.win_pagerank, plain_pagerank),
@@ -152,14 +151,46 @@ def test_cutting_a_season_changes_nothing(rated_in_blocks, hub_games, rate, plai
     assert_same_rows(rated_in_blocks[rate, plain].result(), plain(pd.DataFrame(hub_games)), 1e-7)
 
 
-@pytest.mark.parametrize(("rate", "plain"), RATINGS[::2])
-def test_borrowed_teams_are_counted_once(spark, hub_games, monkeypatch, rate, plain):
-    monkeypatch.setattr(blocks, "OVERLAP", 1)
-    rated = rate(table(spark, "regular_games", hub_games), links_per_block=250)
-    assert_same_rows(rated, plain(pd.DataFrame(hub_games)), 1e-7)
+def test_elo_with_a_salted_hub(spark, hub_games, as_if_large):
+    assert_same_rows(ratings.weekly_elo(table(spark, "regular_games", hub_games)), plain_elo(pd.DataFrame(hub_games)))
 
 
-@pytest.mark.parametrize("rate", [rate for rate, _ in RATINGS])
+def test_sweeps_do_not_depend_on_how_teams_are_numbered(spark, hub_games, monkeypatch):
+    sweep, sweeps = blocks.BlockedSchedule.sweep, []
+
+    def counted(*arguments):
+        sweeps[-1] += 1
+        return sweep(*arguments)
+
+    monkeypatch.setattr(blocks.BlockedSchedule, "sweep", counted)
+    for ids in (range(61), np.random.default_rng(0).integers(2**60, size=61).tolist()):
+        games = [own | {side: ids[own[side]] for side in ("w_team_id", "l_team_id")} for own in hub_games]
+        sweeps.append(0)
+        rated = ratings.paired_comparison(table(spark, "regular_games", games), links_per_block=400)
+        assert_same_rows(rated, plain_strengths(pd.DataFrame(games)), 1e-7)
+    assert sweeps[0] > 2 and sweeps[1] <= 1.5 * sweeps[0]
+
+
+def test_blocks_keep_leagues_together_under_hashed_ids(spark):
+    random = np.random.default_rng(3)
+    leagues = random.integers(2**60, size=(8, 60))
+    games = [(0, team_id) for team_id in leagues.ravel()] + list(random.choice(leagues.ravel(), (60, 2)))
+    games += [pair for league in leagues for pair in random.choice(league, (600, 2))]
+    links = {(2026, int(a), int(b)) for pair in games for a, b in (pair, pair[::-1]) if a != b}
+    with blocks.blocked(small_table(spark, links, "season int, team_id bigint, opponent_id bigint"), 2_000) as schedule:
+        block_of = dict(tuples(schedule.links, "team_id", "block"))
+    assert len(set(block_of.values())) >= 4
+    assert all(len({block_of[team_id] for team_id in league}) == 1 for league in leagues)
+
+
+@pytest.mark.parametrize(("module", "limit"), [(blocks, "MAX_SWEEPS"), (ratings, "_MAX_BLOCK_STEPS")])
+def test_running_out_of_steps_is_an_error(spark, hub_games, monkeypatch, module, limit):
+    monkeypatch.setattr(module, limit, 1)
+    with pytest.raises(Exception, match="did not settle in 1 s"):
+        ratings.win_pagerank(table(spark, "regular_games", hub_games))
+
+
+@pytest.mark.parametrize("rate", [ratings.weekly_elo, *(rate for rate, _ in RATINGS)])
 def test_no_usable_games_give_no_ratings(spark, rate):
     assert rate(table(spark, "regular_games", [game(1, 1), game(None, 2)])).collect() == []
 
@@ -168,7 +199,7 @@ def test_blocks_stay_bounded_around_a_hub(spark):
     star = [(2026, *pair) for team_id in range(1, 2_001) for pair in ((0, team_id), (team_id, 0))]
     with blocks.blocked(small_table(spark, star, "season int, team_id bigint, opponent_id bigint"), 100) as schedule:
         sizes = [row["count"] for row in schedule.links.groupBy("block").count().collect()]
-        owned = tuples(schedule.links.where("is_own"), "season", "team_id", "opponent_id")
+        owned = tuples(schedule.links, "season", "team_id", "opponent_id")
     assert owned == sorted(star) and max(sizes) <= 300
 
 
