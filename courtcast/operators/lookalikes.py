@@ -84,16 +84,9 @@ def lookalike_teams(teams: DataFrame, threshold: float = 0.7) -> DataFrame:
     )
     names = checkpoint(named.groupBy("folded").count())
     shared = names.where("count > 1").selectExpr("folded AS name_a", "folded AS name_b", "1D AS similarity")
-    partners = (
-        similar_names(names, threshold)
-        .unionByName(shared)
-        .groupBy("name_a")
-        .agg(*exprs("collect_list(struct(name_b, similarity)) AS partners"))
-    )
+    partners = checkpoint(similar_names(names, threshold).unionByName(shared))
     teams_a, teams_b = (named.selectExpr(f"folded AS name_{side}", f"team_id AS id_{side}") for side in "ab")
-    half_pairs = checkpoint(
-        attach_by(teams_a, partners, ["name_a"], "inner").selectExpr("name_a", "id_a", "inline(partners)")
-    )
+    half_pairs = checkpoint(tiled_join(Side(teams_a, "id_a"), Side(partners, "name_b"), ["name_a"]))
     return (
         tiled_join(Side(half_pairs, "id_a"), Side(teams_b, "id_b"), ["name_b"])
         .where("name_a != name_b OR id_a < id_b")

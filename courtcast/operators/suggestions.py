@@ -1,30 +1,32 @@
 """Did-you-mean suggestions for typed names that find no team.
 
-Similarity is the Ratcliff-Obershelp ratio: twice the matched characters over the sum of both lengths. Two names
-can reach 0.6 without sharing even two adjacent letters, so no n-gram index finds every match. Two lossless
-bounds prune instead. Texts meet only names of a workable length, in tiles of bounded size, and within a tile
-the longest common subsequence decides which few names are worth scoring. A tile emits three rows per text at most.
+Similarity is the Ratcliff-Obershelp ratio: twice the matched characters over the sum of both lengths. A text first
+meets the names that share its rarer trigrams, and the third best of those sets its `bar`. A name that reaches the bar
+can spoil only so many of the text's grams, so it holds one of the rarest beyond that number. A second join on just
+those grams therefore finds every such name. Lengths and letter counts rule out most of them before any is scored.
 """
 
-import heapq
 from difflib import SequenceMatcher
-from functools import partial
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from courtcast.functions.sql import double, exprs
 from courtcast.functions.text import casefold, is_digits, strip
 from courtcast.operators.teams import folded_names
 from courtcast.scaling.lookup import attach_by, without_keys
-from courtcast.scaling.sizes import measured
-from courtcast.scaling.tiles import Side, tiled_apply
+from courtcast.scaling.sizes import measured, work_partitions
+from courtcast.scaling.tiles import Side, tiled_join
 from courtcast.sources.workspace import checkpoint
 
-TEXTS_PER_TILE = 256
-NAMES_PER_TILE = 32_768
-_WORD_BITS = 64
+ROWS_PER_TILE = 4_000
+
+_LONGEST_GRAM = 3
+# Bit c of letter mask k says that a text has more than k letters whose code is c modulo 64.
+_LETTER_MASKS = 3
+# Bounds are loosened by this much, so that rounding never rules out a name right at the bar.
+_SLACK = 1e-9
 
 
 def suggest_for_texts(texts: DataFrame, teams: DataFrame, count: int = 3, cutoff: float = 0.6) -> DataFrame:
@@ -50,67 +52,87 @@ def suggest_for_texts(texts: DataFrame, teams: DataFrame, count: int = 3, cutoff
 
 def closest_names(texts: DataFrame, names: DataFrame, count: int = 3, cutoff: float = 0.6) -> DataFrame:
     """For each distinct `typed` text, the most similar distinct `folded` names; ties go to the greater name."""
-    # No more characters match than the shorter one has, which bounds the ratio of the two lengths.
-    stretch = double((2 - cutoff) / cutoff * (1 + 1e-9))
+    best = _best(_scored(candidate_pairs(texts, names, count, cutoff)), "similarity", count)
+    return best.where(f"similarity >= {double(cutoff)}")
+
+
+def candidate_pairs(texts: DataFrame, names: DataFrame, count: int = 3, cutoff: float = 0.6) -> DataFrame:
+    """Pairs (`typed`, `folded`) among which are each text's `count` most similar names that reach the cutoff."""
+    if not 0 < cutoff <= 1:
+        raise ValueError("The cutoff must be above 0 and at most 1")
+    # No more characters match than the shorter one has, which rules out pasted pages of text at once.
+    longest_text = (names.selectExpr("max(length(folded))").first()[0] or 0) * (2 - cutoff) / cutoff + _SLACK
+    postings = checkpoint(_grams(names, "folded"))
+    lists = postings.groupBy("gram").agg(*exprs("count(*) AS holders"))
+    rarer = "sum(places) OVER (PARTITION BY typed, width ORDER BY holders, gram) - places AS rarer_places"
+    grams = checkpoint(
+        attach_by(_grams(texts.where(f"length(typed) <= {int(longest_text)}"), "typed"), lists, ["gram"])
+        .selectExpr("*", rarer)
+        .where("holders > 0")
+    )
 
-    def band(length: str) -> str:
-        return f"int(log2(greatest({length}, 1)))"
+    def sharing(probes: DataFrame) -> DataFrame:
+        sides = Side(probes, "typed", ROWS_PER_TILE), Side(postings.drop("width", "places"), "folded", ROWS_PER_TILE)
+        return tiled_join(*sides, ["gram"])
+
+    likely = sharing(grams.where(f"width = {_LONGEST_GRAM} AND rarer_places <= 0.7 * length(typed)"))
+    likely = _best(likely.groupBy("typed", "folded").agg(*exprs(f"max({_ceiling()}) AS ceiling")), "ceiling", 2 * count)
+    bars = _best(_scored(likely), "similarity", count).where(f"suggestion_no = {int(count)}")
+    barred = grams.join(bars.select("typed", "similarity"), "typed", "left").selectExpr(
+        *grams.columns, f"greatest(similarity, {double(cutoff)}) - {double(_SLACK)} AS bar"
+    )
+    return sharing(checkpoint(_cheapest_probes(barred))).where(f"{_ceiling()} >= bar").select("typed", "folded").distinct()
 
-    reachable = f"sequence({band(f'ceil(length(typed) / {stretch})')}, {band(f'floor(length(typed) * {stretch})')})"
+
+def _grams(rows: DataFrame, text: str) -> DataFrame:
+    """Each distinct `gram` of each `width` in the padded text, the `places` it takes, and the text's letter masks."""
+    padded = f"concat(space(width - 1), {text}, space(width - 1))"
+    grams = f"transform(sequence(1, length({text}) + width - 1), place -> substr({padded}, place, width))"
+    masks = f"""aggregate(
+        transform(split({text}, ''), letter -> shiftleft(1L, ascii(letter))),
+        array_repeat(0L, {_LETTER_MASKS}),
+        (masks, bit) -> transform(masks, (mask, k) -> mask | if(k = 0, bit, masks[k - 1] & bit)))"""
     return (
-        tiled_apply(
-            Side(texts.selectExpr("typed", f"explode({reachable}) AS band"), "typed", TEXTS_PER_TILE),
-            Side(
-                names.where("folded != ''").selectExpr("folded", f"{band('length(folded)')} AS band"),
-                "folded",
-                NAMES_PER_TILE,
-            ),
-            ["band"],
-            partial(_best_in_tile, count=count, cutoff=cutoff),
-            "typed string, folded string, similarity double",
-        )
-        .selectExpr(
-            "*", "row_number() OVER (PARTITION BY typed ORDER BY similarity DESC, folded DESC) AS suggestion_no"
-        )
-        .where(f"suggestion_no <= {int(count)}")
+        rows.where(f"{text} != ''")
+        .selectExpr(text, f"{masks} AS masks")
+        .selectExpr("*", f"explode(sequence(1, {_LONGEST_GRAM})) AS width")
+        .selectExpr(text, *(f"masks[{k}] AS {text}_{k}" for k in range(_LETTER_MASKS)), "width", f"explode({grams}) AS gram")
+        .groupBy(text, *(f"{text}_{k}" for k in range(_LETTER_MASKS)), "width", "gram")
+        .agg(*exprs("count(*) AS places"))
     )
 
 
-def _best_in_tile(texts: pd.DataFrame, listed: pd.DataFrame, count: int, cutoff: float) -> pd.DataFrame:
-    names, lengths = listed["folded"].tolist(), listed["folded"].str.len().to_numpy()
-    code_points = np.array(names, dtype=f"U{lengths.max()}").view(np.uint32)
-    letters, alphabet = pd.factorize(code_points)
-    columns = np.ascontiguousarray(letters.reshape(len(names), -1).T)
-    letter_numbers = {chr(point): number for number, point in enumerate(alphabet)}
+def _cheapest_probes(grams: DataFrame) -> DataFrame:
+    """Of each text, the rarest grams of one width that no name at its `bar` can all lack, with the fewest holders.
 
-    found = []
-    for typed in texts["typed"]:
-        bounds = 2.0 * np.minimum(_subsequence_bound(typed, columns, letter_numbers), lengths) / (lengths + len(typed))
-        hopeful = np.flatnonzero(bounds >= cutoff)
-        matcher, best = SequenceMatcher(None, b=typed, autojunk=False), []
-        for i in hopeful[np.argsort(-bounds[hopeful])]:
-            if len(best) == count and bounds[i] < best[-1][0]:
-                break
-            matcher.set_seq1(names[i])
-            best = heapq.nlargest(count, [*best, (matcher.ratio(), names[i])])
-        found += [(typed, name, similarity) for similarity, name in best if similarity >= cutoff]
-    return pd.DataFrame(found, columns=["typed", "folded", "similarity"])
+    A name that leaves d letters of the text and i of its own unmatched spoils at most d * width + i * (width - 1)
+    grams, and reaches the bar only if d * (2 - bar) + i * bar <= 2 * length * (1 - bar). Single letters always suffice.
+    """
+    spoiled = "floor(2 * length(typed) * (1 - bar) * greatest(width / (2 - bar), (width - 1) / bar))"
+    return (
+        grams.where(f"{spoiled} < length(typed) + width - 1 AND rarer_places <= {spoiled}")
+        .selectExpr("*", "sum(holders) OVER (PARTITION BY typed, width) AS cost")
+        .selectExpr("*", "rank() OVER (PARTITION BY typed ORDER BY cost, width) AS choice")
+        .where("choice = 1")
+    )
 
 
-def _subsequence_bound(typed: str, columns: np.ndarray, letter_numbers: dict[str, int]) -> np.ndarray:
-    """At least the longest common subsequence of the text with each name, bit-parallel (Hyyrö, 2004).
+def _ceiling() -> str:
+    """The similarity if every letter that both sides hold were matched."""
+    masks = range(_LETTER_MASKS)
+    common = " + ".join(f"bit_count(typed_{k} & folded_{k})" for k in masks)
+    unmasked = (" - ".join([f"length({side})", *(f"bit_count({side}_{k})" for k in masks)]) for side in ("typed", "folded"))
+    return f"2 * ({common} + least({', '.join(unmasked)})) / (length(typed) + length(folded))"
 
-    It is exact for texts of one machine word; longer ones add up the results of their pieces.
-    """
-    total = np.zeros(columns.shape[1], dtype=int)
-    for start in range(0, len(typed), _WORD_BITS):
-        places = np.zeros(len(letter_numbers), dtype=np.uint64)
-        for place, letter in enumerate(typed[start : start + _WORD_BITS]):
-            if letter in letter_numbers:
-                places[letter_numbers[letter]] |= np.uint64(1 << place)
-        unmatched = ~np.zeros(columns.shape[1], dtype=np.uint64)
-        for column in columns:
-            hits = unmatched & places[column]
-            unmatched = (unmatched + hits) | (unmatched - hits)
-        total += np.bitwise_count(~unmatched)
-    return total
+
+def _best(pairs: DataFrame, score: str, count: int) -> DataFrame:
+    place = f"row_number() OVER (PARTITION BY typed ORDER BY {score} DESC, folded DESC) AS suggestion_no"
+    return pairs.selectExpr("typed", "folded", score, place).where(f"suggestion_no <= {int(count)}")
+
+
+def _scored(pairs: DataFrame) -> DataFrame:
+    @F.pandas_udf("double")
+    def ratio(names: pd.Series, texts: pd.Series) -> pd.Series:
+        return pd.Series([SequenceMatcher(None, *pair, autojunk=False).ratio() for pair in zip(names, texts)])
+
+    return pairs.repartition(work_partitions(pairs), "typed").withColumn("similarity", ratio("folded", "typed"))

@@ -4,9 +4,6 @@ from difflib import SequenceMatcher
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from courtcast.functions.text import WHITE_SPACE, casefold, strip
 from courtcast.operators import lookalikes, suggestions
@@ -59,18 +56,26 @@ def plain_best(typed: str, folded_names) -> list[tuple[float, str]]:
     return sorted(scores, reverse=True)[:3]
 
 
-@settings(deadline=None, max_examples=200, database=None, derandomize=True)
-@given(st.text("abß\0😀", min_size=1, max_size=150), st.sets(st.text("abß\0😀", min_size=1, max_size=150), min_size=1))
-def test_pruning_within_a_tile_loses_no_suggestion(typed, folded_names):
-    found = suggestions._best_in_tile(
-        pd.DataFrame({"typed": [typed]}), pd.DataFrame({"folded": list(folded_names)}), 3, 0.6
+def test_pruning_loses_no_suggestion_at_any_bar(spark):
+    random, letters = np.random.default_rng(1), [*"ab !ß😀\0cdefg"]
+
+    def variant(word: list[int]) -> str:
+        noise = random.uniform(0, 0.4)
+        pieces = ([n] if random.random() > noise else random.integers(12, size=random.integers(3)) for n in word)
+        return "".join(letters[n] for piece in pieces for n in piece)
+
+    stems = [random.integers(random.integers(2, 13), size=length).tolist() for length in [*range(1, 25), 150] * 3]
+    texts, listed = ({variant(stem) for stem in stems * copies} - {""} for copies in (4, 8))
+    result = suggestions.closest_names(
+        small_table(spark, zip(texts), "typed string"), small_table(spark, zip(listed), "folded string")
+    )
+    assert tuples(result) == sorted(
+        (text, name, score, no) for text in texts for no, (score, name) in enumerate(plain_best(text, listed), 1)
     )
-    assert list(zip(found["similarity"], found["folded"])) == plain_best(typed, folded_names)
 
 
 def test_suggestions_do_not_depend_on_tiling_or_length(spark, monkeypatch):
-    monkeypatch.setattr(suggestions, "TEXTS_PER_TILE", 7)
-    monkeypatch.setattr(suggestions, "NAMES_PER_TILE", 11)
+    monkeypatch.setattr(suggestions, "ROWS_PER_TILE", 7)
     random = np.random.default_rng(0)
     words = sorted({"".join(random.choice(list("abc"), length)) for length in [*range(1, 20), 70, 140, 260] * 8})
     texts, listed = [*words[::4], "xyz", "mnopqrs"], [*words[1::2], "xqyqzqq", "mps"]
