@@ -29,10 +29,10 @@ def run_setup_check(
 ) -> DataFrame:
     """Load the tables of a folder and summarize each: rows, seasons, and unknown or null team ids.
 
-    A missing folder, file or required column is an error. Unknown team ids are one only with `strict`.
-    The rankings are by far the longest table and are not touched unless asked for.
+    A missing folder, file or required column is an error, and so is a malformed record or value. Unknown team ids are
+    one only with `strict`. The rankings are by far the longest table and are not touched unless asked for.
     """
-    catalog = Catalog(spark, raw_dir)
+    catalog = Catalog(spark, raw_dir, check_all_values=True)
     names = (*CORE_TABLES, "rankings") if include_rankings else CORE_TABLES
     tables = dict(zip(names, catalog.tables(*names)))
     if strict:

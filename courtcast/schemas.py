@@ -43,10 +43,14 @@ GAME_COLUMNS = RESULT_COLUMNS | STAT_COLUMNS
 
 @dataclass(frozen=True)
 class TableSchema:
-    """The typed columns of a table. All but the optional ones must be present, in any order."""
+    """The typed columns of a table. All but the optional ones must be present, in any order.
+
+    `others` is the type that further columns of a CSV file are read as.
+    """
 
     types: dict[str, str]
     optional: tuple[str, ...] = ()
+    others: str = "string"
 
     @property
     def required(self) -> list[str]:
@@ -119,6 +123,7 @@ TABLES = {
         },
         optional=("training_rows", "target_column"),
     ),
+    "team_features": TableSchema({"season": "int", "team_id": "bigint"}, others="double"),
     "result_files": TableSchema(
         {"file_id": "bigint", "file_name": "string", "delivered_at": "timestamp", "csv_text": "string"}
     ),

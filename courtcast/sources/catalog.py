@@ -1,12 +1,13 @@
 """The input tables of a data folder."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.scaling.concurrent import run_each
-from courtcast.schemas import TABLES, require_columns
-from courtcast.sources.csv import read_csv, write_csv
+from courtcast.schemas import TABLES, TableSchema, require_columns
+from courtcast.sources.csv import line_number, read_csv, write_csv
 from courtcast.sources.files import Location
 
 CORE_TABLES = ("teams", "regular_games", "tourney_games", "tourney_entries", "seasons")
@@ -49,49 +50,87 @@ SINGLE_LEAGUE_COLUMNS = {
     "Region": "region_name",
 } | {side + stat: f"{side}_{stat}".lower() for side in "WL" for stat in SINGLE_LEAGUE_STATS}
 
-# What stands in for two columns that a single file of a single league has no need of.
-_IMPLIED_COLUMNS = {"line_no": "monotonically_increasing_id() + 1", "league_id": "1L"}
-
-
-def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+_TRAINING_TABLE = TableSchema(
+    {
+        "season": "int",
+        "day_num": "int",
+        "team_a_id": "bigint",
+        "team_a_name": "string",
+        "team_b_id": "bigint",
+        "team_b_name": "string",
+        "team_a_win": "int",
+    },
+    optional=("day_num", "team_a_id", "team_a_name", "team_b_id", "team_b_name"),
+    others="double",
+)
+
+
+def read_table(spark: SparkSession, path: str, name: str, *, check_all_values: bool = False) -> DataFrame:
     """Read input table `name` from a path: headed CSV if it ends in .csv, otherwise Parquet.
 
-    Hand-entered holdout results keep blanks and NA as text; in other CSV they mean "missing".
+    Hand-entered holdout results keep blanks and NA as text; in other CSV they mean "missing". Without `league_id` a
+    table is one league, and without `line_no` its rows count in the order of the files' names.
     """
     schema = TABLES[name]
+    options = {"rename": lambda column: SINGLE_LEAGUE_COLUMNS.get(column, column), "check_all_values": check_all_values}
     if not str(path).rstrip("/").endswith(".csv"):
-        if not Location(spark, path).exists():
-            raise FileNotFoundError(f"Input not found: {path}")
-        table = spark.read.parquet(str(path))
-        require_columns(table, schema.required, str(path))
+        table = _read_parquet(spark, path, schema)
     elif name == "holdout_games":
-        table = read_csv(spark, path, schema, aliases=SINGLE_LEAGUE_COLUMNS, text_nulls=()).fillna("")
+        table = read_csv(spark, path, schema, text_nulls=(), **options).fillna("")
     else:
-        table = read_csv(spark, path, schema, aliases=SINGLE_LEAGUE_COLUMNS)
-    implied = [
-        f"{value} AS {column}"
-        for column, value in _IMPLIED_COLUMNS.items()
-        if column in schema.optional and column not in table.columns
-    ]
-    return table.selectExpr("*", *implied) if implied else table
+        table = read_csv(spark, path, schema, **options)
+    if "league_id" in schema.optional and "league_id" not in table.columns:
+        return table.selectExpr("*", "1L AS league_id")
+    return table
+
+
+def read_training_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read matchups that were made elsewhere: `season`, `team_a_win` and `diff_` columns, as CSV or Parquet.
+
+    A CSV header may spell them in capitalized words instead, such as TeamAWin and Diff_WinPct.
+    """
+    if not str(path).rstrip("/").endswith(".csv"):
+        return _read_parquet(spark, path, _TRAINING_TABLE)
+    word_start = re.compile(r"(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z]|ID\Z)")
+    return read_csv(spark, path, _TRAINING_TABLE, rename=lambda column: word_start.sub("_", column).lower())
+
+
+def _read_parquet(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame:
+    location = Location(spark, path)
+    if not location.exists():
+        raise FileNotFoundError(f"Input not found: {path}")
+    table = spark.read.parquet(str(path))
+    require_columns(table, schema.required, str(path))
+    if "line_no" in schema.optional and "line_no" not in table.columns:
+        return table.selectExpr("*", f"{line_number(location, '_metadata.row_index')} AS line_no")
+    return table
 
 
 class Catalog:
     """A folder that holds each table as NAME.parquet or NAME.csv, either a file or a folder of files.
 
-    `catalog["teams"]` opens a table and checks its columns. Tables nobody asks for are never touched.
+    `catalog["teams"]` opens a table and checks its columns. Tables nobody asks for are never touched. With
+    `check_all_values`, a malformed value in a CSV file fails even the jobs that do not use its column.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, *, check_all_values: bool = False):
         self.spark = spark
+        self._check_all_values = check_all_values
         self._folder = Location(spark, folder)
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = read_table(self.spark, self._find(name), name)
+            self._opened[name] = read_table(self.spark, self._find(name), name, check_all_values=self._check_all_values)
         return self._opened[name]
 
+    def __contains__(self, name: str) -> bool:
+        return any((self._folder / file_name).exists() for file_name in _file_names(name))
+
+    def version(self, name: str) -> list[int] | None:
+        """Something that changes whenever the table's files do; None if the folder lacks it."""
+        return Location(self.spark, self._find(name)).version() if name in self else None
+
     def tables(self, *names: str) -> list[DataFrame]:
         """Open several tables side by side."""
         return run_each(self.spark, self.__getitem__, names)
@@ -106,9 +145,7 @@ class Catalog:
         run_each(self.spark, lambda name: write_csv(self[name], f"{folder}/{name}.csv"), names)
 
     def _find(self, name: str) -> str:
-        file_names = [f"{name}.parquet", f"{name}.csv"]
-        if name in SINGLE_LEAGUE_FILES:
-            file_names.append(SINGLE_LEAGUE_FILES[name])
+        file_names = _file_names(name)
         for file_name in file_names:
             if (self._folder / file_name).exists():
                 return str(self._folder / file_name)
@@ -117,6 +154,10 @@ class Catalog:
         raise FileNotFoundError(f"{self._folder} holds no {' or '.join(file_names)}")
 
 
+def _file_names(name: str) -> list[str]:
+    return [f"{name}.parquet", f"{name}.csv", *([SINGLE_LEAGUE_FILES[name]] if name in SINGLE_LEAGUE_FILES else [])]
+
+
 def open_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """The named tables of a data folder, in that order."""
     return Catalog(spark, folder).tables(*names)

@@ -1,15 +1,17 @@
-"""Headed CSV: writing it without changing a value, and reading it by column name."""
+"""Headed CSV: writing it without changing a value, and reading it by column name without losing a row."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtcast.functions.csv_lines import NULL_TOKENS
-from courtcast.functions.sql import quoted, string
+from courtcast.functions.sql import exprs, quoted, string
 from courtcast.schemas import TableSchema, require_columns
 from courtcast.sources.files import Location
 
-# A file whose text may hold line breaks cannot be split, so files are kept to the size of one task.
+# A file whose text holds line breaks cannot be split, so files are kept to the size of one task.
 ROWS_PER_FILE = 1_000_000
 
 WRITE_OPTIONS = {
@@ -24,10 +26,19 @@ READ_OPTIONS = {
     "header": True,
     "escape": '"',
     "multiLine": True,
-    # With a noncharacter as the null marker, an empty field is null while "" stays the empty text.
-    "nullValue": chr(0xFFFF),
+    # With noncharacters as the null marker, an empty field is null while "" stays the empty text.
+    "nullValue": "￿null￾",
+    # A record with too few or too many fields is an error, which Spark sees only if it keeps all fields.
+    "mode": "FAILFAST",
+    "columnPruning": False,
 }
 
+_FILE = "_metadata.file_name"
+# A line in which every quoted field ends. A quote inside an unquoted field is an ordinary character.
+_WHOLE_RECORD = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)(?:,|\z))++\z'
+# Spark numbers the rows of one task below this.
+_ROWS_PER_TASK = 2**33
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of headed CSV files."""
@@ -39,30 +50,87 @@ def read_csv(
     path: str,
     schema: TableSchema,
     *,
-    aliases: Mapping[str, str] | None = None,
+    rename: Callable[[str], str] = str,
     text_nulls: Sequence[str] = NULL_TOKENS,
+    check_all_values: bool = False,
 ) -> DataFrame:
     """Read a headed file, or a folder of them, binding columns by name.
 
-    Spark binds an explicit schema by position, so fields are read as text and cast afterwards. Extra
-    columns stay, as text. `aliases` maps other spellings in the header to the schema's names, and
-    `text_nulls` are the values of text columns that mean "missing". A malformed number fails the read.
+    Spark binds an explicit schema by position, so fields are read as text and cast afterwards; a whole number may be
+    written as 70.0. Extra columns stay. `rename` maps other spellings in the header to the schema's names,
+    and `text_nulls` are the values of text columns that mean "missing". An optional `line_no` that the files lack
+    follows the files' names and then the place within a file.
+
+    Large files are read by many tasks, except those with line breaks inside quotes. Broken quoting, a wrong number of
+    fields or a malformed value fails the read and names the file. Values are converted only in the columns that a job
+    uses, unless `check_all_values` is set.
     """
-    if not Location(spark, path).exists():
+    location = Location(spark, path)
+    if not location.exists():
         raise FileNotFoundError(f"Input not found: {path}")
-    # In a folder, a part whose header differs from the others is an error instead of being bound by position.
-    raw = spark.read.options(**READ_OPTIONS).csv(str(path), enforceSchema=Location(spark, path).is_file())
-    if aliases:
-        raw = raw.toDF(*(name if aliases.get(name) in raw.columns else aliases.get(name, name) for name in raw.columns))
-    require_columns(raw, schema.required, str(path))
-
-    def typed(name: str, kind: str) -> str:
-        tokens = text_nulls if kind == "string" else NULL_TOKENS
-        if not tokens:
-            return name
-        return f"cast(if({name} IN ({', '.join(map(string, tokens))}), NULL, {name}) AS {kind}) AS {name}"
-
-    return raw.selectExpr(
-        *(typed(name, kind) for name, kind in schema.types.items() if name in raw.columns),
-        *(quoted(name) for name in raw.columns if name not in schema.types),
+
+    def scan(whole_files: bool) -> DataFrame:
+        # In a folder, a part whose header differs from the others is an error instead of being bound by position.
+        return spark.read.options(**READ_OPTIONS).csv(
+            str(path), multiLine=whole_files, enforceSchema=location.is_file(), unescapedQuoteHandling="RAISE_ERROR"
+        )
+
+    unsplittable = _files_with_quoted_line_breaks(spark, str(path))
+    header = scan(whole_files=bool(unsplittable) or "line_no" in schema.optional)
+    sources = {name if rename(name) in header.columns else rename(name): quoted(name) for name in header.columns}
+    columns = {name: _converted(sources[name], kind, text_nulls) for name, kind in schema.types.items() if name in sources}
+    # Unlike a test for null, which Spark could answer early, a sum needs every one of its terms.
+    checked = " + ".join(f"int({value} IS NULL)" for value in columns.values()) + " >= 0"
+    columns |= {name: _converted(sources[name], schema.others, ()) for name in sources if name not in schema.types}
+    if "line_no" in schema.optional and "line_no" not in columns:
+        columns["line_no"] = line_number(location, f"monotonically_increasing_id() % {_ROWS_PER_TASK}L")
+
+    def typed(raw: DataFrame) -> DataFrame:
+        return raw.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in columns.items()))
+
+    require_columns(typed(header), schema.required, str(path))
+    parts = [header]
+    if unsplittable and "line_no" not in schema.optional:
+        parts = [header.where(F.col(_FILE).isin(unsplittable)), scan(False).where(~F.col(_FILE).isin(unsplittable))]
+    return reduce(DataFrame.union, (typed(part.where(checked) if check_all_values else part) for part in parts))
+
+
+def line_number(location: Location, place: str) -> str:
+    """An expression, from 1 and with gaps, that rises with the name of a row's file and then with its `place` there."""
+    if location.is_file():
+        return f"{place} + 1"
+    names, own = ", ".join(map(string, location.children())), f"url_decode(replace({_FILE}, '+', '%2B'))"
+    return f"(array_position(array({names}), {own}) - 1) * {_ROWS_PER_TASK}L + {place} + 1"
+
+
+def _files_with_quoted_line_breaks(spark: SparkSession, path: str) -> list[str]:
+    """The files in which a line is not always a record. One whose quoting is broken is an error."""
+
+    def is_record(before: str = "", after: str = "") -> str:
+        return f"concat('{before}', value, '{after}') RLIKE r'{_WHOLE_RECORD}'"
+
+    # A line of a longer record would be a record if the quoted fields that run over its ends were closed.
+    is_part = " OR ".join(is_record(before, after) for before in ("", '"') for after in ("", '"'))
+    quotes = """sum(length(value) - length(replace(value, '"')))"""
+    files = (
+        spark.read.text(path)
+        .where(F.col("value").contains('"'))
+        .groupBy(_FILE)
+        .agg(*exprs(f"bool_and({is_record()}) AS splittable", f"bool_and({is_part}) AND {quotes} % 2 = 0 AS sound"))
+        .where("NOT splittable")
+        .collect()
     )
+    if broken := sorted(file.file_name for file in files if not file.sound):
+        raise ValueError(f"{path} has an unclosed or misplaced quote in {', '.join(broken)}")
+    return [file.file_name for file in files]
+
+
+def _converted(field: str, kind: str, text_nulls: Sequence[str]) -> str:
+    value, null_tokens = field, text_nulls if kind == "string" else NULL_TOKENS
+    if kind in ("int", "bigint"):
+        value = rf"if(contains({field}, '.'), regexp_replace({field}, r'\.0*\z', ''), {field})"
+    if kind != "string":
+        complaint = f"concat({_FILE}, {string(f' has no {kind} in column {field}: ')}, {field})"
+        value = f"coalesce(try_cast({value} AS {kind}), raise_error({complaint}))"
+    missing = " OR ".join([f"{field} IS NULL", *(f"{field} = {string(token)}" for token in null_tokens)])
+    return f"if({missing}, NULL, {value})"

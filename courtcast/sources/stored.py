@@ -47,20 +47,21 @@ class StoredTable:
             return None
         return sorted(row[0] for row in rows.selectExpr(self._partition_by).distinct().collect())
 
+    def contents(self, partitions: Collection[int] | None = None) -> dict[str, int | None]:
+        """The table's current folders, oldest first, with their partitions. Every write makes folders of new names."""
+        folders = (self._version() or {"folders": {}})["folders"]
+        return {name: part for name, part in folders.items() if partitions is None or part in partitions}
+
     def folders(self, partitions: Collection[int] | None = None) -> list[str]:
         """Where the table's current files lie."""
-        return self._paths(self._required_version(), partitions)
+        return [str(self._folder(name)) for name in self.contents(partitions)]
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        version = self._required_version()
-        reader = self.spark.read.schema(StructType.fromJson(version["schema"])).format(self._format)
-        if self._format == "csv":
-            reader = reader.options(**csv.READ_OPTIONS)
-        return reader.load(self._paths(version, partitions))
+        return self._read(self.contents(partitions))
 
     def replace(self, rows: DataFrame, partitions: Collection[int] | None = None, batch_id: int = -1) -> None:
         """Put the rows in place of the whole table, or of the given partitions, in which they must all lie."""
-        self._commit(rows, partitions, batch_id)
+        self._commit(rows, self.contents(partitions), batch_id)
 
     def append(self, rows: DataFrame, batch_id: int = -1) -> None:
         self._commit(rows, (), batch_id)
@@ -78,10 +79,19 @@ class StoredTable:
                 folder.remove()
         self._written = [folder for folder in self._written if folder.name in in_use]
 
-    def _commit(self, rows: DataFrame, replaced: Collection[int] | None, batch_id: int) -> None:
+    def _read(self, names: Collection[str]) -> DataFrame:
+        version = self._version()
+        if version is None:
+            raise FileNotFoundError(f"No finished table at {self._root}")
+        reader = self.spark.read.schema(StructType.fromJson(version["schema"])).format(self._format)
+        if self._format == "csv":
+            reader = reader.options(**csv.READ_OPTIONS)
+        return reader.load([str(self._folder(name)) for name in names])
+
+    def _commit(self, rows: DataFrame, replaced: Collection[str], batch_id: int) -> None:
         before = self._version() or {"number": 0, "batch_id": -1, "folders": {}}
         number = before["number"] + 1
-        kept = {} if replaced is None else {f: part for f, part in before["folders"].items() if part not in replaced}
+        kept = {name: part for name, part in before["folders"].items() if name not in replaced}
         version = {
             "number": number,
             "batch_id": max(batch_id, before["batch_id"]),
@@ -117,15 +127,8 @@ class StoredTable:
     def _version_file(self, number: int) -> Location:
         return self._root / f"_versions/{number:012d}.json"
 
-    def _required_version(self) -> dict:
-        version = self._version()
-        if version is None:
-            raise FileNotFoundError(f"No finished table at {self._root}")
-        return version
-
-    def _paths(self, version: dict, partitions: Collection[int] | None) -> list[str]:
-        wanted = [name for name, part in version["folders"].items() if partitions is None or part in partitions]
-        return [str(self._root / name) for name in wanted]
+    def _folder(self, name: str) -> Location:
+        return self._root / name
 
     def _writes_in_use(self) -> set[str]:
-        return {name.partition("/")[0] for name in (self._version() or {"folders": {}})["folders"]}
+        return {name.partition("/")[0] for name in self.contents()}

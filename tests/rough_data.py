@@ -26,7 +26,7 @@ FILLED = {
 
 
 def write_rough_copy(source: Path, target: Path) -> None:
-    originals = {name: pq.read_table(source / f"{name}.parquet") for name in TABLES}
+    originals = {name: pq.read_table(source / f"{name}.parquet") for name in TABLES if name != "team_features"}
     tables = {name: table.to_pylist() for name, table in originals.items()}
     for name, filled in FILLED.items():
         tables[name] = [_with_nulls(row, filled) for row in tables[name]]

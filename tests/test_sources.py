@@ -1,8 +1,10 @@
 """Reading input folders and storing outputs."""
 
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 
 from courtcast.plans.loading import run_setup_check
@@ -10,6 +12,7 @@ from courtcast.schemas import TableSchema
 from courtcast.sources.catalog import Catalog, read_table
 from courtcast.sources.csv import read_csv
 from courtcast.sources.local import small_table
+from courtcast.sources.published import PublishedTable
 from courtcast.sources.stored import StoredTable
 from courtcast.sources.workspace import scratch_folder, shared_folder
 from tests.builders import tuples
@@ -65,6 +68,53 @@ def test_csv_mistakes_are_loud(spark, tmp_path):
         read_csv(spark, str(parts), SCORES).collect()
 
 
+@pytest.mark.parametrize("line", ['2026,"a,7', '2026,a,"7', "2026,a", "2026,a,7,8", '2026,"a"b,7', "2026,a,7.5"])
+def test_a_malformed_line_fails_the_read_and_names_its_file(spark, tmp_path, line):
+    path = tmp_path / "scores.csv"
+    path.write_text("\n".join(["season,name,score", line, *["2026,fine,70"] * 1_000]))
+    with pytest.raises(Exception, match="scores.csv"):
+        read_csv(spark, str(path), SCORES, check_all_values=True).count()
+
+
+def test_whole_numbers_may_be_written_as_decimals(spark, tmp_path):
+    path = tmp_path / "scores.csv"
+    path.write_text('season,name,score\n2026.0,1.0,70.00\n2026,5" tall,\n')
+    assert tuples(read_csv(spark, str(path), SCORES)) == [(2026, "1.0", 70), (2026, '5" tall', None)]
+
+
+def test_large_files_are_split_unless_their_text_holds_line_breaks(spark, tmp_path):
+    folder = tmp_path / "scores.csv"
+    folder.mkdir()
+    (folder / "plain.csv").write_text("season,name,score\n" + '2026,"a,b",70\n' * 5_000)
+    (folder / "with breaks.csv").write_text("season,name,score\n" + '2025,"a\n2025,b,1\n",70\n' * 5_000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
+    try:
+        rows = read_csv(spark, str(folder), SCORES).selectExpr("name", "spark_partition_id() AS task").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert Counter(name for name, _ in rows) == {"a,b": 5_000, "a\n2025,b,1\n": 5_000}
+    assert Counter(name for name, _ in set(rows)) == {"a,b": 4, "a\n2025,b,1\n": 1}
+
+
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_lines_follow_the_names_of_the_parts_and_not_their_sizes(spark, tmp_path, file_format):
+    folder = tmp_path / f"teams.{file_format}"
+    folder.mkdir()
+    names = [f"name {number}" for number in range(500)]
+    for part, own in (("part 0", names[:2]), ("part 1+", names[2:])):
+        teams = pd.DataFrame({"team_id": 1, "team_name": own, "first_d1_season": 1990, "last_d1_season": 2026})
+        getattr(teams, f"to_{file_format}")(folder / f"{part}.{file_format}", index=False)
+    lines = dict(tuples(read_table(spark, str(folder), "teams"), "line_no", "team_name"))
+    assert list(lines.values()) == names and min(lines) > 0
+
+
+def test_setup_check_fails_on_letters_in_a_column_that_it_does_not_use(spark, league_dir):
+    games = Path(league_dir, "MRegularSeasonDetailedResults.csv")
+    games.write_text(games.read_text() + "2026,5,1,abc,2,60,H,0,9\n")
+    with pytest.raises(Exception, match="Results.csv has no int in column `WScore`: abc"):
+        run_setup_check(spark, league_dir).collect()
+
+
 def test_holdout_csv_keeps_blanks_and_na_as_text(spark, tmp_path):
     path = tmp_path / "results.csv"
     path.write_text(
@@ -98,7 +148,8 @@ def test_setup_check_names_what_is_wrong(spark, league_dir):
 @pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
 def test_stored_values_come_back_unchanged(spark, tmp_path, file_format):
     texts = [
-        None, "", "NA", " padded ", 'a,"b"', '""', "back\\", "#hash", "two\nlines", "dos\r\nlines", "lone\rreturn", "ß😀"
+        None, "", "NA", " padded ", 'a,"b"', '""', "back\\", "#hash", "two\nlines", "dos\r\nlines", "lone\rreturn",
+        "ß😀", "\uffff",
     ]
     rows = small_table(
         spark, [(text, 2**62 + i, 1 / (i + 3)) for i, text in enumerate(texts)], "text string, id bigint, x double"
@@ -135,6 +186,19 @@ def test_failed_write_leaves_the_table_as_it_was_and_only_own_folders_are_remove
     assert len(stored.unused_folders()) == 2 and stored.read().count() == 4
 
 
+def test_published_files_keep_their_path_and_a_failed_write_does_not_count(spark, tmp_path):
+    def published():
+        return PublishedTable(spark, f"{tmp_path}/numbers", "csv")
+
+    for count in (1, 3):
+        published().replace(spark.range(count))
+        assert spark.read.csv(f"{tmp_path}/numbers/current", header=True).count() == count
+        with failing_write("numbers"):
+            published().replace(spark.range(count + 1))
+        assert published().read().count() == count
+    assert len(published().unused_folders()) == 2
+
+
 def test_scratch_space_lies_in_the_shared_folder_and_a_cluster_must_name_one(spark):
     assert Path(scratch_folder(spark, "test")).parent == Path(spark.conf.get("spark.checkpoint.dir"))
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
