@@ -86,8 +86,8 @@ def stream_request_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_online_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per season, how well a continuously updated model predicted each game before learning from it."""
-    return _backfilled(spark, data_dir, "online_model").season_metrics()
+    """Each game's win probability under a continuously updated model that has seen only earlier days."""
+    return _backfilled(spark, data_dir, "online_model").predictions.read()
 
 
 STANDINGS_SQL = f"""

@@ -1,7 +1,7 @@
-"""What all stream jobs share: reading a landing folder, and folding each batch into a stored table."""
+"""What all stream jobs share: following a landing folder from where the last run stopped."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from courtcast.schemas import TABLES
 from courtcast.sources.files import Location
-from courtcast.sources.stored import StoredTable
 from courtcast.sources.workspace import scratch_folder
 
 # A backlog is worked off in batches of at most this many files.
@@ -66,22 +65,6 @@ class StreamJob(ABC):
             self.process(history, 0)
 
 
-def fold_into(table: StoredTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
-    """Upsert: replace the partitions that `rows` fall in by `combine` of those rows and the stored ones."""
-    if table.has_batch(batch_id):
-        return
-    table.remove_own_unused()
-    partitions = table.partitions_of(rows)
-    if table.exists():
-        rows = rows.unionByName(table.read(partitions).select(rows.columns))
-    table.replace(combine(rows), partitions, batch_id)
-
-
-def append_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
-    if not table.has_batch(batch_id):
-        table.append(rows, batch_id)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch's rows for the writes that share them. If an executor is lost, they are recomputed."""

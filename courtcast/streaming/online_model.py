@@ -16,12 +16,14 @@ from courtcast.functions.games import PAIR, TEAM_A_WIN, TWO_TEAMS, WINNER_AT_HOM
 from courtcast.functions.metrics import logistic, mean_scores
 from courtcast.functions.sql import exprs
 from courtcast.operators.form import EARLIER_DAYS, TEAM_DAY, team_days
+from courtcast.operators.team_games import known_sides
 from courtcast.scaling.concurrent import run_together
 from courtcast.scaling.lookup import WINNER_AND_LOSER, attach
 from courtcast.schemas import SCORE_COLUMNS, TEAM_SEASON
 from courtcast.sources.local import small_table
 from courtcast.sources.stored import StoredTable
-from courtcast.streaming.base import StreamJob, append_once, cached
+from courtcast.streaming.base import StreamJob, cached
+from courtcast.streaming.tables import StreamTable
 
 FEATURES = ("record", "margin", "home")
 # A team's form is pulled toward the average as if it had played this many more even games.
@@ -30,6 +32,13 @@ FORM_PRIOR_GAMES = 4
 MODEL_PRIOR_GAMES = 20
 
 _TOTALS = ("games", "wins", "margin_games", "margin")
+_LESSON = "season int, day_num int, sums array<double>"
+# A batch of no more teams than this names them to the scan, which then skips the pages of all others.
+_LISTED_TEAMS = 1_000
+
+
+def _by_team(days: DataFrame) -> DataFrame:
+    return days.sortWithinPartitions(TEAM_SEASON)
 
 
 class OnlineWinModel(StreamJob):
@@ -40,8 +49,8 @@ class OnlineWinModel(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.predictions = StoredTable(spark, f"{folder}/predictions")
-        self.team_days = StoredTable(spark, f"{folder}/team_days", partition_by="season")
+        self.predictions = StreamTable(spark, f"{folder}/predictions")
+        self.team_days = StreamTable(spark, f"{folder}/team_days", "season", _by_team)
         self.lessons = StoredTable(spark, f"{folder}/lessons")
 
     def season_metrics(self) -> DataFrame:
@@ -53,29 +62,34 @@ class OnlineWinModel(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        # The lessons are stored last, so until then they are those of earlier batches alone.
+        if self.lessons.has_batch(batch_id):
+            return
         games = batch.where(TWO_TEAMS)
         new_days = team_days(games).selectExpr(*TEAM_DAY, *_TOTALS, f"{batch_id}L AS batch_id")
         with cached(self._winner_edges(games, new_days, batch_id)) as edges:
             sums = ["1D", *FEATURES, *(f"{x} * {y}" for x, y in product(FEATURES, repeat=2))]
-            learned = edges.groupBy("season", "day_num").agg(
-                *exprs(f"array({', '.join(f'sum({term})' for term in sums)}) AS sums", f"{batch_id}L AS batch_id")
-            )
-            # One row per day of the calendar, however many games are played.
-            new_lessons = learned.collect()
-            old_lessons = self.lessons.read().where(f"batch_id < {batch_id}").collect() if self.lessons.exists() else []
-            lessons = small_table(self.spark, new_lessons, learned.schema.toDDL())
+            learned = edges.groupBy("season", "day_num").agg(*exprs(f"array({', '.join(f'sum({x})' for x in sums)})"))
+            # One row per day of the calendar, however many games and batches there are.
+            lessons = defaultdict(float)
+            for season, day_num, own in (learned.union(self.lessons.read()) if self.lessons.exists() else learned).collect():
+                lessons[season, day_num] += np.array(own)
             run_together(
                 self.spark,
-                lambda: append_once(self.predictions, self._predict(edges, [*old_lessons, *new_lessons]), batch_id),
-                lambda: append_once(self.lessons, lessons.coalesce(1), batch_id),
-                lambda: append_once(self.team_days, new_days, batch_id),
+                lambda: self.predictions.add_batch(self._predict(edges, lessons), batch_id),
+                lambda: self.team_days.add_batch(new_days, batch_id),
             )
+        rows = [(*day, own) for day, own in lessons.items()]
+        self.lessons.replace(small_table(self.spark, rows, _LESSON).coalesce(1), batch_id=batch_id)
 
     def _winner_edges(self, games: DataFrame, new_days: DataFrame, batch_id: int) -> DataFrame:
         """Each game with the winner's lead over the loser in each feature, as things stood that morning."""
         days = new_days
         if self.team_days.exists():
             stored = self.team_days.read(self.team_days.partitions_of(games)).where(f"batch_id < {batch_id}")
+            teams = [row.team_id for row in known_sides(games).select("team_id").distinct().take(_LISTED_TEAMS + 1)]
+            if len(teams) <= _LISTED_TEAMS:
+                stored = stored.where(stored.team_id.isin(teams))
             days = days.unionByName(stored.join(new_days, TEAM_SEASON, "left_semi"))
         earlier = {name: f"coalesce(sum({name}) {EARLIER_DAYS}, 0)" for name in _TOTALS}
         form = (
@@ -93,14 +107,11 @@ class OnlineWinModel(StreamJob):
             *played.columns, "w_record - l_record AS record", "w_margin - l_margin AS margin"
         )
 
-    def _predict(self, edges: DataFrame, lessons: list) -> DataFrame:
-        by_day = defaultdict(float)
-        for lesson in lessons:
-            by_day[lesson.season, lesson.day_num] += np.array(lesson.sums)
+    def _predict(self, edges: DataFrame, lessons: dict[tuple[int, int], np.ndarray]) -> DataFrame:
         known, mornings = np.zeros(1 + len(FEATURES) + len(FEATURES) ** 2), []
-        for day in sorted(by_day):
+        for day in sorted(lessons):
             mornings.append((*day, int(known[0]), discriminant_weights(known)))
-            known = known + by_day[day]
+            known = known + lessons[day]
         weights = small_table(
             self.spark, mornings, "season int, day_num int, games_learned bigint, weights array<double>"
         )

@@ -8,9 +8,9 @@ from courtcast.operators.prediction import answer_with_lookups, team_profiles
 from courtcast.operators.teams import resolve_teams, team_index
 from courtcast.scaling.concurrent import run_together
 from courtcast.schemas import CURRENT_SEASON
-from courtcast.sources.stored import StoredTable
 from courtcast.sources.workspace import checkpoint
-from courtcast.streaming.base import StreamJob, append_once, fold_into
+from courtcast.streaming.base import StreamJob
+from courtcast.streaming.tables import StreamTable
 
 # Counting seconds from the epoch gives UTC hours and days, whatever the session's time zone.
 _HOUR = 3_600
@@ -18,7 +18,7 @@ _DAY = 24 * _HOUR
 _REQUEST_DAY = f"floor(unix_seconds(requested_at) / {_DAY})"
 
 
-def _unseen(batch: DataFrame, handled: StoredTable) -> DataFrame:
+def _unseen(batch: DataFrame, handled: StreamTable) -> DataFrame:
     """The batch's requests that were not handled before. Copies carry the same time, so only their days are read."""
     requests = batch.distinct()
     if not handled.exists():
@@ -41,7 +41,7 @@ class AnswerStream(StreamJob):
         default_season: int = CURRENT_SEASON,
     ):
         super().__init__(spark, folder)
-        self.answers = StoredTable(spark, f"{folder}/answers", partition_by=_REQUEST_DAY)
+        self.answers = StreamTable(spark, f"{folder}/answers", partition_by=_REQUEST_DAY)
         self._model, self._default_season = model, default_season
         self._index, self._profiles = run_together(
             spark, lambda: checkpoint(team_index(teams)), lambda: team_profiles(team_seasons, model)
@@ -51,7 +51,7 @@ class AnswerStream(StreamJob):
         answers = answer_with_lookups(
             _unseen(batch, self.answers), self._index, self._profiles, self._model, self._default_season
         )
-        append_once(self.answers, answers.drop("team_a_name", "team_b_name", "team_b_probability"), batch_id)
+        self.answers.add_batch(answers.drop("team_a_name", "team_b_name", "team_b_probability"), batch_id)
 
 
 class VolumeStream(StreamJob):
@@ -61,8 +61,8 @@ class VolumeStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, teams: DataFrame):
         super().__init__(spark, folder)
-        self.hours = StoredTable(spark, f"{folder}/hours")
-        self._counted = StoredTable(spark, f"{folder}/counted_requests", partition_by=_REQUEST_DAY)
+        self.hours = StreamTable(spark, f"{folder}/hours", combine=self._add_up)
+        self._counted = StreamTable(spark, f"{folder}/counted_requests", partition_by=_REQUEST_DAY)
         self._index = checkpoint(team_index(teams).drop("name"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -74,12 +74,12 @@ class VolumeStream(StreamJob):
             "int(a_id IS NULL OR b_id IS NULL) AS unresolved",
             f"{batch_id}L AS batch_id",
         )
-        append_once(self._counted, judged, batch_id)
+        self._counted.add_batch(judged, batch_id)
         # Counting what was stored for this batch gives the same hours if the job stops between the two writes.
         stored = self._counted.read(self._counted.partitions_of(batch)).where(f"batch_id = {batch_id}")
         hour_start = f"timestamp_seconds(floor(unix_seconds(requested_at) / {_HOUR}) * {_HOUR})"
         rows = stored.selectExpr(f"{hour_start} AS hour_start", "1 AS requests", "default_season", "unresolved")
-        fold_into(self.hours, rows, self._add_up, batch_id)
+        self.hours.add_batch(rows, batch_id)
 
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:

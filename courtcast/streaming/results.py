@@ -9,8 +9,8 @@ from courtcast.operators.rankings import RANKED_TEAM, latest_rank
 from courtcast.operators.team_games import known_sides
 from courtcast.scaling.concurrent import run_together
 from courtcast.schemas import SCORE_COLUMNS, TEAM_SEASON
-from courtcast.sources.stored import StoredTable
-from courtcast.streaming.base import StreamJob, append_once, cached, fold_into
+from courtcast.streaming.base import StreamJob, cached
+from courtcast.streaming.tables import StreamTable
 
 
 class DeliveryStream(StreamJob):
@@ -20,18 +20,18 @@ class DeliveryStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.games = StoredTable(spark, f"{folder}/games")
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine")
-        self.ledger = StoredTable(spark, f"{folder}/ledger")
+        self.games = StreamTable(spark, f"{folder}/games")
+        self.quarantine = StreamTable(spark, f"{folder}/quarantine")
+        self.ledger = StreamTable(spark, f"{folder}/ledger")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(deliveries.parse_files(batch)) as parsed:
             run_together(
                 self.spark,
-                lambda: append_once(self.games, deliveries.accepted_games(parsed), batch_id),
-                lambda: append_once(self.quarantine, deliveries.rejects(parsed), batch_id),
+                lambda: self.games.add_batch(deliveries.accepted_games(parsed), batch_id),
+                lambda: self.quarantine.add_batch(deliveries.rejects(parsed), batch_id),
             )
-            append_once(self.ledger, deliveries.ledger_entries(parsed), batch_id)
+            self.ledger.add_batch(deliveries.ledger_entries(parsed), batch_id)
 
 
 class StandingsStream(StreamJob):
@@ -45,7 +45,7 @@ class StandingsStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = StoredTable(spark, f"{folder}/standings", partition_by="season")
+        self.table = StreamTable(spark, f"{folder}/standings", "season", self._add_up)
 
     def standings(self) -> DataFrame:
         return self.table.read().drop(*self._SUMS)
@@ -66,7 +66,7 @@ class StandingsStream(StreamJob):
             "field_goals_made AS made",
             "field_goals_attempted AS attempted",
         )
-        fold_into(self.table, rows, self._add_up, batch_id)
+        self.table.add_batch(rows, batch_id)
 
     def _add_up(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(TEAM_SEASON).agg(
@@ -92,13 +92,13 @@ class RulingStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.rulings = StoredTable(spark, f"{folder}/rulings", partition_by="season")
+        self.rulings = StreamTable(spark, f"{folder}/rulings", "season", corrections.latest_per_game)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rows = corrections.counting_corrections(batch).selectExpr(
             *GAME_KEY, "correction_id", "issued_at", "change_kind = 'void' AS voided", *corrections.OUTCOME
         )
-        fold_into(self.rulings, rows, corrections.latest_per_game, batch_id)
+        self.rulings.add_batch(rows, batch_id)
 
 
 class RankStream(StreamJob):
@@ -108,7 +108,7 @@ class RankStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.ranks = StoredTable(spark, f"{folder}/ranks", partition_by="season")
+        self.ranks = StreamTable(spark, f"{folder}/ranks", "season", self._extremes)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.where("ordinal_rank IS NOT NULL").selectExpr(
@@ -116,7 +116,7 @@ class RankStream(StreamJob):
             "ranking_day_num AS latest_day",
             *(f"ordinal_rank AS {kind}_rank" for kind in ("latest", "best", "worst")),
         )
-        fold_into(self.ranks, rows, self._extremes, batch_id)
+        self.ranks.add_batch(rows, batch_id)
 
     @staticmethod
     def _extremes(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,9 @@ import pytest
 from courtcast.plans import streams
 from courtcast.plans.deliveries import ingest_result_files
 from courtcast.streaming.online_model import FORM_PRIOR_GAMES, MODEL_PRIOR_GAMES
-from tests.builders import table, tuples
+from courtcast.streaming.results import StandingsStream
+from tests.brute_force import pooled_metrics
+from tests.builders import game, table, tuples
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.failures import failing_write
 
@@ -69,6 +71,16 @@ def test_replaying_an_empty_table_gives_an_empty_one(spark, small_dir, tmp_path)
     assert tuples(job.standings()) == []
 
 
+def test_small_batches_leave_the_bulk_alone_and_do_not_pile_up(spark, tmp_path):
+    job = StandingsStream(spark, str(tmp_path))
+    job.process(table(spark, "regular_games", [game(n * n, 7 * n, w_score=n) for n in range(2, 20_000)]), 0)
+    [bulk] = job.table.folders()
+    for batch_id in range(1, 13):
+        job.process(table(spark, "regular_games", [game(1, 4)]), batch_id)
+        assert job.table.folders()[0] == bulk and len(list(tmp_path.glob("standings/v*"))) <= 6
+    assert tuples(job.standings().where("team_id <= 4"), "team_id", "wins", "losses") == [(1, 12, 0), (4, 1, 12)]
+
+
 def plain_online_predictions(games: list[dict]) -> list[dict]:
     """Goes through the days in order, predicting each day's games and only then learning from them."""
     results, leads, predictions = {}, np.empty((0, 3)), []
@@ -107,8 +119,10 @@ def test_online_model_predicts_each_day_before_learning_it(spark, small_dir, tmp
         spark, small_dir, tmp_path, "online_model", "predictions", [games[:400], games[400:1500], games[1500:]]
     )
     assert_same_rows(job.predictions.read(), plain_online_predictions(games.to_pylist()))
+    assert job.lessons.read().count() == len(games.group_by(["season", "day_num"]).aggregate([]))
+    assert job.season_metrics().count() == 10
 
 
 def test_online_model_beats_a_coin(spark, small_dir):
-    seasons = streams.stream_online_win_model(spark, small_dir).toPandas()
-    assert len(seasons) == 10 and seasons["log_loss"].mean() < 0.6 and seasons["accuracy"].mean() > 0.67
+    metrics = pooled_metrics(streams.stream_online_win_model(spark, small_dir).toPandas())
+    assert metrics["log_loss"] < 0.6 and metrics["accuracy"] > 0.67
