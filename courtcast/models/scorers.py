@@ -57,20 +57,26 @@ class WinModel:
         """The log-odds between two teams with equal features."""
         return self.intercept - sum(term.weight * term.center / term.spread for term in self.terms)
 
-    def log_odds(self) -> str:
-        """An expression over a row of differences."""
-        return f"{double(self.even_log_odds)} + {self._weighted_sum([quoted(name) for name in self.features])}"
+    def log_odds(self, differences: Sequence[str] | None = None) -> str:
+        """An expression over the given differences, or else over a row with the model's `features` as columns."""
+        terms = (
+            f"{double(term.weight)} * (({difference}) - {double(term.center)}) / {double(term.spread)}"
+            for term, difference in zip(self.terms, differences or map(quoted, self.features))
+        )
+        return f"{double(self.intercept)} + ({' + '.join(terms)})"
 
     def team_profile(self) -> str:
-        """The model is linear, so a team reduces to one number and joins carry that instead of its features."""
-        return self._weighted_sum([feature_value(name.removeprefix(DIFF)) for name in self.features])
+        return _feature_values(self.features)
 
     def probability(self, lower: str, higher: str) -> Column:
-        return F.expr(logistic(f"{double(self.even_log_odds)} + ({lower} - {higher})"))
+        """Teams are subtracted before anything is weighted, so terms that cancel give exactly even odds."""
+        return F.expr(logistic(self.log_odds([f"{lower}[{i}] - {higher}[{i}]" for i in range(len(self.terms))])))
 
-    def _weighted_sum(self, values: Sequence[str]) -> str:
-        products = (f"{double(term.weight / term.spread)} * {value}" for term, value in zip(self.terms, values))
-        return f"({' + '.join(products)})"
+
+def _feature_values(differences: Sequence[str]) -> str:
+    """An array of the team's features behind these differences; null if one is missing."""
+    values = [feature_value(name.removeprefix(DIFF)) for name in differences]
+    return f"if({' OR '.join(f'{value} IS NULL' for value in values)}, NULL, array({', '.join(values)}))"
 
 
 class Classifier(Protocol):
@@ -90,8 +96,7 @@ class CustomScorer:
     trained_through_season: int | None = None
 
     def team_profile(self) -> str:
-        values = [feature_value(name.removeprefix(DIFF)) for name in self.features]
-        return f"if({' OR '.join(f'{value} IS NULL' for value in values)}, NULL, array({', '.join(values)}))"
+        return _feature_values(self.features)
 
     def probability(self, lower: str, higher: str) -> Column:
         classifier = self.classifier

@@ -68,20 +68,21 @@ def _per_bracket(
     fields: DataFrame, model: WinModel, report: Callable[[pd.DataFrame, np.ndarray], pd.DataFrame], schema: str
 ) -> DataFrame:
     """Call `report(entrants, survival)` for each league. Its 128 positions bound the group, whatever was entered."""
-    even_log_odds = model.even_log_odds
+    intercept, (centers, spreads, weights) = model.intercept, np.array([term[1:] for term in model.terms]).T
 
     def run(entrants: pd.DataFrame) -> pd.DataFrame:
         entrants = entrants.sort_values("team_id", ignore_index=True)
-        survival = _survival(entrants["position"].to_numpy(), entrants["profile"].to_numpy(), even_log_odds)
+        profiles = np.stack(entrants["profile"])
+        log_odds = intercept + (weights * (profiles[:, None] - profiles - centers) / spreads).sum(axis=2)
+        survival = _survival(entrants["position"].to_numpy(), np.triu(log_odds, 1))
         return report(entrants, survival).assign(league_id=entrants["league_id"][0])
 
     entrants = _entrants(fields).repartition(work_partitions(fields), "league_id")
     return entrants.groupBy("league_id").applyInPandas(run, schema)
 
 
-def _survival(positions: np.ndarray, profiles: np.ndarray, even_log_odds: float) -> np.ndarray:
-    """Each entrant's (columns, by ascending id) chance of surviving each round (rows)."""
-    log_odds = np.triu(even_log_odds + (profiles[:, None] - profiles), 1)
+def _survival(positions: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
+    """Each entrant's (columns, by ascending id) chance of surviving each round (rows), from the lower ids' odds."""
     beats = np.exp(-np.logaddexp(0, log_odds.T - log_odds))
     alive, survival = np.ones(len(positions)), []
     for played in range(len(ROUND_POINTS)):

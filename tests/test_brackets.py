@@ -47,8 +47,8 @@ def test_small_brackets_against_every_outcome(spark):
         league: dict(zip((100 * league + random.permutation(len(codes))).tolist(), codes[:size]))
         for league, size in enumerate([1, 3, 13, 13, 13], 1)
     }
-    rows = [(league, team, code, random.normal()) for league, teams in leagues.items() for team, code in teams.items()]
-    fields = small_table(spark, rows, "league_id bigint, team_id bigint, seed_code string, profile double")
+    rows = [(league, *entrant, random.random(2)) for league, teams in leagues.items() for entrant in teams.items()]
+    fields = small_table(spark, rows, "league_id bigint, team_id bigint, seed_code string, profile array<double>")
     beats = chances(tuples(brackets.possible_games(fields, RECORD_MODEL).drop("league_id")))
     odds, picks = (
         brackets.advancement_odds(fields, RECORD_MODEL).collect(), brackets.best_picks(fields, RECORD_MODEL).collect()
