@@ -14,7 +14,8 @@ from courtcast.models.scorers import Scorer
 from courtcast.plans import evaluation, features, full_run, loading, prediction, streams, training, upkeep
 from courtcast.schemas import CURRENT_SEASON, TOURNAMENT_GAMES
 from courtcast.session import build_session
-from courtcast.sources.catalog import read_table
+from courtcast.sources.catalog import read_table, read_training_table
+from courtcast.sources.published import PublishedTable
 from courtcast.sources.stored import StoredTable
 
 Options = argparse.Namespace
@@ -26,6 +27,7 @@ ARGUMENTS = {
     "--rankings": {"action": "store_true", "help": "load the rankings too"},
     "--season": {"type": int, "default": CURRENT_SEASON},
     "--test-seasons": {"type": int, "nargs": "+", "help": "default: the five latest"},
+    "--matchups": {"help": "Parquet or CSV training table of your own; default: that of the build job"},
     "--model": {"help": f"folder of a trained model; default: '{MODEL_IN_USE}' of the data folder's bundles"},
     "--requests": {"required": True, "help": "Parquet or CSV table of requests"},
     "--results": {"required": True, "help": "Parquet or CSV table of held-out results"},
@@ -61,11 +63,14 @@ def build(spark: SparkSession, options: Options) -> None:
     _announce(store.team_seasons, store.matchups, store.unusable_games)
 
 
-@command("--out", "--test-seasons")
+@command("--out", "--test-seasons", "--matchups")
 def train(spark: SparkSession, options: Options) -> None:
     """Backtest the win model, then fit and store it."""
-    folders = (f"{options.out}/{name}" for name in ("features", "model", "report"))
-    _show(training.run_training_job(spark, options.data, *folders, options.test_seasons))
+    feature_dir, *folders = (f"{options.out}/{name}" for name in ("features", "model", "report"))
+    if options.matchups:
+        _show(training.train_on(read_training_table(spark, options.matchups), *folders, options.test_seasons))
+    else:
+        _show(training.run_training_job(spark, options.data, feature_dir, *folders, options.test_seasons))
 
 
 @command("team_a", "team_b", "--season", "--model")
@@ -83,7 +88,7 @@ def predict(spark: SparkSession, options: Options) -> None:
 def answer(spark: SparkSession, options: Options) -> None:
     """Answer a table of prediction requests."""
     requests = read_table(spark, options.requests, "matchup_requests")
-    answers = StoredTable(spark, f"{options.out}/answers")
+    answers = PublishedTable(spark, f"{options.out}/answers")
     answers.replace(
         prediction.run_prediction_job(spark, options.data, requests, _model(spark, options), options.season)
     )
@@ -142,7 +147,7 @@ def report(spark: SparkSession, options: Options) -> None:
     queries = ready_made_queries()
     if options.query not in queries:
         raise ValueError(f"Unknown query {options.query!r}; choose from {', '.join(sorted(queries))}")
-    result = StoredTable(spark, f"{options.out}/{options.query}")
+    result = PublishedTable(spark, f"{options.out}/{options.query}")
     result.replace(queries[options.query](spark, options.data))
     _announce(result)
 

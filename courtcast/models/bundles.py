@@ -10,16 +10,16 @@ from courtcast.operators.matchups import DIFF
 from courtcast.operators.team_seasons import FEATURES
 from courtcast.schemas import CURRENT_SEASON, TABLES, require_columns
 from courtcast.sources.local import small_table
-from courtcast.sources.stored import StoredTable
+from courtcast.sources.published import PublishedTable
 
 MODEL_IN_USE = "baseline"
 BUNDLE = TABLES["model_bundles"]
 
 
 def with_verdicts(
-    bundles: DataFrame, holdout_season: int = CURRENT_SEASON, known_features: Sequence[str] = FEATURES
+    bundles: DataFrame, holdout_season: int = CURRENT_SEASON, known_features: Sequence[str] | None = FEATURES
 ) -> DataFrame:
-    """Add each bundle's `status`, `term_count`, `unknown_features` and `holdout_safe`."""
+    """Add each bundle's `status`, `term_count`, `unknown_features` and `holdout_safe`. None knows all features."""
     require_columns(bundles, BUNDLE.required, "model_bundles")
 
     def finite(number: str) -> str:
@@ -28,8 +28,8 @@ def with_verdicts(
     sound_term = " AND ".join(
         ["t.feature IS NOT NULL", *(finite(f"t.{field}") for field in ("center", "spread", "weight")), "t.spread > 0"]
     )
-    known = ", ".join(string(DIFF + name) for name in known_features)
-    unknown = f"array_except(array_compact(terms.feature), array({known}))"
+    known = f"array({', '.join(string(DIFF + name) for name in known_features)})" if known_features else "terms.feature"
+    unknown = f"array_except(array_compact(terms.feature), {known})"
     status = first_label(
         {
             "missing_metadata": "trained_through_season IS NULL OR intercept IS NULL OR term_count = 0",
@@ -58,7 +58,9 @@ def model_from_row(bundle: Row) -> WinModel:
     )
 
 
-def pick_model(bundles: DataFrame, name: str = MODEL_IN_USE, known_features: Sequence[str] = FEATURES) -> WinModel:
+def pick_model(
+    bundles: DataFrame, name: str = MODEL_IN_USE, known_features: Sequence[str] | None = FEATURES
+) -> WinModel:
     """The named model of a bundle table. Fails if it is absent or unsound."""
     bundle = with_verdicts(bundles, known_features=known_features).where(f"model_name = {string(name)}").first()
     if bundle is None:
@@ -68,8 +70,8 @@ def pick_model(bundles: DataFrame, name: str = MODEL_IN_USE, known_features: Seq
     return model_from_row(bundle)
 
 
-def model_table(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, folder, "json")
+def model_table(spark: SparkSession, folder: str) -> PublishedTable:
+    return PublishedTable(spark, folder, "json")
 
 
 def bundle_values(model: WinModel, name: str) -> tuple:
@@ -83,11 +85,12 @@ def save_model(spark: SparkSession, model: WinModel, folder: str, name: str = MO
     model_table(spark, folder).replace(small_table(spark, [bundle_values(model, name)], BUNDLE.ddl))
 
 
-def load_model(
-    spark: SparkSession, folder: str, name: str = MODEL_IN_USE, known_features: Sequence[str] = FEATURES
-) -> WinModel:
-    """Read back what `save_model` stored. Fails if it is absent or lacks metadata."""
-    return pick_model(model_table(spark, folder).read(), name, known_features)
+def load_model(spark: SparkSession, folder: str, name: str = MODEL_IN_USE) -> WinModel:
+    """Read back what `save_model` stored. Fails if it is absent or lacks metadata.
+
+    A trained model may use added features. Whether a table has them is checked where the model is applied to it.
+    """
+    return pick_model(model_table(spark, folder).read(), name, known_features=None)
 
 
 def term_rows(bundles: DataFrame) -> DataFrame:

@@ -15,13 +15,16 @@ from courtcast.sources.workspace import checkpoint
 
 REQUEST_COLUMNS = TABLES["matchup_requests"].required
 
+_LISTED_SEASONS = 100
 
-def requested_seasons(requests: DataFrame, default_season: int = CURRENT_SEASON) -> str:
-    """A filter for the seasons from the first to the last that the requests ask about."""
+
+def in_requested_seasons(games: DataFrame, requests: DataFrame, default_season: int = CURRENT_SEASON) -> DataFrame:
+    """The games of just the seasons that the requests ask about."""
     require_columns(requests, REQUEST_COLUMNS, "matchup_requests")
-    season = f"coalesce(season, {int(default_season)})"
-    first, last = requests.selectExpr(f"min({season})", f"max({season})").first()
-    return "false" if first is None else f"season BETWEEN {first} AND {last}"
+    seasons = requests.selectExpr(f"coalesce(season, {int(default_season)}) AS season").distinct()
+    # A short list reaches the scan. Callers can type any number, so a long one is joined instead.
+    listed = [row.season for row in seasons.take(_LISTED_SEASONS + 1)]
+    return games.where(games.season.isin(listed)) if len(listed) <= _LISTED_SEASONS else games.join(seasons, "season", "semi")
 
 
 def team_profiles(team_seasons: DataFrame, model: Scorer) -> DataFrame:

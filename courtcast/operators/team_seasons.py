@@ -6,8 +6,8 @@ from courtcast.functions.games import BOTH_TEAMS_NAMED, seed_number
 from courtcast.functions.sql import exprs
 from courtcast.operators.team_games import known_sides
 from courtcast.scaling.lookup import attach
-from courtcast.scaling.sizes import measured
 from courtcast.schemas import GAME_COLUMNS, TABLES, TEAM_SEASON, require_columns
+from courtcast.sources.workspace import checkpoint
 
 RECORD = ("games", "wins", "win_pct")
 # Measures reported as a mean per game.
@@ -59,9 +59,9 @@ def team_season_stats(games: DataFrame) -> DataFrame:
     return stats.selectExpr("*", *rates)
 
 
-def schedule_strength(games: DataFrame) -> DataFrame:
-    """The mean, over a team's games, of its opponent's share of wins that season."""
-    records = measured(known_sides(games, "won").groupBy(TEAM_SEASON).agg(*exprs("avg(won) AS win_pct")))
+def schedule_strength(games: DataFrame, stats: DataFrame) -> DataFrame:
+    """The mean, over a team's games, of its opponent's share of wins that season, which is taken from `stats`."""
+    records = stats.select(*TEAM_SEASON, "win_pct")
     schedule = known_sides(games.where(BOTH_TEAMS_NAMED), "opponent_id")
     return (
         attach(schedule, records, {"opponent_id": "opponent_"}, within=["season"])
@@ -84,13 +84,10 @@ def team_seeds(entries: DataFrame, *other_columns: str) -> DataFrame:
 def team_season_features(games: DataFrame, entries: DataFrame, season: int | None = None) -> DataFrame:
     """One row per team and season with games: `FEATURES` and the seed code. Unseeded teams have null seeds.
 
-    No season affects another, so `season` restricts the scans themselves. All three parts leave their
-    aggregation partitioned by team and season, and are joined without a further shuffle.
+    No season affects another, so `season` restricts the scans themselves. The games are read twice: now for
+    the statistics, and later, their team ids only, for the schedules.
     """
     if season is not None:
         games, entries = games.where(f"season = {int(season)}"), entries.where(f"season = {int(season)}")
-    return (
-        team_season_stats(games)
-        .join(schedule_strength(games), TEAM_SEASON, "left")
-        .join(team_seeds(entries), TEAM_SEASON, "left")
-    )
+    stats = checkpoint(team_season_stats(games))
+    return stats.join(schedule_strength(games, stats), TEAM_SEASON, "left").join(team_seeds(entries), TEAM_SEASON, "left")

@@ -15,7 +15,7 @@ from courtcast.plans.upkeep import CORRECTED_GAMES_SQL
 from courtcast.scaling.concurrent import run_together
 from courtcast.schemas import CURRENT_SEASON, TOURNAMENT_GAMES
 from courtcast.sources.catalog import Catalog, read_table
-from courtcast.sources.stored import StoredTable
+from courtcast.sources.published import PublishedTable
 from courtcast.sources.workspace import checkpoint, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -25,15 +25,15 @@ class HoldoutReport:
     """The files of an evaluation in one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.predictions = StoredTable(spark, f"{folder}/holdout_predictions", "csv")
-        self.round_metrics = StoredTable(spark, f"{folder}/holdout_round_metrics", "csv")
-        self.summary = StoredTable(spark, f"{folder}/holdout_summary", "json")
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine/holdout_games", "csv")
-        self.broken_rules = StoredTable(spark, f"{folder}/findings/holdout_rules", "csv")
-
-    def is_complete(self) -> bool:
-        tables = (self.summary, self.predictions, self.round_metrics, self.quarantine, self.broken_rules)
-        return all(table.exists() for table in tables)
+        self.predictions = PublishedTable(spark, f"{folder}/holdout_predictions", "csv")
+        self.round_metrics = PublishedTable(spark, f"{folder}/holdout_round_metrics", "csv")
+        self.summary = PublishedTable(spark, f"{folder}/holdout_summary", "json")
+        self.quarantine = PublishedTable(spark, f"{folder}/quarantine/holdout_games", "csv")
+        self.broken_rules = PublishedTable(spark, f"{folder}/findings/holdout_rules", "csv")
+
+    @property
+    def tables(self) -> list[PublishedTable]:
+        return [self.summary, self.predictions, self.round_metrics, self.quarantine, self.broken_rules]
 
     def write(self, evaluation: holdout.Evaluation, broken_rules: DataFrame) -> None:
         run_together(

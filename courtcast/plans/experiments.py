@@ -13,6 +13,7 @@ from courtcast.scaling.concurrent import run_together
 from courtcast.scaling.lookup import attach
 from courtcast.schemas import CURRENT_SEASON, TEAM_SEASON
 from courtcast.sources.catalog import Catalog, open_tables
+from courtcast.sources.published import PublishedTable
 from courtcast.sources.stored import StoredTable
 from courtcast.sources.workspace import checkpoint, scratch_folder
 
@@ -58,7 +59,7 @@ def in_season_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_forest_job(spark: SparkSession, data_dir: str, report_dir: str) -> DataFrame:
     """Backtest a random forest, store its predictions, and measure them beside the logistic model's log loss."""
     table = _training_table(spark, data_dir)
-    folds, predictions = table.folds(), StoredTable(spark, f"{report_dir}/forest_predictions", "csv")
+    folds, predictions = table.folds(), PublishedTable(spark, f"{report_dir}/forest_predictions", "csv")
     logistic, _ = run_together(
         spark,
         lambda: Backtest.of(table, folds, table.fit(fold_fits(table, folds))),

@@ -13,6 +13,7 @@ from courtcast.plans.loading import validate_team_ids
 from courtcast.scaling.concurrent import run_together
 from courtcast.schemas import STATS, TEAM_SEASON
 from courtcast.sources.catalog import Catalog
+from courtcast.sources.published import PublishedTable
 from courtcast.sources.stored import StoredTable
 from courtcast.sources.workspace import checkpoint, scratch_folder
 
@@ -23,19 +24,35 @@ class FeatureStore:
     """The outputs of the feature job in one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.team_seasons = StoredTable(spark, f"{folder}/team_season_features", "csv")
-        self.matchups = StoredTable(spark, f"{folder}/training_matchups", "csv")
+        self.team_seasons = PublishedTable(spark, f"{folder}/team_season_features", "csv")
+        self.matchups = PublishedTable(spark, f"{folder}/training_matchups", "csv")
         self.unusable_games = StoredTable(spark, f"{folder}/quarantine/tourney_games")
-        self.repeated_entries = StoredTable(spark, f"{folder}/findings/repeated_entries", "csv")
-        self.unknown_team_ids = StoredTable(spark, f"{folder}/findings/unknown_team_ids", "csv")
+        self.repeated_entries = PublishedTable(spark, f"{folder}/findings/repeated_entries", "csv")
+        self.unknown_team_ids = PublishedTable(spark, f"{folder}/findings/unknown_team_ids", "csv")
+
+    @property
+    def built_tables(self) -> list[StoredTable]:
+        """What `build_features` writes."""
+        return [self.team_seasons, self.matchups, self.unusable_games, self.repeated_entries]
 
     def is_complete(self) -> bool:
-        return all(table.exists() for table in (self.matchups, self.team_seasons, self.unusable_games))
+        return all(table.exists() for table in (*self.built_tables, self.unknown_team_ids))
+
 
+def team_seasons_of(catalog: Catalog, season: int | None = None, games: DataFrame | None = None) -> DataFrame:
+    """The team-season features of a data folder, for one season or for all, from all its games or from the given ones.
 
-def team_seasons_of(catalog: Catalog, season: int | None = None) -> DataFrame:
-    """The team-season features of a data folder, for one season or for all."""
-    return team_season_features(*catalog.tables("regular_games", "tourney_entries"), season)
+    If the folder has a table `team_features`, its columns are added, and the numeric ones become model inputs.
+    """
+    all_games, entries = catalog.tables("regular_games", "tourney_entries")
+    team_seasons = team_season_features(all_games if games is None else games, entries, season)
+    if "team_features" not in catalog:
+        return team_seasons
+    added = catalog["team_features"]
+    if taken := sorted(set(added.columns).intersection(team_seasons.columns).difference(TEAM_SEASON)):
+        raise ValueError(f"team_features repeats built-in columns: {', '.join(taken)}")
+    matchups.require_one_row_per_team_season(added)
+    return team_seasons.join(added, TEAM_SEASON, "left")
 
 
 def compared_games_of(catalog: Catalog) -> DataFrame:
@@ -61,14 +78,10 @@ def _checked_team_seasons(catalog: Catalog, store: FeatureStore, strict: bool) -
     return team_seasons
 
 
-def build_features(catalog: Catalog, store: FeatureStore, *, strict: bool = False) -> None:
-    """Compute and store both feature tables, setting aside the tournament games that lack features."""
+def build_features(catalog: Catalog, store: FeatureStore, *, strict: bool = False) -> DataFrame:
+    """Store both feature tables, setting aside the tournament games that lack features, and return the matchups."""
     team_seasons = _checked_team_seasons(catalog, store, strict)
-    compared, _ = run_together(
-        catalog.spark,
-        lambda: checkpoint(matchups.compare_teams(catalog["tourney_games"], team_seasons)),
-        lambda: matchups.require_one_row_per_team_season(team_seasons),
-    )
+    compared = checkpoint(matchups.compare_teams(catalog["tourney_games"], team_seasons))
     if strict:
         matchups.require_usable(compared)
     named = with_team_names(matchups.usable_matchups(compared), catalog["teams"])
@@ -78,6 +91,18 @@ def build_features(catalog: Catalog, store: FeatureStore, *, strict: bool = Fals
         lambda: store.matchups.replace(named.orderBy(MATCHUP_ORDER)),
         lambda: store.unusable_games.replace(matchups.unusable_games(compared)),
     )
+    return named
+
+
+def _validate_and_build(catalog: Catalog, store: FeatureStore, strict: bool) -> DataFrame:
+    catalog.tables("teams", *quality.TEAM_COLUMNS)
+    if strict:
+        validate_team_ids(catalog, store.unknown_team_ids, strict=True)
+        return build_features(catalog, store, strict=True)
+    built, _ = run_together(
+        catalog.spark, lambda: build_features(catalog, store), lambda: validate_team_ids(catalog, store.unknown_team_ids)
+    )
+    return built
 
 
 def run_team_season_job(spark: SparkSession, data_dir: str, output_dir: str, *, strict: bool = False) -> DataFrame:
@@ -96,27 +121,21 @@ def run_feature_job(spark: SparkSession, data_dir: str, output_dir: str, *, stri
     Unknown team ids, repeated entries and unusable games are stored as findings. With `strict` each is an
     error, raised before either feature table is replaced.
     """
-    catalog, store = Catalog(spark, data_dir), FeatureStore(spark, output_dir)
-    catalog.tables("teams", *quality.TEAM_COLUMNS)
-    if strict:
-        validate_team_ids(catalog, store.unknown_team_ids, strict=True)
-        build_features(catalog, store, strict=True)
-    else:
-        run_together(
-            spark, lambda: validate_team_ids(catalog, store.unknown_team_ids), lambda: build_features(catalog, store)
-        )
+    store = FeatureStore(spark, output_dir)
+    _validate_and_build(Catalog(spark, data_dir), store, strict)
     return store
 
 
 def load_or_build(spark: SparkSession, data_dir: str, feature_dir: str) -> tuple[DataFrame, str]:
     """The stored training table and its origin, 'stored' or 'built'.
 
-    A finished table is trusted as it is: the raw tables are not opened, so its age is not checked.
+    The table counts as stored once every output of the feature job is. It is then trusted as it is: the raw tables are
+    not opened, so its age is not checked.
     """
-    stored = FeatureStore(spark, feature_dir).matchups
-    if stored.exists():
-        return stored.read(), "stored"
-    return run_feature_job(spark, data_dir, feature_dir).matchups.read(), "built"
+    store = FeatureStore(spark, feature_dir)
+    if store.is_complete():
+        return store.matchups.read(), "stored"
+    return _validate_and_build(Catalog(spark, data_dir), store, strict=False), "built"
 
 
 def team_game_rows(spark: SparkSession, data_dir: str) -> DataFrame:

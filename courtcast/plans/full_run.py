@@ -9,6 +9,7 @@ from courtcast.plans.features import FeatureStore, build_features
 from courtcast.plans.loading import validate_team_ids
 from courtcast.schemas import CURRENT_SEASON
 from courtcast.sources.catalog import CORE_TABLES, Catalog
+from courtcast.sources.receipts import Receipts
 from courtcast.sources.workspace import scratch_folder
 
 STAGES = ("load", "features", "training", "evaluation")
@@ -24,20 +25,20 @@ class FullRun:
         self.features = FeatureStore(spark, f"{output_dir}/features")
         self.model_dir = f"{output_dir}/model"
         self.report = HoldoutReport(spark, f"{output_dir}/report")
+        self._receipts = Receipts(spark, f"{output_dir}/receipts")
 
     def run(self, through: str = STAGES[-1]) -> list[str]:
-        """Run from the first unfinished stage through the named one, and return the stages that ran."""
-        steps = {
-            "load": (self.features.unknown_team_ids.exists, self._load),
-            "features": (self.features.is_complete, self._build_features),
-            "training": (bundles.model_table(self.spark, self.model_dir).exists, self._train),
-            "evaluation": (self.report.is_complete, self._evaluate),
-        }
+        """Run the stages through the named one, and return those that ran.
+
+        A stage is skipped if it has finished before with the same inputs and season, and its outputs are still those.
+        """
+        work = dict(zip(STAGES, (self._load, self._build_features, self._train, self._evaluate)))
         ran = []
         for stage in STAGES[: STAGES.index(through) + 1]:
-            is_finished, work = steps[stage]
-            if ran or not is_finished():
-                work()
+            inputs = self._inputs(stage)
+            if [stage, inputs, self._outputs(stage)] not in self._receipts:
+                work[stage]()
+                self._receipts.add([stage, inputs, self._outputs(stage)])
                 ran.append(stage)
         return ran
 
@@ -51,6 +52,23 @@ class FullRun:
             "model_trained_through",
         )
 
+    def _inputs(self, stage: str) -> list:
+        if stage == "training":
+            return self._outputs("features")
+        if stage == "evaluation":
+            results = self.catalog.version("holdout_games")
+            return [self.holdout_season, results, self._outputs("features"), self._outputs("training")]
+        return [self.catalog.version(name) for name in (*CORE_TABLES, "team_features")]
+
+    def _outputs(self, stage: str) -> list:
+        tables = {
+            "load": [self.features.unknown_team_ids],
+            "features": self.features.built_tables,
+            "training": [bundles.model_table(self.spark, self.model_dir)],
+            "evaluation": self.report.tables,
+        }
+        return [table.contents() for table in tables[stage]]
+
     def _load(self) -> None:
         self.catalog.tables(*CORE_TABLES, "holdout_games")
         validate_team_ids(self.catalog, self.features.unknown_team_ids)

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from courtcast.functions.metrics import favors
 from courtcast.models.bundles import MODEL_IN_USE, pick_model
 from courtcast.models.scorers import BetterRecordRule, CustomScorer, Scorer
-from courtcast.operators.prediction import answer_requests, explain_refusals, requested_seasons
-from courtcast.operators.team_seasons import FEATURES, team_season_features
+from courtcast.operators.prediction import answer_requests, explain_refusals, in_requested_seasons
+from courtcast.operators.team_seasons import FEATURES
 from courtcast.plans.features import TEAM_SEASON_FEATURES_SQL, team_seasons_of
 from courtcast.plans.names import RESOLVED_NAMES_SQL
 from courtcast.schemas import CURRENT_SEASON
@@ -29,13 +29,13 @@ def run_prediction_job(
 ) -> DataFrame:
     """Answer the given requests, or else the folder's own.
 
-    Features are built from the raw tables, for just the span of seasons that the requests ask about.
+    Features are built from the raw tables, for just the seasons that the requests ask about.
     """
     catalog = Catalog(spark, data_dir)
     scorer = chosen_model(catalog, model)
-    teams, games, entries = catalog.tables("teams", "regular_games", "tourney_entries")
+    teams, games, _ = catalog.tables("teams", "regular_games", "tourney_entries")
     requests = catalog["matchup_requests"] if requests is None else requests
-    team_seasons = team_season_features(games.where(requested_seasons(requests, default_season)), entries)
+    team_seasons = team_seasons_of(catalog, games=in_requested_seasons(games, requests, default_season))
     return answer_requests(requests, teams, team_seasons, scorer, default_season)
 
 

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.models import bundles, training
 from courtcast.models.backtest import Backtest, backtest, fold_fits
-from courtcast.operators.matchups import DIFF
 from courtcast.operators.teams import with_team_names
 from courtcast.plans.features import TRAINING_MATCHUPS_SQL, compared_games_of, load_or_build, training_rows_of
 from courtcast.scaling.concurrent import run_together
 from courtcast.sources.catalog import Catalog
-from courtcast.sources.stored import StoredTable
+from courtcast.sources.published import PublishedTable
 from courtcast.sources.workspace import scratch_folder
 
 
@@ -19,9 +18,9 @@ class BacktestReport:
     """The files of a backtest in one folder: two headed CSV tables and a JSON summary."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.season_metrics = StoredTable(spark, f"{folder}/backtest_season_metrics", "csv")
-        self.predictions = StoredTable(spark, f"{folder}/backtest_predictions", "csv")
-        self.summary = StoredTable(spark, f"{folder}/backtest_summary", "json")
+        self.season_metrics = PublishedTable(spark, f"{folder}/backtest_season_metrics", "csv")
+        self.predictions = PublishedTable(spark, f"{folder}/backtest_predictions", "csv")
+        self.summary = PublishedTable(spark, f"{folder}/backtest_summary", "json")
 
     def write(self, result: Backtest) -> None:
         run_together(
@@ -49,11 +48,16 @@ def run_training_job(
     report_dir: str,
     test_seasons: Iterable[int] | None = None,
 ) -> DataFrame:
-    """Get the training table, backtest, store the final model and the report, and return one row about both.
+    """Load the stored training table or build it, and `train_on` it."""
+    return train_on(load_or_build(spark, data_dir, feature_dir)[0], model_dir, report_dir, test_seasons)
+
+
+def train_on(matchups: DataFrame, model_dir: str, report_dir: str, test_seasons: Iterable[int] | None = None) -> DataFrame:
+    """Backtest on a training table, store the final model and the report, and return one row about both.
 
     The table and every fold are validated before anything is fitted. The row is read back from storage.
     """
-    table = training.TrainingTable(load_or_build(spark, data_dir, feature_dir)[0])
+    spark, table = matchups.sparkSession, training.TrainingTable(matchups)
     folds = table.folds(test_seasons)
     *fold_models, final_model = table.fit([*fold_fits(table, folds), table.final_fit()])
     report = BacktestReport(spark, report_dir)
@@ -62,7 +66,7 @@ def run_training_job(
         lambda: report.write(Backtest.of(table, folds, fold_models)),
         lambda: bundles.save_model(spark, final_model, model_dir),
     )
-    stored = bundles.load_model(spark, model_dir, known_features=[name.removeprefix(DIFF) for name in table.features])
+    stored = bundles.load_model(spark, model_dir)
     return report.summary.read().selectExpr(
         "*",
         f"{stored.training_rows}L AS training_rows",

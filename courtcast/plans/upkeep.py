@@ -8,7 +8,8 @@ from courtcast.plans.deliveries import append_unseen
 from courtcast.plans.features import TEAM_SEASON_FEATURES_SQL
 from courtcast.scaling.concurrent import run_together
 from courtcast.schemas import GAME_COLUMNS
-from courtcast.sources.catalog import open_tables
+from courtcast.sources.catalog import Catalog, open_tables
+from courtcast.sources.receipts import Receipts
 from courtcast.sources.stored import StoredTable
 from courtcast.sources.workspace import checkpoint, scratch_folder
 
@@ -30,19 +31,15 @@ class GameStore:
         self.rulings = StoredTable(spark, f"{folder}/rulings", partition_by="season")
         self.ignored_corrections = StoredTable(spark, f"{folder}/quarantine/corrections")
         self.rejected_deliveries = StoredTable(spark, f"{folder}/quarantine/deliveries")
+        self._receipts = Receipts(spark, f"{folder}/receipts")
 
     def load_games(self, games: DataFrame) -> None:
         """Store the first load of games, unless the store already has one."""
         if not self.games.exists():
             self.games.replace(_as_stored(games))
 
-    def load_features(self, games: DataFrame, entries: DataFrame) -> None:
-        """Store the features of the first load, unless the store already has some."""
-        if not self.team_seasons.exists():
-            self.team_seasons.replace(team_season_features(games, entries))
-
-    def merge_corrections(self, changes: DataFrame) -> list[int]:
-        """Apply corrections, in whatever order or batches they come, and return the seasons they concern."""
+    def merge_corrections(self, changes: DataFrame) -> None:
+        """Apply corrections, in whatever order or batches they come."""
         counting = corrections.counting_corrections(changes)
         seasons = self.rulings.partitions_of(counting)
         if self.rulings.exists():
@@ -53,12 +50,24 @@ class GameStore:
             lambda: append_unseen(self.ignored_corrections, corrections.ignored_corrections(changes), "correction_id"),
         )
         self.games.replace(corrections.apply_rulings(self.games.read(seasons), self.rulings.read(seasons)), seasons)
-        return seasons
 
-    def refresh_features(self, seasons: list[int], entries: DataFrame) -> None:
-        """Recompute whole seasons, since one result moves the schedule strength of every opponent of both teams."""
-        own_entries = entries.where(entries["season"].isin(seasons))
-        self.team_seasons.replace(team_season_features(self.games.read(seasons), own_entries), seasons)
+    def refresh_features(self, entries: DataFrame, entries_version: object = None) -> None:
+        """Recompute the seasons whose games have changed since their features were made, whichever job changed them.
+
+        Whole seasons are recomputed, since one result moves the schedule strength of every opponent of both teams. A
+        new `entries_version` makes all of them stale.
+        """
+
+        def state(season: int) -> list:
+            return [season, entries_version, self.games.contents([season]), self.team_seasons.contents([season])]
+
+        stored = {*self.games.contents().values(), *self.team_seasons.contents().values()}
+        stale = sorted(season for season in stored if state(season) not in self._receipts)
+        if stale or not self.team_seasons.exists():
+            own_entries = entries.where(entries["season"].isin(stale))
+            self.team_seasons.replace(team_season_features(self.games.read(stale), own_entries), stale)
+        for season in stale:
+            self._receipts.add(state(season))
 
     def append_deliveries(self, files: DataFrame) -> None:
         """Add each delivered game that is neither stored nor voided. No stored row is rewritten."""
@@ -93,11 +102,13 @@ def run_correction_job(spark: SparkSession, data_dir: str, store_dir: str) -> Ga
 
 def run_refresh_job(spark: SparkSession, data_dir: str, store_dir: str) -> GameStore:
     """Like `run_correction_job`, and keep the stored features equal to those of the corrected games."""
-    games, entries, changes = open_tables(spark, data_dir, "regular_games", "tourney_entries", "game_corrections")
-    store = GameStore(spark, store_dir)
-    current = store.games.read() if store.games.exists() else games
-    run_together(spark, lambda: store.load_games(games), lambda: store.load_features(current, entries))
-    store.refresh_features(store.merge_corrections(changes), entries)
+    catalog, store = Catalog(spark, data_dir), GameStore(spark, store_dir)
+    games, entries, changes = catalog.tables("regular_games", "tourney_entries", "game_corrections")
+    store.load_games(games)
+    if not store.team_seasons.exists():
+        store.refresh_features(entries, catalog.version("tourney_entries"))
+    store.merge_corrections(changes)
+    store.refresh_features(entries, catalog.version("tourney_entries"))
     return store
 
 

@@ -2,11 +2,13 @@
 
 import re
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from courtcast.cli import main
+from courtcast.models.bundles import load_model
 from courtcast.sources.catalog import CORE_TABLES, Catalog
-from courtcast.sources.stored import StoredTable
 
 
 def test_from_raw_csv_to_predictions(spark, small_dir, tmp_path, capsys):
@@ -15,18 +17,31 @@ def test_from_raw_csv_to_predictions(spark, small_dir, tmp_path, capsys):
         return capsys.readouterr().out
 
     Catalog(spark, small_dir).export_csv([*CORE_TABLES, "holdout_games", "matchup_requests"], f"{tmp_path}/raw")
+    entered = Catalog(spark, small_dir)["tourney_entries"].select("season", "team_id").distinct()
+    entered.selectExpr("*", "team_id % 7 AS coach_years").toPandas().to_csv(tmp_path / "raw/team_features.csv", index=False)
     out, model = ("--out", str(tmp_path)), ("--model", f"{tmp_path}/model")
     assert "2017-2026" in run("check")
     assert "training_matchups" in run("build", *out)
     assert "brier_score" in run("train", *out, "--test-seasons", "2024", "2025")
+    assert "diff_coach_years" in load_model(spark, model[1]).features
     assert "round_order" in run("evaluate", *out, *model, "--results", f"{tmp_path}/raw/holdout_games.csv")
     assert "400 rows" in run("answer", *out, *model, "--requests", f"{tmp_path}/raw/matchup_requests.csv")
     assert "100 rows" in run("report", "season_leaders", *out)
 
-    game = StoredTable(spark, f"{tmp_path}/report/holdout_predictions", "csv").read().first()
+    game = spark.read.csv(f"{tmp_path}/report/holdout_predictions/current", header=True, inferSchema=True).first()
     assert f"{game.predicted_probability:.1%}" in run(
         "predict", str(game.team_a_id), str(game.team_b_id), *model
     ).splitlines()[0]
     with pytest.raises(SystemExit):
         run("predict", f"{game.team_a_name}x", str(game.team_b_id), *model)
     assert re.search("No team matches .* Closest: ", capsys.readouterr().err)
+
+
+def test_training_on_a_table_made_elsewhere(spark, tmp_path):
+    leads = np.random.default_rng(0).normal(size=200)
+    matchups = {"Season": [2024, 2025] * 100, "TeamAID": 1, "TeamAWin": (leads > 0) * 1, "Diff_WinPct": leads}
+    pd.DataFrame(matchups).to_csv(tmp_path / "own.csv", index=False)
+    folders = ["--data", f"{tmp_path}/absent", "--out", str(tmp_path)]
+    main(["train", *folders, "--matchups", f"{tmp_path}/own.csv", "--test-seasons", "2025"])
+    [term] = load_model(spark, f"{tmp_path}/model").terms
+    assert term.feature == "diff_win_pct" and term.weight > 1

@@ -1,18 +1,21 @@
 """Holdout evaluation, model diagnostics and the full run."""
 
 from dataclasses import replace
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from courtcast.models import diagnostics
+from courtcast.models import bundles, diagnostics
+from courtcast.models.scorers import Term, WinModel
 from courtcast.operators import holdout
+from courtcast.operators.prediction import answer_requests
 from courtcast.operators.team_seasons import FEATURES
 from courtcast.plans import evaluation, full_run
 from courtcast.sources.local import small_table
 from tests.brute_force import plain_fit, plain_metrics, pooled_metrics
-from tests.builders import RECORD_MODEL, table, team_list, tuples
+from tests.builders import RECORD_MODEL, request, table, team_list, tuples
 from tests.compare import assert_same_rows
 from tests.failures import failing_write
 
@@ -157,3 +160,21 @@ def test_restart_redoes_only_unfinished_stages(spark, small_dir, tmp_path):
     with pytest.raises(ValueError, match="no holdout"):
         full_run.FullRun(spark, small_dir, str(tmp_path), holdout_season=2025).run()
     assert [full_run.FullRun(spark, small_dir, str(tmp_path)).run() for _ in range(2)] == [["evaluation"], []]
+    with pytest.raises(ValueError, match="no holdout"):
+        full_run.run_all_stages(spark, small_dir, str(tmp_path), holdout_season=2025)
+    bundles.save_model(spark, RECORD_MODEL, f"{tmp_path}/model")
+    assert full_run.FullRun(spark, small_dir, str(tmp_path)).run() == ["training", "evaluation"]
+
+
+def test_terms_that_cancel_give_exactly_even_odds_everywhere(spark):
+    model = WinModel(0.0, (Term("diff_games", 0.0, 3.0, 0.7), Term("diff_wins", 0.0, 3.0, -0.7)), 2025, 100)
+    records = small_table(spark, [(2026, n, n + 7, n) for n in range(16)], "season int, team_id bigint, games int, wins int")
+    teams, pairs = table(spark, "teams", team_list(*((n, "Any") for n in range(16)))), list(combinations(range(16), 2))
+    requests = table(spark, "matchup_requests", [request(no, *map(str, pair)) for no, pair in enumerate(pairs)])
+    assert set(tuples(answer_requests(requests, teams, records, model), "team_a_probability")) == {(0.5,)}
+
+    results = table(spark, "holdout_games", [result(no, *pair) for no, pair in enumerate(pairs)])
+    predictions = holdout.evaluate(results, teams, records, model).predictions
+    assert tuples(predictions, "predicted_probability", "correct") == [(0.5, 1)] * 120
+    compared = diagnostics.compare_models(holdout.vetted_games(results, teams), records, {"even": model})
+    assert tuples(compared, "games", "correct") == [(120, 120)]

@@ -142,13 +142,18 @@ def test_feature_job_reports_flaws_or_in_strict_mode_fails(spark, tmp_path, raw_
     assert getattr(features.run_feature_job(spark, raw_dir, f"{tmp_path}/lenient"), findings).read().count() > 0
 
 
-def test_half_written_training_table_is_built_again(spark, tmp_path, raw_tables):
+@pytest.mark.parametrize(
+    "output", ["training_matchups", "team_season_features", "tourney_games", "repeated_entries", "unknown_team_ids"]
+)
+def test_half_written_features_are_built_again(spark, tmp_path, raw_tables, output):
     raw_dir, feature_dir = write_tables(spark, tmp_path / "raw", **raw_tables), f"{tmp_path}/features"
-    with failing_write("training_matchups"):
+    with failing_write(output):
         features.load_or_build(spark, raw_dir, feature_dir)
     built, first_origin = features.load_or_build(spark, raw_dir, feature_dir)
     stored, second_origin = features.load_or_build(spark, f"{tmp_path}/absent", feature_dir)
     assert (first_origin, second_origin) == ("built", "stored")
+    assert not any(file.endswith(".csv") for file in built.inputFiles())
+    assert features.FeatureStore(spark, feature_dir).team_seasons.read().count() == 3
     assert stored.dtypes == built.dtypes and tuples(stored, "team_a_id", "team_a_win") == [(1, 0)]
 
 

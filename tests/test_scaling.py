@@ -5,7 +5,7 @@ import re
 import numpy as np
 import pytest
 
-from courtcast.operators.team_seasons import schedule_strength, team_season_features
+from courtcast.operators import team_seasons
 from courtcast.plans import checks, evaluation, prediction, ranking_reports, season_reports
 from courtcast.scaling import reduce
 from courtcast.scaling.lookup import attach
@@ -66,12 +66,14 @@ def test_moments_merge_on_executors_without_losing_precision(spark, monkeypatch)
     assert moments.spread == pytest.approx([np.sin(np.arange(1, 1_000, 2)).std(), 1])
 
 
-def test_scans_are_pruned_and_the_season_reaches_them(spark, small_dir, plan_of):
+def test_games_are_scanned_twice_pruned_and_the_season_reaches_the_scans(spark, small_dir, plan_of, monkeypatch):
     games, entries = open_tables(spark, small_dir, "regular_games", "tourney_entries")
-    assert set(re.findall("ReadSchema: (.*)", plan_of(schedule_strength(games)))) == {
-        "struct<season:int,w_team_id:bigint,l_team_id:bigint>"
-    }
-    pushed = re.findall("PushedFilters: (.*)", plan_of(team_season_features(games, entries, 2026)))
+    plans, checkpoint = [], team_seasons.checkpoint
+    monkeypatch.setattr(team_seasons, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    plans.append(plan_of(team_seasons.team_season_features(games, entries, 2026)))
+    _, schedule_scan = re.findall("ReadSchema: (.*w_team_id.*)", "".join(plans))
+    assert schedule_scan == "struct<season:int,w_team_id:bigint,l_team_id:bigint>"
+    pushed = re.findall("PushedFilters: (.*)", "".join(plans))
     assert pushed and all("EqualTo(season,2026)" in filters for filters in pushed)
 
 

@@ -3,9 +3,11 @@
 import pytest
 
 from courtcast.operators import corrections
+from courtcast.operators.team_seasons import team_season_features
 from courtcast.plans import upkeep
 from courtcast.schemas import RESULT_COLUMNS
 from tests.builders import correction, delivery, entry, game, moment, table, tuples, write_tables
+from tests.compare import assert_same_rows
 from tests.failures import failing_write
 
 GAMES = [game(1, 2), game(1, 2), game(2, 3, 11), game(4, None, 12), game(1, 2, season=2025), game(8, 9, season=2024)]
@@ -58,6 +60,16 @@ def test_stopped_refresh_is_rerun_and_leaves_other_seasons_alone(spark, tmp_path
     assert (store.games.folders([2025]), store.team_seasons.folders([2025])) == untouched
 
 
+def test_refresh_counts_games_that_were_appended_in_between(spark, tmp_path):
+    files = [delivery(1, f"{','.join(RESULT_COLUMNS)}\n2025,20,6,70,7,60,H,0")]
+    tables = {"regular_games": GAMES, "tourney_entries": [], "game_corrections": CHANGES[:1], "result_files": files}
+    raw_dir = write_tables(spark, tmp_path / "raw", **tables)
+    for job in (upkeep.run_refresh_job, upkeep.run_delivery_job, upkeep.run_refresh_job):
+        store = job(spark, raw_dir, str(tmp_path))
+    assert tuples(store.team_seasons.read([2025]), "team_id") == [(1,), (2,), (6,), (7,)]
+    assert_same_rows(store.team_seasons.read(), team_season_features(store.games.read(), table(spark, "tourney_entries", [])))
+
+
 def test_deliveries_add_each_new_game_once_and_revive_no_voided_one(spark, tmp_path):
     def file(file_id: int, hours: int, *lines: str) -> dict:
         return delivery(file_id, "\n".join([",".join(RESULT_COLUMNS), *lines]), hours)
