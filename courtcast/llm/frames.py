@@ -1,14 +1,14 @@
 """DataFrame steps that the text operators share."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from courtcast.sources.workspace import checkpoint, scratch_folder
+from courtcast.sources.workspace import checkpoint, scratch_table
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def wrapped(rows: DataFrame, **working: Column) -> DataFrame:
@@ -31,25 +31,25 @@ def grouped(rows: DataFrame, tasks: int, *keys: str) -> GroupedData:
 
 def settled(rows: DataFrame) -> DataFrame:
     """Checkpoint the rows and free the shuffle files behind them now, not at some later garbage collection."""
-    with _shuffles_released(rows):
+    with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
         # The setting applies to plans that are made while it holds.
         return checkpoint(rows.select("*"))
 
 
 def written(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like `settled`, as compressed Parquet: for large rows of which later steps read only some columns."""
-    path = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
-    with _shuffles_released(rows):
-        rows.select("*").write.parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Like `settled`, as a `scratch_table`: for large rows, and for those that a loop joins with themselves."""
+    with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        return scratch_table(rows.select("*"), purpose)
 
 
 @contextmanager
-def _shuffles_released(rows: DataFrame) -> Iterator[None]:
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings that tune a step but change no result, and restore the caller's afterwards."""
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)

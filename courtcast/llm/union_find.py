@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.llm.frames import settled
+from courtcast.llm.frames import written
 from courtcast.scaling.lookup import attach
 
 
@@ -13,17 +13,17 @@ def find_roots(links: DataFrame) -> DataFrame:
     Every node hooks itself under its smallest neighbor, the resulting trees are flattened, and the links that still
     join two trees are solved the same way. Two such levels at least halve the nodes, whatever the graph's shape.
     """
-    edges = settled(links.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
+    edges = written(links.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct(), "edges")
     if edges.isEmpty():
         return edges.toDF("node", "root")
-    trees = _flattened(settled(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))))
-    return merge_roots(trees, edges)
+    trees = written(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root")), "trees")
+    return merge_roots(_flattened(trees), edges)
 
 
 def merge_roots(roots: DataFrame, links: DataFrame) -> DataFrame:
     """Bring a result of `find_roots` up to date with more links."""
     upper = find_roots(relabeled(links, roots, "a", "b"))
-    return roots if upper.isEmpty() else settled(relabeled(roots, upper, "root").unionByName(upper))
+    return roots if upper.isEmpty() else written(relabeled(roots, upper, "root").unionByName(upper), "roots")
 
 
 def relabeled(rows: DataFrame, roots: DataFrame, *columns: str) -> DataFrame:
@@ -37,11 +37,8 @@ def relabeled(rows: DataFrame, roots: DataFrame, *columns: str) -> DataFrame:
 def _flattened(trees: DataFrame) -> DataFrame:
     """Path compression: each pass points every node at its grandparent, which halves the depth."""
     while True:
-        jumped = settled(
-            attach(trees, trees, {"root": "next_"}, key="node").selectExpr(
-                "node", "coalesce(next_root, root) AS root", "next_root IS NOT NULL AS moved"
-            )
-        )
+        jumped = attach(trees, trees, {"root": "next_"}, key="node")
+        jumped = written(jumped.selectExpr("node", "nvl(next_root, root) AS root", "next_root IS NOT NULL AS moved"), "trees")
         if jumped.where("moved").isEmpty():
             return trees
         trees = jumped.drop("moved")
