@@ -1,32 +1,37 @@
 """Removing lines that repeat across a corpus exactly or nearly, by MinHash, in DataFrame operations alone.
 
 Equal lines are collapsed first. Distinct lines that agree in a band of their signatures share a bucket, and each is
-verified against its bucket's pivot, which links most of a group of near copies in as many steps as it has members.
-Members that are still in different components are then compared in bounded tiles, where a parity bitmap rules out most
-pairs without loss. So the components are those that verifying every pair of every bucket would give.
+verified against its bucket's most central line, which links most of a group of near copies in as many steps as it has
+members. Members that are still in different components are then compared in bounded tiles, where a parity bitmap rules
+out most pairs without loss. So the components are those that verifying every pair of every bucket would give.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.functions.sql import exprs
-from courtcast.llm.frames import settled, unwrapped, wrapped, written
+from courtcast.llm.frames import session_settings, settled, unwrapped, wrapped, written
 from courtcast.llm.union_find import find_roots, merge_roots, relabeled
-from courtcast.scaling.lookup import attach, attach_by
+from courtcast.scaling.lookup import attach, attach_by, hot_key_test
 from courtcast.scaling.tiles import Side, tiled_join
 
-_BITMAP_WORDS = 16
+_BITMAP = [f"bits_{number}" for number in range(16)]
 _GOLDEN = 0x9E3779B97F4A7C15
+# Every character of the corpus passes through one aggregate. These keep it in Spark's fast hash table and one method.
+_TIGHT_AGGREGATE = {
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20",
+    "spark.sql.codegen.aggregate.splitAggregateFunc.enabled": "false",
+}
 
 
 @dataclass(frozen=True)
 class LineSimilarity:
     """Lines are alike from a Jaccard similarity of `percent` between their sets of `shingle_chars` characters.
 
-    A pair of similarity s becomes a candidate with probability 1 - (1 - s ** band_rows) ** bands. For the defaults
-    that is 0.995 right at the threshold and 0.99998 at 0.9. Nine characters are seldom shared by chance.
+    A pair of similarity s becomes a candidate with a probability of about 1 - (1 - s ** band_rows) ** bands. For the
+    defaults that is 0.995 right at the threshold and 0.99998 at 0.9. Nine characters are seldom shared by chance.
     """
 
     shingle_chars: int = 9
@@ -47,6 +52,21 @@ class LineSimilarity:
     def shingle_hash(self) -> str:
         return f"xxhash64(substring(chars, start, {4 * self.shingle_chars}))"
 
+    def shingles(self, content: str) -> str:
+        """The hashes of all shingles of a line, as an array."""
+        hashes = f"transform({self.shingle_starts}, start -> {self.shingle_hash})"
+        return f"transform(array(encode({content}, 'UTF-32')), chars -> {hashes})[0]"
+
+    def allows(self, differences: str) -> str:
+        """Whether sets of `a_size` and `b_size` are alike if so many shingles are in just one of them."""
+        return f"{100 + self.percent}L * ({differences}) <= {100 - self.percent}L * (a_size + b_size)"
+
+    @property
+    def bitmaps_allow(self) -> str:
+        """Each shingle flips one bit of its line's bitmap, so no more bits differ than shingles (Sandes et al.)."""
+        bits = " + ".join(f"bit_count(a_{word} ^ b_{word})" for word in _BITMAP)
+        return self.allows(f"greatest({bits}, abs(a_size - b_size))")
+
 
 def remove_fuzzy_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """Keep of each component of alike lines only its first occurrence, by `doc_id` and then by position.
@@ -60,32 +80,23 @@ def remove_fuzzy_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilar
     and among equal ids a hash of the text decides. Rows equal in id and text are one document, and each gets its
     result. No rows give none.
     """
-    lines = _lines(docs)
-    roots = _line_roots(lines, similarity)
-    places = relabeled(written(lines.selectExpr("doc_key", "doc_id", "line", "node AS class_id"), "lines"), roots, "class_id")
-    place = "struct(doc_id IS NULL AS unnumbered, doc_id, doc_key, line)"
-    firsts = places.groupBy("class_id").agg(*exprs(f"min({place}) AS first", "count(*) AS size")).where("size > 1")
-    removals = settled(
-        attach_by(places, settled(firsts), ["class_id"], "inner")
-        .where(f"{place} != first")
-        .groupBy("doc_key")
-        .agg(F.expr("sort_array(collect_set(struct(line, class_id, first.doc_id AS kept_in))) AS removed_lines"))
-    )
+    removals = _removals(_lines(docs), similarity)
     rows = attach_by(wrapped(docs, doc_key=_doc_key()), removals, ["doc_key"]).selectExpr(
-        "row", "split(row.text, '\\n') AS lines", "coalesce(removed_lines, array()) AS removed_lines"
+        "row", "coalesce(removed_lines, array()) AS removed_lines"
     )
-    kept = "transform(array_except(sequence(0, size(lines) - 1), removed_lines.line), line -> lines[line])"
+    lines_left = "transform(array_except(sequence(0, size(lines) - 1), removed_lines.line), line -> lines[line])"
+    shortened = rf"transform(array(split(row.text, '\n')), lines -> array_join({lines_left}, '\n'))[0]"
     result = rows.selectExpr(
         "row",
-        f"if(size(removed_lines) = 0, row.text, array_join({kept}, '\\n')) AS text",
-        "if(row.text != '', bigint(size(lines)), 0) AS n_lines",
+        f"if(size(removed_lines) = 0, row.text, {shortened}) AS text",
+        r"if(row.text != '', 1L + octet_length(row.text) - octet_length(replace(row.text, '\n')), 0) AS n_lines",
         "bigint(size(removed_lines)) AS n_removed",
         "removed_lines",
     )
     return unwrapped(result, "text", "n_lines", "n_removed", "removed_lines")
 
 
-def _doc_key():
+def _doc_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
@@ -93,97 +104,128 @@ def _lines(docs: DataFrame) -> DataFrame:
     """Each line that is not blank. A 64-bit hash of its `content` is its `node`."""
     return (
         docs.select("doc_id", "text", _doc_key().alias("doc_key"))
-        .selectExpr("doc_id", "doc_key", "posexplode(split(text, '\\n')) AS (line, content)")
-        .where(F.col("content").rlike(r"\S"))
+        .selectExpr("doc_id", "doc_key", r"posexplode(split(text, '\n')) AS (line, content)")
+        .where(F.ltrim("content", F.lit(" \t\v\f\r")) != "")
         .withColumn("node", F.xxhash64("content"))
     )
 
 
-def _line_roots(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    distinct = written(
-        lines.groupBy("node").agg(*exprs("first(content) AS content", "count(*) AS copies")), "distinct-lines"
+def _removals(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The `removed_lines` of each `doc_key` that has any."""
+    suspects = _suspects(_band_keys(lines, similarity))
+    # Adaptive execution splits the partitions of hot lines here, which saves sampling the corpus for them.
+    places = written(
+        lines.join(suspects.selectExpr("node", "size(buckets) > 0 AS has_candidates"), "node").selectExpr(
+            "doc_key", "doc_id", "line", "node", "if(has_candidates, content, NULL) AS content"
+        ),
+        "places",
+    )
+    roots = _line_roots(suspects, _profiles(places.where("content IS NOT NULL"), similarity), similarity)
+    places = settled(relabeled(places.selectExpr("doc_key", "doc_id", "line", "node AS class_id"), roots, "class_id"))
+    place = "struct(doc_id IS NULL AS unnumbered, doc_id, doc_key, line)"
+    firsts = settled(places.groupBy("class_id").agg(F.expr(f"min({place}) AS first")))
+    return settled(
+        attach_by(places, firsts, ["class_id"], "inner")
+        .where(f"{place} != first")
+        .groupBy("doc_key")
+        .agg(F.expr("sort_array(collect_set(struct(line, class_id, first.doc_id AS kept_in))) AS removed_lines"))
+    )
+
+
+def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """For each distinct line, a `bucket` per band, and whether the line is `repeated`.
+
+    As in one permutation hashing (Li, Owen and Zhang), a shingle's hash sends it to one band. There it competes for
+    each of the band's minima, under an order that flipping some of its bits makes different for each.
+    """
+    masks = [(row * _GOLDEN) % 2**64 - 2**63 for row in range(similarity.band_rows)]
+    keys = (
+        lines.groupBy("node")
+        .agg(*exprs("first(content) AS content", "count(*) > 1 AS repeated"))
+        .selectExpr("node", "repeated", "encode(content, 'UTF-32') AS chars")
+        .selectExpr("*", f"explode({similarity.shingle_starts}) AS start")
+        .selectExpr("node", "repeated", f"{similarity.shingle_hash} AS hash")
+        .groupBy("node", F.expr(f"2 * int(pmod(hash, {similarity.bands})) + int(repeated) AS slot"))
+        .agg(F.xxhash64(*exprs(*(f"min(hash ^ {mask}L)" for mask in masks))).alias("bucket"))
+        .selectExpr("node", "slot % 2 = 1 AS repeated", "bucket")
+    )
+    with session_settings(lines.sparkSession, _TIGHT_AGGREGATE):
+        return written(keys, "bands")
+
+
+def _suspects(keys: DataFrame) -> DataFrame:
+    """The lines that are repeated or share `buckets`. The more lines are in those, the higher its `centrality`."""
+    hot = hot_key_test(keys, "bucket")
+    # A hot bucket is known to be shared, so its members need not meet to be counted.
+    members = f"count(*) OVER (PARTITION BY if({hot}, bucket ^ node, bucket))"
+    shared = settled(keys.selectExpr("node", "bucket", f"{members} > 1 OR {hot} AS shared").where("shared"))
+    sized = attach_by(shared, settled(shared.groupBy("bucket").count()), ["bucket"], "inner")
+    return settled(
+        sized.unionByName(keys.where("repeated").select("node").distinct(), allowMissingColumns=True)
+        .groupBy("node")
+        .agg(*exprs("collect_list(bucket) AS buckets", "sum(count) AS centrality"))
     )
-    members = _bucket_members(distinct, similarity)
-    contents = written(distinct.join(members.select("node").distinct(), "node").select("node", "content"), "candidates")
-    stars = members.where("node != pivot").selectExpr("node AS a", "pivot AS b").distinct()
-    roots = find_roots(_verified(stars, contents, similarity))
-    return merge_roots(roots, _verified(_open_pairs(members, roots, contents, similarity), contents, similarity))
-
-
-def _bucket_members(distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """(`bucket`, `node`, `pivot`) for the buckets of more than one line."""
-    # Flipping bits of a hash reorders the shingles at the cost of one instruction, and these masks are far apart.
-    masks = [(number * _GOLDEN) % 2**64 - 2**63 for number in range(similarity.bands * similarity.band_rows)]
-    minima = [f"min(hash ^ {mask}L)" for mask in masks]
-    rows = similarity.band_rows
-    bands = [f"xxhash64({band}, {', '.join(minima[band * rows : (band + 1) * rows])})" for band in range(similarity.bands)]
-    signatures = written(
-        distinct.selectExpr("node", "encode(content, 'UTF-32') AS chars")
-        .selectExpr("node", "chars", f"explode_outer({similarity.shingle_starts}) AS start")
-        .selectExpr("node", f"{similarity.shingle_hash} AS hash")
+
+
+def _profiles(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each distinct line's `content`, the `size` of its shingle set and its bitmap."""
+    distinct = lines.groupBy("node").agg(F.first("content").alias("content"))
+    words = (f"bit_or(if(word = {number}, bits, 0)) AS {name}" for number, name in enumerate(_BITMAP))
+    bitmaps = (
+        distinct.selectExpr("node", f"explode(array_distinct({similarity.shingles('content')})) AS hash")
+        .groupBy("node", F.expr(f"pmod(hash, {len(_BITMAP)}) AS word"))
+        .agg(*exprs("count(*) AS size", "bit_xor(shiftleft(1L, int(shiftrightunsigned(hash, 58)))) AS bits"))
         .groupBy("node")
-        .agg(F.expr(f"array({', '.join(bands)}) AS buckets")),
-        "signatures",
+        .agg(*exprs("sum(size) AS size", *words))
     )
-    entries = signatures.selectExpr("explode(buckets) AS bucket", "node")
-    shared = entries.groupBy("bucket").agg(*exprs("min(node) AS pivot", "count(*) AS size")).where("size > 1")
-    return settled(attach_by(entries, settled(shared.drop("size")), ["bucket"], "inner"))
+    with session_settings(lines.sparkSession, _TIGHT_AGGREGATE):
+        return written(distinct.join(bitmaps, "node"), "profiles")
 
 
-def _shingle_set(content: str, similarity: LineSimilarity) -> str:
-    hashes = f"transform({similarity.shingle_starts}, start -> {similarity.shingle_hash})"
-    return f"array_distinct(transform(array(encode({content}, 'UTF-32')), chars -> {hashes})[0])"
+def _line_roots(suspects: DataFrame, profiles: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    members = suspects.selectExpr("*", "explode(buckets) AS bucket")
+    pivots = settled(members.groupBy("bucket").agg(F.expr("max(struct(centrality, node)).node AS pivot")))
+    stars = attach_by(members, pivots, ["bucket"], "inner").where("node != pivot").selectExpr("node AS a", "pivot AS b")
+    roots = find_roots(_verified(stars.distinct(), profiles, similarity))
+    members = members.selectExpr("bucket", "node", "buckets", "node AS root")
+    open_pairs = _open_pairs(members, roots, profiles, similarity)
+    return merge_roots(roots, _verified(open_pairs, profiles, similarity))
 
 
-def _verified(pairs: DataFrame, contents: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _verified(pairs: DataFrame, profiles: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The pairs (`a`, `b`) whose exact similarity reaches the threshold."""
-    measured = (
-        attach(settled(pairs), contents, {"a": "a_", "b": "b_"}, key="node", how="inner")
-        .selectExpr("a", "b", *(f"{_shingle_set(f'{side}_content', similarity)} AS {side}_set" for side in "ab"))
-        .selectExpr("a", "b", "size(a_set) + size(b_set) AS both", "size(array_union(a_set, b_set)) AS either")
+    union = f"size(array_union({similarity.shingles('a_content')}, {similarity.shingles('b_content')}))"
+    return settled(
+        attach(settled(pairs), profiles, {"a": "a_", "b": "b_"}, key="node", how="inner")
+        .where(f"{similarity.bitmaps_allow} AND {similarity.allows(f'2L * {union} - a_size - b_size')}")
+        .select("a", "b")
     )
-    # A filter before the checkpoint would be pushed down, and would build the sets again for each mention.
-    return settled(measured).where(f"100L * (both - either) >= {similarity.percent}L * either").select("a", "b")
 
 
-def _open_pairs(members: DataFrame, roots: DataFrame, contents: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _open_pairs(members: DataFrame, roots: DataFrame, profiles: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The pairs (`a`, `b`) that share a bucket but no component yet, and that their bitmaps do not rule out.
 
-    Each shingle of a line flips one bit of its bitmap, so two lines differ in at least as many shingles as their bitmaps
-    do in bits (Sandes, Teodoro and Melo). Only members outside a bucket's largest component look for partners.
+    Only members outside a bucket's largest component look for partners, and a pair counts in one of its buckets only.
+    Buckets of two are settled already, since one of the two was the pivot.
     """
-    members = settled(relabeled(members.where("node != pivot").selectExpr("bucket", "node", "node AS root"), roots, "root"))
+    members = settled(relabeled(members, roots, "root"))
     mixed = (
         members.groupBy("bucket", "root")
         .count()
         .groupBy("bucket")
-        .agg(*exprs("max_by(root, count) AS largest", "count(*) AS components"))
-        .where("components > 1")
-    )
-    members = settled(attach_by(members, settled(mixed.drop("components")), ["bucket"], "inner"))
-    words = [f"bits_{number}" for number in range(_BITMAP_WORDS)]
-    flips = (
-        f"bit_xor(if(pmod(hash, {len(words)}) = {number}, shiftleft(1L, int(shiftrightunsigned(hash, 58))), 0)) AS {word}"
-        for number, word in enumerate(words)
-    )
-    bitmaps = (
-        contents.join(members.select("node").distinct(), "node")
-        .selectExpr("node", f"explode_outer({_shingle_set('content', similarity)}) AS hash")
-        .groupBy("node")
-        .agg(*exprs("count(*) AS size", *flips))
+        .agg(*exprs("max_by(root, count) AS largest", "count(*) > 1 AND sum(count) > 2 AS is_open"))
+        .where("is_open")
     )
-    members = settled(members.join(bitmaps, "node"))
+    members = attach_by(members, settled(mixed), ["bucket"], "inner").join(profiles.drop("content"), "node")
+    members = settled(members.withColumn("waits", F.expr("root = largest")))
 
     def side(rows: DataFrame, name: str) -> Side:
-        renamed = (f"{column} AS {name}_{column}" for column in ("root", "size", *words))
-        return Side(rows.selectExpr("bucket", f"node AS {name}", f"root = largest AS {name}_waits", *renamed), name)
+        renamed = (f"{column} AS {name}_{column}" for column in ("root", "waits", "buckets", "size", *_BITMAP))
+        return Side(rows.selectExpr("bucket", f"node AS {name}", *renamed), name)
 
-    differences = " + ".join(f"bit_count(a_{word} ^ b_{word})" for word in words)
-    percent = similarity.percent
     return (
-        tiled_join(side(members.where("root != largest"), "a"), side(members, "b"), ["bucket"])
-        .where("a_root != b_root AND (b_waits OR a < b)")
-        .where(f"{100 + percent} * greatest({differences}, abs(a_size - b_size)) <= {100 - percent} * (a_size + b_size)")
-        .selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
-        .distinct()
+        tiled_join(side(members.where("NOT waits"), "a"), side(members, "b"), ["bucket"])
+        .where(f"a_root != b_root AND (b_waits OR a < b) AND {similarity.bitmaps_allow}")
+        .where("bucket <= array_min(array_intersect(a_buckets, b_buckets))")
+        .select("a", "b")
     )
