@@ -6,6 +6,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+TURNS_PER_PART = 256
+
 # The state that a machine stays in after a role for which it has no transition.
 _STUCK = ""
 
@@ -18,6 +20,11 @@ class TurnOrder:
     start: str
     accepting: tuple[str, ...]
 
+    @property
+    def states(self) -> list[str]:
+        reached = (state for moves in self.transitions.values() for state in moves.values())
+        return sorted({_STUCK, self.start, *self.transitions, *reached})
+
 
 ALTERNATING = TurnOrder(
     transitions={
@@ -49,7 +56,8 @@ class ChatTemplate:
     order: TurnOrder = field(default_factory=lambda: ALTERNATING)
 
     def __post_init__(self):
-        if not all(any(control in mark for control in self.control_strings) for mark in (self.turn_start, self.turn_end)):
+        marks = self.turn_start, self.turn_end
+        if not all(any(control in mark for control in self.control_strings) for mark in marks):
             raise ValueError("turn_start and turn_end must each hold a control string")
         code_characters = set("0123456789;")
         if len(self.escape) != 1 or self.escape in code_characters:
@@ -76,35 +84,49 @@ class ChatTemplate:
 CHATML = ChatTemplate()
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
-    """Make one training example of the rows (`conv_id`, `turn`, `role`, `text`) of each conversation.
+def format_parts(turns: DataFrame, template: ChatTemplate = CHATML, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """Format the rows (`conv_id`, `turn`, `role`, `text`) in parts that span `turns_per_part` turn numbers each.
 
-    Returns `conv_id`; `segments`, a list of (`text`, `loss`); `text`, their concatenation; and the verdict of the
-    template's state machine: `status` is "complete", "unfinished" or "out_of_order", the last with the offending
-    turn's place, from 0, as `bad_turn`. Conversations are formatted whatever their status, so callers choose.
+    Returns `conv_id`, `part`, `segments`, a list of (`text`, `loss`), and `walks`, where the template's state machine
+    would get from each of its states. Parts are independent, so a conversation of any length spreads over many tasks.
 
     Null texts and roles are empty, and no text is shortened. Null turn numbers come last, ties are ordered by role and
     text, and a repeated row is a repeated turn. Rows with a null `conv_id` are one conversation. No rows give none, and
-    other columns are ignored. An example is a single value, so each must fit in a task's memory.
+    other columns are ignored.
     """
-    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", role, text)
-    examples = (
-        turns.groupBy("conv_id")
+    turn = F.struct("turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
+    walks = {state: _walk(F.col("turns.role"), state, template.order) for state in template.order.states}
+    return (
+        turns.groupBy("conv_id", F.expr(f"bigint(turn) DIV {int(turns_per_part)} AS part"))
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
         .select(
             "conv_id",
+            "part",
             F.flatten(F.transform("turns", lambda turn: _segments(turn, template))).alias("segments"),
-            _walk(F.col("turns.role"), template.order).alias("walk"),
+            _as_map(walks).alias("walks"),
         )
     )
-    stuck, accepted = F.col("walk.state") == _STUCK, F.col("walk.state").isin(*template.order.accepting)
-    return examples.select(
-        "conv_id",
-        "segments",
-        F.array_join("segments.text", "").alias("text"),
-        F.when(stuck, "out_of_order").when(accepted, "complete").otherwise("unfinished").alias("status"),
-        F.when(stuck, F.col("walk.steps") - 1).alias("bad_turn"),
+
+
+def check_turn_order(parts: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
+    """The state machine's verdict on each conversation of `format_parts`, reached without gathering any text.
+
+    `status` is "complete", "unfinished" or "out_of_order", the last with the offending turn's place as `bad_turn`.
+    """
+    return _gathered(parts, "walks").select("conv_id", *_verdict(template.order))
+
+
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = CHATML, turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """Join the parts of `format_parts` to one training example per conversation, whatever its verdict.
+
+    Returns `conv_id`, `segments`, their concatenation as `text`, and the columns of `check_turn_order`. An example is a
+    single value and must fit in a task's memory; longer conversations can be checked and stored as parts.
+    """
+    examples = _gathered(format_parts(turns, template, turns_per_part), "segments", "walks")
+    return examples.withColumn("segments", F.flatten("parts.segments")).select(
+        "conv_id", "segments", F.array_join("segments.text", "").alias("text"), *_verdict(template.order)
     )
 
 
@@ -128,7 +150,8 @@ def read_loss_text(segments: Column, template: ChatTemplate = CHATML) -> Column:
 
 def _segments(turn: Column, template: ChatTemplate) -> Column:
     trained = turn["role"].isin(*template.trained_roles)
-    header = F.concat(F.lit(template.turn_start), template.escaped(turn["role"], is_role=True), F.lit(template.role_end))
+    role = template.escaped(turn["role"], is_role=True)
+    header = F.concat(F.lit(template.turn_start), role, F.lit(template.role_end))
     parts = [
         (header, F.lit(False)),
         (template.escaped(turn["text"]), trained),
@@ -137,18 +160,41 @@ def _segments(turn: Column, template: ChatTemplate) -> Column:
     return F.array(*(F.struct(text.alias("text"), loss.alias("loss")) for text, loss in parts))
 
 
-def _walk(roles: Column, order: TurnOrder) -> Column:
-    """The machine's last `state`, and the `steps` that it tried before it got stuck or ran out of roles."""
+def _gathered(parts: DataFrame, *columns: str) -> DataFrame:
+    """Per conversation, the named columns of its `parts`, in order."""
+    place = F.coalesce("part", F.lit(2**63 - 1)).alias("place")
+    gathered = parts.groupBy("conv_id").agg(F.collect_list(F.struct(place, *columns)).alias("parts"))
+    in_order = "array_sort(parts, (a, b) -> int(a.place > b.place) - int(a.place < b.place))"
+    return gathered.withColumn("parts", F.expr(in_order))
+
+
+def _as_map(entries: Mapping[str, Column]) -> Column:
+    return F.create_map(*(part for key, value in entries.items() for part in (F.lit(key), value)))
+
 
-    def as_map(entries: Mapping[str, Column]) -> Column:
-        return F.create_map(*(part for key, value in entries.items() for part in (F.lit(key), value)))
+def _standing(state: Column | str, steps: Column | int) -> Column:
+    """Where a walk stands: in which `state`, after trying how many `steps`."""
+    return F.struct(F.lit(state).alias("state"), F.lit(steps).cast("bigint").alias("steps"))
 
-    table = as_map(
-        {state: as_map({role: F.lit(to) for role, to in moves.items()}) for state, moves in order.transitions.items()}
+
+def _walk(roles: Column, start: str, order: TurnOrder) -> Column:
+    table = _as_map(
+        {state: _as_map({role: F.lit(to) for role, to in moves.items()}) for state, moves in order.transitions.items()}
     )
 
     def step(walk: Column, role: Column) -> Column:
         state = F.coalesce(F.try_element_at(F.try_element_at(table, walk["state"]), role), F.lit(_STUCK))
-        return F.struct(state.alias("state"), (walk["steps"] + (walk["state"] != _STUCK).cast("int")).alias("steps"))
+        return _standing(state, walk["steps"] + (walk["state"] != _STUCK).cast("int"))
+
+    return F.aggregate(roles, _standing(start, 0), step)
+
+
+def _verdict(order: TurnOrder) -> list[Column]:
+    def through_part(walk: Column, walks: Column) -> Column:
+        onward = walks[walk["state"]]
+        return _standing(onward["state"], walk["steps"] + onward["steps"])
 
-    return F.aggregate(roles, F.struct(F.lit(order.start).alias("state"), F.lit(0).alias("steps")), step)
+    end = F.aggregate("parts.walks", _standing(order.start, 0), through_part)
+    stuck, accepted = end["state"] == _STUCK, end["state"].isin(*order.accepting)
+    status = F.when(stuck, "out_of_order").when(accepted, "complete").otherwise("unfinished")
+    return [status.alias("status"), F.when(stuck, end["steps"] - 1).alias("bad_turn")]

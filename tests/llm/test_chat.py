@@ -2,11 +2,12 @@
 
 import random
 import re
-from itertools import product
+from itertools import accumulate, product
 
 import pytest
 from pyspark.sql import functions as F
 
+from courtcast.llm import chat
 from courtcast.llm.chat import CHATML, ChatTemplate, format_conversations, read_loss_text, read_turns
 from tests.llm import corpus
 from tests.llm.corpus import documents
@@ -37,22 +38,25 @@ def test_hostile_texts_and_roles_survive_a_round_trip(spark, template):
 
     talks = [[(chance.choice(["user", "assistant", hostile()]), hostile()) for _ in range(4)] for _ in range(300)]
     rows = [(conv_id, turn, *said) for conv_id, talk in enumerate(talks) for turn, said in enumerate(talk)]
-    result = format_conversations(documents(spark, rows, TURNS), template).select(
+    result = format_conversations(documents(spark, rows, TURNS), template, turns_per_part=3).select(
         "conv_id", read_turns(F.col("text"), template), read_loss_text(F.col("segments"), template)
     )
     assert {conv_id: (list(map(tuple, turns)), loss) for conv_id, turns, loss in result.collect()} == {
-        conv_id: (talk, "".join(text for role, text in talk if role == "assistant")) for conv_id, talk in enumerate(talks)
+        conv_id: (talk, "".join(text for role, text in talk if role == "assistant"))
+        for conv_id, talk in enumerate(talks)
     }
 
 
-def test_state_machine_on_every_short_sequence(spark):
+@pytest.mark.parametrize("turns_per_part", [2, 256])
+def test_state_machine_on_every_short_sequence(spark, turns_per_part):
     roles = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "x": None}
     orders = ["".join(letters) for length in range(1, 6) for letters in product(roles, repeat=length)]
-    rows = [(conv_id, turn, roles[letter], "") for conv_id, order in enumerate(orders) for turn, letter in enumerate(order)]
+    rows = [(no, turn, roles[letter], "") for no, order in enumerate(orders) for turn, letter in enumerate(order)]
     complete = re.compile("s?ua([ut]a)*")
-    for row in format_conversations(documents(spark, rows, TURNS)).collect():
+    parts = chat.format_parts(documents(spark, rows, TURNS), CHATML, turns_per_part)
+    for row in chat.check_turn_order(parts).collect():
         order = orders[row.conv_id]
-        viable = [any(complete.fullmatch(order[: end + 1] + rest) for rest in ("", "a", "ua")) for end in range(len(order))]
+        viable = [any(complete.fullmatch(start + rest) for rest in ("", "a", "ua")) for start in accumulate(order)]
         status = "complete" if complete.fullmatch(order) else "unfinished" if all(viable) else "out_of_order"
         assert (row.status, row.bad_turn) == (status, None if all(viable) else viable.index(False))
 
@@ -66,6 +70,15 @@ def test_odd_rows(spark):
     assert format_conversations(turns.limit(0)).collect() == []
 
 
+def test_a_hot_conversation_is_formatted_and_checked_in_bounded_parts(spark):
+    turns = spark.range(50_000).selectExpr(
+        "1L AS conv_id", "id AS turn", "if(id % 2 = 0 OR id = 40001, 'user', 'assistant') AS role", "string(id) AS text"
+    )
+    parts = chat.format_parts(turns)
+    assert parts.selectExpr("max(size(segments))", "sum(size(segments))").first() == (3 * 256, 3 * 50_000)
+    assert chat.check_turn_order(parts).collect() == [(1, "out_of_order", 40_001)]
+
+
 @pytest.mark.parametrize("settings", [{"turn_start": "### "}, {"escape": "|"}, {"escape": "7"}, {"role_end": ""}])
 def test_templates_that_could_not_be_read_back_are_refused(settings):
     with pytest.raises(ValueError):
