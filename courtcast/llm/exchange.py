@@ -7,7 +7,7 @@ bucket only once per shard.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from courtcast.llm.arrays import bounds_of, expand, hash_slot, run_starts
 from courtcast.scaling.sizes import shuffle_partitions
@@ -41,13 +43,13 @@ class Answers(NamedTuple):
 
 
 class TextShards:
-    """The rows of a table with a `text` column, dealt by a hash of all columns into shards of about `shard_bytes`."""
+    """The rows of a table with a `text` column, dealt by a hash of `keys` into shards of about `shard_bytes`."""
 
-    def __init__(self, rows: DataFrame, shard_bytes: int = SHARD_BYTES):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], shard_bytes: int = SHARD_BYTES):
         size = rows.selectExpr(f"sum(coalesce(octet_length(text), 0) + {_ROW_OVERHEAD_BYTES}L)").first()[0] or 1
         self.count = math.ceil(size / shard_bytes)
         self._tasks = max(shuffle_partitions(rows), self.count // _SHARDS_PER_TASK)
-        shard = F.pmod(F.xxhash64(*rows.columns), F.lit(self.count)).cast("int")
+        shard = F.pmod(F.xxhash64(*keys), F.lit(self.count)).cast("int")
         self._rows = rows.withColumn("address", shard)
 
     def consult(
@@ -63,23 +65,23 @@ class TextShards:
         With `given` answers of an earlier exchange, `ask` gets the shard's own as a second argument.
         """
 
-        def on_shard(key: tuple, texts: pa.Table) -> pa.Table:
-            return _pack(ask(texts), key[0].as_py())
+        def on_shard(texts: pa.Table, *known: Records) -> pa.Table:
+            return _pack(ask(texts, *known), texts["address"][0].as_py())
 
-        def on_bucket(key: tuple, packed: pa.Table) -> pa.Table:
-            return _pack(reply(_unpack(packed, question)), key[0].as_py())
+        def on_bucket(packed: pa.Table) -> pa.Table:
+            return _pack(reply(_unpack(packed, question)), packed["address"][0].as_py())
 
         if given is None:
-            asked = self._grouped(self._rows).applyInArrow(on_shard, _PACKED)
+            asked = self._grouped(self._rows).applyInArrow(lambda texts: on_shard(texts), _PACKED)
         else:
-            asked = self.apply(lambda texts, known: _pack(ask(texts, known), texts["address"][0].as_py()), _PACKED, given)
+            asked = self.apply(on_shard, _PACKED, given)
         return Answers(self._grouped(asked).applyInArrow(on_bucket, _PACKED), answer)
 
     def apply(self, work: Callable[[pa.Table, Records], pa.Table], schema: str, given: Answers) -> DataFrame:
         """Call `work(shard, its answers)` on each shard. A shard's rows come in no fixed order."""
-        fields = given.fields
+        fields, declared = given.fields, to_arrow_schema(StructType.fromDDL(schema))
         both = self._grouped(self._rows).cogroup(self._grouped(given.rows))
-        return both.applyInArrow(lambda texts, packed: work(texts, _unpack(packed, fields)), schema)
+        return both.applyInArrow(lambda texts, packed: work(texts, _unpack(packed, fields)).cast(declared), schema)
 
     def _grouped(self, rows: DataFrame) -> GroupedData:
         # One fixed partitioning lets Spark shuffle the texts once, however often a plan reads them.

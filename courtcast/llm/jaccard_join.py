@@ -102,7 +102,7 @@ def _classify(texts: DataFrame, shingle_words: int, percent: int, shard_bytes: i
     """For each distinct text: its counts, its `component_id`, and as `keeper` the digest of the text with that id."""
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("A shingle has at least one word, and the threshold is from 1 to 100 percent")
-    shards = TextShards(texts.select("node", "copies", "row.text"), shard_bytes)
+    shards = TextShards(texts.select("node", "copies", "row.text"), ["node"], shard_bytes)
     partition = PartitionFilter(shingle_words, percent, shards.count)
     lengths = shards.consult(partition.post, POSTINGS, measure_lists, LIST_LENGTHS)
     sets = written(shards.apply(partition.allocate, PLANNED, lengths), "sets")
@@ -113,7 +113,7 @@ def _classify(texts: DataFrame, shingle_words: int, percent: int, shard_bytes: i
         texts.select("node", "digest", "copies", "row.doc_id")
         .join(sets.select("node", "n_shingles"), "node")
         .join(forest.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .selectExpr("node", "digest", "doc_id", "n_shingles", "copies - 1 + coalesce(links, 0) AS n_links", "node AS root")
+        .selectExpr("* EXCEPT (copies, links)", "copies - 1 + coalesce(links, 0) AS n_links", "node AS root")
     )
     nodes = settled(relabeled(settled(nodes), roots, "root"))
     firsts = (

@@ -69,13 +69,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the words that repeat an earlier passage of 20, where from, and a digest of the other words."""
-    return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
-        "doc_id",
-        "n_words",
-        "n_removed",
-        F.sha2(F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " ")), 256).alias("kept_sha256"),
-        "repeats",
-    )
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"), "repeats")
 
 
 def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from courtcast.llm.arrays import GOLDEN, bounds_of, find, hash_slot, mix, run_starts, to_lists, to_structs
 from courtcast.llm.exchange import SHARD_BYTES, Records, TextShards, join_key, records, short_keys, split_key
+from courtcast.llm.frames import unwrapped, wrapped
 from courtcast.llm.words import Words
 
 WINDOW_WORDS = 20
@@ -27,7 +29,7 @@ _SOURCE = np.dtype([("word", "u4"), ("doc_id", "i8"), ("start", "u4"), ("is_own"
 
 _NO_ID = np.iinfo(np.int64).max
 _RESULT = (
-    "doc_id bigint, text string, n_words bigint, n_removed bigint,"
+    "text string, n_words bigint, n_removed bigint,"
     " repeats array<struct<start bigint, length bigint, source_id bigint, source_start bigint>>"
 )
 
@@ -36,23 +38,26 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, shard_
     """Cut from each `text` the words covered by `window` consecutive words that also start earlier in the input.
 
     Earlier means in a smaller `doc_id`, or sooner in the same text. Words are separated by ASCII white space and are
-    compared unchanged, by 64-bit fingerprints within buckets of bounded size. Returns one row per input row:
+    compared unchanged, by 64-bit fingerprints within buckets of bounded size. Each row gets these columns, in
+    place of any of the same name:
 
-    - `doc_id`, `n_words`, `n_removed`, and `text` without the removed words and the space after them;
+    - `n_words`, `n_removed`, and `text` without the removed words and the space after them;
     - `repeats`: each longest run of windows with one source, as (`start`, `length`, `source_id`, `source_start`), in
       words from 0. The source is the earliest occurrence.
 
     Null and empty texts, and those shorter than a window, come back as they are; long ones are searched whole. Null ids
     come after all others. Rows that share an id take an arbitrary order that is the same on every run, so one of a set
-    of repeated rows keeps its text. No rows give none, and other columns are ignored.
+    of repeated rows keeps its text. No rows give none, and other columns pass through.
     """
     if window < 1:
         raise ValueError("A window has at least one word")
-    shards = TextShards(docs.selectExpr("bigint(doc_id) AS doc_id", "text"), shard_bytes)
+    rows = wrapped(docs, doc_id=F.col("doc_id").cast("bigint"), text=F.col("text"))
+    shards = TextShards(rows.withColumn("row", rows.row.withField("text", F.lit(""))), ["doc_id", "text"], shard_bytes)
     search = _Search(window, shards.count)
     hits = shards.consult(search.probe, _ANCHOR, _hit_anchors, _HIT)
     sources = shards.consult(search.extend, _WINDOW, _earliest_sources, _SOURCE, hits)
-    return shards.apply(search.cut, _RESULT, sources)
+    cleaned = shards.apply(search.cut, f"{rows.select('row').schema.toNullable().toDDL()}, {_RESULT}", sources)
+    return unwrapped(cleaned, "text", "n_words", "n_removed", "repeats")
 
 
 @dataclass(frozen=True)
@@ -116,7 +121,7 @@ class _Search:
         )
         return pa.table(
             {
-                "doc_id": shard["doc_id"],
+                "row": shard["row"],
                 "text": _without(words, removed, shard["text"].is_valid().to_numpy()),
                 "n_words": words.counts,
                 "n_removed": np.bincount(words.text_of[removed], minlength=len(shard)),

@@ -4,6 +4,7 @@ import pytest
 
 from courtcast.llm import queries
 from courtcast.llm.repeated_passages import remove_repeated_passages
+from tests.failures import losing_executor_data
 from tests.llm import corpus
 from tests.llm.corpus import bag, documents, edited, prose, split_words
 
@@ -30,7 +31,8 @@ def test_passages_at_every_alignment(spark, window):
     rows = []
     for doc_id in chance.sample(range(-100, 100), 120):
         start, length = chance.randrange(50), window + chance.choice([-1, 0, 0, 1, 9])
-        parts = [prose(doc_id + 1_000, chance.randrange(25)), *passage[start : start + length], prose(doc_id + 2_000, 5)]
+        lead = prose(doc_id + 1_000, chance.randrange(25))
+        parts = [lead, *passage[start : start + length], prose(doc_id + 2_000, 5)]
         rows.append((doc_id, chance.choice([" ", "\n", " \t"]).join(parts)))
     rows += [(doc_id, edited(prose(7, 200), doc_id, 4)) for doc_id in range(200, 230)]
     rows += [(doc_id, " ".join(chance.choices("aaab", k=150))) for doc_id in range(300, 310)]
@@ -56,13 +58,16 @@ def test_odd_rows(spark):
     twice, unnumbered = (1, prose(1, 30)), (None, prose(2, 30))
     rows = [*corpus.odd_rows(), twice, twice, unnumbered, (2**62, unnumbered[1]), (2, prose(99, 25_000))]
     docs = corpus.with_clashing_columns(documents(spark, rows))
-    result = remove_repeated_passages(docs, shard_bytes=50_000).collect()
+    cleaned = remove_repeated_passages(docs, shard_bytes=50_000)
+    corpus.assert_clashing_columns_kept(cleaned, "n_words")
+    result = cleaned.collect()
     assert outcome(result) == bag(brute_force(rows))
     assert {row.doc_id for row in result if row.text is None} == {9_000, 9_009}
     assert remove_repeated_passages(docs.limit(0)).collect() == []
 
 
-def test_report_matches_brute_force(spark, small_dir):
+def test_report_matches_brute_force_although_shuffle_output_is_lost(spark, small_dir):
     rows = queries.read_table(spark, small_dir, "documents").select("doc_id", "text").collect()
     wanted = [(*counts, corpus.sha256(kept)) for *counts, kept in brute_force(rows)]
-    assert bag(queries.substring_dedup(spark, small_dir).drop("repeats")) == bag(wanted)
+    with losing_executor_data(spark, every_seconds=0.5):
+        assert bag(queries.substring_dedup(spark, small_dir).drop("repeats")) == bag(wanted)
