@@ -102,9 +102,12 @@ def _judged(docs: DataFrame, benchmark: DataFrame, window: int, percent: int, bl
 def _search(block: DataFrame, window: int) -> Column:
     """The word count of `row.text` and its matches with one bounded block of items."""
     shared = block.sparkSession.sparkContext.broadcast(block.toArrow())
+    per_task: dict[str, Words] = {}
 
     def search_shard(texts: pa.Array) -> pa.Array:
-        words, items = (Words(side, ALPHANUMERIC, fold_case=True) for side in (texts, shared.value["text"]))
+        if not per_task:
+            per_task["items"] = Words(shared.value["text"], ALPHANUMERIC, fold_case=True)
+        words, items = Words(texts, ALPHANUMERIC, fold_case=True), per_task["items"]
         index = SuffixArray(words)
         position, item_word, length = _maximal_matches(index, items, window)
         text = np.searchsorted(index.text_starts, position, "right") - 1

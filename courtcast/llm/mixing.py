@@ -54,15 +54,14 @@ def mixing_plan(
 
     The sample is to hold `token_fraction` of all tokens. No document is drawn twice, so a value that is too rare for
     its share is taken whole and the others make up for it. Raking ends when no marginal is off by more than `tolerance`
-    of the sample. If the targets contradict each other it warns, and those of the first marginal are the ones that hold.
+    of the sample. If the targets contradict each other it warns, and those of the first marginal prevail.
     """
     if not marginals or not 0 < token_fraction <= 1:
         raise ValueError("Mixing needs a marginal and a token fraction above 0 and at most 1")
     names = [f"value_{number}" for number in range(len(marginals))]
-    cells = settled(
-        docs.groupBy(_cell(marginals).alias("cell"), *(F.col(m.column).alias(name) for m, name in zip(marginals, names)))
-        .agg(F.sum(F.greatest("n_tokens", F.lit(0))).alias("tokens"))
-    )
+    values = (F.col(marginal.column).alias(name) for marginal, name in zip(marginals, names))
+    total = F.sum(F.greatest("n_tokens", F.lit(0))).alias("tokens")
+    cells = settled(docs.groupBy(_cell(marginals).alias("cell"), *values).agg(total))
     count, tokens = cells.selectExpr("count(*)", "coalesce(sum(tokens), 0)").first()
     tasks, budget = max(1, math.ceil(count / _CELLS_PER_TASK)), token_fraction * tokens
     raked = cells.withColumn("weight", F.lit(float(token_fraction)))
@@ -91,7 +90,7 @@ def mix_documents(docs: DataFrame, marginals: Sequence[Marginal], token_fraction
     """Sample rows (`doc_id`, `n_tokens` and the marginals' columns) by the `mixing_plan`, and add their `probability`.
 
     The draw is a hash of the seed, the id, the cell and the token count, so reruns and retried tasks agree, ties need
-    no order, and repeated rows share one fate. Null is a value like any other, in ids too. Null, zero and negative token
+    no order, and repeated rows share one fate. Null is a value like any other, in ids too. Null and negative token
     counts weigh nothing and go with their cell; a very long text is kept or dropped whole. No rows give none. Other
     columns pass through, but for one named `probability`, which is replaced.
     """
@@ -138,7 +137,7 @@ def _expected_tokens(name: str) -> Column:
 
 
 def _targets(cells: DataFrame, marginal: Marginal, name: str, budget: float) -> DataFrame:
-    """The tokens to draw of each value: its share of a common level, or all it has. The level rises to fill the budget."""
+    """The tokens to draw of each value: its share of a level that rises to fill the budget, or all it has."""
     values = cells.groupBy(name).agg(F.sum("tokens").alias("tokens"))
     values = values.withColumn("share", F.greatest(marginal.share(F.col(name), F.col("tokens")), F.lit(0.0)))
     level = 0.0

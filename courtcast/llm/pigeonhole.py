@@ -83,12 +83,13 @@ class PartitionFilter:
         longest[:, text_of[shared]] = index.whole[shared], equal[shared] + 1
 
         carried = linkable[index.text_of_shingle]
+        shingles = index.shingles[carried].view(np.int64)
         return pa.table(
             {
                 "node": shard["node"],
                 "copies": shard["copies"],
                 "n_shingles": index.sizes,
-                "shingles": to_lists(index.shingles[carried].view(np.int64), index.text_of_shingle[carried], len(shard)),
+                "shingles": to_lists(shingles, index.text_of_shingle[carried], len(shard)),
                 "postings": key_lists(
                     (text_of, index.whole, active & (own >= 0)),
                     (text_of[met_segment], index.deleted[met] + 1, active[met_segment]),

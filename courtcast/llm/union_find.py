@@ -38,7 +38,8 @@ def _flattened(trees: DataFrame) -> DataFrame:
     """Path compression: each pass points every node at its grandparent, which halves the depth."""
     while True:
         jumped = attach(trees, trees, {"root": "next_"}, key="node")
-        jumped = written(jumped.selectExpr("node", "nvl(next_root, root) AS root", "next_root IS NOT NULL AS moved"), "trees")
+        jumped = jumped.selectExpr("node", "coalesce(next_root, root) AS root", "next_root IS NOT NULL AS moved")
+        jumped = written(jumped, "trees")
         if jumped.where("moved").isEmpty():
             return trees
         trees = jumped.drop("moved")

@@ -1,6 +1,7 @@
 import pytest
 
 import corpus_pipeline
+from tests.failures import losing_executor_data
 from tests.llm import corpus
 from tests.llm.corpus import bag, documents, edited, prose
 
@@ -38,7 +39,8 @@ def test_each_stage_removes_what_it_is_for(spark, planted_dir, tmp_path):
     assert left[:3] == [[*CLEAN, *COPIES, *LEAKS], [*CLEAN, *LEAKS], [*CLEAN]]
     assert 75 < len(left[3]) < 125 and left[4] == left[3]
     assert {row.shard for row in docs.collect()} == set(range(24))
-    assert bag(corpus_pipeline.run(spark, planted_dir)) == bag(docs)
+    with losing_executor_data(spark):
+        assert bag(corpus_pipeline.run(spark, planted_dir)) == bag(docs)
 
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())

@@ -70,7 +70,8 @@ def test_no_documents(spark):
 
 def test_union_find_on_chains_and_hubs(spark):
     chain = random.Random(0).sample(range(300), 300)
-    links = [*zip(chain, chain[1:]), *((n, n + 1) for n in range(400, 440)), *((999, n) for n in range(500, 600)), (7, 7)]
+    links = [*zip(chain, chain[1:]), *zip(range(400, 440), range(401, 441)), (7, 7)]
+    links += [(999, leaf) for leaf in range(500, 600)]
     groups = corpus.components({end for link in links for end in link}, links)
     roots = find_roots(documents(spark, [*links, (None, 3)], "a bigint, b bigint"))
     assert bag(roots) == bag((node, min(group)) for node, group in groups.items() if node != min(group))

@@ -23,7 +23,8 @@ def counted(spark):
     for doc_id in range(30_000):
         source = chance.choices(["web", "books", None, "spam"], [60, 20, 15, 5])[0]
         lang = chance.choices(["en", "de"], [4, 1] if source == "web" else [1, 1])[0]
-        rows.append((doc_id, source, lang, int(chance.random() < (0.4 if lang == "en" else 0.7)), chance.randint(1, 99)))
+        topic = int(chance.random() < (0.4 if lang == "en" else 0.7))
+        rows.append((doc_id, source, lang, topic, chance.randint(1, 99)))
     return documents(spark, rows, COUNTED)
 
 

@@ -17,6 +17,7 @@ PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+PIECES = [*"@.+- ()a0é🙂", "a@b.c", "1.2", "255.", "256", "0000", "4111 1111 ", "+49"]
 SCANNER = Scanner()
 
 
@@ -36,7 +37,7 @@ def brute_force(text):
 
 
 @settings(max_examples=2_000, deadline=None)
-@given(st.lists(st.sampled_from([*"@.+- ()a0é🙂", "a@b.c", "1.2", "255.", "256", "0000", "4111 1111 ", "+49"]), max_size=25))
+@given(st.lists(st.sampled_from(PIECES), max_size=25))
 def test_anchors_find_what_a_scan_of_the_whole_text_finds(pieces):
     assert SCANNER.spans("".join(pieces)) == brute_force("".join(pieces))
 
@@ -65,7 +66,7 @@ def test_odd_rows(spark):
     rows = [*corpus.odd_rows(), (None, "a@b.example"), (1, "1.2.3.4"), (1, "1.2.3.4"), (2, tail)]
     docs = documents(spark, rows)
     found = find_personal_data(docs).selectExpr("doc_id", "inline(personal_data)")
-    assert bag(found) == bag([(None, "email", 0, 11), (1, "ip", 0, 7), (1, "ip", 0, 7), (2, "email", 100_007, len(tail))])
+    assert bag(found) == bag([(None, "email", 0, 11), *[(1, "ip", 0, 7)] * 2, (2, "email", 100_007, len(tail))])
     assert bag(redact_personal_data(docs).where("doc_id > 2")) == bag(corpus.odd_rows())
     assert find_personal_data(docs.limit(0)).collect() == []
     corpus.assert_clashing_columns_kept(find_personal_data(corpus.with_clashing_columns(docs)))
@@ -78,5 +79,6 @@ def test_report_matches_brute_force(spark, small_dir):
     for row in report:
         spans = brute_force(texts[row.doc_id])
         named = [":".join(map(str, span)) for span in spans]
-        assert row[1:6] == (*(sum(span[0] == kind for span in spans) for kind in PATTERNS), corpus.sha256(",".join(named)))
+        counts = (sum(span[0] == kind for span in spans) for kind in PATTERNS)
+        assert row[1:6] == (*counts, corpus.sha256(",".join(named)))
         assert set(named) <= set(row.spans.split(","))

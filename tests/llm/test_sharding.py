@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from courtcast.llm import queries
+from courtcast.llm.frames import session_settings
 from courtcast.llm.sharding import assign_shards, write_shards
 from tests.llm import corpus
 from tests.llm.corpus import bag, documents
@@ -25,12 +26,12 @@ def assert_cut_at_equal_bytes(result, shards):
 
 @pytest.fixture
 def many_small_partitions(spark):
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    with session_settings(spark, settings):
+        yield
 
 
 @pytest.mark.parametrize("shards", [1, 5, 24])
@@ -65,5 +66,6 @@ def test_manifest_describes_the_documents(spark, small_dir):
     docs = queries.read_table(spark, small_dir, "documents")
     rows = queries.balanced_shards(spark, small_dir).join(docs, "doc_id").collect()
     assert len(rows) == docs.count()
-    assert all((row.size, row.text_crc32) == (len(row.text.encode()) + 8, zlib.crc32(row.text.encode())) for row in rows)
+    for row in rows:
+        assert (row.size, row.text_crc32) == (len(row.text.encode()) + 8, zlib.crc32(row.text.encode()))
     assert_cut_at_equal_bytes(rows, 24)

@@ -48,7 +48,8 @@ def test_high_cosine_bounds_choose_coordinates_and_low_ones_length():
 
 
 def test_odd_rows(spark):
-    usable = [(1, [0.5, -0.51]), (2, [0.0, 0.0]), (3, []), (4, [-3.0]), (5, [2.0**40, 1.0, 1.0]), (6, [-(2.0**40)] * 900)]
+    usable = [(1, [0.5, -0.51]), (2, [0.0, 0.0]), (3, []), (4, [-3.0])]
+    usable += [(5, [2.0**40, 1.0, 1.0]), (6, [-(2.0**40)] * 900)]
     usable += [usable[0], (7, [2.0**21, 1 / 64]), (8, [2.0**21, 3 / 64])]
     unusable = [(None, [1.0]), (10, None), (11, [1.0, None]), (12, [math.nan]), (13, [-math.inf])]
     rows = documents(spark, usable + unusable, "vec_id bigint, embedding array<double>")
