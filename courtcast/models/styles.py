@@ -49,7 +49,8 @@ def playing_styles(games: DataFrame, styles: int = 5) -> DataFrame:
     centers, sizes, means = _best_clustering(NumericRows(points, "xxhash64(season, team_id)", STYLE_MEASURES), styles)
     numbers = np.argsort(np.lexsort((*means.round(6).T, -sizes))) + 1
     distances = _distances_sql(centers)
-    return points.selectExpr("*", f"int(array_position({distances}, array_min({distances})) - 1) AS cluster").selectExpr(
+    nearest = f"int(array_position({distances}, array_min({distances})) - 1) AS cluster"
+    return points.selectExpr("*", nearest).selectExpr(
         *points.columns,
         f"array({', '.join(map(str, numbers))})[cluster] AS cluster_no",
         f"sqrt({_distances_sql(means)}[cluster]) AS distance",

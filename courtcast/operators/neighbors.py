@@ -75,7 +75,8 @@ def _grow_tree(candidates: DataFrame, leaves: int, dimensions: int) -> tuple[lis
     schema = "similar_season int, similar_team_id bigint, point array<double>, cell bigint, branch bigint, gap double"
     levels = []
     for level in range(depth):
-        placed = candidates.selectExpr("*", f"cell * {branches} + pmod(hash({level}, {_IDENTITY}), {branches}) AS branch")
+        dealt = f"cell * {branches} + pmod(hash({level}, {_IDENTITY}), {branches}) AS branch"
+        placed = candidates.selectExpr("*", dealt)
         for center in [f"min_by(point, xxhash64({_IDENTITY})) AS point", *[mean] * CENTERING_STEPS]:
             centers = checkpoint(placed.groupBy("cell", "branch").agg(*exprs(center)))
             sides = Side(candidates, _IDENTITY, POINTS_PER_TILE), Side(centers, "branch", 2 * MAX_BRANCHES)

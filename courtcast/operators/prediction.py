@@ -24,7 +24,9 @@ def in_requested_seasons(games: DataFrame, requests: DataFrame, default_season:
     seasons = requests.selectExpr(f"coalesce(season, {int(default_season)}) AS season").distinct()
     # A short list reaches the scan. Callers can type any number, so a long one is joined instead.
     listed = [row.season for row in seasons.take(_LISTED_SEASONS + 1)]
-    return games.where(games.season.isin(listed)) if len(listed) <= _LISTED_SEASONS else games.join(seasons, "season", "semi")
+    if len(listed) <= _LISTED_SEASONS:
+        return games.where(games.season.isin(listed))
+    return games.join(seasons, "season", "left_semi")
 
 
 def team_profiles(team_seasons: DataFrame, model: Scorer) -> DataFrame:

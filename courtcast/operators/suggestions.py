@@ -81,7 +81,8 @@ def candidate_pairs(texts: DataFrame, names: DataFrame, count: int = 3, cutoff:
     barred = grams.join(bars.select("typed", "similarity"), "typed", "left").selectExpr(
         *grams.columns, f"greatest(similarity, {double(cutoff)}) - {double(_SLACK)} AS bar"
     )
-    return sharing(checkpoint(_cheapest_probes(barred))).where(f"{_ceiling()} >= bar").select("typed", "folded").distinct()
+    hopeful = sharing(checkpoint(_cheapest_probes(barred))).where(f"{_ceiling()} >= bar")
+    return hopeful.select("typed", "folded").distinct()
 
 
 def _grams(rows: DataFrame, text: str) -> DataFrame:
@@ -96,7 +97,8 @@ def _grams(rows: DataFrame, text: str) -> DataFrame:
         rows.where(f"{text} != ''")
         .selectExpr(text, f"{masks} AS masks")
         .selectExpr("*", f"explode(sequence(1, {_LONGEST_GRAM})) AS width")
-        .selectExpr(text, *(f"masks[{k}] AS {text}_{k}" for k in range(_LETTER_MASKS)), "width", f"explode({grams}) AS gram")
+        .selectExpr(text, "width", *(f"masks[{k}] AS {text}_{k}" for k in range(_LETTER_MASKS)))
+        .selectExpr("*", f"explode({grams}) AS gram")
         .groupBy(text, *(f"{text}_{k}" for k in range(_LETTER_MASKS)), "width", "gram")
         .agg(*exprs("count(*) AS places"))
     )
@@ -121,7 +123,9 @@ def _ceiling() -> str:
     """The similarity if every letter that both sides hold were matched."""
     masks = range(_LETTER_MASKS)
     common = " + ".join(f"bit_count(typed_{k} & folded_{k})" for k in masks)
-    unmasked = (" - ".join([f"length({side})", *(f"bit_count({side}_{k})" for k in masks)]) for side in ("typed", "folded"))
+    unmasked = (
+        " - ".join([f"length({side})", *(f"bit_count({side}_{k})" for k in masks)]) for side in ("typed", "folded")
+    )
     return f"2 * ({common} + least({', '.join(unmasked)})) / (length(typed) + length(folded))"
 
 

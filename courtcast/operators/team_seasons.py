@@ -90,4 +90,5 @@ def team_season_features(games: DataFrame, entries: DataFrame, season: int | Non
     if season is not None:
         games, entries = games.where(f"season = {int(season)}"), entries.where(f"season = {int(season)}")
     stats = checkpoint(team_season_stats(games))
-    return stats.join(schedule_strength(games, stats), TEAM_SEASON, "left").join(team_seeds(entries), TEAM_SEASON, "left")
+    with_schedule = stats.join(schedule_strength(games, stats), TEAM_SEASON, "left")
+    return with_schedule.join(team_seeds(entries), TEAM_SEASON, "left")

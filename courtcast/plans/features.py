@@ -100,7 +100,9 @@ def _validate_and_build(catalog: Catalog, store: FeatureStore, strict: bool) ->
         validate_team_ids(catalog, store.unknown_team_ids, strict=True)
         return build_features(catalog, store, strict=True)
     built, _ = run_together(
-        catalog.spark, lambda: build_features(catalog, store), lambda: validate_team_ids(catalog, store.unknown_team_ids)
+        catalog.spark,
+        lambda: build_features(catalog, store),
+        lambda: validate_team_ids(catalog, store.unknown_team_ids),
     )
     return built
 

@@ -52,7 +52,9 @@ def run_training_job(
     return train_on(load_or_build(spark, data_dir, feature_dir)[0], model_dir, report_dir, test_seasons)
 
 
-def train_on(matchups: DataFrame, model_dir: str, report_dir: str, test_seasons: Iterable[int] | None = None) -> DataFrame:
+def train_on(
+    matchups: DataFrame, model_dir: str, report_dir: str, test_seasons: Iterable[int] | None = None
+) -> DataFrame:
     """Backtest on a training table, store the final model and the report, and return one row about both.
 
     The table and every fold are validated before anything is fitted. The row is read back from storage.

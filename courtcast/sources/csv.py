@@ -78,7 +78,8 @@ def read_csv(
     unsplittable = _files_with_quoted_line_breaks(spark, str(path))
     header = scan(whole_files=bool(unsplittable) or "line_no" in schema.optional)
     sources = {name if rename(name) in header.columns else rename(name): quoted(name) for name in header.columns}
-    columns = {name: _converted(sources[name], kind, text_nulls) for name, kind in schema.types.items() if name in sources}
+    present = {name: kind for name, kind in schema.types.items() if name in sources}
+    columns = {name: _converted(sources[name], kind, text_nulls) for name, kind in present.items()}
     # Unlike a test for null, which Spark could answer early, a sum needs every one of its terms.
     checked = " + ".join(f"int({value} IS NULL)" for value in columns.values()) + " >= 0"
     columns |= {name: _converted(sources[name], schema.others, ()) for name in sources if name not in schema.types}

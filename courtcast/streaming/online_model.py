@@ -72,7 +72,9 @@ class OnlineWinModel(StreamJob):
             learned = edges.groupBy("season", "day_num").agg(*exprs(f"array({', '.join(f'sum({x})' for x in sums)})"))
             # One row per day of the calendar, however many games and batches there are.
             lessons = defaultdict(float)
-            for season, day_num, own in (learned.union(self.lessons.read()) if self.lessons.exists() else learned).collect():
+            if self.lessons.exists():
+                learned = learned.union(self.lessons.read())
+            for season, day_num, own in learned.collect():
                 lessons[season, day_num] += np.array(own)
             run_together(
                 self.spark,

@@ -18,7 +18,8 @@ def test_from_raw_csv_to_predictions(spark, small_dir, tmp_path, capsys):
 
     Catalog(spark, small_dir).export_csv([*CORE_TABLES, "holdout_games", "matchup_requests"], f"{tmp_path}/raw")
     entered = Catalog(spark, small_dir)["tourney_entries"].select("season", "team_id").distinct()
-    entered.selectExpr("*", "team_id % 7 AS coach_years").toPandas().to_csv(tmp_path / "raw/team_features.csv", index=False)
+    added = entered.selectExpr("*", "team_id % 7 AS coach_years")
+    added.toPandas().to_csv(tmp_path / "raw/team_features.csv", index=False)
     out, model = ("--out", str(tmp_path)), ("--model", f"{tmp_path}/model")
     assert "2017-2026" in run("check")
     assert "training_matchups" in run("build", *out)

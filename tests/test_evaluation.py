@@ -168,7 +168,8 @@ def test_restart_redoes_only_unfinished_stages(spark, small_dir, tmp_path):
 
 def test_terms_that_cancel_give_exactly_even_odds_everywhere(spark):
     model = WinModel(0.0, (Term("diff_games", 0.0, 3.0, 0.7), Term("diff_wins", 0.0, 3.0, -0.7)), 2025, 100)
-    records = small_table(spark, [(2026, n, n + 7, n) for n in range(16)], "season int, team_id bigint, games int, wins int")
+    rows = [(2026, n, n + 7, n) for n in range(16)]
+    records = small_table(spark, rows, "season int, team_id bigint, games int, wins int")
     teams, pairs = table(spark, "teams", team_list(*((n, "Any") for n in range(16)))), list(combinations(range(16), 2))
     requests = table(spark, "matchup_requests", [request(no, *map(str, pair)) for no, pair in enumerate(pairs)])
     assert set(tuples(answer_requests(requests, teams, records, model), "team_a_probability")) == {(0.5,)}

@@ -67,7 +67,8 @@ def test_refresh_counts_games_that_were_appended_in_between(spark, tmp_path):
     for job in (upkeep.run_refresh_job, upkeep.run_delivery_job, upkeep.run_refresh_job):
         store = job(spark, raw_dir, str(tmp_path))
     assert tuples(store.team_seasons.read([2025]), "team_id") == [(1,), (2,), (6,), (7,)]
-    assert_same_rows(store.team_seasons.read(), team_season_features(store.games.read(), table(spark, "tourney_entries", [])))
+    rebuilt = team_season_features(store.games.read(), table(spark, "tourney_entries", []))
+    assert_same_rows(store.team_seasons.read(), rebuilt)
 
 
 def test_deliveries_add_each_new_game_once_and_revive_no_voided_one(spark, tmp_path):

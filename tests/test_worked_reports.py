@@ -15,7 +15,7 @@ def ranks(*rows: tuple[str, int, int, int | None]) -> list[dict]:
 
 
 # A plain game ends 72:61, and has this many possessions: the mean of 54 - 11 + 10 + 0.475 * 17 and the loser's like.
-POSSESSIONS = 64.6
+PACE = 64.6
 # A lead of 1 in the share of wins gives odds of 3 to 1.
 THREE_TO_ONE = WinModel(0.0, (Term("diff_win_pct", 0.0, 1.0, 1.0986122886681098),), 2025, 10)
 
@@ -37,7 +37,8 @@ CASES = {
     season_reports.pregame_form: (
         {
             "regular_games": [
-                game(1, None, 3, w_score=None, w_fgm=None, w_fga=None), game(1, None, 5), game(None, 1, 5), game(1, None, 9)
+                game(1, None, 3, w_score=None, w_fgm=None, w_fga=None),
+                game(1, None, 5), game(None, 1, 5), game(1, None, 9),
             ]
         },
         [
@@ -62,7 +63,8 @@ CASES = {
     season_reports.location_splits: (
         {
             "regular_games": [
-                game(1, 2, w_loc="H"), game(1, None, w_loc="A", w_score=64), game(1, 2, w_loc="h"), game(2, 1, w_loc=None)
+                game(1, 2, w_loc="H"), game(1, None, w_loc="A", w_score=64),
+                game(1, 2, w_loc="h"), game(2, 1, w_loc=None),
             ]
         },
         [(2026, 1, 1, 1, 1, 1, 0, 0, 2, 11.0, 3.0, 8.0), (2026, 2, 0, 0, 1, 0, 0, 0, 2, None, -11.0, None)],
@@ -95,7 +97,7 @@ CASES = {
     season_reports.possession_efficiency: (
         {"regular_games": [game(1, None), game(1, 3, l_dr=None), game(2, None, w_fga=0, w_or=0, l_dr=0)]},
         [
-            (2026, 1, 1, POSSESSIONS, 7200 / POSSESSIONS, 6100 / POSSESSIONS, 29.5 / 54, 10 / POSSESSIONS, 11 / 31, 17 / 54),
+            (2026, 1, 1, PACE, 7200 / PACE, 6100 / PACE, 29.5 / 54, 10 / PACE, 11 / 31, 17 / 54),
             (2026, 2, 1, 43.1, 7200 / 43.1, 6100 / 43.1, None, 10 / 43.1, None, None),
         ],
     ),
@@ -111,7 +113,8 @@ CASES = {
     ranking_reports.consensus_rankings: (
         {
             "rankings": ranks(
-                ("a", 100, 1, 1), ("a", 133, 1, 9), ("a", 133, 1, 4), ("a", 134, 1, 2), ("A", 50, 1, 7), ("A", 60, 1, None),
+                ("a", 100, 1, 1), ("a", 133, 1, 9), ("a", 133, 1, 4), ("a", 134, 1, 2),
+                ("A", 50, 1, 7), ("A", 60, 1, None),
                 ("a", 134, 2, 1),
             )
         },
@@ -139,7 +142,11 @@ CASES = {
         [(2026, "a", 1, 1, 0, 1.0, 1), (2026, "b", 1, 1, 0, 1.0, 1), (2026, "c", 1, 0, 1, 0.5, 3)],
     ),
     ranking_reports.ranking_system_agreement: (
-        {"rankings": ranks(("a", 9, 1, 1), ("a", 9, 2, 4), ("Z", 9, 1, 3), ("Z", 9, 2, 1), ("c", 9, 1, 2), ("c", 9, 2, 2))},
+        {
+            "rankings": ranks(
+                ("a", 9, 1, 1), ("a", 9, 2, 4), ("Z", 9, 1, 3), ("Z", 9, 2, 1), ("c", 9, 1, 2), ("c", 9, 2, 2)
+            )
+        },
         [(2026, "Z", "a", 2, 2.5, -1.0), (2026, "Z", "c", 2, 1.0, None), (2026, "a", "c", 2, 1.5, None)],
     ),
     ranking_reports.ranking_movers: (
@@ -172,7 +179,9 @@ CASES = {
     tournament_reports.seed_pairing_history: (
         {
             "tourney_games": [game(1, 2), game(2, 1, w_score=62), game(1, 3, w_score=None), game(2, 4), game(5, 1)],
-            "tourney_entries": [entry(1, "W01"), entry(2, "X16a"), entry(3, " x5"), entry(4, "X16b"), *[entry(5, "Y02")] * 2],
+            "tourney_entries": [
+                entry(1, "W01"), entry(2, "X16a"), entry(3, " x5"), entry(4, "X16b"), *[entry(5, "Y02")] * 2
+            ],
         },
         [(1, 5, 1, 0, 0.0, None, None), (1, 16, 2, 1, 0.5, 5.0, 2026)],
     ),
@@ -180,7 +189,8 @@ CASES = {
         {
             "tourney_games": [game(1, 3, season=2024), game(1, 3, season=2024), game(1, 9, season=2025)],
             "tourney_entries": [
-                *(entry(1, "W01", season) for season in (2024, 2025, 2026)), entry(2, "X01", 2024), entry(3, "W16", 2024)
+                *(entry(1, "W01", season) for season in (2024, 2025, 2026)),
+                entry(2, "X01", 2024), entry(3, "W16", 2024),
             ],
         },
         [(1, 2, 1, 2, 4 / 3, 1.5, 2025), (2, 1, 1, 0, 2 / 3, 0.0, 2024), (3, 1, 16, 0, 0.0, None, 2024)],
@@ -195,7 +205,10 @@ CASES = {
                 ("regular_games", 2026, rule, 1, 3)
                 for rule in ("null_team", "null_score", "same_team", "bad_location", "null_stat", "negative")
             ),
-            *(("tourney_games", 2026, rule, 1, 1) for rule in ("not_winning", "made_over_attempted", "points_mismatch")),
+            *(
+                ("tourney_games", 2026, rule, 1, 1)
+                for rule in ("not_winning", "made_over_attempted", "points_mismatch")
+            ),
         ],
     ),
     checks.find_repeated_games: (
@@ -221,7 +234,7 @@ CASES = {
         {
             "regular_games": [game(1, 2), game(3, 4), game(5, 6)],
             "game_corrections": [correction(1, 0, "put", game(2, 1)), correction(2, 0, "void", game(5, 6))],
-            "holdout_games": [game(n, n + 1) | {"line_no": n, "league_id": 1, "round_name": "Final"} for n in (1, 3, 5)],
+            "holdout_games": [game(n, n + 1, line_no=n, league_id=1, round_name="Final") for n in (1, 3, 5)],
             "teams": team_list(*((team_id, "Any") for team_id in range(1, 7))),
             "tourney_entries": [],
             "model_bundles": [dict(zip(BUNDLE.types, bundle_values(THREE_TO_ONE, "baseline")))],
