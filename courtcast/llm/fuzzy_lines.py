@@ -1,4 +1,4 @@
-"""Removing lines that repeat across a corpus exactly or nearly, by MinHash, in DataFrame operations alone.
+"""Removing lines that repeat across a corpus exactly or nearly, by MinHash.
 
 Equal lines are collapsed first. Distinct lines that agree in a band of their signatures share a bucket, and each is
 verified against its bucket's most central line, which links most of a group of near copies in as many steps as it has
@@ -6,69 +6,25 @@ members. Members that are still in different components are then compared in bou
 out most pairs without loss. So the components are those that verifying every pair of every bucket would give.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.functions.sql import exprs
-from courtcast.llm.frames import session_settings, settled, unwrapped, wrapped, written
+from courtcast.llm import line_banding
+from courtcast.llm.frames import settled, unwrapped, wrapped
+from courtcast.llm.line_similarity import BITMAP, LineSimilarity, Suspects
 from courtcast.llm.union_find import find_roots, merge_roots, relabeled
-from courtcast.scaling.lookup import attach, attach_by, hot_key_test
+from courtcast.scaling.lookup import attach, attach_by
 from courtcast.scaling.tiles import Side, tiled_join
 
-_BITMAP = [f"bits_{number}" for number in range(16)]
-_GOLDEN = 0x9E3779B97F4A7C15
-# Every character of the corpus passes through one aggregate. These keep it in Spark's fast hash table and one method.
-_TIGHT_AGGREGATE = {
-    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20",
-    "spark.sql.codegen.aggregate.splitAggregateFunc.enabled": "false",
-}
 
-
-@dataclass(frozen=True)
-class LineSimilarity:
-    """Lines are alike from a Jaccard similarity of `percent` between their sets of `shingle_chars` characters.
-
-    A pair of similarity s becomes a candidate with a probability of about 1 - (1 - s ** band_rows) ** bands. For the
-    defaults that is 0.995 right at the threshold and 0.99998 at 0.9. Nine characters are seldom shared by chance.
-    """
-
-    shingle_chars: int = 9
-    percent: int = 80
-    bands: int = 10
-    band_rows: int = 4
-
-    def __post_init__(self):
-        if min(self.shingle_chars, self.percent, self.bands, self.band_rows) < 1 or self.percent > 100:
-            raise ValueError("All settings must be positive, and percent at most 100")
-
-    @property
-    def shingle_starts(self) -> str:
-        """Offsets into `chars`, the line in UTF-32, in which any character is found without a scan."""
-        return f"sequence(1, greatest(length(chars) - {4 * self.shingle_chars - 1}, 1), 4)"
-
-    @property
-    def shingle_hash(self) -> str:
-        return f"xxhash64(substring(chars, start, {4 * self.shingle_chars}))"
-
-    def shingles(self, content: str) -> str:
-        """The hashes of all shingles of a line, as an array."""
-        hashes = f"transform({self.shingle_starts}, start -> {self.shingle_hash})"
-        return f"transform(array(encode({content}, 'UTF-32')), chars -> {hashes})[0]"
-
-    def allows(self, differences: str) -> str:
-        """Whether sets of `a_size` and `b_size` are alike if so many shingles are in just one of them."""
-        return f"{100 + self.percent}L * ({differences}) <= {100 - self.percent}L * (a_size + b_size)"
-
-    @property
-    def bitmaps_allow(self) -> str:
-        """Each shingle flips one bit of its line's bitmap, so no more bits differ than shingles (Sandes et al.)."""
-        bits = " + ".join(f"bit_count(a_{word} ^ b_{word})" for word in _BITMAP)
-        return self.allows(f"greatest({bits}, abs(a_size - b_size))")
-
-
-def remove_fuzzy_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
+def remove_fuzzy_lines(
+    docs: DataFrame,
+    similarity: LineSimilarity = LineSimilarity(),
+    find_suspects: Callable[[DataFrame, LineSimilarity], Suspects] = line_banding.find_suspects,
+) -> DataFrame:
     """Keep of each component of alike lines only its first occurrence, by `doc_id` and then by position.
 
     Lines end at line feeds and are compared unchanged; one shorter than a shingle matches only its copies, and blank
@@ -79,9 +35,13 @@ def remove_fuzzy_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilar
     Null and empty texts have no lines and stay as they are; long texts and lines are used whole. Null ids come last,
     and among equal ids a hash of the text decides. Rows equal in id and text are one document, and each gets its
     result. No rows give none.
+
+    With `line_banding_sql.find_suspects` no Python runs on the executors, at the price of more processor time.
     """
-    removals = _removals(_lines(docs), similarity)
-    rows = attach_by(wrapped(docs, doc_key=_doc_key()), removals, ["doc_key"]).selectExpr(
+    doc_key = F.xxhash64("doc_id", "text")
+    suspects = find_suspects(docs.select(doc_key.alias("doc_key"), F.col("doc_id").cast("bigint"), "text"), similarity)
+    removals = _removals(suspects.places, _line_roots(suspects.profiles, similarity))
+    rows = wrapped(docs, doc_key=doc_key).join(removals, "doc_key", "left").selectExpr(
         "row", "coalesce(removed_lines, array()) AS removed_lines"
     )
     lines_left = "transform(array_except(sequence(0, size(lines) - 1), removed_lines.line), line -> lines[line])"
@@ -96,34 +56,12 @@ def remove_fuzzy_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilar
     return unwrapped(result, "text", "n_lines", "n_removed", "removed_lines")
 
 
-def _doc_key() -> Column:
-    return F.xxhash64("doc_id", "text")
-
-
-def _lines(docs: DataFrame) -> DataFrame:
-    """Each line that is not blank. A 64-bit hash of its `content` is its `node`."""
-    return (
-        docs.select("doc_id", "text", _doc_key().alias("doc_key"))
-        .selectExpr("doc_id", "doc_key", r"posexplode(split(text, '\n')) AS (line, content)")
-        .where(F.ltrim("content", F.lit(" \t\v\f\r")) != "")
-        .withColumn("node", F.xxhash64("content"))
-    )
-
-
-def _removals(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _removals(places: DataFrame, roots: DataFrame) -> DataFrame:
     """The `removed_lines` of each `doc_key` that has any."""
-    suspects = _suspects(_band_keys(lines, similarity))
-    # Adaptive execution splits the partitions of hot lines here, which saves sampling the corpus for them.
-    places = written(
-        lines.join(suspects.selectExpr("node", "size(buckets) > 0 AS has_candidates"), "node").selectExpr(
-            "doc_key", "doc_id", "line", "node", "if(has_candidates, content, NULL) AS content"
-        ),
-        "places",
-    )
-    roots = _line_roots(suspects, _profiles(places.where("content IS NOT NULL"), similarity), similarity)
-    places = settled(relabeled(places.selectExpr("doc_key", "doc_id", "line", "node AS class_id"), roots, "class_id"))
-    place = "struct(doc_id IS NULL AS unnumbered, doc_id, doc_key, line)"
-    firsts = settled(places.groupBy("class_id").agg(F.expr(f"min({place}) AS first")))
+    classes = places.join(roots, "node", "left").selectExpr("* EXCEPT (node, root)", "coalesce(root, node) AS class_id")
+    places, place = settled(classes), "struct(doc_id IS NULL AS unnumbered, doc_id, doc_key, line)"
+    firsts = places.groupBy("class_id").agg(F.expr(f"min({place}) AS first"), F.count("*").alias("size"))
+    firsts = settled(firsts.where("size > 1"))
     return settled(
         attach_by(places, firsts, ["class_id"], "inner")
         .where(f"{place} != first")
@@ -132,64 +70,20 @@ def _removals(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     )
 
 
-def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """For each distinct line, a `bucket` per band, and whether the line is `repeated`.
-
-    As in one permutation hashing (Li, Owen and Zhang), a shingle's hash sends it to one band. There it competes for
-    each of the band's minima, under an order that flipping some of its bits makes different for each.
-    """
-    masks = [(row * _GOLDEN) % 2**64 - 2**63 for row in range(similarity.band_rows)]
-    keys = (
-        lines.groupBy("node")
-        .agg(*exprs("first(content) AS content", "count(*) > 1 AS repeated"))
-        .selectExpr("node", "repeated", "encode(content, 'UTF-32') AS chars")
-        .selectExpr("*", f"explode({similarity.shingle_starts}) AS start")
-        .selectExpr("node", "repeated", f"{similarity.shingle_hash} AS hash")
-        .groupBy("node", F.expr(f"2 * int(pmod(hash, {similarity.bands})) + int(repeated) AS slot"))
-        .agg(F.xxhash64(*exprs(*(f"min(hash ^ {mask}L)" for mask in masks))).alias("bucket"))
-        .selectExpr("node", "slot % 2 = 1 AS repeated", "bucket")
-    )
-    with session_settings(lines.sparkSession, _TIGHT_AGGREGATE):
-        return written(keys, "bands")
-
-
-def _suspects(keys: DataFrame) -> DataFrame:
-    """The lines that are repeated or share `buckets`. The more lines are in those, the higher its `centrality`."""
-    hot = hot_key_test(keys, "bucket")
-    # A hot bucket is known to be shared, so its members need not meet to be counted.
-    members = f"count(*) OVER (PARTITION BY if({hot}, bucket ^ node, bucket))"
-    shared = settled(keys.selectExpr("node", "bucket", f"{members} > 1 OR {hot} AS shared").where("shared"))
-    sized = attach_by(shared, settled(shared.groupBy("bucket").count()), ["bucket"], "inner")
-    return settled(
-        sized.unionByName(keys.where("repeated").select("node").distinct(), allowMissingColumns=True)
-        .groupBy("node")
-        .agg(*exprs("collect_list(bucket) AS buckets", "sum(count) AS centrality"))
-    )
-
-
-def _profiles(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each distinct line's `content`, the `size` of its shingle set and its bitmap."""
-    distinct = lines.groupBy("node").agg(F.first("content").alias("content"))
-    words = (f"bit_or(if(word = {number}, bits, 0)) AS {name}" for number, name in enumerate(_BITMAP))
-    bitmaps = (
-        distinct.selectExpr("node", f"explode(array_distinct({similarity.shingles('content')})) AS hash")
-        .groupBy("node", F.expr(f"pmod(hash, {len(_BITMAP)}) AS word"))
-        .agg(*exprs("count(*) AS size", "bit_xor(shiftleft(1L, int(shiftrightunsigned(hash, 58)))) AS bits"))
-        .groupBy("node")
-        .agg(*exprs("sum(size) AS size", *words))
+def _line_roots(profiles: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    members = profiles.selectExpr("node", "explode(buckets) AS bucket")
+    members = settled(attach_by(members, settled(members.groupBy("bucket").count()), ["bucket"], "inner"))
+    # The line that a group's members were derived from agrees with most of them in every band.
+    pivots = settled(
+        members.selectExpr("*", "sum(count) OVER (PARTITION BY node) AS centrality")
+        .groupBy("bucket")
+        .agg(F.max_by("node", F.expr("shiftleft(centrality, 16) + (node & 65535)")).alias("pivot"))
     )
-    with session_settings(lines.sparkSession, _TIGHT_AGGREGATE):
-        return written(distinct.join(bitmaps, "node"), "profiles")
-
-
-def _line_roots(suspects: DataFrame, profiles: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    members = suspects.selectExpr("*", "explode(buckets) AS bucket")
-    pivots = settled(members.groupBy("bucket").agg(F.expr("max(struct(centrality, node)).node AS pivot")))
     stars = attach_by(members, pivots, ["bucket"], "inner").where("node != pivot").selectExpr("node AS a", "pivot AS b")
     roots = find_roots(_verified(stars.distinct(), profiles, similarity))
-    members = members.selectExpr("bucket", "node", "buckets", "node AS root")
-    open_pairs = _open_pairs(members, roots, profiles, similarity)
-    return merge_roots(roots, _verified(open_pairs, profiles, similarity))
+    # Buckets of two are done with, since one of the two was the pivot.
+    crowded = members.where("count > 2").selectExpr("bucket", "node", "node AS root")
+    return merge_roots(roots, _verified(_open_pairs(crowded, roots, profiles, similarity), profiles, similarity))
 
 
 def _verified(pairs: DataFrame, profiles: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -206,21 +100,20 @@ def _open_pairs(members: DataFrame, roots: DataFrame, profiles: DataFrame, simil
     """The pairs (`a`, `b`) that share a bucket but no component yet, and that their bitmaps do not rule out.
 
     Only members outside a bucket's largest component look for partners, and a pair counts in one of its buckets only.
-    Buckets of two are settled already, since one of the two was the pivot.
     """
     members = settled(relabeled(members, roots, "root"))
     mixed = (
         members.groupBy("bucket", "root")
         .count()
         .groupBy("bucket")
-        .agg(*exprs("max_by(root, count) AS largest", "count(*) > 1 AND sum(count) > 2 AS is_open"))
+        .agg(*exprs("max_by(root, count) AS largest", "count(*) > 1 AS is_open"))
         .where("is_open")
     )
     members = attach_by(members, settled(mixed), ["bucket"], "inner").join(profiles.drop("content"), "node")
     members = settled(members.withColumn("waits", F.expr("root = largest")))
 
     def side(rows: DataFrame, name: str) -> Side:
-        renamed = (f"{column} AS {name}_{column}" for column in ("root", "waits", "buckets", "size", *_BITMAP))
+        renamed = (f"{column} AS {name}_{column}" for column in ("root", "waits", "buckets", "size", *BITMAP))
         return Side(rows.selectExpr("bucket", f"node AS {name}", *renamed), name)
 
     return (

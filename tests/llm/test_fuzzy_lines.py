@@ -1,11 +1,21 @@
 import random
+from functools import partial
 from itertools import combinations
 
-from courtcast.llm import queries
-from courtcast.llm.fuzzy_lines import LineSimilarity, remove_fuzzy_lines
+import pytest
+
+from courtcast.llm import line_banding, line_banding_sql, queries
+from courtcast.llm.fuzzy_lines import remove_fuzzy_lines
+from courtcast.llm.line_similarity import LineSimilarity
 from tests.llm import corpus
 from tests.llm.corpus import bag, documents, edited, prose
 
+both_forms = pytest.mark.parametrize(
+    "banding",
+    [partial(line_banding.find_suspects, shard_bytes=30_000), line_banding_sql.find_suspects],
+    ids=["numpy", "sql"],
+)
+
 
 def brute_force(rows, length=9):
     """Each row's id, remaining text and number of removed lines."""
@@ -27,7 +37,8 @@ def outcome(result):
     return bag(result.select("doc_id", "text", "n_removed"))
 
 
-def test_hot_groups_of_near_copies_lose_no_link(spark, as_if_large):
+@both_forms
+def test_hot_groups_of_near_copies_lose_no_link(spark, as_if_large, banding):
     chance, lines = random.Random(0), [prose(seed, 40) for seed in range(3)]
     for seed in range(400):
         lines.append(edited(chance.choice(lines), seed, chance.randint(1, 3)))
@@ -35,30 +46,31 @@ def test_hot_groups_of_near_copies_lose_no_link(spark, as_if_large):
     chance.shuffle(lines)
     rows = [(doc_id, "\n".join(lines[doc_id::150])) for doc_id in range(150)]
     # So many short bands miss no pair, and they fill the buckets with lines that are not alike.
-    result = remove_fuzzy_lines(documents(spark, rows), LineSimilarity(bands=20, band_rows=2))
-    corpus.assert_native(result)
+    result = remove_fuzzy_lines(documents(spark, rows), LineSimilarity(bands=20, band_rows=2), banding)
     assert outcome(result) == bag(brute_force(rows))
 
 
-def test_default_bands_find_nearly_all_pairs_and_no_others(spark):
+@both_forms
+def test_default_bands_find_nearly_all_pairs_and_no_others(spark, banding):
     rows = [(seed, f"{prose(seed, 30)}\n{edited(prose(seed, 30), seed, 1 + seed % 3)}") for seed in range(600)]
-    found, wanted = outcome(remove_fuzzy_lines(documents(spark, rows))), brute_force(rows)
+    found, wanted = outcome(remove_fuzzy_lines(documents(spark, rows), find_suspects=banding)), brute_force(rows)
     found, wanted = ({row for row in side if row[2]} for side in (found, wanted))
     assert found <= wanted and 200 < 0.99 * len(wanted) <= len(found) < 550
 
 
-def test_odd_rows(spark):
+@both_forms
+def test_odd_rows(spark, banding):
     line, long = prose(1, 30), prose(99, 29_000)
     twice = (3, f"{line}\n\n \n{line}!\nend\n")
     rows = [*corpus.odd_rows(), twice, twice, (None, f"\n{line}\nend"), (4, long), (4, "🙂" * 9), (5, "🙂" * 12)]
     docs = corpus.with_clashing_columns(documents(spark, rows))
-    result = remove_fuzzy_lines(docs)
+    result = remove_fuzzy_lines(docs, find_suspects=banding)
     assert outcome(result) == bag(brute_force(rows))
     assert bag(result.where("doc_id IS NULL").selectExpr("n_lines", "inline(removed_lines)").drop("class_id")) == bag(
         [(3, 1, 3), (3, 2, 3)]
     )
     corpus.assert_clashing_columns_kept(result)
-    assert remove_fuzzy_lines(docs.limit(0)).collect() == []
+    assert remove_fuzzy_lines(docs.limit(0), find_suspects=banding).collect() == []
 
 
 def test_report_matches_brute_force(spark, small_dir):
