@@ -53,10 +53,10 @@ class NumericRows:
         tasks = self._tasks
         while tasks > (1 if large else MAX_COLLECTED_TASKS):
             tasks = math.isqrt(tasks) if tasks > MAX_COLLECTED_TASKS else 1
-            partial = partial.repartition(tasks, F.spark_partition_id()).mapInArrow(
+            partial = partial.repartition(tasks, F.spark_partition_id() % tasks).mapInArrow(
                 lambda batches: _pack(_fold(_unpack(batches), merge)), _SUMMARY_SCHEMA
             )
-        return _fold(((row.slot, np.array(row.summary, dtype=float)) for row in partial.collect()), merge)
+        return _fold(((slot, summary.copy()) for slot, summary in _unpack(partial.toArrow().to_batches())), merge)
 
 
 def _fold(summaries: Summaries, merge: Merge) -> dict[int, np.ndarray]:
