@@ -140,7 +140,7 @@ def fit_quality_model(
         return np.linalg.solve(sums[:, :-1] + penalty * np.eye(len(sums)), sums[:, -1])
 
     by_fold = np.zeros((_FOLDS, waves + 1, waves + 2))
-    for fold, sums in examples.reduce(normal_equations).items():
+    for fold, sums in examples.reduce(normal_equations, large=True).items():
         by_fold[fold] = sums.reshape(by_fold.shape[1:])
     total = by_fold.sum(axis=0)
     without_fold = np.array([solve(total - sums) for sums in by_fold])
