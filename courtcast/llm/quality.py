@@ -105,12 +105,13 @@ class QualityModel:
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, waves: int = 256, bandwidth: float = 3.0, penalty: float = 0.05, seed: int = 0
+    docs: DataFrame, labels: DataFrame, waves: int = 256, bandwidth: float = 5.0, penalty: float = 0.05, seed: int = 0
 ) -> QualityModel:
     """Fit on every row of `docs` (`doc_id`, `text`) that `labels` (`doc_id`, `quality` 0 or 1) marks.
 
-    `bandwidth` is the kernel's width in standard deviations of each statistic. The calibration is fitted to scores of
-    rows that the scoring fit did not see: the normal equations are summed per fold, so leaving one out costs no pass.
+    `bandwidth` is the kernel's width in standard deviations of each statistic, by default about the usual distance
+    between two documents. The calibration is fitted to scores of rows that the scoring fit did not see: the normal
+    equations are summed per fold, so leaving one out costs no pass.
 
     Labels that are null, neither 0 nor 1, or without a document are ignored, as are null ids. Several labels of one id
     are averaged, and a repeated document counts each time. Without any labelled row, every text scores 0.5.
