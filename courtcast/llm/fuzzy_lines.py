@@ -42,14 +42,13 @@ def remove_fuzzy_lines(
     suspects = find_suspects(docs.select(doc_key.alias("doc_key"), F.col("doc_id").cast("bigint"), "text"), similarity)
     removals = _removals(suspects.places, _line_roots(suspects.profiles, similarity))
     rows = wrapped(docs, doc_key=doc_key).join(removals, "doc_key", "left").selectExpr(
-        "row", "coalesce(removed_lines, array()) AS removed_lines"
+        "row", r"split(row.text, '\n') AS lines", "coalesce(removed_lines, array()) AS removed_lines"
     )
     lines_left = "transform(array_except(sequence(0, size(lines) - 1), removed_lines.line), line -> lines[line])"
-    shortened = rf"transform(array(split(row.text, '\n')), lines -> array_join({lines_left}, '\n'))[0]"
     result = rows.selectExpr(
         "row",
-        f"if(size(removed_lines) = 0, row.text, {shortened}) AS text",
-        r"if(row.text != '', 1L + octet_length(row.text) - octet_length(replace(row.text, '\n')), 0) AS n_lines",
+        rf"if(size(removed_lines) = 0, row.text, array_join({lines_left}, '\n')) AS text",
+        "if(row.text != '', bigint(size(lines)), 0) AS n_lines",
         "bigint(size(removed_lines)) AS n_removed",
         "removed_lines",
     )
@@ -62,7 +61,7 @@ def _removals(places: DataFrame, roots: DataFrame) -> DataFrame:
     places, place = settled(classes), "struct(doc_id IS NULL AS unnumbered, doc_id, doc_key, line)"
     firsts = places.groupBy("class_id").agg(F.expr(f"min({place}) AS first"), F.count("*").alias("size"))
     firsts = settled(firsts.where("size > 1"))
-    return settled(
+    return (
         attach_by(places, firsts, ["class_id"], "inner")
         .where(f"{place} != first")
         .groupBy("doc_key")
@@ -72,13 +71,12 @@ def _removals(places: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _line_roots(profiles: DataFrame, similarity: LineSimilarity) -> DataFrame:
     members = profiles.selectExpr("node", "explode(buckets) AS bucket")
-    members = settled(attach_by(members, settled(members.groupBy("bucket").count()), ["bucket"], "inner"))
+    sized = attach_by(members, settled(members.groupBy("bucket").count()), ["bucket"], "inner")
     # The line that a group's members were derived from agrees with most of them in every band.
-    pivots = settled(
-        members.selectExpr("*", "sum(count) OVER (PARTITION BY node) AS centrality")
-        .groupBy("bucket")
-        .agg(F.max_by("node", F.expr("shiftleft(centrality, 16) + (node & 65535)")).alias("pivot"))
-    )
+    members = settled(sized.selectExpr("*", "sum(count) OVER (PARTITION BY node) AS centrality"))
+    # A few bits of the node break ties the same way in all buckets.
+    most_central = "max_by(node, shiftleft(centrality, 16) + (node & 65535)) AS pivot"
+    pivots = settled(members.groupBy("bucket").agg(F.expr(most_central)))
     stars = attach_by(members, pivots, ["bucket"], "inner").where("node != pivot").selectExpr("node AS a", "pivot AS b")
     roots = find_roots(_verified(stars.distinct(), profiles, similarity))
     # Buckets of two are done with, since one of the two was the pivot.

@@ -1,14 +1,14 @@
 """MinHash banding of lines with NumPy, shard by shard. Only band keys leave a shard, and then only the suspects."""
 
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from courtcast.llm.arrays import GOLDEN, bounds_of, expand, hash_slot, mix, slices, to_lists
+from courtcast.llm.arrays import GOLDEN, bounds_of, expand, hash_slot, mix, run_starts, slices, to_lists
 from courtcast.llm.exchange import SHARD_BYTES, Records, TextShards, records
 from courtcast.llm.frames import written
 from courtcast.llm.line_similarity import BITMAP, LineSimilarity, Suspects
@@ -25,7 +25,7 @@ _SUSPECT = (
     + ", ".join(f"{word} bigint" for word in BITMAP)
 )
 # Lines are hashed in pieces that stay in the processor's cache.
-_PIECE_BYTES = 1 << 16
+_PIECE_BYTES = 15_000
 _EMPTY = np.iinfo(np.uint64).max
 
 
@@ -42,10 +42,11 @@ class _Lines:
     """A shard's distinct lines in the order of their `nodes`, and each occurrence's `row`, `place` and `line`."""
 
     def __init__(self, shard: pa.Table):
-        split = pc.split_pattern(shard["text"].combine_chunks().fill_null(""), "\n")
-        filled = np.flatnonzero(pc.binary_length(pc.ascii_ltrim_whitespace(split.flatten())))
-        self.row, self.place = (numbers[filled] for numbers in expand(split.value_lengths().to_numpy()))
-        contents = split.flatten().cast(pa.large_binary()).to_numpy(zero_copy_only=False)[filled]
+        split = [text.split(b"\n") for text in shard["text"].cast(pa.large_binary()).fill_null(b"").to_pylist()]
+        contents = np.fromiter(chain.from_iterable(split), object)
+        filled = np.flatnonzero([content != b"" and not content.isspace() for content in contents])
+        self.row, self.place = (numbers[filled] for numbers in expand(np.fromiter(map(len, split), np.int64)))
+        contents = contents[filled]
         hashes = pd.util.hash_array(contents, categorize=False)
         self.nodes, self.first, self.line = np.unique(hashes, return_index=True, return_inverse=True)
         self.contents = contents[self.first]
@@ -63,10 +64,11 @@ class _Banding:
         lines, bands = _Lines(shard), self.similarity.bands
         keys = np.column_stack([self._band_keys(lines.contents), lines.nodes]).ravel()
         line, own = np.arange(len(keys)) // (bands + 1), slice(bands, None, bands + 1)
-        holder, shared = lines.nodes[line], pd.Index(keys).duplicated(keep=False)
+        group, _ = pd.factorize(keys)
+        holder, shared = lines.nodes[line], np.bincount(group)[group] > 1
         holder[own], shared[own] = shard["address"][0].as_py(), np.bincount(lines.line) > 1
         # One record tells the key's bucket that it is shared. The others only need to come back, by any bucket.
-        route = np.where(pd.Index(keys).duplicated(), keys ^ holder, keys)
+        route = np.where(run_starts(np.maximum.accumulate(group)), keys, keys ^ holder)
         return records(hash_slot(route, self.buckets), _ENTRY, keys, holder, line, shared)
 
     def describe(self, shard: pa.Table, answers: Records) -> pa.Table:
@@ -98,10 +100,7 @@ class _Banding:
         length = self.similarity.shingle_chars
         texts = [content.decode(errors="replace").ljust(length, "\n") for content in contents]
         points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
-        sums = np.zeros(len(points) - length + 1, np.uint64)
-        for step in range(length):
-            sums *= GOLDEN
-            sums += points[step : step + len(sums)]
+        sums = _window_sums(points, length)
         counts = np.array([len(text) for text in texts])
         whole = np.ones(len(points), bool)
         whole[bounds_of(counts)[1:, None] - np.arange(1, length)] = False
@@ -134,6 +133,17 @@ class _Banding:
         return np.vstack([np.bincount(line), bitmaps.T])
 
 
+def _window_sums(points: np.ndarray, length: int) -> np.ndarray:
+    """The polynomial hash of every window, put together from those of shorter windows as a power is from squares."""
+    if length == 1:
+        return points
+    tail = 1 if length % 2 else length // 2
+    heads = _window_sums(points, length - tail)
+    sums = heads[:-tail] * np.uint64(pow(int(GOLDEN), tail, 2**64))
+    sums += (points if tail == 1 else heads)[length - tail :]
+    return sums
+
+
 def _pieces(contents: np.ndarray) -> list[slice]:
     return list(slices(np.array([len(content) for content in contents], np.int64), _PIECE_BYTES))
 
