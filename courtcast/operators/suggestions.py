@@ -17,14 +17,26 @@ from courtcast.functions.text import casefold, is_digits, strip
 from courtcast.operators.teams import folded_names
 from courtcast.scaling.lookup import attach_by, without_keys
 from courtcast.scaling.sizes import measured, work_partitions
-from courtcast.scaling.tiles import Side, tiled_join
 from courtcast.sources.workspace import checkpoint
 
 ROWS_PER_TILE = 4_000
 
 _LONGEST_GRAM = 3
-# Bit c of letter mask k says that a text has more than k letters whose code is c modulo 64.
-_LETTER_MASKS = 3
+# Bit c of the first, second and third mask says that a text has one, two and three letters whose code is c modulo 64.
+_LETTERS = """aggregate(
+    transform(split(text, ''), letter -> shiftleft(1L, ascii(letter))),
+    named_struct('once', 0L, 'twice', 0L, 'thrice', 0L, 'more', 0, 'total', 0),
+    (seen, bit) -> named_struct(
+        'once', seen.once | bit,
+        'twice', seen.twice | seen.once & bit,
+        'thrice', seen.thrice | seen.twice & bit,
+        'more', seen.more + bit_count(seen.thrice & bit),
+        'total', seen.total + 1))"""
+# The similarity if every letter that both sides hold were matched.
+_CEILING = """2 * (
+    bit_count(typed_letters.once & folded_letters.once) + bit_count(typed_letters.twice & folded_letters.twice)
+    + bit_count(typed_letters.thrice & folded_letters.thrice) + least(typed_letters.more, folded_letters.more)
+) / (typed_letters.total + folded_letters.total)"""
 # Bounds are loosened by this much, so that rounding never rules out a name right at the bar.
 _SLACK = 1e-9
 
@@ -57,49 +69,54 @@ def closest_names(texts: DataFrame, names: DataFrame, count: int = 3, cutoff: fl
 
 
 def candidate_pairs(texts: DataFrame, names: DataFrame, count: int = 3, cutoff: float = 0.6) -> DataFrame:
-    """Pairs (`typed`, `folded`) among which are each text's `count` most similar names that reach the cutoff."""
+    """Pairs (`typed`, `folded`), some repeated, among which are each text's `count` best names above the cutoff."""
     if not 0 < cutoff <= 1:
         raise ValueError("The cutoff must be above 0 and at most 1")
     # No more characters match than the shorter one has, which rules out pasted pages of text at once.
     longest_text = (names.selectExpr("max(length(folded))").first()[0] or 0) * (2 - cutoff) / cutoff + _SLACK
-    postings = checkpoint(_grams(names, "folded"))
-    lists = postings.groupBy("gram").agg(*exprs("count(*) AS holders"))
-    rarer = "sum(places) OVER (PARTITION BY typed, width ORDER BY holders, gram) - places AS rarer_places"
-    grams = checkpoint(
-        attach_by(_grams(texts.where(f"length(typed) <= {int(longest_text)}"), "typed"), lists, ["gram"])
-        .selectExpr("*", rarer)
-        .where("holders > 0")
-    )
-
-    def sharing(probes: DataFrame) -> DataFrame:
-        sides = Side(probes, "typed", ROWS_PER_TILE), Side(postings.drop("width", "places"), "folded", ROWS_PER_TILE)
-        return tiled_join(*sides, ["gram"])
-
-    likely = sharing(grams.where(f"width = {_LONGEST_GRAM} AND rarer_places <= 0.7 * length(typed)"))
-    likely = _best(likely.groupBy("typed", "folded").agg(*exprs(f"max({_ceiling()}) AS ceiling")), "ceiling", 2 * count)
-    bars = _best(_scored(likely), "similarity", count).where(f"suggestion_no = {int(count)}")
+    texts = texts.where(f"length(typed) <= {int(longest_text)}")
+    both = _grams(texts.selectExpr("typed AS text", "true AS is_typed").union(names.selectExpr("folded", "false")))
+    counts = both.groupBy("gram").agg(*exprs("count_if(is_typed) AS askers", "count_if(NOT is_typed) AS holders"))
+    rarer = "sum(places) OVER (PARTITION BY is_typed, text, width ORDER BY holders, gram) - places AS rarer_places"
+    both = checkpoint(attach_by(both, counts, ["gram"]).selectExpr("*", rarer).where("askers > 0 AND holders > 0"))
+    grams = both.where("is_typed").withColumnsRenamed({"text": "typed", "letters": "typed_letters"})
+    postings = both.where("NOT is_typed").withColumnsRenamed({"text": "folded", "letters": "folded_letters"})
+
+    likely = _sharing(grams.where(f"width = {_LONGEST_GRAM} AND rarer_places <= 0.7 * length(typed)"), postings)
+    bars = _best(_scored(_best(likely, "ceiling", 2 * count)), "similarity", count).where(f"suggestion_no = {count}")
     barred = grams.join(bars.select("typed", "similarity"), "typed", "left").selectExpr(
         *grams.columns, f"greatest(similarity, {double(cutoff)}) - {double(_SLACK)} AS bar"
     )
-    hopeful = sharing(checkpoint(_cheapest_probes(barred))).where(f"{_ceiling()} >= bar")
-    return hopeful.select("typed", "folded").distinct()
-
-
-def _grams(rows: DataFrame, text: str) -> DataFrame:
-    """Each distinct `gram` of each `width` in the padded text, the `places` it takes, and the text's letter masks."""
-    padded = f"concat(space(width - 1), {text}, space(width - 1))"
-    grams = f"transform(sequence(1, length({text}) + width - 1), place -> substr({padded}, place, width))"
-    masks = f"""aggregate(
-        transform(split({text}, ''), letter -> shiftleft(1L, ascii(letter))),
-        array_repeat(0L, {_LETTER_MASKS}),
-        (masks, bit) -> transform(masks, (mask, k) -> mask | if(k = 0, bit, masks[k - 1] & bit)))"""
-    return (
-        rows.where(f"{text} != ''")
-        .selectExpr(text, f"{masks} AS masks")
+    return _sharing(_cheapest_probes(barred), postings).where("ceiling >= bar").select("typed", "folded")
+
+
+def _sharing(probes: DataFrame, postings: DataFrame) -> DataFrame:
+    """Join texts and names on their grams, those of a common gram in tiles, and add each pair's `ceiling`."""
+    strips = {"typed": f"ceil(askers / {ROWS_PER_TILE})", "folded": f"ceil(holders / {ROWS_PER_TILE})"}
+    tile = ["gram", "typed_strip", "folded_strip"]
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.selectExpr(
+            "*",
+            f"pmod(xxhash64({own}), {strips[own]}) AS {own}_strip",
+            f"explode(sequence(0, {strips[other]} - 1)) AS {other}_strip",
+        ).repartition(work_partitions(postings), *tile)
+
+    names = tiled(postings, "folded", "typed").select(*tile, "folded", "folded_letters")
+    return tiled(probes, "typed", "folded").join(names, tile).selectExpr("*", f"{_CEILING} AS ceiling")
+
+
+def _grams(rows: DataFrame) -> DataFrame:
+    """Each distinct `gram` of each `width` in the padded `text`, the `places` it takes, and the text's `letters`."""
+    padded = "concat(space(width - 1), text, space(width - 1))"
+    grams = f"transform(sequence(1, length(text) + width - 1), place -> substr({padded}, place, width))"
+    return checkpoint(
+        rows.where("text != ''")
+        .repartition(work_partitions(rows), "text")
+        .selectExpr("*", f"{_LETTERS} AS letters")
         .selectExpr("*", f"explode(sequence(1, {_LONGEST_GRAM})) AS width")
-        .selectExpr(text, "width", *(f"masks[{k}] AS {text}_{k}" for k in range(_LETTER_MASKS)))
         .selectExpr("*", f"explode({grams}) AS gram")
-        .groupBy(text, *(f"{text}_{k}" for k in range(_LETTER_MASKS)), "width", "gram")
+        .groupBy(*rows.columns, "letters", "width", "gram")
         .agg(*exprs("count(*) AS places"))
     )
 
@@ -113,24 +130,15 @@ def _cheapest_probes(grams: DataFrame) -> DataFrame:
     spoiled = "floor(2 * length(typed) * (1 - bar) * greatest(width / (2 - bar), (width - 1) / bar))"
     return (
         grams.where(f"{spoiled} < length(typed) + width - 1 AND rarer_places <= {spoiled}")
+        .repartition("typed")
         .selectExpr("*", "sum(holders) OVER (PARTITION BY typed, width) AS cost")
         .selectExpr("*", "rank() OVER (PARTITION BY typed ORDER BY cost, width) AS choice")
         .where("choice = 1")
     )
 
 
-def _ceiling() -> str:
-    """The similarity if every letter that both sides hold were matched."""
-    masks = range(_LETTER_MASKS)
-    common = " + ".join(f"bit_count(typed_{k} & folded_{k})" for k in masks)
-    unmasked = (
-        " - ".join([f"length({side})", *(f"bit_count({side}_{k})" for k in masks)]) for side in ("typed", "folded")
-    )
-    return f"2 * ({common} + least({', '.join(unmasked)})) / (length(typed) + length(folded))"
-
-
 def _best(pairs: DataFrame, score: str, count: int) -> DataFrame:
-    place = f"row_number() OVER (PARTITION BY typed ORDER BY {score} DESC, folded DESC) AS suggestion_no"
+    place = f"dense_rank() OVER (PARTITION BY typed ORDER BY {score} DESC, folded DESC) AS suggestion_no"
     return pairs.selectExpr("typed", "folded", score, place).where(f"suggestion_no <= {int(count)}")
 
 
@@ -139,4 +147,5 @@ def _scored(pairs: DataFrame) -> DataFrame:
     def ratio(names: pd.Series, texts: pd.Series) -> pd.Series:
         return pd.Series([SequenceMatcher(None, *pair, autojunk=False).ratio() for pair in zip(names, texts)])
 
-    return pairs.repartition(work_partitions(pairs), "typed").withColumn("similarity", ratio("folded", "typed"))
+    distinct = pairs.select("typed", "folded").repartition(work_partitions(pairs), "typed").distinct()
+    return distinct.withColumn("similarity", ratio("folded", "typed"))

@@ -1,7 +1,6 @@
 """Headed CSV: writing it without changing a value, and reading it by column name without losing a row."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,20 +79,22 @@ def read_csv(
     sources = {name if rename(name) in header.columns else rename(name): quoted(name) for name in header.columns}
     present = {name: kind for name, kind in schema.types.items() if name in sources}
     columns = {name: _converted(sources[name], kind, text_nulls) for name, kind in present.items()}
-    # Unlike a test for null, which Spark could answer early, a sum needs every one of its terms.
-    checked = " + ".join(f"int({value} IS NULL)" for value in columns.values()) + " >= 0"
-    columns |= {name: _converted(sources[name], schema.others, ()) for name in sources if name not in schema.types}
+    columns |= {name: _converted(sources[name], schema.others) for name in sources if name not in present}
     if "line_no" in schema.optional and "line_no" not in columns:
         columns["line_no"] = line_number(location, f"monotonically_increasing_id() % {_ROWS_PER_TASK}L")
 
     def typed(raw: DataFrame) -> DataFrame:
+        for kind in sorted(set(present.values()) - {"string"}) if check_all_values else ():
+            raw = raw.where(_all_convert([sources[name] for name in present if present[name] == kind], kind))
         return raw.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in columns.items()))
 
-    require_columns(typed(header), schema.required, str(path))
-    parts = [header]
     if unsplittable and "line_no" not in schema.optional:
-        parts = [header.where(F.col(_FILE).isin(unsplittable)), scan(False).where(~F.col(_FILE).isin(unsplittable))]
-    return reduce(DataFrame.union, (typed(part.where(checked) if check_all_values else part) for part in parts))
+        is_whole = F.col(_FILE).isin(unsplittable)
+        table = typed(header.where(is_whole)).union(typed(scan(whole_files=False).where(~is_whole)))
+    else:
+        table = typed(header)
+    require_columns(table, schema.required, str(path))
+    return table
 
 
 def line_number(location: Location, place: str) -> str:
@@ -113,10 +114,11 @@ def _files_with_quoted_line_breaks(spark: SparkSession, path: str) -> list[str]:
     # A line of a longer record would be a record if the quoted fields that run over its ends were closed.
     is_part = " OR ".join(is_record(before, after) for before in ("", '"') for after in ("", '"'))
     quotes = """sum(length(value) - length(replace(value, '"')))"""
+    quoted_lines = spark.read.text(path).where(F.col("value").contains('"'))
+    if quoted_lines.where(f"NOT {is_record()}").isEmpty():
+        return []
     files = (
-        spark.read.text(path)
-        .where(F.col("value").contains('"'))
-        .groupBy(_FILE)
+        quoted_lines.groupBy(_FILE)
         .agg(*exprs(f"bool_and({is_record()}) AS splittable", f"bool_and({is_part}) AND {quotes} % 2 = 0 AS sound"))
         .where("NOT splittable")
         .collect()
@@ -126,12 +128,18 @@ def _files_with_quoted_line_breaks(spark: SparkSession, path: str) -> list[str]:
     return [file.file_name for file in files]
 
 
-def _converted(field: str, kind: str, text_nulls: Sequence[str]) -> str:
+def _converted(field: str, kind: str, text_nulls: Sequence[str] = (), name: str | None = None) -> str:
+    """The field as a value of `kind`. `name` is an expression for what an error calls its column."""
     value, null_tokens = field, text_nulls if kind == "string" else NULL_TOKENS
     if kind in ("int", "bigint"):
         value = rf"if(contains({field}, '.'), regexp_replace({field}, r'\.0*\z', ''), {field})"
     if kind != "string":
-        complaint = f"concat({_FILE}, {string(f' has no {kind} in column {field}: ')}, {field})"
+        complaint = f"concat({_FILE}, ' has no {kind} in column ', {name or string(field)}, ': ', {field})"
         value = f"coalesce(try_cast({value} AS {kind}), raise_error({complaint}))"
-    missing = " OR ".join([f"{field} IS NULL", *(f"{field} = {string(token)}" for token in null_tokens)])
-    return f"if({missing}, NULL, {value})"
+    return f"if({field} NOT IN ({', '.join(map(string, null_tokens))}), {value}, NULL)" if null_tokens else value
+
+
+def _all_convert(fields: Sequence[str], kind: str) -> str:
+    """A condition that is true unless converting one of the fields fails the job."""
+    converted = _converted("field", kind, name=f"array({', '.join(map(string, fields))})[place]")
+    return f"size(transform(array({', '.join(fields)}), (field, place) -> {converted})) > 0"
