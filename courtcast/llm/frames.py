@@ -45,10 +45,11 @@ def written(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings that tune a step but change no result, and restore the caller's afterwards."""
-    before = {name: spark.conf.get(name) for name in settings}
+    # Leaving alone what holds already keeps a second thread from taking the first one's value for the caller's.
+    before = {name: old for name, value in settings.items() if (old := spark.conf.get(name)) != value}
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        for name in before:
+            spark.conf.set(name, settings[name])
         yield
     finally:
         for name, value in before.items():
