@@ -121,7 +121,7 @@ def _classify(texts: DataFrame, shingle_words: int, percent: int, shard_bytes: i
         .agg(F.expr("min(struct(doc_id IS NULL, doc_id, digest)) AS first"))
         .selectExpr("root", "first.doc_id AS component_id", "first.digest AS keeper")
     )
-    return attach_by(nodes, firsts, ["root"]).drop("root", "doc_id")
+    return attach_by(nodes, settled(firsts), ["root"]).drop("root", "doc_id")
 
 
 def _verify(sets: DataFrame, percent: int, tile_shingles: int) -> DataFrame:
