@@ -124,7 +124,9 @@ def format_conversations(
     Returns `conv_id`, `segments`, their concatenation as `text`, and the columns of `check_turn_order`. An example is a
     single value and must fit in a task's memory; longer conversations can be checked and stored as parts.
     """
-    examples = _gathered(format_parts(turns, template, turns_per_part), "segments", "walks")
+    # The parts must meet anyway, and bringing the turns together first moves their texts only once.
+    parts = format_parts(turns.repartition("conv_id"), template, turns_per_part)
+    examples = _gathered(parts, "segments", "walks")
     return examples.withColumn("segments", F.flatten("parts.segments")).select(
         "conv_id", "segments", F.array_join("segments.text", "").alias("text"), *_verdict(template.order)
     )
