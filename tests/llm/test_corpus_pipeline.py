@@ -43,6 +43,7 @@ def test_each_stage_removes_what_it_is_for(spark, planted_dir, tmp_path):
         assert bag(corpus_pipeline.run(spark, planted_dir)) == bag(docs)
 
 
+@pytest.mark.filterwarnings("ignore:The mixing targets cannot all be met")
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_stages_take_odd_rows_and_empty_tables(spark, planted_dir, stage):
     rows = [(*row, None, None) for row in corpus.odd_rows()] + [(None, None, None, None)] * 2
