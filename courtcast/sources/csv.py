@@ -26,7 +26,7 @@ READ_OPTIONS = {
     "escape": '"',
     "multiLine": True,
     # With noncharacters as the null marker, an empty field is null while "" stays the empty text.
-    "nullValue": "￿null￾",
+    "nullValue": chr(0xFFFF) + "null" + chr(0xFFFE),
     # A record with too few or too many fields is an error, which Spark sees only if it keeps all fields.
     "mode": "FAILFAST",
     "columnPruning": False,
