@@ -14,7 +14,7 @@ from courtcast.models.scorers import Scorer
 from courtcast.plans import evaluation, features, full_run, loading, prediction, streams, training, upkeep
 from courtcast.schemas import CURRENT_SEASON, TOURNAMENT_GAMES
 from courtcast.session import build_session
-from courtcast.sources.catalog import read_table, read_training_table
+from courtcast.sources.catalog import read_table
 from courtcast.sources.published import PublishedTable
 from courtcast.sources.stored import StoredTable
 
@@ -56,6 +56,14 @@ def check(spark: SparkSession, options: Options) -> None:
     _show(loading.run_setup_check(spark, options.data, include_rankings=options.rankings, strict=options.strict))
 
 
+@command("--out")
+def profile(spark: SparkSession, options: Options) -> None:
+    """Verify and profile the whole-number columns of the raw tables."""
+    columns = PublishedTable(spark, f"{options.out}/column_profile", "csv")
+    columns.replace(loading.run_column_profile(spark, options.data))
+    _announce(columns)
+
+
 @command("--out", "--strict")
 def build(spark: SparkSession, options: Options) -> None:
     """Build the team-season features and the training matchups."""
@@ -66,11 +74,11 @@ def build(spark: SparkSession, options: Options) -> None:
 @command("--out", "--test-seasons", "--matchups")
 def train(spark: SparkSession, options: Options) -> None:
     """Backtest the win model, then fit and store it."""
-    feature_dir, *folders = (f"{options.out}/{name}" for name in ("features", "model", "report"))
     if options.matchups:
-        _show(training.train_on(read_training_table(spark, options.matchups), *folders, options.test_seasons))
+        _show(training.train_on_file(spark, options.matchups, options.out, options.test_seasons))
     else:
-        _show(training.run_training_job(spark, options.data, feature_dir, *folders, options.test_seasons))
+        folders = (f"{options.out}/{name}" for name in ("features", "model", "report"))
+        _show(training.run_training_job(spark, options.data, *folders, options.test_seasons))
 
 
 @command("team_a", "team_b", "--season", "--model")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.functions.games import TEAM_A_MARGIN
-from courtcast.models import correlations, experiments, forest, leagues, styles
+from courtcast.models import correlations, experiments, forest, leagues, selection, styles
 from courtcast.models.backtest import Backtest, fold_fits, fold_metrics
 from courtcast.models.training import TrainingTable
 from courtcast.operators import form, matchups, neighbors, rankings
@@ -56,6 +56,13 @@ def in_season_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def project_tournament_field(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's chance of entering its league's coming tournament, from its regular season alone."""
+    catalog = Catalog(spark, data_dir)
+    entries, teams = catalog.tables("tourney_entries", "teams")
+    return selection.entry_chances(team_seasons_of(catalog), entries, teams, CURRENT_SEASON)
+
+
 def run_forest_job(spark: SparkSession, data_dir: str, report_dir: str) -> DataFrame:
     """Backtest a random forest, store its predictions, and measure them beside the logistic model's log loss."""
     table = _training_table(spark, data_dir)

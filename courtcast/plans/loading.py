@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.operators import quality
-from courtcast.sources.catalog import CORE_TABLES, Catalog
+from courtcast.operators.column_profile import profile_whole_numbers
+from courtcast.sources.catalog import CORE_TABLES, RAW_TABLES, Catalog
 from courtcast.sources.stored import StoredTable
 from courtcast.sources.workspace import scratch_folder
 
@@ -33,17 +34,27 @@ def run_setup_check(
     one only with `strict`. The rankings are by far the longest table and are not touched unless asked for.
     """
     catalog = Catalog(spark, raw_dir, check_all_values=True)
-    names = (*CORE_TABLES, "rankings") if include_rankings else CORE_TABLES
+    names = RAW_TABLES if include_rankings else CORE_TABLES
     tables = dict(zip(names, catalog.tables(*names)))
     if strict:
         _require_known_teams(unknown_team_ids(catalog))
     return quality.summarize_tables(tables)
 
 
+def run_column_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Profile every whole-number column of a folder's raw tables, and of its rankings if it has any.
+
+    Every such cell is converted on the way, so 70.5 or abc fails the job and names its file and column.
+    """
+    catalog = Catalog(spark, raw_dir)
+    names = RAW_TABLES if "rankings" in catalog else CORE_TABLES
+    return profile_whole_numbers(dict(zip(names, catalog.tables(*names))))
+
+
 def load_and_validate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the six raw tables as CSV, and run the setup check on that export."""
     raw_dir = scratch_folder(spark, "raw")
-    Catalog(spark, data_dir).export_csv((*CORE_TABLES, "rankings"), raw_dir)
+    Catalog(spark, data_dir).export_csv(RAW_TABLES, raw_dir)
     return run_setup_check(spark, raw_dir, include_rankings=True)
 
 

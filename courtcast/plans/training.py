@@ -9,7 +9,7 @@ from courtcast.models.backtest import Backtest, backtest, fold_fits
 from courtcast.operators.teams import with_team_names
 from courtcast.plans.features import TRAINING_MATCHUPS_SQL, compared_games_of, load_or_build, training_rows_of
 from courtcast.scaling.concurrent import run_together
-from courtcast.sources.catalog import Catalog
+from courtcast.sources.catalog import Catalog, read_training_table
 from courtcast.sources.published import PublishedTable
 from courtcast.sources.workspace import scratch_folder
 
@@ -77,6 +77,16 @@ def train_on(
     )
 
 
+def train_on_file(
+    spark: SparkSession, table_path: str, output_dir: str, test_seasons: Iterable[int] | None = None
+) -> DataFrame:
+    """`train_on` a CSV or Parquet table of the caller's own. No raw table is read.
+
+    The newest model lies in `model/current` of `output_dir`, and the report in `report/NAME/current`.
+    """
+    return train_on(read_training_table(spark, table_path), f"{output_dir}/model", f"{output_dir}/report", test_seasons)
+
+
 def train_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the win model on all past tournaments, store it, check that it loads, and list its stored terms."""
     model_dir = scratch_folder(spark, "model")

@@ -11,6 +11,7 @@ from courtcast.sources.csv import line_number, read_csv, write_csv
 from courtcast.sources.files import Location
 
 CORE_TABLES = ("teams", "regular_games", "tourney_games", "tourney_entries", "seasons")
+RAW_TABLES = (*CORE_TABLES, "rankings")
 
 # File and column names of the widely used single-league CSV layout, which loads without conversion.
 SINGLE_LEAGUE_FILES = {
