@@ -77,6 +77,17 @@ def hot_key_test(rows: DataFrame, column: str) -> str:
     return _is_among((), column, [] if has_small_inputs(rows) else _hot_hashes(rows, (), [column]))
 
 
+def key_sample(rows: DataFrame) -> DataFrame:
+    """Enough of the rows to show every hot key."""
+    return rows.sample(SAMPLE_FRACTION, seed=0)
+
+
+def hot_values(sample: DataFrame, column: str) -> list:
+    """The hot values of a column of a `key_sample`, or of rows derived from one."""
+    counts = sample.groupBy(column).count().where(f"count >= {HOT_KEY_ROWS * SAMPLE_FRACTION}")
+    return [row[column] for row in counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+
+
 def _is_among(within: Sequence[str], column: str, hashes: Sequence[int]) -> str:
     return f"{_key_hash(within, column)} IN ({', '.join(f'{value}L' for value in hashes)})" if hashes else "false"
 
@@ -88,14 +99,5 @@ def _key_hash(within: Sequence[str], column: str) -> str:
 
 def _hot_hashes(rows: DataFrame, within: Sequence[str], columns: Sequence[str]) -> list[int]:
     hashes = ", ".join(_key_hash(within, column) for column in columns)
-    hottest = (
-        rows.select(*within, *columns)
-        .sample(SAMPLE_FRACTION, seed=0)
-        .selectExpr(f"explode(array({hashes})) AS key_hash")
-        .groupBy("key_hash")
-        .count()
-        .where(f"count >= {HOT_KEY_ROWS * SAMPLE_FRACTION}")
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-    )
-    return [row.key_hash for row in hottest.collect()]
+    sample = key_sample(rows.select(*within, *columns))
+    return hot_values(sample.selectExpr(f"explode(array({hashes})) AS key_hash"), "key_hash")
