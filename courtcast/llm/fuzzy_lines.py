@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.functions.sql import exprs
-from courtcast.llm import line_banding
+from courtcast.llm import line_banding_sql
 from courtcast.llm.frames import settled, unwrapped, wrapped
 from courtcast.llm.line_similarity import BITMAP, LineSimilarity, Suspects
 from courtcast.llm.union_find import find_roots, merge_roots, relabeled
@@ -23,7 +23,7 @@ from courtcast.scaling.tiles import Side, tiled_join
 def remove_fuzzy_lines(
     docs: DataFrame,
     similarity: LineSimilarity = LineSimilarity(),
-    find_suspects: Callable[[DataFrame, LineSimilarity], Suspects] = line_banding.find_suspects,
+    find_suspects: Callable[[DataFrame, LineSimilarity], Suspects] = line_banding_sql.find_suspects,
 ) -> DataFrame:
     """Keep of each component of alike lines only its first occurrence, by `doc_id` and then by position.
 
@@ -36,7 +36,7 @@ def remove_fuzzy_lines(
     and among equal ids a hash of the text decides. Rows equal in id and text are one document, and each gets its
     result. No rows give none.
 
-    With `line_banding_sql.find_suspects` no Python runs on the executors, at the price of more processor time.
+    No Python runs on the executors, unless `line_banding.find_suspects` is passed to save processor time with NumPy.
     """
     doc_key = F.xxhash64("doc_id", "text")
     suspects = find_suspects(docs.select(doc_key.alias("doc_key"), F.col("doc_id").cast("bigint"), "text"), similarity)

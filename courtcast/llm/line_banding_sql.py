@@ -1,83 +1,110 @@
-"""MinHash banding of lines in DataFrame operations alone, for clusters whose executors run no Python."""
+"""MinHash banding of lines in DataFrame operations alone, so that no Python runs on the executors.
+
+The lines are shuffled once. That shuffle is read for the signatures and again for the suspects, and Spark serves both
+from the same files as long as both use all of its columns.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.functions.sql import exprs
 from courtcast.llm.arrays import GOLDEN
-from courtcast.llm.frames import session_settings, settled, written
+from courtcast.llm.frames import session_settings, written
 from courtcast.llm.line_similarity import BITMAP, LineSimilarity, Suspects
-from courtcast.scaling.lookup import hot_key_test
+from courtcast.scaling.lookup import hot_values, key_sample
+from courtcast.scaling.sizes import work_partitions
 
-# Every character of the corpus passes through one aggregate. These keep it in Spark's fast hash table and one method.
-_TIGHT_AGGREGATE = {
+_TUNING = {
+    # Every character passes through one aggregate. These keep it in Spark's fast hash table and in one method.
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20",
     "spark.sql.codegen.aggregate.splitAggregateFunc.enabled": "false",
+    # Joins need no sort where every partition of one side turns out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 
 def find_suspects(docs: DataFrame, similarity: LineSimilarity) -> Suspects:
     """The suspects among the lines of (`doc_key`, `doc_id`, `text`) that are not blank."""
-    lines = (
+    occurrences = suspect_occurrences(docs, similarity)
+    with session_settings(docs.sparkSession, _TUNING):
+        places = written(occurrences, "places")
+        profiles = written(_profiles(places.where("content IS NOT NULL"), similarity), "profiles")
+    return Suspects(places.drop("content", "buckets"), profiles)
+
+
+def suspect_occurrences(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Every place of a line that is repeated or shares `buckets`, in the latter case with its `content`.
+
+    The copies of a line travel by one `route`, or by many if the line is hot. A sample names the hot lines and buckets.
+    It decides only where rows meet, never which lines end up linked.
+    """
+    tasks, sample = work_partitions(docs), written(_lines(key_sample(docs)), "sample")
+    sampled_keys = _band_keys(sample.withColumn("route", F.col("node")).repartition("route"), similarity)
+    salt = F.when(F.col("node").isin(hot_values(sample, "node")), F.spark_partition_id()).otherwise(0)
+    lines = _lines(docs).withColumn("route", F.col("node").bitwiseXOR(salt.cast("bigint"))).repartition(tasks, "route")
+    routes = (
+        _shared_buckets(_band_keys(lines, similarity), hot_values(sampled_keys, "bucket"))
+        .repartition(tasks, "route")
+        .distinct()
+        .groupBy("route")
+        .agg(F.collect_list("bucket").alias("buckets"))
+    )
+    return lines.join(routes, "route").selectExpr(
+        "doc_key", "doc_id", "line", "node", "buckets", "if(size(buckets) > 0, content, NULL) AS content"
+    )
+
+
+def _lines(docs: DataFrame) -> DataFrame:
+    return (
         docs.selectExpr("doc_key", "doc_id", r"posexplode(split(text, '\n')) AS (line, content)")
         .where(F.ltrim("content", F.lit(" \t\v\f\r")) != "")
         .withColumn("node", F.xxhash64("content"))
     )
-    nodes = _shared_buckets(_band_keys(lines, similarity))
-    # Adaptive execution splits the partitions of hot lines here, which saves sampling the corpus for them.
-    places = written(
-        lines.join(nodes.selectExpr("node", "size(buckets) > 0 AS has_candidates"), "node").selectExpr(
-            "doc_key", "doc_id", "line", "node", "if(has_candidates, content, NULL) AS content"
-        ),
-        "places",
-    )
-    return Suspects(places.drop("content"), _profiles(places.where("content IS NOT NULL"), nodes, similarity))
 
 
 def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """For each distinct line, a `bucket` per band, and whether the line is `repeated`.
+    """For each `route`, a `bucket` per band, and whether its line is `repeated`.
 
     As in one permutation hashing (Li, Owen and Zhang), a shingle's hash sends it to one band. There it competes for
     each of the band's minima, under an order that flipping some of its bits makes different for each.
     """
     masks = [row * int(GOLDEN) % 2**64 - 2**63 for row in range(similarity.band_rows)]
-    keys = (
-        lines.groupBy("node")
-        .agg(*exprs("first(content) AS content", "count(*) > 1 AS repeated"))
-        .selectExpr("node", "repeated", "encode(content, 'UTF-32') AS chars")
+    # Scaling the hash's low bits picks a band without the division and the branch of a remainder.
+    band, place = f"shiftright((hash & 65535) * {similarity.bands}, 16)", "xxhash64(doc_key, doc_id, line)"
+    return (
+        lines.groupBy("route", "node", "content")
+        .agg(F.expr(f"bigint(min({place}) != max({place})) AS repeated"))
+        .selectExpr("route", "repeated", "encode(content, 'UTF-32') AS chars")
         .selectExpr("*", f"explode({similarity.shingle_starts}) AS start")
-        .selectExpr("node", "repeated", f"{similarity.shingle_hash} AS hash")
-        .groupBy("node", F.expr(f"2 * int(pmod(hash, {similarity.bands})) + int(repeated) AS slot"))
+        .selectExpr("route", "repeated", f"{similarity.shingle_hash} AS hash")
+        .groupBy("route", F.expr(f"shiftleft({band}, 1) | repeated AS slot"))
         .agg(F.xxhash64(*exprs(*(f"min(hash ^ {mask}L)" for mask in masks))).alias("bucket"))
-        .selectExpr("node", "slot % 2 = 1 AS repeated", "bucket")
+        .selectExpr("route", "slot & 1 = 1 AS repeated", "bucket")
     )
-    with session_settings(lines.sparkSession, _TIGHT_AGGREGATE):
-        return written(keys, "bands")
 
 
-def _shared_buckets(keys: DataFrame) -> DataFrame:
-    """Each `node` that is repeated or shares `buckets`."""
-    hot = hot_key_test(keys, "bucket")
+def _shared_buckets(keys: DataFrame, hot_buckets: list[int]) -> DataFrame:
+    """The keys (`route`, `bucket`) that another route has too, and with a null bucket the others of repeated lines."""
     # A hot bucket is known to be shared, so its members need not meet to be counted.
-    members = f"count(*) OVER (PARTITION BY if({hot}, bucket ^ node, bucket))"
-    return settled(
-        keys.selectExpr("node", "bucket", f"{members} > 1 OR {hot} AS shared")
-        .where("shared")
-        .unionByName(keys.where("repeated").select("node").distinct(), allowMissingColumns=True)
-        .groupBy("node")
-        .agg(F.collect_list("bucket").alias("buckets"))
+    members = "count(*) OVER (PARTITION BY if(hot, bucket ^ route, bucket))"
+    return (
+        keys.withColumn("hot", F.col("bucket").isin(hot_buckets))
+        .selectExpr("route", "repeated", f"if({members} > 1 OR hot, bucket, NULL) AS bucket")
+        .where("repeated OR bucket IS NOT NULL")
+        .drop("repeated")
     )
 
 
-def _profiles(lines: DataFrame, nodes: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    distinct = lines.groupBy("node").agg(F.first("content").alias("content"))
+def _profiles(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    distinct = lines.groupBy("node").agg(*exprs("first(content) AS content", "first(buckets) AS buckets"))
     words = (f"bit_or(if(word = {number}, bits, 0)) AS {name}" for number, name in enumerate(BITMAP))
     bitmaps = (
-        distinct.selectExpr("node", f"explode(array_distinct({similarity.shingles('content')})) AS hash")
-        .groupBy("node", F.expr(f"pmod(hash, {len(BITMAP)}) AS word"))
+        # Inside the generator the set would be built by interpreted code, and below a plain explode twice.
+        distinct.selectExpr("node", f"array_distinct({similarity.shingles('content')}) AS hashes")
+        .selectExpr("node", "explode_outer(hashes) AS hash")
+        .groupBy("node", F.expr(f"hash & {len(BITMAP) - 1} AS word"))
         .agg(*exprs("count(*) AS size", "bit_xor(shiftleft(1L, int(shiftrightunsigned(hash, 58)))) AS bits"))
         .groupBy("node")
         .agg(*exprs("sum(size) AS size", *words))
     )
-    with session_settings(lines.sparkSession, _TIGHT_AGGREGATE):
-        return written(distinct.join(bitmaps, "node").join(nodes, "node"), "profiles")
+    return distinct.join(bitmaps, "node")

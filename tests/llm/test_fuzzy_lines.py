@@ -73,6 +73,14 @@ def test_odd_rows(spark, banding):
     assert remove_fuzzy_lines(docs.limit(0), find_suspects=banding).collect() == []
 
 
+def test_sql_form_shuffles_the_lines_once(spark, as_if_large):
+    docs = documents(spark, [(seed, f"{prose(seed, 12)}\n{prose(0, 12)}") for seed in range(60)])
+    found = line_banding_sql.suspect_occurrences(docs.selectExpr("doc_id AS doc_key", "*"), LineSimilarity())
+    assert len(found.collect()) >= 61
+    plan = found._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert plan.count("posexplode") == 1 and "ReusedExchange" in plan
+
+
 def test_report_matches_brute_force(spark, small_dir):
     rows = queries.read_table(spark, small_dir, "documents").select("doc_id", "text").collect()
     assert outcome(queries.fuzzy_line_dedup(spark, small_dir)) == bag(brute_force(rows))
