@@ -72,11 +72,6 @@ def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> Data
     return flagged.where("_known IS NULL").selectExpr(*map(quoted, rows.columns))
 
 
-def hot_key_test(rows: DataFrame, column: str) -> str:
-    """A condition that holds for the values of `column` that a sample of the rows finds hot."""
-    return _is_among((), column, [] if has_small_inputs(rows) else _hot_hashes(rows, (), [column]))
-
-
 def key_sample(rows: DataFrame) -> DataFrame:
     """Enough of the rows to show every hot key."""
     return rows.sample(SAMPLE_FRACTION, seed=0)
