@@ -85,14 +85,19 @@ class OnlineWinModel(StreamJob):
         self.lessons.replace(small_table(self.spark, rows, _LESSON).coalesce(1), batch_id=batch_id)
 
     def _winner_edges(self, games: DataFrame, new_days: DataFrame, batch_id: int) -> DataFrame:
-        """Each game with the winner's lead over the loser in each feature, as things stood that morning."""
+        """Each game with the winner's lead over the loser in each feature, as things stood that morning.
+
+        Both joins are told to shuffle. Spark would judge their sides by the batch's compressed files, which are many
+        times smaller, and gather them on one machine to broadcast them.
+        """
         days = new_days
         if self.team_days.exists():
             stored = self.team_days.read(self.team_days.partitions_of(games)).where(f"batch_id < {batch_id}")
             teams = [row.team_id for row in known_sides(games).select("team_id").distinct().take(_LISTED_TEAMS + 1)]
             if len(teams) <= _LISTED_TEAMS:
                 stored = stored.where(stored.team_id.isin(teams))
-            days = days.unionByName(stored.join(new_days, TEAM_SEASON, "left_semi"))
+            playing = known_sides(games).distinct()
+            days = days.unionByName(stored.join(playing.hint("merge"), TEAM_SEASON, "left_semi"))
         earlier = {name: f"coalesce(sum({name}) {EARLIER_DAYS}, 0)" for name in _TOTALS}
         form = (
             days.repartition(*TEAM_SEASON)
@@ -103,6 +108,7 @@ class OnlineWinModel(StreamJob):
                 f"({earlier['wins']} - {earlier['games']} / 2) / ({earlier['games']} + {FORM_PRIOR_GAMES}) AS record",
                 f"{earlier['margin']} / ({earlier['margin_games']} + {FORM_PRIOR_GAMES}) AS margin",
             )
+            .hint("merge")
         )
         played = games.selectExpr("season", "day_num", "w_team_id", "l_team_id", f"double({WINNER_AT_HOME}) AS home")
         return attach(played, form, WINNER_AND_LOSER, within=["season", "day_num"]).selectExpr(
