@@ -1,15 +1,11 @@
 """DataFrame steps that the text operators share."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from courtcast.session import RELEASE_SHUFFLES, session_settings
 from courtcast.sources.workspace import checkpoint, scratch_table
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 
 def wrapped(rows: DataFrame, **working: Column) -> DataFrame:
     """Put the caller's columns into the struct `row`, where no working column can clash with them."""
@@ -31,26 +27,12 @@ def grouped(rows: DataFrame, tasks: int, *keys: str) -> GroupedData:
 
 def settled(rows: DataFrame) -> DataFrame:
     """Checkpoint the rows and free the shuffle files behind them now, not at some later garbage collection."""
-    with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+    with session_settings(rows.sparkSession, RELEASE_SHUFFLES):
         # The setting applies to plans that are made while it holds.
         return checkpoint(rows.select("*"))
 
 
 def written(rows: DataFrame, purpose: str) -> DataFrame:
     """Like `settled`, as a `scratch_table`: for large rows, and for those that a loop joins with themselves."""
-    with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+    with session_settings(rows.sparkSession, RELEASE_SHUFFLES):
         return scratch_table(rows.select("*"), purpose)
-
-
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings that tune a step but change no result, and restore the caller's afterwards."""
-    # Leaving alone what holds already keeps a second thread from taking the first one's value for the caller's.
-    before = {name: old for name, value in settings.items() if (old := spark.conf.get(name)) != value}
-    try:
-        for name in before:
-            spark.conf.set(name, settings[name])
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

@@ -2,9 +2,13 @@
 
 import re
 from contextlib import contextmanager
+from pathlib import Path
 
 import numpy as np
 
+from courtcast.operators import ratings
+from courtcast.scaling import blocks
+from courtcast.sources.workspace import shared_folder
 from courtcast.streaming.online_model import OnlineWinModel
 from tests.builders import game, table
 
@@ -40,3 +44,18 @@ def test_online_model_broadcasts_nothing_that_grows_with_the_teams(spark, tmp_pa
         job.process(games.where("day_num >= 15"), 1)
     broadcasts = re.findall(r"\) BroadcastExchange\nInput.*", "".join(plans))
     assert broadcasts and not any("team_id" in columns for columns in broadcasts)
+
+
+def test_sweeps_keep_only_their_latest_table(spark, monkeypatch):
+    shared, next_guess, folders = Path(shared_folder(spark)), blocks._next_guess, []
+
+    def stored() -> set[Path]:
+        return {*shared.glob("*/rdd-*"), *shared.glob("*/rows*")}
+
+    def watched(*arguments):
+        folders.append(stored())
+        return next_guess(*arguments)
+
+    monkeypatch.setattr(blocks, "_next_guess", watched)
+    ratings.adjusted_scoring(league_games(spark), links_per_block=150)
+    assert len(folders) > 3 and all(len(later - folders[0]) == 1 for later in folders[1:])
