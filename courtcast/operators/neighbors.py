@@ -2,7 +2,8 @@
 
 Candidates are sorted into a tree of k-means cells. A target first follows the closest branches to one leaf, which
 tells it how far its neighbors lie at most. It then goes down again into every branch that lies within that reach.
-The tree is a table per level, so nothing that grows with the data is collected.
+The tree is a table per level, so nothing that grows with the data is collected. These are scratch tables, because a
+checkpoint keeps its plan's size estimate, whose digits would multiply with every step until they filled the memory.
 """
 
 import math
@@ -18,22 +19,25 @@ from courtcast.scaling.moments import moments_by_stratum
 from courtcast.scaling.reduce import NumericRows
 from courtcast.scaling.tiles import Side, tiled_apply
 from courtcast.sources.local import small_table
-from courtcast.sources.workspace import checkpoint
+from courtcast.sources.workspace import ScratchTables
 
+# The least size of a leaf. A target is shuffled once per leaf that it probes, so leaves grow with the candidates.
 LEAF_SIZE = 200
 MAX_BRANCHES = 64
 CENTERING_STEPS = 2
 POINTS_PER_TILE = 2_000
+CANDIDATES_PER_TILE = 16_000
 # A branch is probed if the wall between it and the closest branch lies within this share of the target's reach.
 # With 1 the search is exact. Few neighbors lie beyond a farther wall, as they would have to lie straight behind it.
 WALL_SHARE = 0.5
 
+_DISTANCES_AT_ONCE = 250_000
 _CANDIDATE = ["similar_season", "similar_team_id"]
 _IDENTITY = ", ".join(_CANDIDATE)
 _RESULT = "team_id bigint, neighbor_no int, similar_season int, similar_team_id bigint, distance double"
 
 
-def similar_past_teams(team_seasons: DataFrame, season: int, count: int = 5, leaf_size: int = LEAF_SIZE) -> DataFrame:
+def similar_past_teams(team_seasons: DataFrame, season: int, count: int = 5, leaf_size: int | None = None) -> DataFrame:
     """For each fully described team of `season`, its nearest teams of earlier seasons and their true distances.
 
     Distance is Euclidean, with each feature divided by its deviation among the earlier teams.
@@ -50,24 +54,29 @@ def similar_past_teams(team_seasons: DataFrame, season: int, count: int = 5, lea
     point = f"array({', '.join(scaled)}) AS point"
     targets = complete.where(f"season = {int(season)}").selectExpr("team_id", point, "0L AS cell")
     candidates = earlier.selectExpr("season AS similar_season", "team_id AS similar_team_id", point, "0L AS cell")
-    levels, candidates = _grow_tree(candidates, math.ceil(moments.count / leaf_size), len(features))
+    leaves = math.ceil(moments.count / (leaf_size or max(LEAF_SIZE, 2 * math.sqrt(moments.count))))
+    scratch = ScratchTables(team_seasons.sparkSession, "neighbors")
+    levels, candidates = _grow_tree(candidates, leaves, len(features), scratch)
 
-    def search(probes: DataFrame) -> DataFrame:
+    def descend(probes: DataFrame) -> DataFrame:
         for centers in levels:
             sides = Side(probes, "team_id", POINTS_PER_TILE), Side(centers, "branch", 2 * MAX_BRANCHES)
             schema = "team_id bigint, point array<double>, reach double, cell bigint"
-            probes = checkpoint(tiled_apply(*sides, ["cell"], _branches_within_reach, schema))
-        return _nearest(probes, candidates, count)
+            probes = scratch.write(tiled_apply(*sides, ["cell"], _branches_within_reach, schema), replacing=probes)
+        return probes
 
+    in_closest_leaf = descend(targets.selectExpr("*", "0D AS reach"))
     reaches = (
-        search(targets.selectExpr("*", "0D AS reach"))
+        _nearest(in_closest_leaf.selectExpr("* EXCEPT (reach)", "double('inf') AS reach"), candidates, count)
         .groupBy("team_id")
         .agg(*exprs(f"if(count(*) = {int(count)}, max(distance), double('inf')) AS reach"))
     )
-    return search(checkpoint(targets.join(reaches, "team_id")))
+    return _nearest(descend(scratch.write(targets.join(reaches, "team_id"))), candidates, count)
 
 
-def _grow_tree(candidates: DataFrame, leaves: int, dimensions: int) -> tuple[list[DataFrame], DataFrame]:
+def _grow_tree(
+    candidates: DataFrame, leaves: int, dimensions: int, scratch: ScratchTables
+) -> tuple[list[DataFrame], DataFrame]:
     """The center and radius of each level's branches, and the candidates with the leaf `cell` each ends up in."""
     depth = max(1, math.ceil(math.log(leaves, MAX_BRANCHES)))
     branches = math.ceil(leaves ** (1 / depth))
@@ -78,12 +87,12 @@ def _grow_tree(candidates: DataFrame, leaves: int, dimensions: int) -> tuple[lis
         dealt = f"cell * {branches} + pmod(hash({level}, {_IDENTITY}), {branches}) AS branch"
         placed = candidates.selectExpr("*", dealt)
         for center in [f"min_by(point, xxhash64({_IDENTITY})) AS point", *[mean] * CENTERING_STEPS]:
-            centers = checkpoint(placed.groupBy("cell", "branch").agg(*exprs(center)))
+            centers = scratch.write(placed.groupBy("cell", "branch").agg(*exprs(center)))
             sides = Side(candidates, _IDENTITY, POINTS_PER_TILE), Side(centers, "branch", 2 * MAX_BRANCHES)
             placed = tiled_apply(*sides, ["cell"], _closest_branch, schema)
-        placed = checkpoint(placed)
+        placed = scratch.write(placed)
         # The join drops centers that attract no point, so no branch is empty.
-        levels.append(checkpoint(centers.join(placed.groupBy("branch").agg(*exprs("max(gap) AS radius")), "branch")))
+        levels.append(scratch.write(centers.join(placed.groupBy("branch").agg(*exprs("max(gap) AS radius")), "branch")))
         candidates = placed.selectExpr(*_CANDIDATE, "point", "branch AS cell")
     return levels, candidates
 
@@ -112,7 +121,7 @@ def _branches_within_reach(probes: pd.DataFrame, centers: pd.DataFrame) -> pd.Da
 
 def _nearest(probes: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
     """For each `team_id`, its nearest candidates among all cells that it probes, numbered from 1."""
-    sides = Side(probes, "team_id", POINTS_PER_TILE), Side(candidates, _IDENTITY, POINTS_PER_TILE)
+    sides = Side(probes, "team_id", POINTS_PER_TILE), Side(candidates, _IDENTITY, CANDIDATES_PER_TILE)
     schema = "team_id bigint, similar_season int, similar_team_id bigint, distance double"
     return (
         tiled_apply(*sides, ["cell"], partial(_nearest_in_tile, count=count), schema)
@@ -127,13 +136,24 @@ def _nearest(probes: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
 
 
 def _nearest_in_tile(probes: pd.DataFrame, others: pd.DataFrame, count: int) -> pd.DataFrame:
+    """Each probe's nearest candidates, leaving out those beyond its reach, which its first leaf has already beaten."""
     others = others.sort_values(_CANDIDATE)
     points, other_points = np.stack(probes["point"]), np.stack(others["point"])
-    kept = min(count, len(others))
-    chosen = np.argpartition(_squared_distances(points, other_points), kept - 1, axis=1)[:, :kept]
-    return others[_CANDIDATE].iloc[chosen.ravel()].assign(
-        team_id=probes["team_id"].to_numpy().repeat(kept),
-        distance=np.linalg.norm(points[:, None] - other_points[chosen], axis=2).ravel(),
+    kept, step = min(count, len(others)), max(_DISTANCES_AT_ONCE // len(others), 1)
+    # One product gives the squared distances less the probe's own square. The margin covers its rounding.
+    left, right = np.c_[points, np.ones(len(points))], np.c_[-2 * other_points, (other_points**2).sum(axis=1)].T
+    own, reach = (points**2).sum(axis=1), probes["reach"].to_numpy() ** 2
+    limit = reach - own + 1e-9 * (1 + reach + own)
+    found = []
+    for start in range(0, len(points), step):
+        squares = left[start : start + step] @ right
+        near = np.flatnonzero(squares.min(axis=1) <= limit[start : start + step])
+        row, column = near.repeat(kept), np.argpartition(squares[near], kept - 1, axis=1)[:, :kept].ravel()
+        found.append(np.c_[start + row, column][squares[row, column] <= limit[start + row]])
+    probe, other = np.concatenate(found).T
+    return others[_CANDIDATE].iloc[other].assign(
+        team_id=probes["team_id"].to_numpy()[probe],
+        distance=np.linalg.norm(points[probe] - other_points[other], axis=1),
     )
 
 

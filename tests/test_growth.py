@@ -5,8 +5,9 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 
-from courtcast.operators import ratings
+from courtcast.operators import neighbors, ratings
 from courtcast.scaling import blocks
 from courtcast.sources.workspace import shared_folder
 from courtcast.streaming.online_model import OnlineWinModel
@@ -59,3 +60,11 @@ def test_sweeps_keep_only_their_latest_table(spark, monkeypatch):
     monkeypatch.setattr(blocks, "_next_guess", watched)
     ratings.adjusted_scoring(league_games(spark), links_per_block=150)
     assert len(folders) > 3 and all(len(later - folders[0]) == 1 for later in folders[1:])
+
+
+def test_size_estimates_do_not_compound_along_the_neighbor_tree(spark):
+    teams = pd.DataFrame(np.random.default_rng(0).normal(size=(60, 3))).add_prefix("x")
+    teams = teams.assign(season=np.int32([2026] * 10 + [2025] * 50), team_id=range(60))
+    result = neighbors.similar_past_teams(spark.createDataFrame(teams), 2026, leaf_size=10)
+    assert int(result._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()).bit_length() < 128
+    assert result.count() == 50
