@@ -1,42 +1,34 @@
 """Did-you-mean suggestions for typed names that find no team.
 
-Similarity is the Ratcliff-Obershelp ratio: twice the matched characters over the sum of both lengths. A text first
-meets the names that share its rarer trigrams, and the third best of those sets its `bar`. A name that reaches the bar
-can spoil only so many of the text's grams, so it holds one of the rarest beyond that number. A second join on just
-those grams therefore finds every such name. Lengths and letter counts rule out most of them before any is scored.
+Similarity is the Ratcliff-Obershelp ratio: twice the matched characters over the sum of both lengths. The search is exact,
+and grams cannot narrow it much, since a name may be third best while it shares only common ones. Texts and names
+therefore meet in tiles of bounded size, and only each text's best few leave a tile; pairs are never rows. In a tile,
+shared letters and then the longest common subsequence rule out nearly all names before any is scored.
 """
 
-from difflib import SequenceMatcher
+import math
+from collections import Counter
+from functools import lru_cache, partial
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from courtcast.functions.sql import double, exprs
+from courtcast.functions.sql import exprs
 from courtcast.functions.text import casefold, is_digits, strip
 from courtcast.operators.teams import folded_names
 from courtcast.scaling.lookup import attach_by, without_keys
-from courtcast.scaling.sizes import measured, work_partitions
-from courtcast.sources.workspace import checkpoint
+from courtcast.scaling.tiles import Side, tiled_apply
+from courtcast.sources.workspace import checkpoint, scratch_table
 
+# The texts of a tile. Once there are enough tiles for all cores, they get more texts, up to as many as names.
 ROWS_PER_TILE = 4_000
+NAMES_PER_TILE = 250_000
 
-_LONGEST_GRAM = 3
-# Bit c of the first, second and third mask says that a text has one, two and three letters whose code is c modulo 64.
-_LETTERS = """aggregate(
-    transform(split(text, ''), letter -> shiftleft(1L, ascii(letter))),
-    named_struct('once', 0L, 'twice', 0L, 'thrice', 0L, 'more', 0, 'total', 0),
-    (seen, bit) -> named_struct(
-        'once', seen.once | bit,
-        'twice', seen.twice | seen.once & bit,
-        'thrice', seen.thrice | seen.twice & bit,
-        'more', seen.more + bit_count(seen.thrice & bit),
-        'total', seen.total + 1))"""
-# The similarity if every letter that both sides hold were matched.
-_CEILING = """2 * (
-    bit_count(typed_letters.once & folded_letters.once) + bit_count(typed_letters.twice & folded_letters.twice)
-    + bit_count(typed_letters.thrice & folded_letters.thrice) + least(typed_letters.more, folded_letters.more)
-) / (typed_letters.total + folded_letters.total)"""
+_TILES_PER_CORE = 2
+# A text looks among names of falling similarity, and stops as soon as it has enough above one of these bars.
+_BARS = (0.85, 0.75, 0.675)
+_WORD_BITS = 64
 # Bounds are loosened by this much, so that rounding never rules out a name right at the bar.
 _SLACK = 1e-9
 
@@ -55,7 +47,7 @@ def suggest_for_texts(texts: DataFrame, teams: DataFrame, count: int = 3, cutoff
     closest = closest_names(unknown.select("typed").distinct(), names.select("folded"), count, cutoff)
     match = "struct(suggestion_no, team_name AS suggested_name, team_id, similarity)"
     matches = (
-        attach_by(measured(closest), names, ["folded"])
+        attach_by(scratch_table(closest, "suggestions"), names, ["folded"])
         .groupBy("typed")
         .agg(*exprs(f"sort_array(collect_list({match})) AS matches"))
     )
@@ -64,88 +56,115 @@ def suggest_for_texts(texts: DataFrame, teams: DataFrame, count: int = 3, cutoff
 
 def closest_names(texts: DataFrame, names: DataFrame, count: int = 3, cutoff: float = 0.6) -> DataFrame:
     """For each distinct `typed` text, the most similar distinct `folded` names; ties go to the greater name."""
-    best = _best(_scored(candidate_pairs(texts, names, count, cutoff)), "similarity", count)
-    return best.where(f"similarity >= {double(cutoff)}")
-
-
-def candidate_pairs(texts: DataFrame, names: DataFrame, count: int = 3, cutoff: float = 0.6) -> DataFrame:
-    """Pairs (`typed`, `folded`), some repeated, among which are each text's `count` best names above the cutoff."""
     if not 0 < cutoff <= 1:
         raise ValueError("The cutoff must be above 0 and at most 1")
     # No more characters match than the shorter one has, which rules out pasted pages of text at once.
     longest_text = (names.selectExpr("max(length(folded))").first()[0] or 0) * (2 - cutoff) / cutoff + _SLACK
-    texts = texts.where(f"length(typed) <= {int(longest_text)}")
-    both = _grams(texts.selectExpr("typed AS text", "true AS is_typed").union(names.selectExpr("folded", "false")))
-    counts = both.groupBy("gram").agg(*exprs("count_if(is_typed) AS askers", "count_if(NOT is_typed) AS holders"))
-    rarer = "sum(places) OVER (PARTITION BY is_typed, text, width ORDER BY holders, gram) - places AS rarer_places"
-    both = checkpoint(attach_by(both, counts, ["gram"]).selectExpr("*", rarer).where("askers > 0 AND holders > 0"))
-    grams = both.where("is_typed").withColumnsRenamed({"text": "typed", "letters": "typed_letters"})
-    postings = both.where("NOT is_typed").withColumnsRenamed({"text": "folded", "letters": "folded_letters"})
-
-    likely = _sharing(grams.where(f"width = {_LONGEST_GRAM} AND rarer_places <= 0.7 * length(typed)"), postings)
-    bars = _best(_scored(_best(likely, "ceiling", 2 * count)), "similarity", count).where(f"suggestion_no = {count}")
-    barred = grams.join(bars.select("typed", "similarity"), "typed", "left").selectExpr(
-        *grams.columns, f"greatest(similarity, {double(cutoff)}) - {double(_SLACK)} AS bar"
-    )
-    return _sharing(_cheapest_probes(barred), postings).where("ceiling >= bar").select("typed", "folded")
-
-
-def _sharing(probes: DataFrame, postings: DataFrame) -> DataFrame:
-    """Join texts and names on their grams, those of a common gram in tiles, and add each pair's `ceiling`."""
-    strips = {"typed": f"ceil(askers / {ROWS_PER_TILE})", "folded": f"ceil(holders / {ROWS_PER_TILE})"}
-    tile = ["gram", "typed_strip", "folded_strip"]
-
-    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.selectExpr(
-            "*",
-            f"pmod(xxhash64({own}), {strips[own]}) AS {own}_strip",
-            f"explode(sequence(0, {strips[other]} - 1)) AS {other}_strip",
-        ).repartition(work_partitions(postings), *tile)
-
-    names = tiled(postings, "folded", "typed").select(*tile, "folded", "folded_letters")
-    return tiled(probes, "typed", "folded").join(names, tile).selectExpr("*", f"{_CEILING} AS ceiling")
-
-
-def _grams(rows: DataFrame) -> DataFrame:
-    """Each distinct `gram` of each `width` in the padded `text`, the `places` it takes, and the text's `letters`."""
-    padded = "concat(space(width - 1), text, space(width - 1))"
-    grams = f"transform(sequence(1, length(text) + width - 1), place -> substr({padded}, place, width))"
-    return checkpoint(
-        rows.where("text != ''")
-        .repartition(work_partitions(rows), "text")
-        .selectExpr("*", f"{_LETTERS} AS letters")
-        .selectExpr("*", f"explode(sequence(1, {_LONGEST_GRAM})) AS width")
-        .selectExpr("*", f"explode({grams}) AS gram")
-        .groupBy(*rows.columns, "letters", "width", "gram")
-        .agg(*exprs("count(*) AS places"))
-    )
-
-
-def _cheapest_probes(grams: DataFrame) -> DataFrame:
-    """Of each text, the rarest grams of one width that no name at its `bar` can all lack, with the fewest holders.
-
-    A name that leaves d letters of the text and i of its own unmatched spoils at most d * width + i * (width - 1)
-    grams, and reaches the bar only if d * (2 - bar) + i * bar <= 2 * length * (1 - bar). Single letters always suffice.
-    """
-    spoiled = "floor(2 * length(typed) * (1 - bar) * greatest(width / (2 - bar), (width - 1) / bar))"
+    texts = texts.where(f"length(typed) BETWEEN 1 AND {int(longest_text)}").selectExpr("typed", "0 AS pool")
+    texts, names = checkpoint(texts), names.where("folded != ''").selectExpr("folded", "0 AS pool")
+    tiles = _TILES_PER_CORE * texts.sparkSession.sparkContext.defaultParallelism
+    texts_per_tile = max(ROWS_PER_TILE, min(math.ceil(texts.count() / tiles), NAMES_PER_TILE))
+    sides = Side(texts, "typed", texts_per_tile), Side(names, "folded", NAMES_PER_TILE)
+    compare = partial(_closest_in_tile, count=count, cutoff=cutoff)
+    place = "row_number() OVER (PARTITION BY typed ORDER BY similarity DESC, folded DESC) AS suggestion_no"
     return (
-        grams.where(f"{spoiled} < length(typed) + width - 1 AND rarer_places <= {spoiled}")
-        .repartition("typed")
-        .selectExpr("*", "sum(holders) OVER (PARTITION BY typed, width) AS cost")
-        .selectExpr("*", "rank() OVER (PARTITION BY typed ORDER BY cost, width) AS choice")
-        .where("choice = 1")
+        tiled_apply(*sides, ["pool"], compare, "typed string, folded string, similarity double")
+        .selectExpr("*", place)
+        .where(f"suggestion_no <= {int(count)}")
     )
 
 
-def _best(pairs: DataFrame, score: str, count: int) -> DataFrame:
-    place = f"dense_rank() OVER (PARTITION BY typed ORDER BY {score} DESC, folded DESC) AS suggestion_no"
-    return pairs.selectExpr("typed", "folded", score, place).where(f"suggestion_no <= {int(count)}")
-
-
-def _scored(pairs: DataFrame) -> DataFrame:
-    @F.pandas_udf("double")
-    def ratio(names: pd.Series, texts: pd.Series) -> pd.Series:
-        return pd.Series([SequenceMatcher(None, *pair, autojunk=False).ratio() for pair in zip(names, texts)])
-
-    distinct = pairs.select("typed", "folded").repartition(work_partitions(pairs), "typed").distinct()
-    return distinct.withColumn("similarity", ratio("folded", "typed"))
+def _closest_in_tile(texts: pd.DataFrame, names: pd.DataFrame, count: int, cutoff: float) -> pd.DataFrame:
+    strip = _NameStrip(set(names["folded"]))
+    rows = [
+        (text, name, similarity)
+        for text in sorted(set(texts["typed"]), key=len)
+        for similarity, name in strip.closest(text, count, cutoff)
+    ]
+    return pd.DataFrame(rows, columns=["typed", "folded", "similarity"])
+
+
+class _NameStrip:
+    """The names of one tile, as arrays per letter that bound a text's similarity to all of them at once."""
+
+    def __init__(self, names: set[str]):
+        self._names = sorted(names, key=len)
+        self._lengths = lengths = np.array([len(name) for name in self._names])
+        letters = np.frombuffer("".join(self._names).encode("utf-32-le"), np.uint32)
+        starts = lengths.cumsum() - lengths
+
+        @lru_cache(64)
+        def occurrences(letter: str) -> tuple[np.ndarray, np.ndarray]:
+            """Per name, how often it has the letter, and as bits in which of its first places."""
+            found = np.flatnonzero(letters == ord(letter))
+            name = np.searchsorted(starts, found, "right") - 1
+            place, bits = found - starts[name], np.zeros(len(lengths), np.uint64)
+            early = place < _WORD_BITS
+            np.add.at(bits, name[early], np.uint64(1) << place[early].astype(np.uint64))
+            return np.bincount(name, minlength=len(lengths)).astype(np.min_scalar_type(lengths[-1])), bits
+
+        @lru_cache(len(_BARS) + 1)
+        def needed(length: int, bar: float) -> np.ndarray:
+            """Per name, how many letters of a text of this length must match to reach the bar."""
+            least = np.ceil(bar * (length + lengths) / 2 - _SLACK)
+            return least.clip(0, length + 1).astype(np.min_scalar_type(length + 1))
+
+        self._occurrences, self._needed = occurrences, needed
+
+    def closest(self, text: str, count: int, cutoff: float) -> list[tuple[float, str]]:
+        """The best (similarity, name) pairs. Names are scored by falling ceiling until none can get among them."""
+        shared = np.zeros(len(self._names), np.min_scalar_type(len(text) + 1))
+        for letter, times in Counter(text).items():
+            held, _ = self._occurrences(letter)
+            for earlier in range(times):
+                shared += (held > earlier).view(np.uint8)
+        best, to_beat, scored = [], cutoff, set()
+        for bar in [*(bar for bar in _BARS if bar > cutoff), cutoff]:
+            chosen = np.flatnonzero(shared >= self._needed(len(text), bar))
+            chosen = chosen[2.0 * shared[chosen] / (len(text) + self._lengths[chosen]) >= to_beat]
+            if not len(chosen):
+                continue
+            most = np.minimum(shared[chosen], self._in_order(text, chosen))
+            ceilings = 2.0 * most / (len(text) + self._lengths[chosen])
+            hopeful = np.flatnonzero(ceilings >= to_beat)
+            for i in hopeful[np.argsort(-ceilings[hopeful])]:
+                if ceilings[i] < to_beat:
+                    break
+                if (name := self._names[chosen[i]]) not in scored:
+                    scored.add(name)
+                    if (similarity := 2.0 * _matched(name, text) / (len(name) + len(text))) >= to_beat:
+                        best = sorted([*best, (similarity, name)], reverse=True)[:count]
+                        to_beat = best[-1][0] if len(best) == count > 0 else cutoff
+            if to_beat >= bar:
+                break
+        return best
+
+    def _in_order(self, text: str, chosen: np.ndarray) -> np.ndarray:
+        """A bound on the longest common subsequence of the text and each chosen name (Hyyrö, 2004).
+
+        It is exact for a name that fits into a word. The letters of a longer one beyond that all count as matched.
+        """
+        places = {letter: self._occurrences(letter)[1][chosen] for letter in set(text)}
+        unmatched = np.full(len(chosen), ~np.uint64(0))
+        for letter in text:
+            hits = unmatched & places[letter]
+            unmatched = (unmatched + hits) | (unmatched - hits)
+        return np.bitwise_count(~unmatched) + np.maximum(self._lengths[chosen] - _WORD_BITS, 0)
+
+
+def _matched(name: str, text: str) -> int:
+    """The characters in the longest common substring, the earliest on ties, and likewise on either side of it."""
+    total, pieces = 0, [(name, text)]
+    while pieces:
+        name, text = pieces.pop()
+        start = size = place = 0
+        while place + size < len(name):
+            if name[place : place + size + 1] in text:
+                start, size = place, size + 1
+            else:
+                place += 1
+        if size:
+            before, _, after = text.partition(name[start : start + size])
+            pieces += [(name[:start], before), (name[start + size :], after)]
+            total += size
+    return total

@@ -7,11 +7,12 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 
-from courtcast.operators import neighbors, ratings
+from courtcast.operators import neighbors, ratings, suggestions
 from courtcast.scaling import blocks
+from courtcast.sources.local import small_table
 from courtcast.sources.workspace import shared_folder
 from courtcast.streaming.online_model import OnlineWinModel
-from tests.builders import game, table
+from tests.builders import game, table, tuples
 
 
 @contextmanager
@@ -37,6 +38,12 @@ def league_games(spark):
     return table(spark, "regular_games", games)
 
 
+def college_names(count: int) -> list[str]:
+    """Names made up for the tests, which all share a word."""
+    stems = np.random.default_rng(0).choice(list("abcdefghijklmnop"), (count, 8))
+    return [f"{''.join(stem)} college" for stem in stems]
+
+
 def test_online_model_broadcasts_nothing_that_grows_with_the_teams(spark, tmp_path):
     league_games(spark).write.parquet(str(tmp_path / "games"))
     games, job = spark.read.parquet(str(tmp_path / "games")), OnlineWinModel(spark, str(tmp_path / "job"))
@@ -68,3 +75,17 @@ def test_size_estimates_do_not_compound_along_the_neighbor_tree(spark):
     result = neighbors.similar_past_teams(spark.createDataFrame(teams), 2026, leaf_size=10)
     assert int(result._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()).bit_length() < 128
     assert result.count() == 50
+
+
+def test_suggestions_score_few_names_and_merge_the_best_of_all_tiles(spark, monkeypatch):
+    listed = college_names(400)
+    texts, matched, scored = [name[1:] for name in listed[:20]], suggestions._matched, []
+    with monkeypatch.context() as patch:
+        patch.setattr(suggestions, "_matched", lambda *pair: scored.append(pair) or matched(*pair))
+        whole = suggestions._closest_in_tile(pd.DataFrame({"typed": texts}), pd.DataFrame({"folded": listed}), 3, 0.6)
+    assert len(whole) == 60 and len(scored) < 0.1 * len(texts) * len(listed)
+    monkeypatch.setattr(suggestions, "NAMES_PER_TILE", 50)
+    tiled = suggestions.closest_names(
+        small_table(spark, zip(texts), "typed string"), small_table(spark, zip(listed), "folded string")
+    )
+    assert tuples(tiled, *whole.columns) == sorted(whole.itertuples(index=False, name=None))
