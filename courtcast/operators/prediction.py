@@ -125,7 +125,7 @@ def explain_refusals(
             "CASE status WHEN 'unknown_team_a' THEN typed_a WHEN 'unknown_team_b' THEN typed_b END AS team_text",
         )
     )
-    hints = suggest_for_texts(refused, teams).selectExpr("team_text", "matches.suggested_name AS hints")
+    hints = checkpoint(suggest_for_texts(refused, teams).selectExpr("team_text", "matches.suggested_name AS hints"))
     needed = sorted({name.removeprefix(DIFF) for name in model.features})
     gaps = team_seasons.selectExpr(
         *TEAM_SEASON, f"{labels_where({name: f'{feature_value(name)} IS NULL' for name in needed})} AS gaps"

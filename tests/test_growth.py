@@ -7,12 +7,12 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 
-from courtcast.operators import neighbors, ratings, suggestions
+from courtcast.operators import neighbors, prediction, ratings, suggestions
 from courtcast.scaling import blocks
 from courtcast.sources.local import small_table
 from courtcast.sources.workspace import shared_folder
 from courtcast.streaming.online_model import OnlineWinModel
-from tests.builders import game, table, tuples
+from tests.builders import RECORD_MODEL, game, request, table, team_list, tuples
 
 
 @contextmanager
@@ -89,3 +89,15 @@ def test_suggestions_score_few_names_and_merge_the_best_of_all_tiles(spark, monk
         small_table(spark, zip(texts), "typed string"), small_table(spark, zip(listed), "folded string")
     )
     assert tuples(tiled, *whole.columns) == sorted(whole.itertuples(index=False, name=None))
+
+
+def test_refusals_are_explained_from_one_search_that_joins_no_grams(spark, as_if_large):
+    listed = college_names(30)
+    teams = table(spark, "teams", team_list(*enumerate(listed)))
+    requests = table(spark, "matchup_requests", [request(i, name[1:], "1") for i, name in enumerate(listed)])
+    features = small_table(spark, [(2026, 1, 0.5, 1)], "season int, team_id bigint, win_pct double, seed_number int")
+    with recorded_plans(spark) as plans:
+        explained = prediction.explain_refusals(requests, teams, features, RECORD_MODEL)
+    assert "gram#" not in "".join(plans)
+    assert "collect_list" not in explained._jdf.queryExecution().executedPlan().toString()
+    assert [hints[0] for _, hints in tuples(explained, "request_id", "suggestions")] == listed
