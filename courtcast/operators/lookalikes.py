@@ -6,7 +6,7 @@ from courtcast.functions.sql import double, exprs
 from courtcast.functions.text import casefold
 from courtcast.operators.teams import first_listings
 from courtcast.scaling.lookup import attach_by
-from courtcast.scaling.sizes import measured, work_partitions
+from courtcast.scaling.sizes import bounded_tasks, measured
 from courtcast.scaling.tiles import Side, tiled_join
 from courtcast.sources.workspace import checkpoint
 
@@ -14,7 +14,15 @@ from courtcast.sources.workspace import checkpoint
 # similarity 0.7 and to 0.3% of those with 0.2, about what a shared word such as "College" gives.
 BANDS = 40
 HASHES_PER_BAND = 6
-CROWDED_BUCKET = 200
+# Splitting a bucket costs each name a shuffled row per gram, about as much as comparing its sketch with this many.
+CROWDED_BUCKET = 5_000
+
+# A name's number of grams, and two words in which each gram sets one bit.
+_SKETCH = {
+    "grams": "count(*)",
+    "low": "bit_or(if(gram < 0, shiftleft(1L, int(gram & 63)), 0L))",
+    "high": "bit_or(if(gram < 0, 0L, shiftleft(1L, int(gram & 63))))",
+}
 
 
 def _grams(name: str) -> str:
@@ -24,11 +32,18 @@ def _grams(name: str) -> str:
 def similar_names(names: DataFrame, threshold: float) -> DataFrame:
     """Pairs `name_a` < `name_b` of the distinct `folded` names with their exact Jaccard `similarity`."""
     buckets = _split_crowded(_shared_buckets(names), threshold)
-    side_a, side_b = (Side(buckets.selectExpr("bucket", f"folded AS {name}"), name) for name in ("name_a", "name_b"))
+    side_a, side_b = (
+        Side(buckets.selectExpr("bucket", f"folded AS {name}", *(f"{own} AS {name}_{own}" for own in _SKETCH)), name)
+        for name in ("name_a", "name_b")
+    )
     grams = f"{_grams('name_a')}, {_grams('name_b')}"
+    # Each bit in which the sketches differ stands for a gram that only one name has. That bounds the similarity, so
+    # the many pairs that share just a common word are dropped where they meet, unshuffled and unscored.
+    apart = "(bit_count(name_a_low ^ name_b_low) + bit_count(name_a_high ^ name_b_high))"
+    ceiling = f"(name_a_grams + name_b_grams - {apart}) / (name_a_grams + name_b_grams + {apart})"
     return (
         tiled_join(side_a, side_b, ["bucket"])
-        .where("name_a < name_b")
+        .where(f"{ceiling} >= {double(threshold)} AND name_a < name_b")
         .select("name_a", "name_b")
         .distinct()
         .selectExpr("*", f"size(array_intersect({grams})) / size(array_union({grams})) AS similarity")
@@ -37,16 +52,16 @@ def similar_names(names: DataFrame, threshold: float) -> DataFrame:
 
 
 def _shared_buckets(names: DataFrame) -> DataFrame:
-    """Each name's `bucket` in every band in which it is not alone, with the number of `names` there."""
+    """Each name's sketch and `bucket` in every band in which it is not alone, with the number of `names` there."""
     minima = ", ".join(f"min(xxhash64(gram, band, {i}))" for i in range(HASHES_PER_BAND))
     buckets = checkpoint(
         # A name's grams never leave its partition, so the aggregation needs no shuffle.
-        names.repartition(work_partitions(names), "folded")
+        names.repartition(bounded_tasks(names, BANDS), "folded")
         .selectExpr("folded", f"explode({_grams('folded')}) AS gram")
         .selectExpr("folded", "xxhash64(gram) AS gram")
         .selectExpr("*", f"explode(sequence(1, {BANDS})) AS band")
         .groupBy("folded", "band")
-        .agg(*exprs(f"xxhash64(band, {minima}) AS bucket"))
+        .agg(*exprs(f"xxhash64(band, {minima}) AS bucket", *(f"{own} AS {name}" for name, own in _SKETCH.items())))
         .drop("band")
     )
     sizes = measured(buckets.groupBy("bucket").agg(*exprs("count(*) AS names")).where("names > 1"))
@@ -62,12 +77,12 @@ def _split_crowded(buckets: DataFrame, threshold: float) -> DataFrame:
     crowded = buckets.where(f"names > {CROWDED_BUCKET}")
     if crowded.isEmpty():
         return buckets
-    grams = crowded.selectExpr("folded", "bucket", f"explode({_grams('folded')}) AS gram")
+    grams = crowded.selectExpr("folded", *_SKETCH, "bucket", f"explode({_grams('folded')}) AS gram")
     refined = (
         attach_by(grams, grams.groupBy("bucket", "gram").count(), ["bucket", "gram"])
         .selectExpr("*", "cume_dist() OVER (PARTITION BY bucket, folded ORDER BY count DESC, gram) AS as_common")
         .where(f"as_common >= {double(threshold)} AND count > 1")
-        .selectExpr("folded", "xxhash64(bucket, gram) AS bucket")
+        .selectExpr("folded", *_SKETCH, "xxhash64(bucket, gram) AS bucket")
     )
     return checkpoint(buckets.where(f"names <= {CROWDED_BUCKET}").drop("names").unionByName(refined))
 

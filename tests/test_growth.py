@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 
-from courtcast.operators import neighbors, prediction, ratings, suggestions
+from courtcast.operators import lookalikes, neighbors, prediction, ratings, suggestions
 from courtcast.scaling import blocks
 from courtcast.sources.local import small_table
 from courtcast.sources.workspace import shared_folder
@@ -101,3 +101,12 @@ def test_refusals_are_explained_from_one_search_that_joins_no_grams(spark, as_if
     assert "gram#" not in "".join(plans)
     assert "collect_list" not in explained._jdf.queryExecution().executedPlan().toString()
     assert [hints[0] for _, hints in tuples(explained, "request_id", "suggestions")] == listed
+
+
+def test_names_that_share_just_a_word_are_dropped_where_they_meet(spark, monkeypatch):
+    listed = [f"{name} of arts" for name in college_names(300)]
+    names = small_table(spark, zip([*listed, f"{listed[0]}."]), "folded string")
+    distinct, shuffled = type(names).distinct, []
+    monkeypatch.setattr(type(names), "distinct", lambda rows: shuffled.append(rows.count()) or distinct(rows))
+    assert (listed[0], f"{listed[0]}.") in tuples(lookalikes.similar_names(names, 0.7), "name_a", "name_b")
+    assert 0 < sum(shuffled) < len(listed)
