@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from courtcast.operators import lookalikes, neighbors, prediction, ratings, suggestions
 from courtcast.scaling import blocks
@@ -44,6 +45,28 @@ def college_names(count: int) -> list[str]:
     return [f"{''.join(stem)} college" for stem in stems]
 
 
+def passes_over_links(spark, monkeypatch, rate) -> int:
+    """How many sums over its links a block takes in the first sweep."""
+    counts = []
+
+    def first_sweep(links, solve, *_):
+        def counted(block):
+            total, calls = block.total, []
+            block.total = lambda per_link: calls.append(1) or total(per_link)
+            solve(block)
+            return {"passes": np.full(len(block.team_ids), float(len(calls)))}
+
+        with blocks.blocked(links) as schedule:
+            assert schedule.packed.count() == 1
+            counts.append(schedule.sweep(counted, ["passes"]).first().passes)
+        raise InterruptedError
+
+    monkeypatch.setattr(ratings, "solve_in_blocks", first_sweep)
+    with pytest.raises(InterruptedError):
+        rate(league_games(spark))
+    return counts[0]
+
+
 def test_online_model_broadcasts_nothing_that_grows_with_the_teams(spark, tmp_path):
     league_games(spark).write.parquet(str(tmp_path / "games"))
     games, job = spark.read.parquet(str(tmp_path / "games")), OnlineWinModel(spark, str(tmp_path / "job"))
@@ -110,3 +133,7 @@ def test_names_that_share_just_a_word_are_dropped_where_they_meet(spark, monkeyp
     monkeypatch.setattr(type(names), "distinct", lambda rows: shuffled.append(rows.count()) or distinct(rows))
     assert (listed[0], f"{listed[0]}.") in tuples(lookalikes.similar_names(names, 0.7), "name_a", "name_b")
     assert 0 < sum(shuffled) < len(listed)
+
+
+def test_pagerank_takes_few_passes_over_a_packed_block(spark, monkeypatch):
+    assert passes_over_links(spark, monkeypatch, ratings.win_pagerank) < 70
