@@ -137,3 +137,7 @@ def test_names_that_share_just_a_word_are_dropped_where_they_meet(spark, monkeyp
 
 def test_pagerank_takes_few_passes_over_a_packed_block(spark, monkeypatch):
     assert passes_over_links(spark, monkeypatch, ratings.win_pagerank) < 70
+
+
+def test_strengths_take_few_passes_over_a_packed_block(spark, monkeypatch):
+    assert passes_over_links(spark, monkeypatch, ratings.paired_comparison) < 80
