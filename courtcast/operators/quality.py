@@ -10,7 +10,7 @@ from courtcast.functions.sql import exprs, labels_where, string
 from courtcast.operators.tables import stack
 from courtcast.operators.team_games import known_sides
 from courtcast.scaling.lookup import attach_by
-from courtcast.scaling.sizes import measured
+from courtcast.scaling.sizes import bounded_tasks, measured
 from courtcast.schemas import GAME_COLUMNS, STAT_COLUMNS, TEAM_SEASON
 
 UNKNOWN_ID_PREVIEW = 10
@@ -71,6 +71,8 @@ def repeated_lookup_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
         keys, value = LOOKUP_KEYS[name]
         return (
             tables[name]
+            # Nearly all keys are unique, so counting before the shuffle would only hold a whole scan task in memory.
+            .repartition(bounded_tasks(tables[name]), *keys)
             .groupBy(*keys, value)
             .agg(*exprs("count(*) AS copies"))
             .groupBy(*keys)

@@ -8,8 +8,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from courtcast.operators import lookalikes, neighbors, prediction, ratings, suggestions
-from courtcast.scaling import blocks
+from courtcast.operators import lookalikes, neighbors, prediction, quality, ratings, suggestions
+from courtcast.scaling import blocks, sizes
+from courtcast.sources.catalog import open_tables
 from courtcast.sources.local import small_table
 from courtcast.sources.workspace import shared_folder
 from courtcast.streaming.online_model import OnlineWinModel
@@ -67,6 +68,17 @@ def passes_over_links(spark, monkeypatch, rate) -> int:
     return counts[0]
 
 
+def check_tasks_follow_rows(monkeypatch, job, source, other_shuffles: int = 0) -> None:
+    """With room for a twentieth of `source` in a task, the job gives the same rows from at least twenty tasks."""
+    expected = tuples(job())
+    monkeypatch.setattr(sizes, "ROWS_PER_TASK", source.count() // 20)
+    result = job()
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    tasks = [int(count) for count in re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), [A-Z]", plan)]
+    assert max(tasks) >= 20 and sum(count < 20 for count in tasks) <= other_shuffles
+    assert tuples(result) == expected
+
+
 def test_online_model_broadcasts_nothing_that_grows_with_the_teams(spark, tmp_path):
     league_games(spark).write.parquet(str(tmp_path / "games"))
     games, job = spark.read.parquet(str(tmp_path / "games")), OnlineWinModel(spark, str(tmp_path / "job"))
@@ -141,3 +153,8 @@ def test_pagerank_takes_few_passes_over_a_packed_block(spark, monkeypatch):
 
 def test_strengths_take_few_passes_over_a_packed_block(spark, monkeypatch):
     assert passes_over_links(spark, monkeypatch, ratings.paired_comparison) < 80
+
+
+def test_repeated_keys_are_counted_in_bounded_tasks(spark, small_dir, monkeypatch):
+    (ranks,) = open_tables(spark, small_dir, "rankings")
+    check_tasks_follow_rows(monkeypatch, lambda: quality.repeated_lookup_keys({"rankings": ranks}), ranks)
