@@ -9,7 +9,7 @@ from courtcast.functions.games import BOTH_TEAMS_NAMED, TWO_TEAMS
 from courtcast.functions.sql import exprs
 from courtcast.operators.team_games import known_sides
 from courtcast.scaling.lookup import WINNER_AND_LOSER, attach
-from courtcast.scaling.sizes import measured
+from courtcast.scaling.sizes import bounded_tasks, measured
 from courtcast.schemas import LAST_DAY_BEFORE_TOURNAMENT, TEAM_SEASON
 from courtcast.sources.workspace import checkpoint
 
@@ -70,9 +70,8 @@ def consensus_timelines(rankings: DataFrame) -> DataFrame:
     """
     so_far = "OVER (PARTITION BY season, team_id ORDER BY day_num)"
     return (
-        releases(rankings)
-        # One shuffle serves both windows and both aggregations below.
-        .repartition(*TEAM_SEASON)
+        # One shuffle serves both windows and all three aggregations.
+        releases(rankings.repartition(bounded_tasks(rankings), *TEAM_SEASON))
         .selectExpr(*TEAM_SEASON, "day_num", "rank", f"lag(rank) {_BY_RELEASE} AS previous")
         .groupBy(*TEAM_SEASON, "day_num")
         .agg(*exprs("sum(bigint(rank) - coalesce(previous, 0)) AS change", "count_if(previous IS NULL) AS newcomers"))
@@ -92,10 +91,11 @@ def ranks_before_games(games: DataFrame, rankings: DataFrame) -> DataFrame:
             *TEAM_SEASON, "timeline.day_num AS days", "timeline.systems AS systems", "timeline.mean_rank AS mean_ranks"
         )
     )
-    ranked = games.where(BOTH_TEAMS_NAMED).select(_GAME).distinct()
+    tasks = bounded_tasks(games, 2)
+    ranked = games.where(BOTH_TEAMS_NAMED).select(_GAME).repartition(tasks, *_GAME).distinct()
     for side in "wl":
         ranked = (
-            attach(measured(ranked), timelines, {f"{side}_team_id": ""}, within=["season"])
+            attach(measured(ranked), timelines, {f"{side}_team_id": ""}, within=["season"], tasks=tasks)
             .selectExpr("*", "size(filter(days, day -> day < day_num)) - 1 AS latest")
             .selectExpr(
                 *ranked.columns,

@@ -26,11 +26,13 @@ def attach(
     key: str = "team_id",
     within: Sequence[str] = (),
     how: str = "left",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add the columns of `lookup`, which has one row per `within` and `key`, to `rows`.
 
     `to` maps each column of `rows` that holds a key to the prefix for the columns it brings in, so
-    `BOTH_TEAMS` looks up both sides of a game. `how` is "left" or "inner".
+    `BOTH_TEAMS` looks up both sides of a game. `how` is "left" or "inner". A join that shuffles large inputs runs in
+    `tasks` tasks, if given, instead of the session's number.
 
     Only a lookup measured to be small is broadcast. With a larger one, a sample names the hot keys, whose rows
     are salted across all reducers while their lookup rows are repeated for each. The sample decides only where
@@ -41,7 +43,7 @@ def attach(
     if many_rows and has_small_inputs(lookup) and not is_measured_small(lookup):
         lookup = checkpoint(lookup)
     if is_measured_small(lookup):
-        lookup = F.broadcast(lookup)
+        lookup, tasks = F.broadcast(lookup), None
     elif many_rows:
         hot = _hot_hashes(rows, within, list(to))
     salt, salts = ["_salt"] if hot else [], shuffle_partitions(rows)
@@ -57,6 +59,8 @@ def attach(
             rows = rows.withColumn("_salt", F.expr(f"if({is_hot(column)}, spark_partition_id() % {salts}, 0)"))
         renamed = (f"{quoted(name)} AS {quoted(prefix + name)}" for name in values)
         side = lookup.selectExpr(*within, f"{key} AS {column}", *salt, *renamed)
+        if tasks and many_rows:
+            rows, side = (own.repartition(tasks, *within, column, *salt) for own in (rows, side.hint("merge")))
         rows = rows.join(side, [*within, column, *salt], how)
     return rows.drop("_salt") if hot else rows
 

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from courtcast.operators import lookalikes, neighbors, prediction, quality, ratings, suggestions
+from courtcast.operators import lookalikes, neighbors, prediction, quality, rankings, ratings, suggestions
 from courtcast.scaling import blocks, sizes
 from courtcast.sources.catalog import open_tables
 from courtcast.sources.local import small_table
@@ -158,3 +158,9 @@ def test_strengths_take_few_passes_over_a_packed_block(spark, monkeypatch):
 def test_repeated_keys_are_counted_in_bounded_tasks(spark, small_dir, monkeypatch):
     (ranks,) = open_tables(spark, small_dir, "rankings")
     check_tasks_follow_rows(monkeypatch, lambda: quality.repeated_lookup_keys({"rankings": ranks}), ranks)
+
+
+def test_ranks_reach_games_in_bounded_tasks(spark, small_dir, monkeypatch, as_if_large):
+    games, ranks = open_tables(spark, small_dir, "regular_games", "rankings")
+    check_tasks_follow_rows(monkeypatch, lambda: rankings.ranks_before_games(games, ranks), games)
+    check_tasks_follow_rows(monkeypatch, lambda: rankings.consensus_timelines(ranks), ranks)
