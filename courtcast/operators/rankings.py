@@ -112,19 +112,19 @@ def system_accuracy(games: DataFrame, rankings: DataFrame) -> DataFrame:
     playing_days = (
         known_sides(games.where(TWO_TEAMS), "day_num").groupBy(TEAM_SEASON).agg(*exprs("collect_set(day_num) AS days"))
     )
+    ranks, tasks = rankings.where("ordinal_rank IS NOT NULL"), bounded_tasks(rankings)
     opinions = (
-        attach(
-            rankings.where("ordinal_rank IS NOT NULL"), playing_days, {"team_id": ""}, within=["season"], how="inner"
-        )
+        attach(ranks, playing_days, {"team_id": ""}, within=["season"], how="inner", tasks=tasks)
         .selectExpr("*", "explode(days) AS day_num")
         .where("ranking_day_num < day_num")
+        # Unless a team is hot, the join's shuffle also serves both aggregations.
         .groupBy(*RANKED_TEAM, "day_num")
         .agg(*exprs(f"{latest_rank('ranking_day_num', 'ordinal_rank')} AS rank"))
         .groupBy(*TEAM_SEASON, "day_num")
         .agg(*exprs("map_from_entries(collect_list(struct(system_name, rank))) AS ranks"))
     )
     return (
-        attach(measured(played), opinions, WINNER_AND_LOSER, within=["season", "day_num"], how="inner")
+        attach(measured(played), opinions, WINNER_AND_LOSER, within=["season", "day_num"], how="inner", tasks=tasks)
         .selectExpr("season", "reports", "l_ranks", "explode_outer(w_ranks) AS (system_name, w_rank)")
         .selectExpr("*", "l_ranks[system_name] AS l_rank")
         .where("l_rank IS NOT NULL")

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from courtcast.operators import lookalikes, neighbors, prediction, quality, rankings, ratings, suggestions
-from courtcast.scaling import blocks, sizes
+from courtcast.scaling import blocks, lookup, sizes
 from courtcast.sources.catalog import open_tables
 from courtcast.sources.local import small_table
 from courtcast.sources.workspace import shared_folder
@@ -164,3 +164,10 @@ def test_ranks_reach_games_in_bounded_tasks(spark, small_dir, monkeypatch, as_if
     games, ranks = open_tables(spark, small_dir, "regular_games", "rankings")
     check_tasks_follow_rows(monkeypatch, lambda: rankings.ranks_before_games(games, ranks), games)
     check_tasks_follow_rows(monkeypatch, lambda: rankings.consensus_timelines(ranks), ranks)
+
+
+def test_systems_are_judged_in_bounded_tasks(spark, small_dir, monkeypatch, as_if_large):
+    games, ranks = open_tables(spark, small_dir, "tourney_games", "rankings")
+    monkeypatch.setattr(lookup, "HOT_KEY_ROWS", ranks.count())
+    # The other shuffles hold tournament games or sums per system, never ranks.
+    check_tasks_follow_rows(monkeypatch, lambda: rankings.system_accuracy(games, ranks), ranks, other_shuffles=4)
