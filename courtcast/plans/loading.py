@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.operators import quality
 from courtcast.operators.column_profile import profile_whole_numbers
+from courtcast.session import session_settings
 from courtcast.sources.catalog import CORE_TABLES, RAW_TABLES, Catalog
 from courtcast.sources.stored import StoredTable
-from courtcast.sources.workspace import scratch_folder
+from courtcast.sources.workspace import checkpoint, scratch_folder
+
+_COMPILED_CODE_ONLY = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
 def unknown_team_ids(catalog: Catalog) -> DataFrame:
@@ -48,7 +51,9 @@ def run_column_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     """
     catalog = Catalog(spark, raw_dir)
     names = RAW_TABLES if "rankings" in catalog else CORE_TABLES
-    return profile_whole_numbers(dict(zip(names, catalog.tables(*names))))
+    # Fused into one method, the conversions of a wide table are too long for the JVM to compile.
+    with session_settings(spark, _COMPILED_CODE_ONLY):
+        return checkpoint(profile_whole_numbers(dict(zip(names, catalog.tables(*names)))))
 
 
 def load_and_validate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

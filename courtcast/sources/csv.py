@@ -132,7 +132,11 @@ def _converted(field: str, kind: str, text_nulls: Sequence[str] = (), name: str
     """The field as a value of `kind`. `name` is an expression for what an error calls its column."""
     value, null_tokens = field, text_nulls if kind == "string" else NULL_TOKENS
     if kind in ("int", "bigint"):
-        value = rf"if(contains({field}, '.'), regexp_replace({field}, r'\.0*\z', ''), {field})"
+        # The usual spelling is cut off directly, which costs far less than the pattern.
+        value = rf"""CASE
+            WHEN endswith({field}, '.0') THEN substr({field}, 1, length({field}) - 2)
+            WHEN contains({field}, '.') THEN regexp_replace({field}, r'\.0*\z', '')
+            ELSE {field} END"""
     if kind != "string":
         complaint = f"concat({_FILE}, ' has no {kind} in column ', {name or string(field)}, ': ', {field})"
         value = f"coalesce(try_cast({value} AS {kind}), raise_error({complaint}))"

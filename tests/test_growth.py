@@ -9,8 +9,9 @@ import pandas as pd
 import pytest
 
 from courtcast.operators import lookalikes, neighbors, prediction, quality, rankings, ratings, suggestions
+from courtcast.plans import loading
 from courtcast.scaling import blocks, lookup, sizes
-from courtcast.sources.catalog import open_tables
+from courtcast.sources.catalog import CORE_TABLES, Catalog, open_tables
 from courtcast.sources.local import small_table
 from courtcast.sources.workspace import shared_folder
 from courtcast.streaming.online_model import OnlineWinModel
@@ -171,3 +172,13 @@ def test_systems_are_judged_in_bounded_tasks(spark, small_dir, monkeypatch, as_i
     monkeypatch.setattr(lookup, "HOT_KEY_ROWS", ranks.count())
     # The other shuffles hold tournament games or sums per system, never ranks.
     check_tasks_follow_rows(monkeypatch, lambda: rankings.system_accuracy(games, ranks), ranks, other_shuffles=4)
+
+
+def test_profile_runs_no_method_too_long_to_compile(spark, small_dir, tmp_path, monkeypatch):
+    setting, checkpoint, limits = "spark.sql.codegen.hugeMethodLimit", loading.checkpoint, []
+    Catalog(spark, small_dir).export_csv(CORE_TABLES, str(tmp_path))
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(loading, "checkpoint", lambda rows: limits.append(spark.conf.get(setting)) or checkpoint(rows))
+    from_csv = tuples(loading.run_column_profile(spark, str(tmp_path)))
+    assert limits == ["8000"] and spark.conf.get(setting) == before
+    assert from_csv == tuples(loading.run_column_profile(spark, small_dir).where("table_name != 'rankings'"))
