@@ -10,6 +10,7 @@ from courtcast.functions.games import BOTH_TEAMS_NAMED, PAIR, TEAM_A_WIN, TWO_TE
 from courtcast.functions.sql import exprs
 from courtcast.operators.team_games import known_sides
 from courtcast.scaling.lookup import BOTH_TEAMS, attach
+from courtcast.scaling.sizes import bounded_tasks
 from courtcast.schemas import TEAM_SEASON
 
 TEAM_DAY = [*TEAM_SEASON, "day_num"]
@@ -131,10 +132,13 @@ def streaks(games: DataFrame) -> DataFrame:
     Within a day, losses come before wins. Wins belong to one run while the count of losses so far stays the
     same, and the other way around.
     """
+    tasks = bounded_tasks(games, 2)
     runs = (
         known_sides(games, "day_num", "won")
+        .repartition(tasks, *TEAM_DAY)
         .groupBy(TEAM_DAY)
         .agg(*exprs("sum(won) AS wins", "sum(1 - won) AS losses"))
+        .repartition(tasks, *TEAM_SEASON)
         .selectExpr(
             "*", f"sum(wins) OVER ({_BY_DAY}) - wins AS wins_before", f"sum(losses) OVER ({_BY_DAY}) AS losses_so_far"
         )

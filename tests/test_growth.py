@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from courtcast.operators import lookalikes, neighbors, prediction, quality, rankings, ratings, suggestions
+from courtcast.operators import form, lookalikes, neighbors, prediction, quality, rankings, ratings, suggestions
 from courtcast.plans import loading
 from courtcast.scaling import blocks, lookup, sizes
 from courtcast.sources.catalog import CORE_TABLES, Catalog, open_tables
@@ -182,3 +182,8 @@ def test_profile_runs_no_method_too_long_to_compile(spark, small_dir, tmp_path,
     from_csv = tuples(loading.run_column_profile(spark, str(tmp_path)))
     assert limits == ["8000"] and spark.conf.get(setting) == before
     assert from_csv == tuples(loading.run_column_profile(spark, small_dir).where("table_name != 'rankings'"))
+
+
+def test_streaks_are_found_in_bounded_tasks(spark, monkeypatch):
+    games = league_games(spark)
+    check_tasks_follow_rows(monkeypatch, lambda: form.streaks(games), games)
