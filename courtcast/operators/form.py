@@ -76,9 +76,12 @@ def trailing_form(games: DataFrame, days: int = 28) -> DataFrame:
     Distinct opponents are never gathered into a set. A meeting adds one on its day and takes it back when
     it leaves the span or the same opponent is met again, so a running sum gives the count.
     """
+    # Each side of a game makes a row for the day on which it is played and one for the day on which it drops out.
+    tasks = bounded_tasks(games, 4)
     played = known_sides(games, "day_num", "won", "point_margin")
     meetings = (
         known_sides(games.where(BOTH_TEAMS_NAMED), "day_num", "opponent_id")
+        .repartition(tasks, *TEAM_SEASON, "opponent_id")
         .groupBy(*TEAM_SEASON, "opponent_id")
         .agg(*exprs("sort_array(collect_set(bigint(day_num))) AS met_on"))
         .selectExpr(*TEAM_SEASON, "met_on", "posexplode(met_on) AS (i, day)")
@@ -89,6 +92,7 @@ def trailing_form(games: DataFrame, days: int = 28) -> DataFrame:
     )
     daily = (
         played.unionByName(meetings, allowMissingColumns=True)
+        .repartition(tasks, *TEAM_DAY)
         .groupBy(TEAM_DAY)
         .agg(
             *exprs(
@@ -100,6 +104,7 @@ def trailing_form(games: DataFrame, days: int = 28) -> DataFrame:
                 "sum(new_opponents) AS new_opponents",
             )
         )
+        .repartition(tasks, *TEAM_SEASON)
     )
     span = f"OVER ({_BY_DAY} RANGE BETWEEN {int(days) - 1} PRECEDING AND CURRENT ROW)"
     return (

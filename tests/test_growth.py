@@ -187,3 +187,8 @@ def test_profile_runs_no_method_too_long_to_compile(spark, small_dir, tmp_path,
 def test_streaks_are_found_in_bounded_tasks(spark, monkeypatch):
     games = league_games(spark)
     check_tasks_follow_rows(monkeypatch, lambda: form.streaks(games), games)
+
+
+def test_trailing_form_is_summed_in_bounded_tasks(spark, monkeypatch):
+    games = league_games(spark)
+    check_tasks_follow_rows(monkeypatch, lambda: form.trailing_form(games), games)
