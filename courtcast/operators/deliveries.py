@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from courtcast.functions import csv_lines
 from courtcast.functions.games import BOTH_TEAMS_NAMED, GAME_KEY, PAIR
 from courtcast.functions.sql import exprs, first_label, string
-from courtcast.scaling.sizes import work_partitions
+from courtcast.scaling.sizes import bounded_tasks, work_partitions
 from courtcast.schemas import GAME_COLUMNS, RESULT_COLUMNS
 
 LINE_KEY = ["file_id", "line_no"]
@@ -155,13 +155,17 @@ def teamless_lines(parsed: DataFrame) -> DataFrame:
 
 def new_games(parsed: DataFrame, known_games: DataFrame) -> DataFrame:
     """The earliest delivered line of each game that `known_games` does not name."""
+    # A delivered line with all its values is as wide as about eight keys.
+    tasks = max(bounded_tasks(parsed, 8), bounded_tasks(known_games))
+    known = known_games.selectExpr("season", "day_num", *PAIR).repartition(tasks, *GAME_KEY).distinct()
     return (
         accepted_games(parsed, "delivered_at")
         .where(BOTH_TEAMS_NAMED)
         .selectExpr("*", *PAIR)
+        .repartition(tasks, *GAME_KEY)
         .groupBy(GAME_KEY)
         .agg(*exprs(f"min(struct(delivered_at, {', '.join([*LINE_KEY, *GAME_COLUMNS])})) AS earliest"))
-        .join(known_games.selectExpr("season", "day_num", *PAIR).distinct(), GAME_KEY, "left_anti")
+        .join(known.hint("merge"), GAME_KEY, "left_anti")
         .select("earliest.*")
         .drop("delivered_at")
     )

@@ -7,6 +7,7 @@ from courtcast.operators.team_seasons import team_season_features
 from courtcast.plans.deliveries import append_unseen
 from courtcast.plans.features import TEAM_SEASON_FEATURES_SQL
 from courtcast.scaling.concurrent import run_together
+from courtcast.scaling.sizes import bounded_tasks
 from courtcast.schemas import GAME_COLUMNS
 from courtcast.sources.catalog import Catalog, open_tables
 from courtcast.sources.receipts import Receipts
@@ -36,7 +37,9 @@ class GameStore:
     def load_games(self, games: DataFrame) -> None:
         """Store the first load of games, unless the store already has one."""
         if not self.games.exists():
-            self.games.replace(_as_stored(games))
+            # A task sorts all its rows by season before it writes them.
+            dealt = games.repartition(bounded_tasks(games), "season", "day_num", "w_team_id", "l_team_id")
+            self.games.replace(_as_stored(dealt))
 
     def merge_corrections(self, changes: DataFrame) -> None:
         """Apply corrections, in whatever order or batches they come."""

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from courtcast.operators import form, lookalikes, neighbors, prediction, quality, rankings, ratings, suggestions
-from courtcast.plans import loading
+from courtcast.plans import loading, upkeep
 from courtcast.scaling import blocks, lookup, sizes
 from courtcast.sources.catalog import CORE_TABLES, Catalog, open_tables
 from courtcast.sources.local import small_table
@@ -192,3 +192,11 @@ def test_streaks_are_found_in_bounded_tasks(spark, monkeypatch):
 def test_trailing_form_is_summed_in_bounded_tasks(spark, monkeypatch):
     games = league_games(spark)
     check_tasks_follow_rows(monkeypatch, lambda: form.trailing_form(games), games)
+
+
+def test_games_are_stored_in_bounded_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizes, "ROWS_PER_TASK", 20)
+    games, store = league_games(spark).coalesce(1), upkeep.GameStore(spark, str(tmp_path))
+    store.load_games(games)
+    assert store.games.read().select("_metadata.file_path").toPandas().value_counts().max() <= 40
+    assert tuples(store.games.read(), *games.columns) == tuples(games)
