ranks_at_game_time: join games where the timelines lie

Symptom: 0.08 GB of games and rankings caused 262 MB of shuffle, written and read.
Evidence: The rank timelines were shuffled again for each side (35 MB twice), and the games three times (32, 33 and 53 MB), once only to drop repeats.
Fix: The timelines keep their partitions through the checkpoint. Games travel there once per side, and the first join's sort drops repeats. Games of hot teams are joined apart to just those teams' timelines, which are broadcast only if measured to be small.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 753 -> 844 s, shuffle 2.89 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 4984 -> 4176 s, shuffle 18.90 -> 9.49 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.77 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1108 -> 860 s, shuffle 2.79 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 336 -> 285 MB.

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from courtcast.functions.games import BOTH_TEAMS_NAMED, TWO_TEAMS
 from courtcast.functions.sql import exprs
 from courtcast.operators.team_games import known_sides
-from courtcast.scaling.lookup import WINNER_AND_LOSER, attach
+from courtcast.scaling.lookup import WINNER_AND_LOSER, attach, attach_in_place
 from courtcast.scaling.sizes import bounded_tasks, measured
 from courtcast.schemas import LAST_DAY_BEFORE_TOURNAMENT, TEAM_SEASON
-from courtcast.sources.workspace import checkpoint
+from courtcast.sources.workspace import partitioned_checkpoint
 
 RANKED_TEAM = ["season", "system_name", "team_id"]
 _GAME = ["season", "day_num", "w_team_id", "l_team_id"]
@@ -62,16 +62,17 @@ def consensus(rankings: DataFrame) -> DataFrame:
     )
 
 
-def consensus_timelines(rankings: DataFrame) -> DataFrame:
+def consensus_timelines(rankings: DataFrame, tasks: int | None = None) -> DataFrame:
     """Per team and season, a `timeline` of the number of systems and their mean rank after each release day.
 
     A release becomes a change to its team's sum of ranks, so a running sum replaces a search in every system.
-    The list has at most one entry per day of the calendar.
+    The list has at most one entry per day of the calendar. The rows are partitioned by season and team, into `tasks`
+    partitions if given.
     """
     so_far = "OVER (PARTITION BY season, team_id ORDER BY day_num)"
     return (
         # One shuffle serves both windows and all three aggregations.
-        releases(rankings.repartition(bounded_tasks(rankings), *TEAM_SEASON))
+        releases(rankings.repartition(tasks or bounded_tasks(rankings), *TEAM_SEASON))
         .selectExpr(*TEAM_SEASON, "day_num", "rank", f"lag(rank) {_BY_RELEASE} AS previous")
         .groupBy(*TEAM_SEASON, "day_num")
         .agg(*exprs("sum(bigint(rank) - coalesce(previous, 0)) AS change", "count_if(previous IS NULL) AS newcomers"))
@@ -85,17 +86,20 @@ def ranks_before_games(games: DataFrame, rankings: DataFrame) -> DataFrame:
     """Each distinct game with both teams' mean rank over every system's latest release before its day.
 
     This as-of join never pairs games with releases: each side looks up one timeline and keeps one entry of it.
+    The timelines stay in the partitions that built them, and the games are shuffled there once per side.
     """
-    timelines = checkpoint(
-        consensus_timelines(rankings).selectExpr(
+    # A partition holds its teams' share of both tables.
+    tasks = bounded_tasks(rankings) + bounded_tasks(games, 2)
+    timelines = partitioned_checkpoint(
+        consensus_timelines(rankings, tasks).selectExpr(
             *TEAM_SEASON, "timeline.day_num AS days", "timeline.systems AS systems", "timeline.mean_rank AS mean_ranks"
         )
     )
-    tasks = bounded_tasks(games, 2)
-    ranked = games.where(BOTH_TEAMS_NAMED).select(_GAME).repartition(tasks, *_GAME).distinct()
+    ranked = games.where(BOTH_TEAMS_NAMED).select(_GAME)
     for side in "wl":
+        team = f"{side}_team_id"
         ranked = (
-            attach(measured(ranked), timelines, {f"{side}_team_id": ""}, within=["season"], tasks=tasks)
+            attach_in_place(measured(ranked), timelines, team, within=["season"], tasks=tasks, distinct=side == "w")
             .selectExpr("*", "size(filter(days, day -> day < day_num)) - 1 AS latest")
             .selectExpr(
                 *ranked.columns,

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtcast.functions.sql import quoted
@@ -70,6 +70,39 @@ def attach_by(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     return attach(rows, lookup, {keys[-1]: ""}, key=keys[-1], within=keys[:-1], how=how)
 
 
+def attach_in_place(
+    rows: DataFrame,
+    lookup: DataFrame,
+    column: str,
+    *,
+    key: str = "team_id",
+    within: Sequence[str] = (),
+    tasks: int,
+    distinct: bool = False,
+) -> DataFrame:
+    """`attach` on one `column`, for a `partitioned_checkpoint` that lies in `tasks` partitions by `within` and `key`.
+
+    The lookup is not shuffled again: rows go to the partition that holds their key. Those of hot keys would overload
+    it, so they are attached apart, to just the lookup rows that they need. `rows` are read more than once and should
+    be `measured`. With `distinct`, the shuffle and sort for the join also serve to drop repeated rows.
+    """
+
+    def attached(own: DataFrame, own_lookup: DataFrame) -> DataFrame:
+        own = own.repartition(tasks, *own.columns).distinct() if distinct else own
+        return attach(own, own_lookup, {column: ""}, key=key, within=within, tasks=tasks)
+
+    if is_measured_small(lookup):
+        return attached(rows, lookup)
+    keys, hot = [*within, column], _hot_hashes(rows, within, [column])
+    is_hot, hot_lookup = _is_among(within, column, hot), checkpoint(lookup.where(_is_among(within, key, hot)))
+    usual = rows.where(f"NOT ({is_hot})").repartition(tasks, *keys)
+    if distinct:
+        copies = Window.partitionBy(*keys, *(name for name in rows.columns if name not in keys)).orderBy(column)
+        usual = usual.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
+    joined = usual.join(lookup.withColumnRenamed(key, column).hint("merge"), keys, "left")
+    return joined.unionByName(attached(rows.where(is_hot), hot_lookup))
+
+
 def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys `known`, which has one row per key, lacks: an anti join that survives hot keys."""
     flagged = attach_by(rows, known.selectExpr(*keys, "true AS _known"), keys)

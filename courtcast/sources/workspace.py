@@ -31,6 +31,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def partitioned_checkpoint(rows: DataFrame) -> DataFrame:
+    """A `checkpoint` that remembers how its rows are partitioned, so that a join on those keys need not move them."""
+    # An adaptive plan does not pass its partitioning on to the checkpoint.
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return checkpoint(rows)
+
+
 def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
     """Like `checkpoint`, as compressed Parquet, of which later steps read only the columns that they need.
 

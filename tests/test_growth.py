@@ -11,9 +11,10 @@ import pytest
 from courtcast.operators import form, lookalikes, neighbors, prediction, quality, rankings, ratings, suggestions
 from courtcast.plans import loading, upkeep
 from courtcast.scaling import blocks, lookup, sizes
+from courtcast.schemas import TABLES
 from courtcast.sources.catalog import CORE_TABLES, Catalog, open_tables
 from courtcast.sources.local import small_table
-from courtcast.sources.workspace import shared_folder
+from courtcast.sources.workspace import checkpoint, partitioned_checkpoint, shared_folder
 from courtcast.streaming.online_model import OnlineWinModel
 from tests.builders import RECORD_MODEL, game, request, table, team_list, tuples
 
@@ -167,6 +168,52 @@ def test_ranks_reach_games_in_bounded_tasks(spark, small_dir, monkeypatch, as_if
     check_tasks_follow_rows(monkeypatch, lambda: rankings.consensus_timelines(ranks), ranks)
 
 
+def test_timelines_are_never_shuffled_and_games_once_per_side(spark, small_dir, monkeypatch, as_if_large):
+    games, ranks = open_tables(spark, small_dir, "regular_games", "rankings")
+    monkeypatch.setattr(lookup, "HOT_KEY_ROWS", games.count())
+    with recorded_plans(spark) as plans:
+        rankings.ranks_before_games(games, ranks).collect()
+    shuffles = re.findall(r"\) Exchange\nInput.*?: (.*)\nArguments: hashpartitioning\((.*), \d+\)", "".join(plans))
+    assert not any("days" in columns for columns, _ in shuffles)
+    game_keys = {re.sub(r"#\d+L?", "", keys) for columns, keys in shuffles if "w_team_id" in columns}
+    assert game_keys == {"season, w_team_id", "season, l_team_id"}
+
+
+@pytest.mark.parametrize("hot_key_rows", [20, 1_000])
+def test_ranks_reach_repeated_and_incomplete_games_once(spark, monkeypatch, as_if_large, hot_key_rows):
+    monkeypatch.setattr(lookup, "HOT_KEY_ROWS", hot_key_rows)
+    odd = [game(3, 3), game(3, 9), game(2, 1, 5), game(1, 2, None), game(1, 2, season=None), game(None, 2)]
+    games = table(spark, "regular_games", [game(1, 2)] * 100 + odd * 2)
+    released = [
+        (2026, 1, "a", 1, 9), (2026, 5, "a", 1, 6), (2026, 5, "a", 1, 7), (2026, 5, None, 1, 1), (2026, 10, "a", 1, 50),
+        (2026, 1, "a", 2, 3), (2026, 1, "a", 2, 3), (2026, 5, "a", 2, None), (2026, 9, "b", 3, 4),
+        (None, 1, "a", 1, 2), (2026, 1, "a", None, 2), (2026, None, "a", 9, 2),
+    ]
+    ranks = small_table(spark, released, TABLES["rankings"].ddl)
+    expected = [
+        (None, 10, 1, 2, 0, None, 0, None, None),
+        (2026, None, 1, 2, 0, None, 0, None, None),
+        (2026, 5, 2, 1, 1, 3.0, 1, 9.0, False),
+        (2026, 10, 1, 2, 2, 3.5, 1, 3.0, True),
+        (2026, 10, 3, 3, 1, 4.0, 1, 4.0, False),
+        (2026, 10, 3, 9, 1, 4.0, 0, None, None),
+    ]
+    assert tuples(rankings.ranks_before_games(games, ranks)) == expected
+    unranked = [(*row[:4], 0, None, 0, None, None) for row in expected]
+    assert tuples(rankings.ranks_before_games(games, ranks.limit(0))) == unranked
+    assert tuples(rankings.ranks_before_games(games.limit(0), ranks)) == []
+
+
+@pytest.mark.parametrize("distinct", [False, True])
+def test_hot_key_is_spread_although_its_lookup_stays_in_place(spark, as_if_large, distinct):
+    rows = spark.range(0, 6_000, numPartitions=8).selectExpr("id", "if(id % 2 = 0, 7, id) AS team_id")
+    doubled = spark.range(6_000).selectExpr("id AS team_id", "id * 2 AS twice").repartition(8, "team_id")
+    joined = lookup.attach_in_place(rows, partitioned_checkpoint(doubled), "team_id", tasks=8, distinct=distinct)
+    placed = checkpoint(joined).selectExpr("*", "spark_partition_id() AS task").toPandas()
+    assert len(placed) == 6_000 and placed["task"].value_counts().max() < 1_900
+    assert placed["twice"].equals(placed["team_id"] * 2)
+
+
 def test_systems_are_judged_in_bounded_tasks(spark, small_dir, monkeypatch, as_if_large):
     games, ranks = open_tables(spark, small_dir, "tourney_games", "rankings")
     monkeypatch.setattr(lookup, "HOT_KEY_ROWS", ranks.count())
