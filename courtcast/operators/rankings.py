@@ -4,6 +4,7 @@ Null ranks are ignored, and a team ranked twice in one release has the better of
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from courtcast.functions.games import BOTH_TEAMS_NAMED, TWO_TEAMS
 from courtcast.functions.sql import exprs
@@ -88,26 +89,31 @@ def ranks_before_games(games: DataFrame, rankings: DataFrame) -> DataFrame:
     This as-of join never pairs games with releases: each side looks up one timeline and keeps one entry of it.
     The timelines stay in the partitions that built them, and the games are shuffled there once per side.
     """
+    played = measured(games.where(BOTH_TEAMS_NAMED).select(_GAME))
+    # What is released on or after the day of the last game stands before no game.
+    last_day, release_day = played.agg(F.max("day_num")).first()[0], F.col("ranking_day_num")
+    in_time = rankings.where(release_day.isNull() | (release_day < last_day))
     # A partition holds its teams' share of both tables.
-    tasks = bounded_tasks(rankings) + bounded_tasks(games, 2)
+    tasks = bounded_tasks(in_time) + bounded_tasks(games, 2)
     timelines = partitioned_checkpoint(
-        consensus_timelines(rankings, tasks).selectExpr(
+        consensus_timelines(in_time, tasks).selectExpr(
             *TEAM_SEASON, "timeline.day_num AS days", "timeline.systems AS systems", "timeline.mean_rank AS mean_ranks"
         )
     )
-    ranked = games.where(BOTH_TEAMS_NAMED).select(_GAME)
-    for side in "wl":
-        team = f"{side}_team_id"
-        ranked = (
-            attach_in_place(measured(ranked), timelines, team, within=["season"], tasks=tasks, distinct=side == "w")
+
+    def with_ranks(rows: DataFrame, side: str, distinct: bool = False) -> DataFrame:
+        return (
+            attach_in_place(rows, timelines, f"{side}_team_id", within=["season"], tasks=tasks, distinct=distinct)
             .selectExpr("*", "size(filter(days, day -> day < day_num)) - 1 AS latest")
             .selectExpr(
-                *ranked.columns,
+                *rows.columns,
                 f"coalesce(get(systems, latest), 0) AS {side}_systems",
                 f"get(mean_ranks, latest) AS {side}_mean_rank",
             )
         )
-    return ranked.selectExpr("*", "w_mean_rank > l_mean_rank AS upset")
+
+    with_winner = measured(with_ranks(played, "w", distinct=True))
+    return with_ranks(with_winner, "l").selectExpr("*", "w_mean_rank > l_mean_rank AS upset")
 
 
 def system_accuracy(games: DataFrame, rankings: DataFrame) -> DataFrame:

@@ -204,6 +204,20 @@ def test_ranks_reach_repeated_and_incomplete_games_once(spark, monkeypatch, as_i
     assert tuples(rankings.ranks_before_games(games.limit(0), ranks)) == []
 
 
+def test_ranks_released_after_the_last_game_are_dropped_before_the_shuffle(spark, monkeypatch):
+    games = table(spark, "regular_games", [game(1, 2, 4), game(1, 2, 10), game(1, None, 30)])
+    released = [(2026, day, "a", 1, day) for day in (3, 9, 10, 20)] + [(2026, None, "a", 3, 1)]
+    ranks, build, days = small_table(spark, released, TABLES["rankings"].ddl), rankings.consensus_timelines, []
+
+    def recorded(rows, *arguments):
+        days.extend(day for (day,) in tuples(rows, "ranking_day_num"))
+        return build(rows, *arguments)
+
+    monkeypatch.setattr(rankings, "consensus_timelines", recorded)
+    assert tuples(rankings.ranks_before_games(games, ranks), "day_num", "w_mean_rank") == [(4, 3.0), (10, 9.0)]
+    assert days == [None, 3, 9]
+
+
 @pytest.mark.parametrize("distinct", [False, True])
 def test_hot_key_is_spread_although_its_lookup_stays_in_place(spark, as_if_large, distinct):
     rows = spark.range(0, 6_000, numPartitions=8).selectExpr("id", "if(id % 2 = 0, 7, id) AS team_id")
