@@ -15,14 +15,18 @@ def profile_whole_numbers(tables: Mapping[str, DataFrame]) -> DataFrame:
     Each table is read once, and its tasks count each value before anything is shuffled, so a frequent value costs no
     more than a rare one. A column without values has no minimum, maximum or mean.
     """
-    columns, tallies = [], []
+    columns, rows = [], []
     for table_name, table in tables.items():
         names = [name for name, kind in table.dtypes if kind in ("int", "bigint")]
-        cells = f"posexplode(cast(array({', '.join(map(quoted, names))}) AS array<bigint>)) AS (place, value)"
-        tallies.append(table.selectExpr(cells).selectExpr(f"place + {len(columns)} AS column_no", "value"))
+        cells = f"cast(array({', '.join(map(quoted, names))}) AS array<bigint>) AS cells"
+        rows.append(table.selectExpr(f"{len(columns)} AS first_column_no", cells))
         columns += [(number, table_name, name) for number, name in enumerate(names, len(columns))]
     figures = (
-        stack(tallies)
+        stack(rows)
+        # Split after stacking, cells are counted in the loop that makes them and never become rows of their own.
+        # An inner explode would add a filter for empty arrays, which converts every CSV field a second time.
+        .selectExpr("first_column_no", "posexplode_outer(cells) AS (place, value)")
+        .selectExpr("first_column_no + place AS column_no", "value")
         .groupBy("column_no", "value")
         .count()
         .groupBy("column_no")

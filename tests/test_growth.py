@@ -9,10 +9,12 @@ import pandas as pd
 import pytest
 
 from courtcast.operators import form, lookalikes, neighbors, prediction, quality, rankings, ratings, suggestions
+from courtcast.operators.column_profile import profile_whole_numbers
 from courtcast.plans import loading, upkeep
 from courtcast.scaling import blocks, lookup, sizes
-from courtcast.schemas import TABLES
+from courtcast.schemas import TABLES, TableSchema
 from courtcast.sources.catalog import CORE_TABLES, Catalog, open_tables
+from courtcast.sources.csv import read_csv
 from courtcast.sources.local import small_table
 from courtcast.sources.workspace import checkpoint, partitioned_checkpoint, shared_folder
 from courtcast.streaming.online_model import OnlineWinModel
@@ -245,6 +247,18 @@ def test_profile_runs_no_method_too_long_to_compile(spark, small_dir, tmp_path,
     assert from_csv == tuples(loading.run_column_profile(spark, small_dir).where("table_name != 'rankings'"))
 
 
+def test_profile_splits_the_rows_of_all_tables_in_one_step_and_converts_them_once(spark, tmp_path):
+    texts = {"odd": "id,name\n7.0,a\n7.0,a\n,b\n-1,\n", "empty": "id,name\n", "wordy": "name\na\n"}
+    schema, tables = TableSchema({"id": "bigint", "name": "string"}, optional=("id",)), {}
+    for name, text in texts.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+        tables[name] = read_csv(spark, f"{tmp_path}/{name}.csv", schema)
+    profile = profile_whole_numbers(tables)
+    assert tuples(profile) == [("empty", "id", 0, 0, 0, None, None, None), ("odd", "id", 4, 1, 2, -1, 7, 13 / 3)]
+    plan = profile._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate") == 1 and "size(" not in plan
+
+
 def test_streaks_are_found_in_bounded_tasks(spark, monkeypatch):
     games = league_games(spark)
     check_tasks_follow_rows(monkeypatch, lambda: form.streaks(games), games)
