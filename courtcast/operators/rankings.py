ranks_at_game_time: use no more partitions than either table needs

Symptom: On a large input, the tasks that scan the rankings buffered their shuffle output in memory.
Evidence: The task counts of both tables were added, which passes Spark's partition limit for unbuffered shuffle writes sooner than either alone.
Fix: The larger of the two counts is used, so timelines are built in the same partitions as originally, from fewer rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 753 -> 844 s, shuffle 2.89 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 4984 -> 4176 s, shuffle 18.90 -> 9.49 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.77 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1108 -> 860 s, shuffle 2.79 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 336 -> 285 MB.

@@ -93,8 +93,8 @@ def ranks_before_games(games: DataFrame, rankings: DataFrame) -> DataFrame:
     # What is released on or after the day of the last game stands before no game.
     last_day, release_day = played.agg(F.max("day_num")).first()[0], F.col("ranking_day_num")
     in_time = rankings.where(release_day.isNull() | (release_day < last_day))
-    # A partition holds its teams' share of both tables.
-    tasks = bounded_tasks(in_time) + bounded_tasks(games, 2)
+    # Both tables must lie in the same partitions, but no task holds releases and games at once.
+    tasks = max(bounded_tasks(rankings), bounded_tasks(games, 2))
     timelines = partitioned_checkpoint(
         consensus_timelines(in_time, tasks).selectExpr(
             *TEAM_SEASON, "timeline.day_num AS days", "timeline.systems AS systems", "timeline.mean_rank AS mean_ranks"

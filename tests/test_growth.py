@@ -179,6 +179,8 @@ def test_timelines_are_never_shuffled_and_games_once_per_side(spark, small_dir,
     assert not any("days" in columns for columns, _ in shuffles)
     game_keys = {re.sub(r"#\d+L?", "", keys) for columns, keys in shuffles if "w_team_id" in columns}
     assert game_keys == {"season, w_team_id", "season, l_team_id"}
+    tasks = map(int, re.findall(r"team_id#\d+L, (\d+)\), REPARTITION", "".join(plans)))
+    assert max(tasks) <= max(sizes.bounded_tasks(ranks), sizes.bounded_tasks(games, 2))
 
 
 @pytest.mark.parametrize("hot_key_rows", [20, 1_000])
